@@ -1 +1,25 @@
-"""Rootline: resolve and maintain hierarchies on Spark."""
+"""Rootline: resolve and maintain hierarchies on Spark.
+
+The names below are the usual starting points. ``rootline.operators`` has the rest of the DataFrame
+functions, and ``rootline.jobs`` and ``rootline.streaming`` the jobs built from them.
+"""
+
+from rootline.functions.ids import ROOT, UNDEFINED
+from rootline.jobs.maintenance import StoredHierarchy
+from rootline.operators.changelog import EdgeHistory
+from rootline.operators.lineage import resolve_edges, resolve_lineage
+from rootline.session import build_session
+from rootline.sinks.releases import latest_release
+from rootline.sinks.store import Store
+
+__all__ = [
+    "ROOT",
+    "UNDEFINED",
+    "EdgeHistory",
+    "Store",
+    "StoredHierarchy",
+    "build_session",
+    "latest_release",
+    "resolve_edges",
+    "resolve_lineage",
+]

@@ -8,7 +8,7 @@ from rootline.operators.changelog import EdgeHistory, latest_by_key, split_self_
 from rootline.operators.positions import rejected_edges
 from rootline.plans.checkpoints import checkpoint
 from rootline.sinks.releases import Release, publish
-from rootline.sinks.store import Changes, Store, Table
+from rootline.sinks.store import Store, Table
 from rootline.sources.lines import lines_to_edge_log, refused_lines
 from rootline.sources.logs import read_log
 

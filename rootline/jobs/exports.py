@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from rootline import schemas
 from rootline.functions.paths import report_line
+from rootline.learning.placement import suggest_parents
+from rootline.operators.changelog import EdgeHistory
 from rootline.operators.closure import ancestor_closure
-from rootline.operators.lineage import resolve_lineage
+from rootline.operators.lineage import resolve_history
 from rootline.operators.shape import extract_subtree, flatten_levels
+from rootline.operators.timeline import lineage_intervals
 from rootline.plans.checkpoints import checkpoint
 from rootline.sinks.releases import Release, publish
 from rootline.sources.logs import as_edge_log, read_log
@@ -36,5 +39,21 @@ def export_report(spark: SparkSession, source: str, output: str) -> Release:
     return publish(spark, output, {"lines": lines, "report": lines.select("line").write.text})
 
 
+def export_intervals(spark: SparkSession, source: str, output: str) -> Release:
+    """Write each node's parents and paths over time to `parent_intervals` and `lineage_intervals`."""
+    history = _history(spark, source)
+    tables = {"parent_intervals": history.parent_versions(), "lineage_intervals": lineage_intervals(history)}
+    return publish(spark, output, tables)
+
+
+def export_suggestions(spark: SparkSession, source: str, output: str, n_suggestions: int = 3) -> Release:
+    """Write `suggestions` for where to attach each detached subtree."""
+    return publish(spark, output, {"suggestions": suggest_parents(_history(spark, source), n_suggestions)})
+
+
+def _history(spark: SparkSession, source: str) -> EdgeHistory:
+    return EdgeHistory.of(read_log(spark, source, schemas.EDGE_LOG))
+
+
 def _lineage(spark: SparkSession, source: str) -> DataFrame:
-    return resolve_lineage(read_log(spark, source, schemas.EDGE_LOG))
+    return resolve_history(_history(spark, source)).lineage

@@ -6,11 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from rootline import schemas
-from rootline.operators.changelog import NullParent, normalize, rejected_updates
+from rootline.operators.changelog import EdgeHistory, NullParent, normalize, rejected_updates
 from rootline.operators.children import child_deltas, memberships
 from rootline.operators.closure import closure_changes
-from rootline.operators.incremental import BatchEffect, apply_updates
+from rootline.operators.impact import precheck_moves
+from rootline.operators.incremental import BatchEffect, apply_updates, first_load
 from rootline.plans.checkpoints import checkpoint
+from rootline.sinks.releases import Release, publish
 from rootline.sinks.store import Changes, Store, Table
 from rootline.sources.logs import read_log
 
@@ -44,8 +46,9 @@ class Preview(NamedTuple):
 
 def children_view(effect: BatchEffect) -> Changes:
     """Log moves and their adds and removes, and keep one row for each child of each parent."""
-    deltas = child_deltas(effect.moves())
-    return {MOVES: effect.moves(), CHILD_DELTAS: deltas, CHILDREN: memberships(deltas)}
+    moves = checkpoint(effect.moves()).df
+    deltas = child_deltas(moves)
+    return {MOVES: moves, CHILD_DELTAS: deltas, CHILDREN: memberships(deltas)}
 
 
 def closure_view(effect: BatchEffect) -> Changes:
@@ -73,11 +76,14 @@ class StoredHierarchy:
 
     def preview(self, updates: DataFrame) -> Preview:
         """What the updates would do, and the rows that they would write to each table."""
-        store = self.store
-        batch = checkpoint(updates.select("seq", "child_id", "parent_id"))
-        lineage = store.versions(LINEAGE) if store.batch_ids() else None
-        effect = apply_updates(store.versions(EDGES), lineage, batch.bounding(normalize(batch.df, self._null_parent)))
-        refused = store.unlogged(QUARANTINE, batch.bounding(rejected_updates(batch.df)), ["seq"])
+        store, updates = self.store, updates.select("seq", "child_id", "parent_id")
+        if store.batch_ids():
+            batch = checkpoint(updates)
+            normalized = batch.bounding(normalize(batch.df, self._null_parent))
+            effect = apply_updates(store.versions(EDGES), store.versions(LINEAGE), normalized)
+            refused = store.unlogged(QUARANTINE, batch.bounding(rejected_updates(batch.df)), ["seq"])
+        else:
+            effect, refused = first_load(EdgeHistory.of(updates, self._null_parent)), rejected_updates(updates)
         changes = {
             EDGES: effect.edge_changes(),
             LINEAGE: effect.lineage_changes().drop("old_parents"),
@@ -97,3 +103,11 @@ def apply_edge_log(
     hierarchy = StoredHierarchy(Store(spark, output), views, null_parent)
     hierarchy.apply(read_log(spark, source, schemas.EDGE_LOG))
     return hierarchy.store
+
+
+def precheck_edge_log(spark: SparkSession, source: str, stored: str, output: str) -> Release:
+    """Write `verdicts` on proposed edge updates against a stored hierarchy, which stays as it is."""
+    store = Store(spark, stored)
+    nodes = store.current(LINEAGE).join(store.current(EDGES).withColumnRenamed("child_id", "id"), "id", "left")
+    verdicts = precheck_moves(checkpoint(nodes).df, read_log(spark, source, schemas.EDGE_LOG))
+    return publish(spark, output, {"verdicts": verdicts})

@@ -11,9 +11,8 @@ from rootline.functions.paths import report_line
 from rootline.operators.changelog import EdgeHistory, NullParent, edge_summary, rejected_updates
 from rootline.operators.children import child_deltas, child_set_pages, memberships, whole_sets
 from rootline.operators.incremental import EDGE_FIELDS
-from rootline.operators.lineage import resolve_history, resolve_nodes
+from rootline.operators.lineage import Resolution, resolve_history, resolve_nodes
 from rootline.operators.nodes import node_table
-from rootline.operators.positions import cycle_cuts
 from rootline.operators.recovery import rebuild_from_moves
 from rootline.plans.checkpoints import checkpoint
 from rootline.sinks.releases import Release, publish
@@ -87,7 +86,7 @@ def backfill_topics(
         names.moves: records.encode_records(last_moves, records.MOVES_TOPIC),
         names.deltas: records.encode_records(deltas, records.DELTAS_TOPIC),
         names.children: records.encode_records(sets.withColumn("seq", no_seq), records.CHILDREN_TOPIC),
-        names.lineage: records.encode_records(resolved.withColumn("seq", no_seq), records.LINEAGE_TOPIC),
+        names.lineage: records.encode_records(resolved.lineage.withColumn("seq", no_seq), records.LINEAGE_TOPIC),
     }
     return publish(spark, output, {**topics, "quarantine": _quarantine(edge_log, resolved)})
 
@@ -101,8 +100,8 @@ def recover_from_moves(spark: SparkSession, source: str, output: str) -> Release
 
 def _lineage_tables(edge_log: DataFrame, null_parent: NullParent) -> Mapping[str, DataFrame]:
     resolved = resolve_history(EdgeHistory.of(edge_log, null_parent))
-    return {"lineage": resolved.select("id", "parents"), "quarantine": _quarantine(edge_log, resolved)}
+    return {"lineage": resolved.lineage, "quarantine": _quarantine(edge_log, resolved)}
 
 
-def _quarantine(edge_log: DataFrame, resolved: DataFrame) -> DataFrame:
-    return rejected_updates(edge_log).unionByName(cycle_cuts(resolved))
+def _quarantine(edge_log: DataFrame, resolved: Resolution) -> DataFrame:
+    return rejected_updates(edge_log).unionByName(resolved.cuts)

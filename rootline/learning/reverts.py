@@ -50,9 +50,6 @@ def move_examples(history: EdgeHistory) -> DataFrame:
     moves = history.moves().withColumn("left_id", left_parent())
     moves = order.previous(moves, left_before="left_id", moved_before="sent_at")
     moves = moves.withColumn("is_revert", F.col("left_before").eqNullSafe(F.col("new_parent_id")))
-    if order.hot:
-        # Each window over hot children reads its input three times, so the chain is cut halfway.
-        moves = checkpoint(moves).df
     moves = order.running_total(moves, "n_moves", F.lit(1))
     moves = order.running_total(moves, "n_reverts", F.col("is_revert").cast("int"))
     moves = order.following(moves, next_seq="seq", next_parent_id="new_parent_id").where(~F.col("is_first"))

@@ -44,12 +44,12 @@ def climb(
     extended = [f"{extend.get(name, name)} AS {name}" for name in columns]
     seen_ahead = ["id AS up", *(f"{name} AS next_{name}" for name in columns if name != "id")]
 
-    latest = targets = walks if walks.is_small else checkpoint(walks.df)
-    ended: list[Measured] = []
+    targets = walks if walks.is_small else checkpoint(walks.df)
+    # Small walks are not stored yet, so they all go through the first pass, which does that.
+    ended = [] if walks.is_small else [targets.where("up IS NULL")]
+    walking = targets.where("up IS NOT NULL") if ended else targets
     reach = 1
     while True:
-        ended.append(latest.where("up IS NULL"))
-        walking = latest.where("up IS NOT NULL")
         if not targets.is_small:
             targets = checkpoint(restrict(targets.df, walking.bounding(walking.df.selectExpr("up AS id"))))
 
@@ -65,4 +65,6 @@ def climb(
         latest = checkpoint(longer, as_table=as_table, unfinished=unfinished)
         if not latest.counts["unfinished"]:
             return reduce(Measured.union, ended, latest)
-        targets = targets.where("up IS NULL").union(latest)
+        targets = targets.where("up IS NULL").union(latest) if ended else latest
+        ended.append(latest.where("up IS NULL"))
+        walking = latest.where("up IS NOT NULL")

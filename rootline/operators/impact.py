@@ -48,7 +48,7 @@ def precheck_moves(nodes: DataFrame, proposed: DataFrame) -> DataFrame:
     below = nodes.select(F.explode("parents").alias("child_id"), F.lit(1).alias("below"))
     facts = restrict(own.unionByName(below, allowMissingColumns=True), children.where(is_node("child_id")))
     of_child = facts.groupBy("child_id").agg(F.max("stated_id").alias("stated_id"), F.sum("below").alias("below"))
-    of_parent = restrict(nodes.select(F.col("id").alias("parent_id"), "parents"), parents)
+    of_parent = restrict(nodes.select(F.col("id").alias("parent_id"), "parents"), parents, may_skew=False)
 
     child, parent = F.col("child_id"), F.col("parent_id")
     verdict = (
@@ -74,7 +74,8 @@ def move_distances(moves: DataFrame, lineage: DataFrame) -> DataFrame:
     between_nodes = moves.where(is_node(ends[0]) & is_node(ends[1]))
     pairs = checkpoint(between_nodes.groupBy(*ends).agg(F.count("*").alias("n_moves")))
     involved = pairs.bounding(pairs.df.select(F.explode(F.array(*ends)).alias("id")))
-    chains = checkpoint(restrict(lineage, involved).select("id", chain("parents", "id").alias("chain")))
+    chains = lineage.select("id", chain("parents", "id").alias("chain"))
+    chains = checkpoint(restrict(chains, involved, may_skew=False))
 
     joined = pairs.df
     for end, name in zip(ends, ("old_chain", "new_chain"), strict=True):

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rootline.functions.ids import UNDEFINED, is_node
-from rootline.operators.changelog import MOVE_COLUMNS, edge_summary, is_move
-from rootline.operators.lineage import resolve_nodes
-from rootline.operators.nodes import node_table
-from rootline.operators.positions import cycle_cuts
+from rootline.operators.changelog import MOVE_COLUMNS, EdgeHistory, edge_summary, is_move
+from rootline.operators.lineage import resolve_history, resolve_nodes
+from rootline.operators.nodes import cycle_cuts
 from rootline.operators.versions import Versions
 from rootline.plans.checkpoints import Measured, checkpoint
 from rootline.plans.joins import restrict, salted_join
@@ -36,12 +35,12 @@ class BatchEffect:
     ``old_edge`` and ``old_parents`` before, which are null where it had none.
     """
 
-    transitions: Measured
+    transitions: DataFrame
     nodes: Measured
 
     def moves(self) -> DataFrame:
         """The updates that changed a parent."""
-        return self.transitions.df.where(is_move()).select(*MOVE_COLUMNS)
+        return self.transitions.where(is_move()).select(*MOVE_COLUMNS)
 
     def edge_changes(self) -> DataFrame:
         """The rows to upsert into the edge table."""
@@ -81,24 +80,21 @@ def stated_edges(transitions: DataFrame) -> DataFrame:
     return stated.withColumn("since_seq", F.coalesce("since_seq", "old_since")).drop("old_since")
 
 
-def apply_updates(edges: Versions, lineage: Versions | None, updates: Measured) -> BatchEffect:
-    """Work out what normalized updates change. ``lineage`` is ``None`` if nothing is stored yet."""
-    transitions = checkpoint(new_transitions(edges, updates))
-    scope = _all_new(transitions.df) if lineage is None else _scope(edges, lineage, transitions)
-    resolved = resolve_nodes(checkpoint(scope), known=F.when(~F.col("is_affected"), F.col("old_parents")))
-    cut_id = F.when(F.col("is_affected"), F.col("cut_id")).otherwise(F.col("old_edge.cut_id"))
-    return BatchEffect(transitions, checkpoint(resolved.withColumn("cut_id", cut_id).drop("is_affected")))
+def first_load(history: EdgeHistory) -> BatchEffect:
+    """The effect of a batch on an empty hierarchy, which is a plain resolve."""
+    nodes = resolve_history(history).nodes
+    no_edge = F.when(F.lit(False), F.struct(*EDGE_FIELDS, "cut_id"))
+    nothing_stored = {"old_edge": no_edge, "old_parents": F.lit(None).cast("array<string>")}
+    return BatchEffect(history.transitions(), checkpoint(nodes.withColumns(nothing_stored)))
 
 
-def _all_new(transitions: DataFrame) -> DataFrame:
-    named = transitions.select(F.col("new_parent_id").alias("parent_id"))
-    return node_table(stated_edges(transitions), named).withColumns(
-        {
-            "old_edge": F.lit(None).cast(transitions.schema["old_edge"].dataType),
-            "old_parents": F.lit(None).cast("array<string>"),
-            "is_affected": F.lit(True),
-        }
-    )
+def apply_updates(edges: Versions, lineage: Versions, updates: Measured) -> BatchEffect:
+    """Work out what normalized updates change in the stored edges and lineages."""
+    transitions = checkpoint(new_transitions(edges, updates))
+    scope = checkpoint(_scope(edges, lineage, transitions))
+    resolved = resolve_nodes(scope, known=F.when(~F.col("is_affected"), F.col("old_parents"))).nodes
+    cut_id = F.when(F.col("is_affected"), F.col("cut_id")).otherwise(F.col("old_edge.cut_id"))
+    return BatchEffect(transitions.df, checkpoint(resolved.withColumn("cut_id", cut_id).drop("is_affected")))
 
 
 def _scope(edges: Versions, lineage: Versions, transitions: Measured) -> DataFrame:

@@ -7,14 +7,16 @@
 * Every other node has its parent's lineage followed by the parent.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rootline.functions.ids import ROOT, UNDEFINED
-from rootline.functions.paths import breadcrumb, detached_lineage, top_level_lineage
+from rootline.functions.paths import breadcrumb, detached_lineage, direct_parent, top_level_lineage
 from rootline.operators.changelog import EdgeHistory, NullParent, latest_by_key, normalize
 from rootline.operators.climbing import climb
-from rootline.operators.nodes import inner_nodes, node_table, nodes_of
+from rootline.operators.nodes import cycle_cuts, inner_nodes, node_table, nodes_of
 from rootline.plans.checkpoints import Measured, checkpoint
 from rootline.plans.joins import lookup
 
@@ -30,13 +32,30 @@ EXTEND_PATH = {
 WALK_GROWTH = 3
 
 
+@dataclass(frozen=True)
+class Resolution:
+    """A resolved hierarchy.
+
+    ``nodes`` is the node table with ``parents`` added, and with ``cut_id`` for the members of a cycle.
+    ``cuts`` has the update that closed each cycle, as a rejected row.
+    """
+
+    nodes: DataFrame
+    cuts: DataFrame
+
+    @property
+    def lineage(self) -> DataFrame:
+        """``(id, parents)`` for every node."""
+        return self.nodes.select("id", "parents")
+
+
 def resolve_lineage(edge_log: DataFrame, null_parent: NullParent = "root") -> DataFrame:
     """Return ``(id, parents)`` for every node of a ``(seq, child_id, parent_id)`` log."""
-    return resolve_history(EdgeHistory.of(edge_log, null_parent)).select("id", "parents")
+    return resolve_history(EdgeHistory.of(edge_log, null_parent)).lineage
 
 
-def resolve_history(history: EdgeHistory) -> DataFrame:
-    """The resolved node table at the end of a log: each node's edge, ``parents`` and ``cut_id``."""
+def resolve_history(history: EdgeHistory) -> Resolution:
+    """Resolve the hierarchy as it stands at the end of a log."""
     return resolve_nodes(checkpoint(nodes_of(history)))
 
 
@@ -47,12 +66,12 @@ def resolve_edges(edges: DataFrame, with_placeholders: bool = True) -> DataFrame
     appears in its descendants' lineages, but gets a row of its own only ``with_placeholders``.
     """
     stated = normalize(edges).select("child_id", "parent_id", F.lit(0).alias("since_seq"))
-    resolved = resolve_nodes(checkpoint(node_table(stated)))
+    resolved = resolve_nodes(checkpoint(node_table(stated))).nodes
     return (resolved if with_placeholders else resolved.dropna(subset="since_seq")).select("id", "parents")
 
 
-def resolve_nodes(nodes: Measured, known: Column | None = None) -> DataFrame:
-    """Add ``parents`` to a node table, and ``cut_id``: where the node's cycle is cut, if it is on one.
+def resolve_nodes(nodes: Measured, known: Column | None = None) -> Resolution:
+    """Resolve a node table: its inner nodes climb, and then every node takes after its parent.
 
     Where ``known`` is not null it is taken as the node's lineage, and the node's parent may be absent
     from the table. That lets a part of a hierarchy be resolved against the stored rest.
@@ -65,11 +84,13 @@ def resolve_nodes(nodes: Measured, known: Column | None = None) -> DataFrame:
     own_place = F.when(F.col("cut_id").isNotNull(), F.array_position("trail", F.col("id")).cast("int"))
     member_below = F.when(own_place > 0, F.get("trail", own_place)).alias("member_below")
     above = walks.select(F.col("id").alias("parent_id"), handed_down(), "cut_id", member_below)
-    return lookup(nodes.df, above, ["parent_id"]).select(
+    resolved = lookup(nodes.df, above, ["parent_id"]).select(
         *nodes.df.columns,
         inherited_lineage(settled).alias("parents"),
         F.when(F.col("id") == F.col("member_below"), F.col("cut_id")).alias("cut_id"),
     )
+    newest_edges = walks.df.select("id", "cut_id", F.col("newest.seq").alias("since_seq"), "trail")
+    return Resolution(resolved, cycle_cuts(newest_edges.withColumn("parent_id", direct_parent("trail"))))
 
 
 def seed_lineage() -> Column:

@@ -34,4 +34,10 @@ def nodes_of(history: EdgeHistory) -> DataFrame:
 def inner_nodes(nodes: Measured) -> DataFrame:
     """The nodes that have children. Only these need to climb, as a leaf takes after its parent."""
     parents = nodes.df.select(F.col("parent_id").alias("id")).distinct()
-    return restrict(nodes.df, nodes.bounding(parents))
+    return restrict(nodes.df, nodes.bounding(parents), may_skew=False)
+
+
+def cycle_cuts(members: DataFrame) -> DataFrame:
+    """The update that closed each cycle, as a rejected row, from nodes that carry ``cut_id``."""
+    cuts = members.where(F.col("id") == F.col("cut_id"))
+    return cuts.selectExpr("since_seq AS seq", "id AS child_id", "parent_id", "'cycle' AS reason")

@@ -19,7 +19,7 @@ def rebuild_from_moves(published_moves: DataFrame) -> DataFrame:
         "child_id", "parent_id", "seq AS since_seq", "seq AS last_seq", "is_self_parent"
     )
     named = moves.select(F.explode(F.array("old_parent_id", "new_parent_id")).alias("parent_id"))
-    return resolve_nodes(checkpoint(node_table(edges, named)))
+    return resolve_nodes(checkpoint(node_table(edges, named))).nodes
 
 
 def lineage_corrections(stored: DataFrame) -> DataFrame:
@@ -33,5 +33,5 @@ def lineage_corrections(stored: DataFrame) -> DataFrame:
         F.col("seq").alias("since_seq"),
         F.col("parents").alias("old_parents"),
     )
-    resolved = resolve_nodes(checkpoint(node_table(normalize(edges))))
+    resolved = resolve_nodes(checkpoint(node_table(normalize(edges)))).nodes
     return resolved.where(~F.col("parents").eqNullSafe(F.col("old_parents"))).select("id", "old_parents", "parents")

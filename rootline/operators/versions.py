@@ -30,7 +30,7 @@ class Versions:
 
     def latest_of(self, wanted: Measured) -> DataFrame:
         """The last version of the wanted keys, filtered first so that only those are shuffled."""
-        return latest_by_key(restrict(self.rows, wanted), self.keys, "batch_id")
+        return latest_by_key(restrict(self.rows, wanted, may_skew=False), self.keys, "batch_id")
 
     def superseding(self, arrived: Measured, *position: str) -> DataFrame:
         """Each key's last arrived row by position, if that is beyond the stored one's.

@@ -19,6 +19,8 @@ _CELLS_PER_SCAN = 8
 def overlap_lookup(versions: Measured, key: str) -> Callable[[DataFrame], DataFrame]:
     """Prepare a left join of ``(key, from_seq, to_seq)`` rows to ``(key, next_from_seq, next_to_seq)``.
 
+    A key that has any versions must have one for every row of that key.
+
     A join on the key alone compares each row with every version of its key. That is fine for a few
     versions, so only keys with many get a grid over their history: both sides are repeated in the
     cells they cover, and a pair is kept in the one cell where its overlap starts.
@@ -34,7 +36,8 @@ def overlap_lookup(versions: Measured, key: str) -> Callable[[DataFrame], DataFr
 
     def join(rows: DataFrame) -> DataFrame:
         repeated = _in_cells(rows, grids, key, "from_seq", "to_seq")
-        return lookup(repeated, cells, [key, "_cell"], condition=starts_here).drop("_grid", "_cell")
+        joined = lookup(repeated, cells, [key, "_cell"], condition=starts_here)
+        return joined.where(F.col("_grid").isNull() | F.col("next_from_seq").isNotNull()).drop("_grid", "_cell")
 
     return join
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,18 +55,21 @@ class KeyOrder:
     order: str
     hot: HotKeys
     cuts: Sequence
+    has_hot_copies: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame | Measured, key: str, order: str) -> KeyOrder:
-        """Look for hot keys in the rows and choose where to cut them."""
+        """Look for hot keys, and choose cuts from a few dozen of their values per shuffle partition."""
         hot = find_hot_keys(rows, [key])
         if not hot:
             return cls((key,), order, hot, [])
         df = rows.df if isinstance(rows, Measured) else rows
         n_probed = _PROBED_ROWS_PER_RANGE * _RANGES_PER_TASK * settings.spread(df.sparkSession)
         probed = df.where(hot.match([key])).select(order).sample(min(1.0, n_probed / hot.rows), seed=1)
-        values = sorted(row[0] for row in probed.distinct().take(2 * n_probed))
-        return cls((key,), order, hot, values[1::_PROBED_ROWS_PER_RANGE])
+        marks = sorted(row[0] for row in probed.collect())[1::_PROBED_ROWS_PER_RANGE]
+        cuts = [value for value, _ in groupby(marks)]
+        # A value that fills more than a range cannot be cut, so its copies are merged before the shuffle.
+        return cls((key,), order, hot, cuts, has_hot_copies=len(cuts) < len(marks))
 
     @classmethod
     def overall(cls, df: DataFrame, order: str) -> KeyOrder:
@@ -116,7 +120,6 @@ class KeyOrder:
             return shifted_within(rows, *self.keys).drop("_neighbour")
 
         def in_ranges(rows: DataFrame) -> DataFrame:
-            rows = rows.distinct()
             values = F.struct(*(F.col(source).alias(name) for name, source in sources.items()))
             ranges = rows.groupBy(*self._range_keys).agg(edge(values, self.order).alias("_edge"))
             carried = ranges.select(*self._range_keys, shift("_edge").over(self._across_ranges).alias("_carried"))
@@ -125,21 +128,19 @@ class KeyOrder:
             patched = {name: F.when(at_cut, F.col("_carried")[name]).otherwise(F.col(name)) for name in sources}
             return local.withColumns(patched).drop("_neighbour")
 
-        return self._apply(df, whole, in_ranges)
+        return self._apply(df, whole, in_ranges, merge_copies=self.has_hot_copies)
 
-    def _apply(self, df: DataFrame, whole: Callable, in_ranges: Callable) -> DataFrame:
+    def _apply(self, df: DataFrame, whole: Callable, in_ranges: Callable, merge_copies: bool = False) -> DataFrame:
         """Send ordinary keys through ``whole`` and hot ones through ``in_ranges``."""
-
-        def cut(rows: DataFrame) -> DataFrame:
-            ranged = rows.withColumn("_range", range_number(self.order, self.cuts))
-            return in_ranges(ranged).drop("_range", "_carried")
-
+        ranged = df.withColumn("_range", range_number(self.order, self.cuts))
         if not self.keys:
-            return cut(df)
+            return in_ranges(ranged).drop("_range", "_carried")
         if not self.hot:
             return whole(df)
         is_hot = self.hot.match(self.keys)
-        return whole(df.where(~is_hot)).unionByName(cut(df.where(is_hot)))
+        # The hot rows are read twice, which in a chain of windows would double the work at each link.
+        hot_rows = checkpoint(ranged.where(is_hot).distinct() if merge_copies else ranged.where(is_hot)).df
+        return whole(df.where(~is_hot)).unionByName(in_ranges(hot_rows).drop("_range", "_carried"))
 
     @property
     def _range_keys(self) -> list[str]:

@@ -18,7 +18,7 @@ SCORED_FROM = datetime(2024, 6, 1, tzinfo=UTC)
 def subtree_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll update and move counts up the hierarchy, to show which branches are edited most."""
     history = edge_history(spark, data_dir)
-    return activity.subtree_churn(history, resolve_history(history).select("id", "parents"))
+    return activity.subtree_churn(history, resolve_history(history).lineage)
 
 
 SUBTREE_CHURN_SQL = f"""{WITH_LINEAGE}
@@ -30,7 +30,7 @@ FROM closure JOIN steps ON closure.id = child_id GROUP BY ancestor_id HAVING max
 def move_common_ancestor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far nodes travel, by the lowest common ancestor of their old and new parent."""
     history = edge_history(spark, data_dir)
-    return move_distances(history.moves(), resolve_history(history).select("id", "parents"))
+    return move_distances(history.moves(), resolve_history(history).lineage)
 
 
 MOVE_COMMON_ANCESTOR_SQL = f"""{WITH_LINEAGE},

@@ -1,7 +1,6 @@
 """Queries that clean the edge log and reduce it to moves and current edges."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rootline.functions.ids import is_reserved
 from rootline.jobs import edges as jobs

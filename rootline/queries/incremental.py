@@ -86,7 +86,7 @@ WHERE o.distance IS DISTINCT FROM n.distance"""
 def move_precheck(spark: SparkSession, data_dir: str, updates_from: datetime = UPDATES_FROM) -> DataFrame:
     """Vet each update alone against the older hierarchy, without applying any."""
     old_log, updates = split_at(table(spark, data_dir, "edge_log"), updates_from)
-    return impact.precheck_moves(resolve_history(EdgeHistory.of(old_log)), updates)
+    return impact.precheck_moves(resolve_history(EdgeHistory.of(old_log)).nodes, updates)
 
 
 MOVE_PRECHECK_SQL = f"""{_BEFORE_AND_AFTER},

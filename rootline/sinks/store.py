@@ -14,6 +14,7 @@ from rootline.operators.versions import Versions
 from rootline.plans.checkpoints import Measured
 from rootline.plans.joins import restrict
 from rootline.sinks.folders import NumberedFolders, Output
+from rootline.sources.logs import file_stream
 
 COMPACT_EVERY = 20
 
@@ -75,10 +76,10 @@ class Store:
         """The rows that the last batch wrote to the table, with its ``batch_id``."""
         return self._read(table, table.name, self.batch_ids()[-1:])
 
-    def follow(self, table: Table) -> DataFrame:
+    def follow(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table's log as a stream, in which each batch appears once it is committed."""
-        reader = self.spark.readStream.schema(_with_batch_id(table)).option("basePath", self._batches.root)
-        return reader.option("maxFileAge", "36500d").parquet(f"{self._batches.root}/batch_id=*/{table.name}")
+        reader = file_stream(self.spark, _with_batch_id(table), files_per_batch)
+        return reader.option("basePath", self._batches.root).parquet(f"{self._batches.root}/batch_id=*/{table.name}")
 
     def versions(self, table: Table) -> Versions:
         """The rows of a keyed table since it was last compacted, not yet merged."""
@@ -96,7 +97,7 @@ class Store:
 
     def unlogged(self, table: Table, rows: Measured, keys: Sequence[str]) -> DataFrame:
         """The distinct rows whose keys are not in the table's log yet."""
-        logged = restrict(self.log(table).select(*keys), rows.select(*keys))
+        logged = restrict(self.log(table).select(*keys), rows.select(*keys), may_skew=False)
         return rows.df.dropDuplicates(list(keys)).join(logged.hint("merge"), list(keys), "left_anti")
 
     def _has(self, batch_id: int, name: str) -> bool:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rootline.functions.decoding import (
@@ -40,6 +40,12 @@ LINEAGE_TOPIC = Topic("destination", "id", {"parents": STRING_ARRAY})
 PUBLISHED_TOPICS = (MOVES_TOPIC, DELTAS_TOPIC, CHILDREN_TOPIC, LINEAGE_TOPIC)
 
 
+def watch_kafka(spark: SparkSession, servers: str, topic_name: str) -> DataFrame:
+    """Stream a topic's keyed records from its start. Needs Spark's Kafka connector on the class path."""
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic_name, "startingOffsets": "earliest"}
+    return from_kafka(spark.readStream.format("kafka").options(**options).load())
+
+
 def from_kafka(messages: DataFrame) -> DataFrame:
     """Give rows of Spark's Kafka source the columns of keyed records.
 

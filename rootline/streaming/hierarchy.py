@@ -4,12 +4,12 @@ A move touches a whole subtree, which no keyed state operator can see, and one c
 hold much of a batch. So the state of these jobs is in tables, which each batch joins like any others.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rootline import schemas
-from rootline.jobs.maintenance import EDGE_SCHEMA, MOVES, StoredHierarchy, children_view
+from rootline.jobs.maintenance import EDGE_SCHEMA, HISTORY, MOVES, StoredHierarchy, children_view
 from rootline.operators.changelog import MOVE_COLUMNS, NullParent, is_move, normalize
 from rootline.operators.children import PAGE_SIZE, child_set_pages, memberships
 from rootline.operators.incremental import new_transitions, stated_edges
@@ -49,6 +49,11 @@ def maintain(
     )
 
 
+def follow_lineage(spark: SparkSession, stored: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stored hierarchy's changes as a stream of ``(seq, id, parents)``, where ``seq`` is the batch."""
+    return Store(spark, stored).follow(HISTORY, files_per_batch).selectExpr("batch_id AS seq", "id", "parents")
+
+
 def track_moves(edge_log: DataFrame, output: str, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
     """Append every change of parent to `moves`, remembering each child's last parent for ever."""
     store = Store(edge_log.sparkSession, output)

@@ -1,7 +1,6 @@
 """Streams that load and watch incoming edge updates."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rootline.functions.ids import is_reserved

@@ -99,3 +99,10 @@ QUERIES_AND_SQL = [
 class TestAgainstSql:
     def test_on_sample_tables(self, spark, sample_dir, query, sql):
         assert_matches_sql(query(spark, sample_dir), sql, sample_dir)
+
+    @pytest.mark.usefixtures("large_data_plans")
+    def test_on_messy_tables_with_split_keys(self, spark, messy_dir, query, sql):
+        assert_matches_sql(query(spark, messy_dir), sql, messy_dir)
+
+    def test_on_empty_tables(self, spark, empty_dir, query, sql):
+        assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
