@@ -37,11 +37,12 @@ def json_members(raw: ColumnOrName, names: Iterable[str]) -> Column:
     fields = "".join(f"{name}: VARIANT, " for name in names)
     parsed = F.from_json(sealed, f"ARRAY<STRUCT<{fields}_seal: VARIANT>>", _STANDARD_JSON)
 
-    def unsealed(pair: Column) -> Column:
-        return F.when(F.get(pair, 1)["_seal"].try_cast("bigint") == seal, F.get(pair, 0))
+    def unsealed(checked: Column) -> Column:
+        members, last = F.get(checked["pair"], 0), F.get(checked["pair"], 1)
+        return F.when(last["_seal"].try_cast("bigint") == checked["seal"], members)
 
     # Passing the parsed value through a lambda evaluates it once however often it is used.
-    return F.transform(F.array(parsed), unsealed)[0]
+    return F.transform(F.array(F.struct(parsed.alias("pair"), seal.alias("seal"))), unsealed)[0]
 
 
 def typed_member(member: Column, json_type: str) -> Column:

@@ -37,7 +37,7 @@ def dump_history(spark: SparkSession, source: str, output: str) -> Release:
     log = read_log(spark, source, schemas.LINEAGE_LOG)
     lines = log.select("seq", "id", report_line("id", "parents").alias("line")).distinct()
     numbered = checkpoint(KeyOrder.overall(log, "seq").running_total(lines, "line_no", F.lit(1))).df
-    n_files = min(settings.spread(spark), _MOST_ORDERED_FILES)
+    n_files = min(settings.shuffle_partitions(spark), _MOST_ORDERED_FILES)
     report = numbered.repartitionByRange(n_files, "seq").sortWithinPartitions("seq").select("line")
     return publish(spark, output, {"lines": numbered, "report": report.write.text})
 
@@ -65,7 +65,7 @@ def propagate_once(spark: SparkSession, child_sets: str, lineage: str, output: s
     """Write the lineages that parents offer their children to `candidates`, and cyclic parents to `refused`."""
     sets = propagation.current_sets(read_log(spark, child_sets, schemas.CHILD_SET_LOG))
     stored = propagation.stored_lineage(read_log(spark, lineage, schemas.LINEAGE_LOG))
-    families = checkpoint(propagation.children_with_lineage(sets, stored)).df
+    families = propagation.balanced(propagation.children_with_lineage(sets, stored))
     tables = {"candidates": propagation.propagate(families), "refused": propagation.refused_parents(families)}
     return publish(spark, output, tables)
 

@@ -9,6 +9,8 @@ from rootline.operators.changelog import EdgeHistory, is_move
 from rootline.operators.children import child_deltas
 from rootline.operators.rollup import roll_up
 
+SUSPICIONS = ("bad_child", "self_parent", "detached", "null_parent")
+
 
 def subtree_churn(history: EdgeHistory, lineage: DataFrame) -> DataFrame:
     """``n_updates``, ``n_moves`` and ``last_seq`` over the subtree of each node that has descendants."""
@@ -62,13 +64,18 @@ def stays(history: EdgeHistory) -> DataFrame:
     return ended.select(kind.alias("kind"), seconds_between("arrived_at", "sent_at").alias("seconds"))
 
 
-def daily_update_counts(updates: DataFrame) -> DataFrame:
-    """Per UTC day of sending, the distinct updates and those of each suspect kind. Works on a stream."""
-    is_good, parent = is_node("child_id"), F.col("parent_id")
-    return updates.groupBy(utc_date("sent_at").alias("sent_date")).agg(
-        F.count("*").alias("n_updates"),
-        F.count_if(~is_good).alias("n_bad_child"),
-        F.count_if(is_good & (parent == F.col("child_id"))).alias("n_self_parent"),
-        F.count_if(is_good & (parent == UNDEFINED)).alias("n_detached"),
-        F.count_if(is_good & parent.isNull()).alias("n_null_parent"),
+def classify_updates(edge_log: DataFrame) -> DataFrame:
+    """Reduce updates to ``seq``, the UTC ``sent_date`` and the ``suspicion`` that they raise, if any."""
+    suspicion = (
+        F.when(~is_node("child_id"), "bad_child")
+        .when(F.col("parent_id") == F.col("child_id"), "self_parent")
+        .when(F.col("parent_id") == UNDEFINED, "detached")
+        .when(F.col("parent_id").isNull(), "null_parent")
     )
+    return edge_log.select("seq", utc_date("sent_at").alias("sent_date"), suspicion.alias("suspicion"))
+
+
+def daily_counts(classified: DataFrame) -> DataFrame:
+    """Count each day's classified updates, in all and by suspicion."""
+    suspects = (F.count_if(F.col("suspicion") == kind).alias(f"n_{kind}") for kind in SUSPICIONS)
+    return classified.groupBy("sent_date").agg(F.count("*").alias("n_updates"), *suspects)

@@ -62,8 +62,8 @@ def climb(
         reach *= hops + 1
         as_table = reach > _REACH_BETWEEN_TABLES
         reach = 1 if as_table else reach
-        latest = checkpoint(longer, as_table=as_table, unfinished=unfinished)
-        if not latest.counts["unfinished"]:
+        latest = checkpoint(longer, as_table=as_table, unfinished=f"count_if({unfinished})")
+        if not latest.metrics["unfinished"]:
             return reduce(Measured.union, ended, latest)
         targets = targets.where("up IS NULL").union(latest) if ended else latest
         ended.append(latest.where("up IS NULL"))

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rootline.functions.ids import is_node
 from rootline.plans.checkpoints import checkpoint
-from rootline.plans.joins import restrict
+from rootline.plans.joins import lookup
 
 
 def hot_parents(edge_log: DataFrame, one_in: int = 1_000) -> DataFrame:
@@ -17,11 +17,12 @@ def hot_parents(edge_log: DataFrame, one_in: int = 1_000) -> DataFrame:
     A second scan counts only those, which removes the false ones.
     """
     named = edge_log.select("parent_id").dropna()
-    scanned = Observation()
-    summary = named.observe(scanned, F.count("*").alias("rows")).freqItems(["parent_id"], 0.5 / one_in)
+    summary = named.freqItems(["parent_id"], 0.5 / one_in)
     candidates = checkpoint(summary.select(F.explode("parent_id_freqItems").alias("parent_id")))
-    counts = restrict(named, candidates).groupBy("parent_id").agg(F.count("*").alias("approx_rows"))
-    return counts.where(F.col("approx_rows") * one_in >= scanned.get["rows"])
+    marked = lookup(named, candidates.select("parent_id", F.lit(True).alias("is_candidate")), ["parent_id"])
+    counts = marked.groupBy(F.when(F.col("is_candidate"), F.col("parent_id")).alias("parent_id")).count()
+    counts = checkpoint(counts.withColumnRenamed("count", "approx_rows"), total="coalesce(sum(approx_rows), 0)")
+    return counts.df.dropna().where(F.col("approx_rows") * one_in >= counts.metrics["total"])
 
 
 def descendants_ever(lineage_log: DataFrame, precision_bits: int = 14) -> DataFrame:

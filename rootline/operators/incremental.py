@@ -68,7 +68,7 @@ def new_transitions(edges: Versions, updates: Measured) -> DataFrame:
     """
     by_child = KeyOrder.of(updates, "child_id", "seq")
     stored = edges.latest_of(updates.select("child_id"))
-    joined = salted_join(updates.df, _as_old_edges(stored, "child_id"), ["child_id"], by_child.hot)
+    joined = salted_join(updates.df, _as_old_edges(stored, "child_id").hint("merge"), ["child_id"], by_child.hot)
     unseen = joined.where(F.col("old_edge").isNull() | (F.col("seq") > F.col("old_edge.last_seq")))
     paired = by_child.previous(unseen, old_parent_id="parent_id").withColumnRenamed("parent_id", "new_parent_id")
     return paired.withColumn("old_parent_id", F.coalesce("old_parent_id", "old_edge.parent_id", F.lit(UNDEFINED)))
@@ -138,4 +138,4 @@ def _wanted_nodes(lineage: Versions, transitions: Measured) -> DataFrame:
 
 def _as_old_edges(stored: DataFrame, key: str) -> DataFrame:
     fields = [name for name in (*EDGE_FIELDS, "cut_id") if name in stored.columns]
-    return stored.select(F.col("child_id").alias(key), F.struct(*fields).alias("old_edge")).hint("merge")
+    return stored.select(F.col("child_id").alias(key), F.struct(*fields).alias("old_edge"))

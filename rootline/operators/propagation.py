@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rootline.functions.paths import breadcrumb, holds
 from rootline.operators.changelog import latest_by_key
-from rootline.plans.checkpoints import Measured
+from rootline.plans import settings
+from rootline.plans.checkpoints import Measured, checkpoint
 from rootline.plans.joins import lookup
 
 
@@ -25,6 +26,17 @@ def children_with_lineage(sets: DataFrame, lineage: DataFrame) -> DataFrame:
     return lineage.select("id", "parents").join(sets.withColumnRenamed("parent_id", "id").hint("merge"), "id")
 
 
+def balanced(families: DataFrame) -> DataFrame:
+    """Store the families, cutting very wide ones into several rows that different tasks can expand."""
+    stored = checkpoint(families, widest="coalesce(max(size(children)), 0)")
+    width = settings.hot_key_rows(families.sparkSession)
+    if stored.metrics["widest"] <= width:
+        return stored.df
+    starts = F.sequence(F.lit(1), F.greatest(F.size("children"), F.lit(1)), F.lit(width))
+    pieces = stored.df.withColumn("start", F.explode(starts))
+    return pieces.withColumn("children", F.slice("children", "start", width)).repartition("id", "start").drop("start")
+
+
 def propagate(families: DataFrame) -> DataFrame:
     """Offer each child its parent's lineage plus the parent, as ``(parent_id, id, parents)``.
 

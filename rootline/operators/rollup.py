@@ -5,10 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rootline.functions.paths import chain
+from rootline.functions.paths import chain, detached_lineage
 from rootline.plans.checkpoints import Measured, checkpoint
 from rootline.plans.joins import lookup
 from rootline.plans.ordering import KeyOrder
+from rootline.plans.skew import find_hot_keys
 
 
 def roll_up(nodes: DataFrame, **combine: Callable[[str], Column]) -> DataFrame:
@@ -23,18 +24,22 @@ def roll_up(nodes: DataFrame, **combine: Callable[[str], Column]) -> DataFrame:
     return spread.groupBy("id", parent).agg(*(merge(name).alias(name) for name, merge in combine.items()))
 
 
-def roll_up_distinct(facts: DataFrame, lineage: Measured, value: str, name: str) -> DataFrame:
-    """Count, exactly, the distinct non-null values of ``(id, value)`` facts in every node's subtree.
+def distinct_weights(facts: DataFrame, lineage: Measured, value: str) -> DataFrame:
+    """Turn ``(id, value)`` facts into ``(id, weight)`` rows whose sum over any subtree is its distinct count.
 
-    With one value's nodes in outline order, a subtree's nodes are consecutive. So a node counts only
-    for the ancestors that it does not share with the one before, and no pair of value and ancestor
-    is ever shuffled.
+    With one value's nodes in outline order, those of a subtree are consecutive. Each node weighs 1, and
+    the lowest common ancestor of each two neighbours -1. So an exact distinct count rolls up like a
+    sum, and no pair of value and ancestor is ever formed.
     """
     stated = facts.select("id", value).dropna()
+    hot = find_hot_keys(stated, [value])
+    if lineage.is_small and not hot:
+        # A broadcast join keeps the partitioning, so the rows can be shuffled before they get their chains.
+        stated = stated.repartition(value)
     placed = lookup(stated, lineage.select("id", chain("parents", "id").alias("chain")), ["id"], "inner")
-    paired = KeyOrder.of(placed, value, "chain").previous(placed.drop("id"), earlier="chain")
-    first_seen = F.coalesce(F.array_except("chain", "earlier"), "chain")
-    return paired.select(F.explode(first_seen).alias("id")).groupBy("id").agg(F.count("*").alias(name))
+    paired = KeyOrder.of(placed, value, "chain", hot).previous(placed, earlier="chain")
+    shared = "try_element_at(array_intersect(chain, earlier), -1)"
+    return paired.selectExpr(f"stack(2, id, 1, {shared}, -1) AS (id, weight)").dropna()
 
 
 def roll_up_sales(sales: DataFrame, lineage: DataFrame) -> DataFrame:
@@ -43,10 +48,13 @@ def roll_up_sales(sales: DataFrame, lineage: DataFrame) -> DataFrame:
     An order counts once for each ancestor. Sales of ids without a lineage count nowhere.
     """
     placed = checkpoint(lineage)
-    own = sales.groupBy("id").agg(F.count("*").alias("n_lines"), F.sum("amount").alias("revenue"))
-    sums = roll_up(lookup(own, placed, ["id"], "inner", skewed_like=placed.df), n_lines=F.sum, revenue=F.sum)
-    orders = roll_up_distinct(sales, placed, "order_id", "n_orders")
-    return sums.join(orders, "id", "left").fillna(0, "n_orders").select("id", "n_lines", "n_orders", "revenue")
+    sums = sales.groupBy("id").agg(F.count("*").alias("n_lines"), F.sum("amount").alias("revenue"))
+    orders = distinct_weights(sales, placed, "order_id").groupBy("id").agg(F.sum("weight").alias("n_orders"))
+    own = placed.df.join(sums.hint("merge"), "id", "left").join(orders, "id", "full")
+    # A common ancestor without a row of its own is a missing parent.
+    own = own.withColumn("parents", F.coalesce("parents", detached_lineage())).fillna(0, "n_orders")
+    totals = roll_up(own, n_lines=F.sum, n_orders=F.sum, revenue=F.sum)
+    return totals.where("n_lines > 0").drop("parent_id")
 
 
 def with_parent_share(totals: DataFrame, measure: str, name: str = "parent_share") -> DataFrame:

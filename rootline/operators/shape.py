@@ -43,8 +43,9 @@ def subtree_sizes(lineage: DataFrame) -> DataFrame:
 
 def extract_subtree(lineage: DataFrame, top_id: str) -> DataFrame:
     """One node and all below it as a hierarchy of its own: ``(id, parent_id, parents)``."""
-    start = F.array_position(breadcrumb("parents", "id"), top_id).cast("int")
-    inside = lineage.where(start > 0).select("id", F.slice("parents", start, F.size("parents")).alias("parents"))
+    above = ancestors("parents")
+    start = F.array_position(breadcrumb(above, "id"), top_id).cast("int")
+    inside = lineage.where(start > 0).select("id", F.slice(above, start, F.size(above)).alias("parents"))
     return inside.select("id", direct_parent("parents").alias("parent_id"), "parents")
 
 

@@ -1,9 +1,10 @@
 """Every node's lineage at every position of the log, as validity intervals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rootline.functions.ids import UNDEFINED
+from rootline.functions.paths import length_of
 from rootline.operators.changelog import EdgeHistory
 from rootline.operators.climbing import climb
 from rootline.operators.lineage import (
@@ -16,7 +17,7 @@ from rootline.operators.lineage import (
 )
 from rootline.operators.nodes import inner_nodes
 from rootline.operators.orphans import awaited_parents
-from rootline.plans.checkpoints import checkpoint
+from rootline.plans.checkpoints import Measured, checkpoint
 from rootline.plans.intervals import overlap_lookup
 from rootline.plans.ordering import KeyOrder
 
@@ -36,19 +37,30 @@ def lineage_intervals(history: EdgeHistory) -> DataFrame:
         {**EXTEND_PATH, **_INTERSECT},
         prepare_join=lambda ahead: overlap_lookup(ahead, "up"),
     )
-    above = walks.select(
-        F.col("id").alias("parent_id"),
-        F.col("from_seq").alias("next_from_seq"),
-        F.col("to_seq").alias("next_to_seq"),
-        handed_down(),
-        "cut_id",
-    )
+    above = walks.select(F.col("id").alias("parent_id"), *_as_versions(), handed_down(), "cut_id")
     pieces = overlap_lookup(above, "parent_id")(runs.df).select(
         "id", F.expr(_INTERSECT["from_seq"]).alias("from_seq"), inherited_lineage(seed_lineage()).alias("parents")
     )
     return _merge_equal_neighbours(pieces)
 
 
+def with_lineage_at(facts: DataFrame, intervals: Measured) -> DataFrame:
+    """Add to ``(id, seq, ...)`` facts the ``parents`` that the node had at that position; null before it existed."""
+    moments = facts.withColumns({"from_seq": F.col("seq"), "to_seq": F.try_add("seq", F.lit(1))})
+    versions = intervals.select("id", *_as_versions(), "parents")
+    return overlap_lookup(versions, "id")(moments).select(*facts.columns, "parents")
+
+
+def lineage_rewrites(intervals: DataFrame) -> DataFrame:
+    """For each update ``seq`` that replaced any lineage: how many (``n_rewritten``) and the longest of them."""
+    replaced = intervals.dropna(subset="to_seq").groupBy(F.col("to_seq").alias("seq"))
+    return replaced.agg(F.count("*").alias("n_rewritten"), F.max(length_of("parents")).alias("longest_path"))
+
+
+def _as_versions() -> list[Column]:
+    return [F.col(bound).alias(f"next_{bound}") for bound in ("from_seq", "to_seq")]
+
+
 def _node_runs(history: EdgeHistory) -> DataFrame:
     """Each node's parents over time, without gaps from the moment it is first mentioned."""
     as_placeholder = awaited_parents(history.updates).select(

@@ -43,3 +43,9 @@ class Versions:
         compared = newest.join(stored.select(*self.keys, values).hint("merge"), list(self.keys), "left")
         stored_position = F.struct(*(F.col("replaced")[name].alias(name) for name in position))
         return compared.where(F.col("replaced").isNull() | (F.struct(*position) > stored_position))
+
+    def increased_by(self, shifts: Measured) -> DataFrame:
+        """The new values of the keys that have shifts, in a table whose other columns are counts."""
+        before = self.latest_of(shifts.select(*self.keys)).drop("batch_id")
+        sums = (F.sum(name).alias(name) for name in before.columns if name not in self.keys)
+        return before.unionByName(shifts.df).groupBy(*self.keys).agg(*sums)

@@ -29,7 +29,7 @@ class Measured:
     df: DataFrame
     rows: int
     size: int
-    counts: dict[str, int] = field(default_factory=dict)
+    metrics: dict[str, int] = field(default_factory=dict)
 
     @property
     def is_small(self) -> bool:
@@ -75,19 +75,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(df: DataFrame, *, as_table: bool = False, **conditions: str) -> Measured:
+def checkpoint(df: DataFrame, *, as_table: bool = False, **metrics: str) -> Measured:
     """Compute the DataFrame once into the shared folder, measuring it in the same job.
 
-    Each keyword names a SQL condition whose rows are counted into ``Measured.counts``. A checkpoint
+    Each keyword names a SQL aggregate whose value is put into ``Measured.metrics``. A checkpoint
     inherits the optimizer's size estimate, which joins multiply without limit; ``as_table`` writes
     Parquet instead, which starts the estimate afresh.
     """
     spark = df.sparkSession
     row_size = " + ".join(_size_sql(f"`{column.name}`", column.dataType) for column in df.schema)
-    metrics = [f"count_if({condition}) AS {name}" for name, condition in conditions.items()]
-    metrics += ["count(*) AS _rows", f"coalesce(sum({row_size}), 0) AS _size"]
+    metrics |= {"_rows": "count(*)", "_size": f"coalesce(sum({row_size}), 0)"}
     observation = Observation()
-    observed = df.observe(observation, *map(F.expr, metrics))
+    observed = df.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items()))
     if as_table:
         path = scratch_path(spark, "table")
         observed.write.parquet(path)
@@ -95,8 +94,8 @@ def checkpoint(df: DataFrame, *, as_table: bool = False, **conditions: str) -> M
     else:
         shared_folder(spark)
         stored = observed.checkpoint()
-    counts = dict(observation.get)
-    return Measured(stored, counts.pop("_rows"), counts.pop("_size"), counts)
+    values = dict(observation.get)
+    return Measured(stored, values.pop("_rows"), values.pop("_size"), values)
 
 
 def _size_sql(name: str, data_type: DataType) -> str:

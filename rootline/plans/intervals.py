@@ -19,7 +19,7 @@ _CELLS_PER_SCAN = 8
 def overlap_lookup(versions: Measured, key: str) -> Callable[[DataFrame], DataFrame]:
     """Prepare a left join of ``(key, from_seq, to_seq)`` rows to ``(key, next_from_seq, next_to_seq)``.
 
-    A key that has any versions must have one for every row of that key.
+    A row that overlaps any version of its key has to start inside one.
 
     A join on the key alone compares each row with every version of its key. That is fine for a few
     versions, so only keys with many get a grid over their history: both sides are repeated in the
@@ -37,7 +37,9 @@ def overlap_lookup(versions: Measured, key: str) -> Callable[[DataFrame], DataFr
     def join(rows: DataFrame) -> DataFrame:
         repeated = _in_cells(rows, grids, key, "from_seq", "to_seq")
         joined = lookup(repeated, cells, [key, "_cell"], condition=starts_here)
-        return joined.where(F.col("_grid").isNull() | F.col("next_from_seq").isNotNull()).drop("_grid", "_cell")
+        # A row without any match is kept once, in its first cell.
+        is_first_cell = _cell_of(F.col("from_seq")) == F.col("_cell")
+        return joined.where(F.col("next_from_seq").isNotNull() | is_first_cell).drop("_grid", "_cell")
 
     return join
 

@@ -17,7 +17,6 @@ from rootline.plans import settings
 from rootline.plans.checkpoints import Measured, checkpoint
 from rootline.plans.skew import HotKeys, find_hot_keys
 
-_RANGES_PER_TASK = 4
 _PROBED_ROWS_PER_RANGE = 16
 
 
@@ -37,11 +36,15 @@ def range_number(column: str, cuts: Sequence) -> Column:
     bounds = F.lit(list(cuts))
     strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
 
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.try_element_at(bounds, further) <= F.col(column), further).otherwise(passed)
+    def state(value: Column, passed: Column) -> Column:
+        return F.struct(value.alias("value"), passed.alias("passed"))
 
-    return F.aggregate(strides, F.lit(0), advance)
+    def advance(search: Column, stride: Column) -> Column:
+        value, passed = search["value"], search["passed"]
+        return state(value, passed + F.when(F.try_element_at(bounds, passed + stride) <= value, stride).otherwise(0))
+
+    # The value travels in the state: Spark 4.1 can infer invalid filters from a lambda that captures a column.
+    return F.aggregate(strides, state(F.col(column), F.lit(0)), advance)["passed"]
 
 
 @dataclass(frozen=True)
@@ -58,13 +61,13 @@ class KeyOrder:
     has_hot_copies: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame | Measured, key: str, order: str) -> KeyOrder:
-        """Look for hot keys, and choose cuts from a few dozen of their values per shuffle partition."""
-        hot = find_hot_keys(rows, [key])
+    def of(cls, rows: DataFrame | Measured, key: str, order: str, hot: HotKeys | None = None) -> KeyOrder:
+        """Look for hot keys unless given, and choose cuts from a few of their values per range."""
+        hot = find_hot_keys(rows, [key]) if hot is None else hot
         if not hot:
             return cls((key,), order, hot, [])
         df = rows.df if isinstance(rows, Measured) else rows
-        n_probed = _PROBED_ROWS_PER_RANGE * _RANGES_PER_TASK * settings.spread(df.sparkSession)
+        n_probed = _PROBED_ROWS_PER_RANGE * settings.spread(df.sparkSession)
         probed = df.where(hot.match([key])).select(order).sample(min(1.0, n_probed / hot.rows), seed=1)
         marks = sorted(row[0] for row in probed.collect())[1::_PROBED_ROWS_PER_RANGE]
         cuts = [value for value, _ in groupby(marks)]
@@ -74,8 +77,7 @@ class KeyOrder:
     @classmethod
     def overall(cls, df: DataFrame, order: str) -> KeyOrder:
         """One order over all rows by a numeric column, as if they had a single hot key."""
-        n_ranges = _RANGES_PER_TASK * settings.spread(df.sparkSession)
-        return cls((), order, HotKeys(), quantile_cuts(df, order, n_ranges))
+        return cls((), order, HotKeys(), quantile_cuts(df, order, settings.spread(df.sparkSession)))
 
     def previous(self, df: DataFrame, **sources: str) -> DataFrame:
         """Add each ``name=source`` column from the key's previous row; null in its first row.

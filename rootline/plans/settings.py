@@ -7,7 +7,9 @@ HOT_KEY_ROWS = "spark.rootline.hotKeyRows"
 
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _DEFAULT_HOT_KEY_ROWS = 20_000
-_LEAST_SPREAD = 8
+_FEWEST_SHARES = 8
+_MOST_SHARES = 1_024
+_PIECES_PER_SHARE = 4
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -22,6 +24,16 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions of a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def most_hot_keys(spark: SparkSession) -> int:
+    """One row in this many makes a key hot, so there cannot be more hot keys than this."""
+    return min(max(shuffle_partitions(spark), _FEWEST_SHARES), _MOST_SHARES)
+
+
 def spread(spark: SparkSession) -> int:
-    """The number of tasks over which one hot key should be spread."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), _LEAST_SPREAD)
+    """The number of pieces that a hot key is split into: several for each task, so that they even out."""
+    return _PIECES_PER_SHARE * most_hot_keys(spark)

@@ -31,19 +31,18 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame | Measured, keys: Sequence[str]) -> HotKeys:
-    """Find the keys that alone would fill an average shuffle partition.
-
-    There cannot be more of them than there are partitions, which bounds what is collected.
-    """
+    """Find the keys with both many rows and a large share of all rows. There are at most about a thousand."""
     df = rows.df if isinstance(rows, Measured) else rows
     least_rows = settings.hot_key_rows(df.sparkSession)
     if isinstance(rows, Measured) and rows.rows < least_rows:
         return HotKeys()
-    partitions = settings.spread(df.sparkSession)
+    most = settings.most_hot_keys(df.sparkSession)
     rate = min(1.0, _PROBED_ROWS_PER_HOT_KEY / least_rows)
     probed = df.select(*keys).sample(rate, seed=0).select(F.xxhash64(*keys).alias("key"))
-    largest = probed.rollup("key").count().orderBy(F.desc("count"), "key").take(partitions + 1)
-    counts = {row["key"]: row["count"] / rate for row in largest}
-    threshold = max(least_rows, counts.pop(None, 0) / partitions)
+    # The rollup adds a row with a null key that counts all rows.
+    estimated = probed.rollup("key").agg((F.count("*") / rate).alias("rows")).where(F.col("rows") >= least_rows)
+    largest = estimated.orderBy(F.desc("rows"), "key").limit(most + 1)
+    counts = dict(largest.agg(F.collect_list(F.struct("key", "rows"))).first()[0])
+    threshold = counts.pop(None, 0) / most
     hot = {key: count for key, count in counts.items() if count >= threshold}
     return HotKeys(tuple(hot), int(sum(hot.values())))

@@ -5,12 +5,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rootline.functions.clock import utc_month
+from rootline.functions.paths import is_rooted, tree_head
 from rootline.jobs import resolve as jobs
 from rootline.jobs.exports import export_report
-from rootline.operators import lineage
+from rootline.operators import lineage, timeline
 from rootline.operators.changelog import sent_before
-from rootline.operators.timeline import lineage_intervals
-from rootline.plans.checkpoints import scratch_path
+from rootline.plans.checkpoints import checkpoint, scratch_path
 from rootline.queries import shared_sql as sql
 from rootline.queries.dataset import edge_history, path_columns, table, table_path
 
@@ -59,10 +60,11 @@ SELECT id, {sql.PATH} FROM {sql.resolved("stated")}"""
 
 def lineage_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every node's path history as intervals of the log, to join facts to the hierarchy of their day."""
-    return lineage_intervals(edge_history(spark, data_dir)).select("id", "from_seq", "to_seq", *path_columns())
+    intervals = timeline.lineage_intervals(edge_history(spark, data_dir))
+    return intervals.select("id", "from_seq", "to_seq", *path_columns())
 
 
-LINEAGE_VALIDITY_INTERVALS_SQL = f"""{sql.WITH_HISTORY},
+_WITH_TIMELINE = f"""{sql.WITH_HISTORY},
 starts AS (
   SELECT child_id AS id, new_parent_id AS parent_id, seq FROM steps WHERE row_no = 1 OR old_parent_id <> new_parent_id
   UNION ALL SELECT n.new_parent_id, '__undefined__', min(n.seq)
@@ -81,10 +83,37 @@ pieces AS (
       ELSE list_append(passed[2:list_position(seqs, list_max(seqs[list_position(passed, up):]))], '__undefined__')
     END) AS parents
   FROM walks WHERE up IN {sql.RESERVED} OR list_contains(passed, up)),
-changed AS (SELECT * FROM pieces QUALIFY parents IS DISTINCT FROM lag(parents) OVER (PARTITION BY id ORDER BY low))
+changed AS (SELECT * FROM pieces QUALIFY parents IS DISTINCT FROM lag(parents) OVER (PARTITION BY id ORDER BY low))"""
+
+LINEAGE_VALIDITY_INTERVALS_SQL = f"""{_WITH_TIMELINE}
 SELECT id, low AS from_seq, lead(low) OVER (PARTITION BY id ORDER BY low) AS to_seq, {sql.PATH} FROM changed"""
 
 
+def lineage_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored lineages that each update replaces, which is its cost to every consumer downstream."""
+    return timeline.lineage_rewrites(timeline.lineage_intervals(edge_history(spark, data_dir)))
+
+
+LINEAGE_REWRITES_SQL = f"""
+SELECT to_seq AS seq, count(*) AS n_rewritten, max(path_len) AS longest_path
+FROM ({LINEAGE_VALIDITY_INTERVALS_SQL}) WHERE to_seq IS NOT NULL GROUP BY to_seq"""
+
+
+def updates_by_tree_at_the_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each month's updates by the tree in which they left their node, not the one it is in today."""
+    history = edge_history(spark, data_dir)
+    updates = history.updates.select(F.col("child_id").alias("id"), "seq", utc_month("sent_at").alias("sent_month"))
+    placed = timeline.with_lineage_at(updates.distinct(), checkpoint(timeline.lineage_intervals(history)))
+    tree = (tree_head("parents", "id").alias("top_id"), is_rooted("parents").alias("is_rooted"))
+    return placed.groupBy("sent_month", *tree).agg(F.count("*").alias("n_updates"))
+
+
+UPDATES_BY_TREE_AT_THE_TIME_SQL = f"""{_WITH_TIMELINE}
+SELECT strftime(sent_at AT TIME ZONE 'UTC', '%Y%m')::BIGINT AS sent_month, ({sql.CHAIN})[1] AS top_id,
+       parents[1] IS DISTINCT FROM '__undefined__' AS is_rooted, count(*) AS n_updates
+FROM kept ASOF JOIN changed ON child_id = id AND seq >= low GROUP BY ALL"""
+
+
 def lineage_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the lineages that need no ancestor: top-level nodes, self-parents and placeholders."""
     return lineage.lineage_seeds(table(spark, data_dir, "edge_log")).select("id", "origin", *path_columns())

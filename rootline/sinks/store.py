@@ -9,10 +9,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rootline.operators.versions import Versions
-from rootline.plans.checkpoints import Measured
-from rootline.plans.joins import restrict
+from rootline.plans.checkpoints import Measured, checkpoint
+from rootline.plans.joins import lookup, restrict
 from rootline.sinks.folders import NumberedFolders, Output
 from rootline.sources.logs import file_stream
 
@@ -83,22 +84,38 @@ class Store:
 
     def versions(self, table: Table) -> Versions:
         """The rows of a keyed table since it was last compacted, not yet merged."""
-        batch_ids = self.batch_ids()
-        base = next((number for number in reversed(batch_ids) if self._has(number, _compacted(table))), None)
-        if base is None:
-            return Versions(self._read(table, table.name, batch_ids), table.keys)
-        before = self._read(table, _compacted(table), [base]).withColumn("batch_id", F.col("batch_id") - 1)
-        since = self._read(table, table.name, [number for number in batch_ids if number >= base])
-        return Versions(before.unionByName(since), table.keys)
+        base, later = self._base_and_later(table)
+        return Versions(base.unionByName(self._read(table, table.name, later)) if later else base, table.keys)
 
     def current(self, table: Table) -> DataFrame:
-        """A keyed table as it stands."""
-        return self.versions(table).latest().where(table.alive).drop("batch_id")
+        """A keyed table as it stands. Unchanged rows are not shuffled if the changed keys fit a broadcast."""
+        rows, later = self._base_and_later(table)
+        if later:
+            changes = Versions(self._read(table, table.name, later), table.keys)
+            changed = checkpoint(changes.rows.select(*table.keys).distinct())
+            rows = lookup(rows, changed, table.keys, "left_anti", skewed_like=changed.df).unionByName(changes.latest())
+        return rows.where(table.alive).select(StructType.fromDDL(table.schema).names)
 
     def unlogged(self, table: Table, rows: Measured, keys: Sequence[str]) -> DataFrame:
-        """The distinct rows whose keys are not in the table's log yet."""
-        logged = restrict(self.log(table).select(*keys), rows.select(*keys), may_skew=False)
-        return rows.df.dropDuplicates(list(keys)).join(logged.hint("merge"), list(keys), "left_anti")
+        """The distinct rows whose keys are not in the table's log yet.
+
+        The first key has to be a log position. Only the stretch that the rows span is read from the log.
+        """
+        low, high = rows.df.agg(F.min(keys[0]), F.max(keys[0])).first()
+        if low is None:
+            return rows.df
+        stretch = self.log(table).select(*keys).where(F.col(keys[0]).between(low, high))
+        logged = restrict(stretch, rows.select(*keys), may_skew=False)
+        return rows.df.distinct().join(logged, list(keys), "left_anti")
+
+    def _base_and_later(self, table: Table) -> tuple[DataFrame, list[int]]:
+        """The last whole state of a keyed table, and the batches that have changed it since."""
+        batch_ids = self.batch_ids()
+        for at in reversed(range(len(batch_ids))):
+            if self._has(batch_ids[at], _compacted(table)):
+                base = self._read(table, _compacted(table), [batch_ids[at]])
+                return base.withColumn("batch_id", F.col("batch_id") - 1), batch_ids[at:]
+        return self._read(table, table.name, batch_ids[:1]), batch_ids[1:]
 
     def _has(self, batch_id: int, name: str) -> bool:
         return self._batches.files.exists(f"{self._batches.path(batch_id)}/{name}")

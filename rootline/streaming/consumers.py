@@ -74,9 +74,7 @@ def count_descendants(
         arrived = checkpoint(batch.select("seq", "id", "parents"))
         newer = checkpoint(store.versions(COUNTED_LINEAGE).superseding(arrived, "seq")).df
         shifts = checkpoint(descendant_count_changes(newer.withColumn("old_parents", F.col("replaced.parents"))))
-        before = store.versions(DESCENDANT_COUNTS).latest_of(shifts.select("ancestor_id")).drop("batch_id")
-        sums = [F.sum(name).alias(name) for name in ("n_descendants", "n_children")]
-        after = before.unionByName(shifts.df).groupBy("ancestor_id").agg(*sums)
+        after = store.versions(DESCENDANT_COUNTS).increased_by(shifts)
         return {COUNTED_LINEAGE: newer.drop("replaced"), DESCENDANT_COUNTS: after}
 
     return commit_batches(lineage_log, store, step, checkpoint_dir, interval)

@@ -20,7 +20,7 @@ from rootline.sources.records import decode_edges
 from rootline.streaming.runner import commit_batches
 
 LAST_PARENTS = Table("last_parents", EDGE_SCHEMA, keys=("child_id",))
-MEMBERSHIPS = Table("memberships", schemas.CHILD_DELTAS, keys=("parent_id", "child_id"))
+MEMBERSHIPS = Table("memberships", f"{schemas.CHILD_DELTAS}, was_added BOOLEAN", keys=("parent_id", "child_id"))
 PUBLISHED_SETS = Table("child_sets", "parent_id STRING, page BIGINT, children ARRAY<STRING>")
 
 
@@ -74,10 +74,14 @@ def track_child_sets(
 
     def step(batch: DataFrame) -> Changes:
         arrived = checkpoint(batch.select("seq", "parent_id", "child_id", "is_add"))
-        stored = restrict(store.versions(MEMBERSHIPS).rows, arrived.select("parent_id"))
-        both = stored.withColumn("stored_seq", F.col("seq")).unionByName(arrived.df, allowMissingColumns=True)
+        stored = store.versions(MEMBERSHIPS).rows
+        # Pairs that were only ever removed, like all those of __undefined__, matter only if they come again.
+        in_sets = restrict(stored.where("was_added"), arrived.select("parent_id"))
+        removed = restrict(stored.where("NOT was_added"), arrived.select("parent_id", "child_id"), may_skew=False)
+        known = in_sets.unionByName(removed).withColumn("stored_seq", F.col("seq"))
+        both = known.unionByName(arrived.df.withColumn("was_added", F.col("is_add")), allowMissingColumns=True)
         is_new = (~F.max("seq").eqNullSafe(F.max("stored_seq"))).alias("is_new")
-        pairs = checkpoint(memberships(both, is_new))
+        pairs = checkpoint(memberships(both, F.bool_or("was_added").alias("was_added"), is_new))
         changed = pairs.where("is_new")
         touched = pairs.bounding(restrict(pairs.df, changed.select("parent_id")))
         return {MEMBERSHIPS: changed.df.drop("is_new"), PUBLISHED_SETS: child_set_pages(touched, page_size)}

@@ -5,13 +5,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rootline.functions.ids import is_reserved
 from rootline.jobs.edges import REFUSED_LINES
-from rootline.operators.activity import daily_update_counts
+from rootline.operators.activity import classify_updates, daily_counts
 from rootline.operators.changelog import normalize
 from rootline.operators.orphans import awaited_parents
 from rootline.plans.checkpoints import checkpoint
 from rootline.sinks.store import Changes, Store, Table
 from rootline.sources.lines import line_pairs, refused_lines
-from rootline.streaming.runner import commit_batches
+from rootline.streaming.runner import commit_batches, first_deliveries
 
 _PAIR_SCHEMA = "child_id STRING, parent_id STRING, line_no BIGINT, pair_no BIGINT"
 
@@ -61,6 +61,9 @@ def alert_missing_parents(
 
 def count_updates(edge_log: DataFrame, output: str, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep `daily_counts` of updates and suspect updates. There is no watermark, so no row is too late."""
-    counts = daily_update_counts(edge_log.dropDuplicates(["seq"]))
     store = Store(edge_log.sparkSession, output)
-    return commit_batches(counts, store, lambda batch: {DAILY_COUNTS: batch}, checkpoint_dir, interval)
+
+    def step(new_updates: DataFrame) -> Changes:
+        return {DAILY_COUNTS: store.versions(DAILY_COUNTS).increased_by(checkpoint(daily_counts(new_updates)))}
+
+    return commit_batches(first_deliveries(classify_updates(edge_log)), store, step, checkpoint_dir, interval)

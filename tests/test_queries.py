@@ -24,6 +24,8 @@ QUERIES_AND_SQL = [
     (lineage.lineage_report, lineage.LINEAGE_REPORT_SQL),
     (lineage.lineage_as_of, lineage.LINEAGE_AS_OF_SQL),
     (lineage.lineage_validity_intervals, lineage.LINEAGE_VALIDITY_INTERVALS_SQL),
+    (lineage.lineage_rewrites, lineage.LINEAGE_REWRITES_SQL),
+    (lineage.updates_by_tree_at_the_time, lineage.UPDATES_BY_TREE_AT_THE_TIME_SQL),
     (lineage.lineage_seeds, lineage.LINEAGE_SEEDS_SQL),
     (lineage.self_parent_lineage, lineage.SELF_PARENT_LINEAGE_SQL),
     (lineage.rebuild_lineage_from_moves, lineage.REBUILD_LINEAGE_FROM_MOVES_SQL),
@@ -94,15 +96,43 @@ QUERIES_AND_SQL = [
     (geography.geo_order_rollup, geography.GEO_ORDER_ROLLUP_SQL),
 ]
 
+# The queries that even a quick run tries with split keys and on empty tables.
+SPOT_CHECKED = {
+    activity.flapping_nodes,
+    children.child_sets,
+    edges.parent_validity_intervals,
+    incremental.apply_edge_changes,
+    published.changed_lineage,
+    published.lineage_history,
+    shape.nested_set_numbers,
+}
 
-@pytest.mark.parametrize(("query", "sql"), QUERIES_AND_SQL, ids=[query.__name__ for query, _ in QUERIES_AND_SQL])
-class TestAgainstSql:
-    def test_on_sample_tables(self, spark, sample_dir, query, sql):
-        assert_matches_sql(query(spark, sample_dir), sql, sample_dir)
 
-    @pytest.mark.usefixtures("large_data_plans")
-    def test_on_messy_tables_with_split_keys(self, spark, messy_dir, query, sql):
-        assert_matches_sql(query(spark, messy_dir), sql, messy_dir)
+def each_query(always=None):
+    """Run a test for every query or, unless the run is exhaustive, only for those given."""
+    cases = []
+    for query, sql in QUERIES_AND_SQL:
+        marks = [] if always is None or query in always else [pytest.mark.exhaustive]
+        cases.append(pytest.param(query, sql, id=query.__name__, marks=marks))
+    return pytest.mark.parametrize(("query", "sql"), cases)
 
-    def test_on_empty_tables(self, spark, empty_dir, query, sql):
-        assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+
+@each_query()
+def test_on_messy_tables(spark, messy_dir, query, sql):
+    assert_matches_sql(query(spark, messy_dir), sql, messy_dir)
+
+
+@each_query(always={lineage.resolve_lineage, lines.edge_lines_ingest, records.keyed_records_read})
+def test_on_sample_tables(spark, sample_dir, query, sql):
+    assert_matches_sql(query(spark, sample_dir), sql, sample_dir)
+
+
+@each_query(always=SPOT_CHECKED)
+@pytest.mark.usefixtures("large_data_plans")
+def test_with_split_keys(spark, messy_dir, query, sql):
+    assert_matches_sql(query(spark, messy_dir), sql, messy_dir)
+
+
+@each_query(always=SPOT_CHECKED)
+def test_on_empty_tables(spark, empty_dir, query, sql):
+    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
