@@ -78,6 +78,7 @@ def output_names(text: str) -> resolve.OutputNames:
 
 _OPTIONS_BY_TYPE = {
     int: {"type": int},
+    int | None: {"type": int},
     bool: {"action": "store_true"},
     datetime: {"type": moment, "metavar": "DATE"},
     NullParent: {"choices": get_args(NullParent)},

@@ -13,7 +13,7 @@ from rootline.operators.recovery import lineage_corrections
 from rootline.plans import settings
 from rootline.plans.checkpoints import Measured, checkpoint
 from rootline.plans.joins import lookup
-from rootline.plans.ordering import KeyOrder
+from rootline.plans.ordering import overall_running_total
 from rootline.sinks.releases import Release, publish
 from rootline.sources import records
 from rootline.sources.logs import read_log
@@ -35,10 +35,10 @@ def dump_history(spark: SparkSession, source: str, output: str) -> Release:
     The report's files, taken in name order, hold the lines in order.
     """
     log = read_log(spark, source, schemas.LINEAGE_LOG)
-    lines = log.select("seq", "id", report_line("id", "parents").alias("line")).distinct()
-    numbered = checkpoint(KeyOrder.overall(log, "seq").running_total(lines, "line_no", F.lit(1))).df
+    lines = checkpoint(log.select("seq", "id", report_line("id", "parents").alias("line")).distinct()).df
+    numbered = overall_running_total(lines, "seq", "line_no", F.lit(1))
     n_files = min(settings.shuffle_partitions(spark), _MOST_ORDERED_FILES)
-    report = numbered.repartitionByRange(n_files, "seq").sortWithinPartitions("seq").select("line")
+    report = lines.repartitionByRange(n_files, "seq").sortWithinPartitions("seq").select("line")
     return publish(spark, output, {"lines": numbered, "report": report.write.text})
 
 

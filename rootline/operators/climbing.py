@@ -17,8 +17,8 @@ Join = Callable[[DataFrame], DataFrame]
 
 # Hops over a broadcast table need no shuffle, so one pass takes several and reaches 8 times as far.
 _BROADCAST_HOPS = 7
-# The optimizer's size estimate gains digits in proportion to the reach, until a table resets it.
-_REACH_BETWEEN_TABLES = 512
+# The optimizer's size estimate gains digits in proportion to the reach, so later passes write tables.
+_MOST_REACH_WITHOUT_TABLES = 512
 
 
 def _lookup_by_id(ahead: Measured) -> Join:
@@ -44,10 +44,8 @@ def climb(
     extended = [f"{extend.get(name, name)} AS {name}" for name in columns]
     seen_ahead = ["id AS up", *(f"{name} AS next_{name}" for name in columns if name != "id")]
 
-    targets = walks if walks.is_small else checkpoint(walks.df)
-    # Small walks are not stored yet, so they all go through the first pass, which does that.
-    ended = [] if walks.is_small else [targets.where("up IS NULL")]
-    walking = targets.where("up IS NOT NULL") if ended else targets
+    walking = targets = walks if walks.is_small else checkpoint(walks.df)
+    ended: list[Measured] = []
     reach = 1
     while True:
         if not targets.is_small:
@@ -60,9 +58,7 @@ def climb(
             longer = join(longer).selectExpr(*extended)
 
         reach *= hops + 1
-        as_table = reach > _REACH_BETWEEN_TABLES
-        reach = 1 if as_table else reach
-        latest = checkpoint(longer, as_table=as_table, unfinished=f"count_if({unfinished})")
+        latest = checkpoint(longer, as_table=reach > _MOST_REACH_WITHOUT_TABLES, unfinished=f"count_if({unfinished})")
         if not latest.metrics["unfinished"]:
             return reduce(Measured.union, ended, latest)
         targets = targets.where("up IS NULL").union(latest) if ended else latest

@@ -68,7 +68,8 @@ def new_transitions(edges: Versions, updates: Measured) -> DataFrame:
     """
     by_child = KeyOrder.of(updates, "child_id", "seq")
     stored = edges.latest_of(updates.select("child_id"))
-    joined = salted_join(updates.df, _as_old_edges(stored, "child_id").hint("merge"), ["child_id"], by_child.hot)
+    arrived = updates.df.distinct() if by_child.has_hot_copies else updates.df
+    joined = salted_join(arrived, _as_old_edges(stored, "child_id").hint("merge"), ["child_id"], by_child.hot)
     unseen = joined.where(F.col("old_edge").isNull() | (F.col("seq") > F.col("old_edge.last_seq")))
     paired = by_child.previous(unseen, old_parent_id="parent_id").withColumnRenamed("parent_id", "new_parent_id")
     return paired.withColumn("old_parent_id", F.coalesce("old_parent_id", "old_edge.parent_id", F.lit(UNDEFINED)))

@@ -31,7 +31,8 @@ def overlap_lookup(versions: Measured, key: str) -> Callable[[DataFrame], DataFr
     if not grids.rows:
         return lambda rows: lookup(rows, versions, [key], condition=overlaps)
 
-    cells = checkpoint(_in_cells(versions.df, grids, key, "next_from_seq", "next_to_seq").drop("_grid"))
+    spread_versions = _in_cells(versions.df, grids, key, "next_from_seq", "next_to_seq")
+    cells = checkpoint(spread_versions.drop("_grid"), as_table=True)
     starts_here = overlaps & (_cell_of(start) == F.col("_cell"))
 
     def join(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +47,18 @@ def range_number(column: str, cuts: Sequence) -> Column:
     return F.aggregate(strides, state(F.col(column), F.lit(0)), advance)["passed"]
 
 
+def overall_running_total(df: DataFrame, order: str, name: str, value: Column) -> DataFrame:
+    """Add the sum of an integer over all rows up to and including each one, by a unique numeric column.
+
+    Only one sum for each range is collected.
+    """
+    cuts = quantile_cuts(df, order, settings.spread(df.sparkSession))
+    ranged = df.withColumn("_range", range_number(order, cuts))
+    sums = dict(ranged.groupBy("_range").agg(F.sum(value)).collect())
+    carried = list(accumulate((sums.get(number, 0) for number in range(len(cuts))), initial=0))
+    return ranged.withColumn(name, F.get(F.lit(carried), "_range") + _sum_so_far(value, order, "_range")).drop("_range")
+
+
 @dataclass(frozen=True)
 class KeyOrder:
     """The rows of each non-null key in the order of one column.
@@ -54,10 +66,10 @@ class KeyOrder:
     One instance serves every DataFrame with those columns; the cuts affect speed and never results.
     """
 
-    keys: tuple[str, ...]
+    key: str
     order: str
     hot: HotKeys
-    cuts: Sequence
+    cuts: Sequence = ()
     has_hot_copies: bool = False
 
     @classmethod
@@ -65,19 +77,14 @@ class KeyOrder:
         """Look for hot keys unless given, and choose cuts from a few of their values per range."""
         hot = find_hot_keys(rows, [key]) if hot is None else hot
         if not hot:
-            return cls((key,), order, hot, [])
+            return cls(key, order, hot)
         df = rows.df if isinstance(rows, Measured) else rows
         n_probed = _PROBED_ROWS_PER_RANGE * settings.spread(df.sparkSession)
         probed = df.where(hot.match([key])).select(order).sample(min(1.0, n_probed / hot.rows), seed=1)
         marks = sorted(row[0] for row in probed.collect())[1::_PROBED_ROWS_PER_RANGE]
         cuts = [value for value, _ in groupby(marks)]
         # A value that fills more than a range cannot be cut, so its copies are merged before the shuffle.
-        return cls((key,), order, hot, cuts, has_hot_copies=len(cuts) < len(marks))
-
-    @classmethod
-    def overall(cls, df: DataFrame, order: str) -> KeyOrder:
-        """One order over all rows by a numeric column, as if they had a single hot key."""
-        return cls((), order, HotKeys(), quantile_cuts(df, order, settings.spread(df.sparkSession)))
+        return cls(key, order, hot, cuts, has_hot_copies=len(cuts) < len(marks))
 
     def previous(self, df: DataFrame, **sources: str) -> DataFrame:
         """Add each ``name=source`` column from the key's previous row; null in its first row.
@@ -91,23 +98,15 @@ class KeyOrder:
         return self._neighbour(df, sources, F.lead, F.min_by)
 
     def running_total(self, df: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the sum of a non-null value over the key's rows up to and including each one."""
-
-        def total_within(*partition: str) -> Column:
-            window = Window.partitionBy(*partition).orderBy(self.order)
-            return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-        def whole(rows: DataFrame) -> DataFrame:
-            return rows.withColumn(name, total_within(*self.keys))
-
-        def in_ranges(rows: DataFrame) -> DataFrame:
-            ranges = rows.groupBy(*self._range_keys).agg(F.sum(value).alias("_total"))
-            earlier = F.sum("_total").over(self._across_ranges) - F.col("_total")
-            carried = ranges.select(*self._range_keys, earlier.alias("_carried"))
-            local = rows.withColumn(name, total_within(*self._range_keys))
-            return local.join(carried, self._range_keys).withColumn(name, F.col(name) + F.col("_carried"))
-
-        return self._apply(df, whole, in_ranges)
+        """Add the sum of a non-null value over the key's distinct rows, up to and including each one."""
+        ordinary = self._ordinary_rows(df).withColumn(name, _sum_so_far(value, self.order, self.key))
+        if not self.hot:
+            return ordinary
+        rows = self._hot_rows(df)
+        local = rows.withColumn(name, _sum_so_far(value, self.order, self.key, "_range"))
+        carried = self._with_carried(local, rows, F.sum(value), F.sum)
+        total = F.col(name) + F.col("_carried") - F.col("_summary")
+        return ordinary.unionByName(carried.withColumn(name, total).select(ordinary.columns))
 
     def _neighbour(self, df: DataFrame, sources: dict[str, str], shift: Callable, edge: Callable) -> DataFrame:
         """Shift columns by one row; ``edge`` picks the row that a range hands to its neighbour."""
@@ -118,37 +117,33 @@ class KeyOrder:
             shifted = rows.withColumns({name: shift(source).over(window) for name, source in wanted.items()})
             return shifted.where(~F.col("_neighbour").eqNullSafe(F.col(self.order)))
 
-        def whole(rows: DataFrame) -> DataFrame:
-            return shifted_within(rows, *self.keys).drop("_neighbour")
-
-        def in_ranges(rows: DataFrame) -> DataFrame:
-            values = F.struct(*(F.col(source).alias(name) for name, source in sources.items()))
-            ranges = rows.groupBy(*self._range_keys).agg(edge(values, self.order).alias("_edge"))
-            carried = ranges.select(*self._range_keys, shift("_edge").over(self._across_ranges).alias("_carried"))
-            local = shifted_within(rows, *self._range_keys).join(carried.hint("merge"), self._range_keys)
-            at_cut = F.col("_neighbour").isNull()
-            patched = {name: F.when(at_cut, F.col("_carried")[name]).otherwise(F.col(name)) for name in sources}
-            return local.withColumns(patched).drop("_neighbour")
-
-        return self._apply(df, whole, in_ranges, merge_copies=self.has_hot_copies)
-
-    def _apply(self, df: DataFrame, whole: Callable, in_ranges: Callable, merge_copies: bool = False) -> DataFrame:
-        """Send ordinary keys through ``whole`` and hot ones through ``in_ranges``."""
-        ranged = df.withColumn("_range", range_number(self.order, self.cuts))
-        if not self.keys:
-            return in_ranges(ranged).drop("_range", "_carried")
+        ordinary = shifted_within(self._ordinary_rows(df), self.key).drop("_neighbour")
         if not self.hot:
-            return whole(df)
-        is_hot = self.hot.match(self.keys)
-        # The hot rows are read twice, which in a chain of windows would double the work at each link.
-        hot_rows = checkpoint(ranged.where(is_hot).distinct() if merge_copies else ranged.where(is_hot)).df
-        return whole(df.where(~is_hot)).unionByName(in_ranges(hot_rows).drop("_range", "_carried"))
-
-    @property
-    def _range_keys(self) -> list[str]:
-        return [*self.keys, "_range"]
-
-    @property
-    def _across_ranges(self) -> Window:
-        """A window over one summary row per range, so over at most ``len(cuts) + 1`` rows."""
-        return Window.partitionBy(*self.keys).orderBy("_range")
+            return ordinary
+        rows = self._hot_rows(df, merge_copies=self.has_hot_copies)
+        values = F.struct(*(F.col(source).alias(name) for name, source in sources.items()))
+        carried = self._with_carried(shifted_within(rows, self.key, "_range"), rows, edge(values, self.order), shift)
+        at_cut = F.col("_neighbour").isNull()
+        patched = {name: F.when(at_cut, F.col("_carried")[name]).otherwise(F.col(name)) for name in sources}
+        return ordinary.unionByName(carried.withColumns(patched).select(ordinary.columns))
+
+    def _ordinary_rows(self, df: DataFrame) -> DataFrame:
+        return df.where(~self.hot.match([self.key])) if self.hot else df
+
+    def _hot_rows(self, df: DataFrame, merge_copies: bool = False) -> DataFrame:
+        """The hot keys' rows with their ``_range``, stored because they are read twice."""
+        rows = df.where(self.hot.match([self.key]))
+        rows = rows.distinct() if merge_copies else rows
+        return checkpoint(rows.withColumn("_range", range_number(self.order, self.cuts))).df
+
+    def _with_carried(self, local: DataFrame, rows: DataFrame, summary: Column, carry: Callable) -> DataFrame:
+        """Add each range's ``_summary`` and, as ``_carried``, a window function over its key's summaries."""
+        ranges = rows.groupBy(self.key, "_range").agg(summary.alias("_summary"))
+        across_ranges = Window.partitionBy(self.key).orderBy("_range")
+        carried = ranges.withColumn("_carried", carry("_summary").over(across_ranges))
+        return local.join(carried.hint("merge"), [self.key, "_range"])
+
+
+def _sum_so_far(value: Column, order: str, *partition: str) -> Column:
+    window = Window.partitionBy(*partition).orderBy(order)
+    return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))

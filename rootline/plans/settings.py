@@ -13,10 +13,9 @@ _PIECES_PER_SHARE = 4
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest measured, uncompressed size that is broadcast; -1 if broadcasts are turned off."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
-    return int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+    """The largest measured, uncompressed size that is broadcast. By default none if Spark's own are off."""
+    is_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return int(spark.conf.get(BROADCAST_BYTES, "-1" if is_off else str(_DEFAULT_BROADCAST_BYTES)))
 
 
 def hot_key_rows(spark: SparkSession) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rootline.functions.paths import length_of
 from rootline.plans.checkpoints import checkpoint
 from rootline.plans.joins import lookup
-from rootline.plans.ordering import KeyOrder
+from rootline.plans.ordering import overall_running_total
 
 # The characters stripped from both ends of a line, and those of which each one ends a token.
 _PADDING = "".join(map(chr, range(0x21)))
@@ -34,7 +34,7 @@ def lines_to_edge_log(lines: DataFrame, after_seq: int = 0) -> DataFrame:
 
     Counting, unlike packing both numbers into one, cannot overflow for any line number or length.
     """
-    numbered = KeyOrder.overall(lines, "line_no").running_total(_accepted(lines), "through", F.col("n_pairs"))
+    numbered = overall_running_total(checkpoint(_accepted(lines)).df, "line_no", "through", F.col("n_pairs"))
     seq = F.col("through") - F.col("n_pairs") + F.col("pair_no") + after_seq
     return _pairs(numbered).select("line_no", "pair_no", seq.alias("seq"), "child_id", "parent_id")
 

@@ -84,9 +84,9 @@ def encode_edges(edge_log: DataFrame) -> DataFrame:
     return edge_log.select("seq", key.alias("record_key"), value.alias("record_value"))
 
 
-def encode_records(rows: DataFrame, topic: Topic) -> DataFrame:
+def encode_records(rows: DataFrame, topic: Topic, *extra_members: str) -> DataFrame:
     """Write a relation as ``(seq, record_key, record_value)`` with compact JSON values."""
-    key, value = F.col(topic.key).cast("binary"), F.to_json(F.struct(*topic.members)).cast("binary")
+    key, value = F.col(topic.key).cast("binary"), F.to_json(F.struct(*topic.members, *extra_members)).cast("binary")
     return rows.select("seq", key.alias("record_key"), value.alias("record_value"))
 
 

@@ -1,5 +1,6 @@
 """The jobs, run from the command line, leave the tables and files that they promise."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -79,9 +80,12 @@ def test_loading_lines_again_adds_only_the_new_ones(spark, run, tmp_path):
     assert rows_of(store.log(edges.REFUSED_LINES)) == [(2, "odd", 1, 0)]
 
 
-def test_backfill_writes_each_topic_under_its_given_name(run, messy_dir):
-    output = run("backfill", table_path(messy_dir, "source_records"), "--names", "m,d,c,l")
+def test_backfill_writes_each_topic_under_its_given_name(spark, run, messy_dir):
+    output = run("backfill", table_path(messy_dir, "source_records"), "--names", "m,d,c,l", "--page-size", "2")
     assert sorted(path.name for path in Path(output, "run=0").iterdir()) == ["c", "d", "l", "m", "quarantine"]
+    pages = [json.loads(row["record_value"]) for row in latest_release(spark, output).read("c").collect()]
+    assert max(len(page["children"]) for page in pages) == 2
+    assert max(page["page"] for page in pages) > 0
     for bad in ("children", "quarantine", "../elsewhere", "_hidden", ""):
         with pytest.raises(ValueError, match="Output names"):
             OutputNames(moves=bad)

@@ -9,7 +9,7 @@ from rootline import EdgeHistory, resolve_lineage, schemas
 from rootline.plans import settings
 from rootline.plans.checkpoints import checkpoint, scratch_path
 from rootline.plans.joins import lookup, restrict, salted_join
-from rootline.plans.ordering import KeyOrder, range_number
+from rootline.plans.ordering import KeyOrder, overall_running_total, range_number
 from rootline.plans.skew import find_hot_keys
 from rootline.sources.logs import read_log
 from tests.brute_force import as_dict, edge_log, lineages, tangled_log
@@ -56,8 +56,16 @@ def test_split_windows_equal_plain_ones(skewed):
     assert_same_rows(order.running_total(skewed, "n", F.lit(1)), skewed.withColumn("n", F.count("*").over(window)))
 
 
+def test_a_flood_of_copies_is_merged_before_the_window(skewed):
+    flooded = skewed.union(skewed.limit(40_000).selectExpr("'k1'", "1L", "1L"))
+    order = KeyOrder.of(flooded, "key", "seq")
+    expected = skewed.withColumn("other", F.lag("value").over(Window.partitionBy("key").orderBy("seq")))
+    assert order.has_hot_copies
+    assert_same_rows(order.previous(flooded, other="value"), expected)
+
+
 def test_rows_are_numbered_across_ranges(skewed):
-    numbered = KeyOrder.overall(skewed, "seq").running_total(skewed, "n", F.lit(1))
+    numbered = overall_running_total(skewed, "seq", "n", F.lit(1))
     assert numbered.where("seq = (n - 1) * (n - 1) * (n - 1)").count() == N_ROWS
 
 
