@@ -85,6 +85,19 @@ _OPTIONS_BY_TYPE = {
     resolve.OutputNames | None: {"type": output_names, "metavar": "MOVES,DELTAS,CHILDREN,LINEAGE"},
 }
 
+_HELP = {
+    "source": "the input file or folder",
+    "output": "the folder that receives the numbered runs or batches",
+    "checkpoint_dir": "where the stream notes its progress; give the same folder to resume",
+    "interval": "keep running with a batch this often, such as '5 minutes'",
+    "null_parent": "whether a null parent means the top level or the update is skipped",
+    "page_size": "the most children in one list",
+    "stored": "the output of earlier apply or stream commands",
+    "trained": "the output of train-reverts",
+    "cut_at": "moves from this UTC date or time on are scored",
+    "with_closure": "also keep the ancestor and descendant table; needed from the first run on",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
@@ -98,7 +111,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             given = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
             flag = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(flag, **given, **_OPTIONS_BY_TYPE.get(parameter.annotation, {}))
+            typed = _OPTIONS_BY_TYPE.get(parameter.annotation, {})
+            command.add_argument(flag, help=_HELP.get(parameter.name), **given, **typed)
         return command
 
     for name, job in BATCH_JOBS.items():

@@ -61,8 +61,13 @@ class Store:
         return self._has(self.next_batch_id() - 1, _marker(token))
 
     def commit(self, batch_id: int, changes: Changes, token: str | None = None) -> None:
-        """Apply changes to all their tables at once. Fails if another writer has taken the batch id."""
+        """Apply changes to all the store's tables at once. Fails if another writer has taken the batch id."""
         outputs: dict[str, Output] = {table.name: rows for table, rows in changes.items()}
+        earlier = self._batches.files.names_in(self._batches.path(batch_id - 1))
+        kept = {name for name in earlier if not name.startswith("_") and "." not in name}
+        if earlier and kept != set(outputs):
+            # A table that missed a batch, or that began late, would be silently wrong from then on.
+            raise ValueError(f"The store keeps the tables {sorted(kept)}, but this batch writes {sorted(outputs)}")
         if batch_id and batch_id % self._compact_every == 0:
             outputs |= {_compacted(table): self.current(table) for table in changes if table.keys}
         if token:

@@ -59,3 +59,11 @@ def test_a_second_writer_cannot_take_the_same_batch(spark, tmp_path):
         store.commit(0, {STOCK: stock(spark, nut=2)}, "second")
     assert store.is_replay("first")
     assert rows_of(store.current(STOCK)) == [("nut", 1)]
+
+
+def test_every_batch_has_to_write_the_same_tables(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.commit(0, {STOCK: stock(spark, nut=1)}, "first")
+    with pytest.raises(ValueError, match="keeps the tables"):
+        store.commit(1, {STOCK: stock(spark, nut=2), Table("late", STOCK.schema): stock(spark, nut=2)})
+    assert store.batch_ids() == [0]
