@@ -26,9 +26,13 @@ def hot_parents(edge_log: DataFrame, one_in: int = 1_000) -> DataFrame:
 
 
 def descendants_ever(lineage_log: DataFrame, precision_bits: int = 14) -> DataFrame:
-    """Estimate, with HyperLogLog, how many different nodes were ever published below each ancestor."""
+    """Estimate how many different nodes were ever published below each ancestor.
+
+    A theta sketch keeps the ``2 ** precision_bits`` least hashes. Which those are, and so the estimate,
+    depends on the set of nodes alone and not on their order, repeats or partitioning.
+    """
     pairs = lineage_log.select(F.explode("parents").alias("ancestor_id"), F.xxhash64("id").alias("node"))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("node", precision_bits))
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg("node", precision_bits))
     return pairs.where(is_node("ancestor_id")).groupBy("ancestor_id").agg(estimate.alias("approx_nodes"))
 
 
