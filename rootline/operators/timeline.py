@@ -41,7 +41,7 @@ def lineage_intervals(history: EdgeHistory) -> DataFrame:
     pieces = overlap_lookup(above, "parent_id")(runs.df).select(
         "id", F.expr(_INTERSECT["from_seq"]).alias("from_seq"), inherited_lineage(seed_lineage()).alias("parents")
     )
-    return _merge_equal_neighbours(pieces)
+    return _merge_equal_neighbours(checkpoint(pieces))
 
 
 def with_lineage_at(facts: DataFrame, intervals: Measured) -> DataFrame:
@@ -72,8 +72,8 @@ def _node_runs(history: EdgeHistory) -> DataFrame:
     return history.parent_runs().withColumnRenamed("child_id", "id").unionByName(as_placeholder)
 
 
-def _merge_equal_neighbours(pieces: DataFrame) -> DataFrame:
+def _merge_equal_neighbours(pieces: Measured) -> DataFrame:
     by_node = KeyOrder.of(pieces, "id", "from_seq")
-    compared = by_node.previous(pieces, earlier="parents")
+    compared = by_node.previous(pieces.df, earlier="parents")
     changes = compared.where(~F.col("earlier").eqNullSafe(F.col("parents"))).drop("earlier")
     return by_node.following(changes, to_seq="from_seq").select("id", "from_seq", "to_seq", "parents")
