@@ -9,13 +9,14 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from rootline import schemas
-from rootline.jobs import edges, exports, maintenance, published, resolve
+from rootline.jobs import edges, exports, maintenance, published, resolve, rollback
 from rootline.learning import reverts
 from rootline.operators.changelog import NullParent
 from rootline.session import build_session
+from rootline.sources.lines import watch_text_lines
 from rootline.sources.logs import watch_log
 from rootline.sources.records import watch_kafka
-from rootline.streaming import consumers, hierarchy, intake
+from rootline.streaming import consumers, hierarchy, intake, partitioned, stock, text, topics
 
 BATCH_JOBS = {
     "resolve": resolve.resolve_edge_log,
@@ -25,6 +26,7 @@ BATCH_JOBS = {
     "recover": resolve.recover_from_moves,
     "apply": maintenance.apply_edge_log,
     "precheck": maintenance.precheck_edge_log,
+    "rollback": rollback.roll_back,
     "load-lines": edges.load_lines,
     "screen-lines": edges.screen_lines,
     "screen-edges": edges.screen_edges,
@@ -34,6 +36,7 @@ BATCH_JOBS = {
     "child-sets": published.build_child_sets,
     "dump": published.dump_snapshot,
     "dump-all": published.dump_history,
+    "dump-store": published.dump_store,
     "audit": published.audit_lineage,
     "repair": published.repair_lineage,
     "propagate": published.propagate_once,
@@ -49,14 +52,22 @@ BATCH_JOBS = {
     "score-moves": reverts.score_moves,
 }
 
-# Each streaming job with the schema of its input.
-STREAMING_JOBS = {
+# Each streaming job with the schema of its input. The files of one delivery have no order among themselves,
+# so a job whose batches have to follow the log always takes all the files that have arrived.
+ORDERED_JOBS = {
     "stream": (hierarchy.maintain_from_records, schemas.SOURCE_RECORDS),
     "stream-edge-log": (hierarchy.maintain_lineage, schemas.EDGE_LOG),
     "stream-moves": (hierarchy.track_moves, schemas.EDGE_LOG),
+    "stream-alerts": (intake.alert_missing_parents, schemas.EDGE_LOG),
+    "stream-topics": (topics.publish_topics, schemas.SOURCE_RECORDS),
+    "stream-text": (text.maintain_from_lines, schemas.EDGE_LINES),
+    "stream-stock": (stock.total_category_stock, schemas.EDGE_LOG),
+}
+STREAMING_JOBS = {
+    **ORDERED_JOBS,
+    "stream-partitions": (partitioned.maintain_from_partitions, schemas.PARTITIONED_RECORDS),
     "stream-child-sets": (hierarchy.track_child_sets, schemas.CHILD_DELTAS),
     "stream-lines": (intake.track_line_edges, schemas.EDGE_LINES),
-    "stream-alerts": (intake.alert_missing_parents, schemas.EDGE_LOG),
     "stream-rates": (intake.count_updates, schemas.EDGE_LOG),
     "stream-feed": (consumers.feed_lines, schemas.LINEAGE_LOG),
     "stream-mirror": (consumers.mirror_lineage, schemas.TOPIC_RECORDS),
@@ -78,10 +89,10 @@ def output_names(text: str) -> resolve.OutputNames:
 
 _OPTIONS_BY_TYPE = {
     int: {"type": int},
-    int | None: {"type": int},
     bool: {"action": "store_true"},
     datetime: {"type": moment, "metavar": "DATE"},
     NullParent: {"choices": get_args(NullParent)},
+    published.DumpMode: {"choices": get_args(published.DumpMode)},
     resolve.OutputNames | None: {"type": output_names, "metavar": "MOVES,DELTAS,CHILDREN,LINEAGE"},
 }
 
@@ -95,6 +106,9 @@ _HELP = {
     "stored": "the output of earlier apply or stream commands",
     "trained": "the output of train-reverts",
     "cut_at": "moves from this UTC date or time on are scored",
+    "back_to": "the UTC date or time from which the log is undone",
+    "stock_updates": "the folder to watch for stock updates",
+    "plain_text": "read text files instead of numbered lines",
     "with_closure": "also keep the ancestor and descendant table; needed from the first run on",
 }
 
@@ -120,7 +134,12 @@ def build_parser() -> argparse.ArgumentParser:
     for name, (job, schema) in STREAMING_JOBS.items():
         command = add_command(name, job)
         command.add_argument("--source", required=True, help="the folder to watch")
-        command.add_argument("--files-per-batch", type=int, help="take at most this many files at a time")
+        if name not in ORDERED_JOBS:
+            command.add_argument("--files-per-batch", type=int, help="take at most this many files at a time")
+        if job is text.maintain_from_lines:
+            command.add_argument("--plain-text", action="store_true", help=_HELP["plain_text"])
+        if schema == schemas.TOPIC_RECORDS:
+            command.add_argument("--topic", metavar="NAME", help="read this topic of the output of stream-topics")
         if schema in (schemas.SOURCE_RECORDS, schemas.TOPIC_RECORDS):
             command.add_argument("--kafka", metavar="SERVERS", help="read the source as a topic of these brokers")
         if schema == schemas.LINEAGE_LOG:
@@ -138,13 +157,20 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     else:
         job, schema = STREAMING_JOBS[command]
         stream = _take_stream(spark, schema, options)
+        if "stock_updates" in options:
+            options["stock_updates"] = watch_log(spark, options["stock_updates"], schemas.STOCK_UPDATES)
         job(stream, **options).awaitTermination()
 
 
 def _take_stream(spark: SparkSession, schema: str, options: dict) -> DataFrame:
     """Open the input stream, removing the options that describe it."""
-    source, files_per_batch = options.pop("source"), options.pop("files_per_batch")
+    source, files_per_batch = options.pop("source"), options.pop("files_per_batch", None)
     servers, follow = options.pop("kafka", None), options.pop("follow", False)
+    topic, plain_text = options.pop("topic", None), options.pop("plain_text", False)
+    if plain_text:
+        return watch_text_lines(spark, source)
+    if topic:
+        return topics.follow_topic(spark, source, topic, files_per_batch)
     if servers:
         return watch_kafka(spark, servers, source)
     if follow:

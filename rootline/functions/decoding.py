@@ -1,6 +1,6 @@
 """Turning untrusted bytes into text and typed JSON members without ever failing the job."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,7 +11,12 @@ STRING = "STRING"
 BOOLEAN = "BOOLEAN"
 STRING_ARRAY = "ARRAY<STRING>"
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1)),
+}
+_ONLY_STRINGS = r'^\[(?:[\s,]*+"(?:[^"\\]++|\\.)*+")*+\s*+\]$'
 
 
 def utf8_text(raw: ColumnOrName) -> Column:
@@ -24,8 +29,8 @@ def is_malformed_utf8(raw: ColumnOrName) -> Column:
     return F.is_valid_utf8(as_column(raw).cast("string")).eqNullSafe(False)
 
 
-def json_members(raw: ColumnOrName, names: Iterable[str]) -> Column:
-    """The named members of a JSON object, as a struct of variants.
+def json_members(raw: ColumnOrName, types: Mapping[str, str]) -> Column:
+    """The named members of a JSON object, for ``typed_member``: scalars as variants, and arrays as their text.
 
     The result is null unless the bytes are exactly one JSON object in UTF-8. Spark's parser ignores
     whatever follows a complete value, so the text is parsed as the first element of an array whose
@@ -34,7 +39,8 @@ def json_members(raw: ColumnOrName, names: Iterable[str]) -> Column:
     text = F.try_validate_utf8(as_column(raw).cast("string"))
     seal = F.xxhash64(raw)
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    fields = "".join(f"{name}: VARIANT, " for name in names)
+    # A variant knows its JSON type, but holds at most 128 MiB, which a wide child set can exceed.
+    fields = "".join(f"{name}: {STRING if kind == STRING_ARRAY else 'VARIANT'}, " for name, kind in types.items())
     parsed = F.from_json(sealed, f"ARRAY<STRUCT<{fields}_seal: VARIANT>>", _STANDARD_JSON)
 
     def unsealed(checked: Column) -> Column:
@@ -45,11 +51,11 @@ def json_members(raw: ColumnOrName, names: Iterable[str]) -> Column:
     return F.transform(F.array(F.struct(parsed.alias("pair"), seal.alias("seal"))), unsealed)[0]
 
 
-def typed_member(member: Column, json_type: str) -> Column:
-    """A variant as ``STRING``, ``BOOLEAN`` or ``STRING_ARRAY``; null if it is of another JSON type."""
-    found = F.schema_of_variant(member)
-    value = member.try_cast(json_type)
+def typed_member(raw: ColumnOrName, members: Column, name: str, json_type: str) -> Column:
+    """One of the ``json_members`` as ``STRING``, ``BOOLEAN`` or ``STRING_ARRAY``; null if of another JSON type."""
+    member = members[name]
     if json_type != STRING_ARRAY:
-        return F.when(found == json_type, value)
-    has_no_nulls = ~F.exists(value, lambda element: element.isNull())
-    return F.when(found.isin(STRING_ARRAY, "ARRAY<VOID>") & has_no_nulls, value)
+        return F.when(F.schema_of_variant(member) == json_type, member.try_cast(json_type))
+    # A typed parse has no size limit, but it would turn any element into a string.
+    typed = F.from_json(as_column(raw).cast("string"), f"{name} {STRING_ARRAY}", _STANDARD_JSON)
+    return F.when(member.rlike(_ONLY_STRINGS), typed[name])

@@ -62,6 +62,15 @@ def length_of(ids: ColumnOrName) -> Column:
     return F.array_size(ids).cast("bigint")
 
 
+def path_key(parents: ColumnOrName) -> Column:
+    """A short text that sorts the lineages of each subtree together: a descendant's key starts with its ancestor's.
+
+    It has four hexadecimal digits for each of the top sixteen levels, which is what Parquet's page index keeps.
+    """
+    digits = F.transform(F.slice(parents, 1, 16), lambda node: F.hex(F.pmod(F.hash(node), F.lit(0xF000)) + 0x1000))
+    return F.array_join(digits, "")
+
+
 def path_text(parents: ColumnOrName) -> Column:
     """The lineage joined by ``/``. Nothing is escaped, so this is for display only."""
     return F.array_join(parents, "/")

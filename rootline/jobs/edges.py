@@ -9,27 +9,31 @@ from rootline.operators.positions import rejected_edges
 from rootline.plans.checkpoints import checkpoint
 from rootline.sinks.releases import Release, publish
 from rootline.sinks.store import Store, Table
-from rootline.sources.lines import lines_to_edge_log, refused_lines
+from rootline.sources.lines import line_pairs, lines_to_edge_log, read_text_lines, refused_lines
 from rootline.sources.logs import read_log
 
 LOADED_EDGES = Table("edge_log", "line_no BIGINT, pair_no BIGINT, seq BIGINT, child_id STRING, parent_id STRING")
-REFUSED_LINES = Table("refused_lines", "line_no BIGINT, line STRING, n_tokens BIGINT")
+REFUSED_LINES = Table("refused_lines", "line_no BIGINT, line STRING, n_tokens BIGINT", sorted_by="line_no")
 
 
-def load_lines(spark: SparkSession, source: str, output: str) -> Store:
+def load_lines(spark: SparkSession, source: str, output: str, plain_text: bool = False) -> Store:
     """Append numbered lines to a stored `edge_log`, and the refused ones to `refused_lines`.
 
     Lines are known by their number, so loading them again adds nothing. Each load's positions follow
-    those of the loads before it.
+    those of the loads before it, so a load is refused if it would put an older line after a newer one.
+    With ``plain_text`` the source is text files, numbered in name order, to which later loads may add.
     """
     store = Store(spark, output)
     batch_id = store.next_batch_id()
-    lines, last_seq = read_log(spark, source, schemas.EDGE_LINES), 0
+    lines = read_text_lines(spark, source) if plain_text else read_log(spark, source, schemas.EDGE_LINES)
+    last_seq = 0
     if batch_id:
         loaded = store.log(LOADED_EDGES)
         seen = loaded.where("pair_no = 1").select("line_no").union(store.log(REFUSED_LINES).select("line_no"))
         lines = checkpoint(lines.join(seen, "line_no", "left_anti")).df
-        last_seq = loaded.agg(F.max("seq")).first()[0] or 0
+        last_seq, last_line = loaded.agg(F.coalesce(F.max("seq"), F.lit(0)), F.max("line_no")).first()
+        if late := line_pairs(lines).where(F.col("line_no") < last_line).first():
+            raise ValueError(f"Line {late['line_no']} is new, but the lines up to {last_line} are loaded already")
     store.commit(batch_id, {LOADED_EDGES: lines_to_edge_log(lines, last_seq), REFUSED_LINES: refused_lines(lines)})
     return store
 

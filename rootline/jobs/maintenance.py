@@ -6,11 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from rootline import schemas
+from rootline.functions.paths import path_key
 from rootline.operators.changelog import EdgeHistory, NullParent, normalize, rejected_updates
-from rootline.operators.children import child_deltas, memberships
+from rootline.operators.children import child_deltas
 from rootline.operators.closure import closure_changes
 from rootline.operators.impact import precheck_moves
-from rootline.operators.incremental import BatchEffect, apply_updates, first_load
+from rootline.operators.incremental import BatchEffect, NodeChanges, StoredState, apply_updates, first_load
 from rootline.plans.checkpoints import checkpoint
 from rootline.sinks.releases import Release, publish
 from rootline.sinks.store import Changes, Store, Table
@@ -20,8 +21,14 @@ EDGE_SCHEMA = "child_id STRING, parent_id STRING, since_seq BIGINT, last_seq BIG
 
 EDGES = Table("edges", f"{EDGE_SCHEMA}, cut_id STRING", keys=("child_id",))
 LINEAGE = Table("lineage", schemas.LINEAGE, keys=("id",))
-HISTORY = Table("history", "id STRING, old_parents ARRAY<STRING>, parents ARRAY<STRING>")
-QUARANTINE = Table("quarantine", "seq BIGINT, child_id STRING, parent_id STRING, reason STRING")
+# The history is sorted by path, so its last versions also serve to find the nodes below a move.
+HISTORY = Table(
+    "history",
+    "id STRING, old_parents ARRAY<STRING>, parents ARRAY<STRING>, path_key STRING",
+    keys=("id",),
+    sorted_by="path_key",
+)
+QUARANTINE = Table("quarantine", "seq BIGINT, child_id STRING, parent_id STRING, reason STRING", sorted_by="seq")
 
 MOVES = Table("moves", schemas.MOVES)
 CHILD_DELTAS = Table("child_deltas", schemas.CHILD_DELTAS)
@@ -44,11 +51,25 @@ class Preview(NamedTuple):
     changes: Changes
 
 
+def stored_state(store: Store) -> StoredState:
+    """The tables of a store that a batch of updates is applied to."""
+    return StoredState(store.versions(EDGES), store.versions(LINEAGE), store.versions(HISTORY))
+
+
+def lineage_view(effect: NodeChanges) -> Changes:
+    """Keep the edges, the lineages and their history. Every stored hierarchy has these."""
+    changed = effect.lineage_changes()
+    return {
+        EDGES: effect.edge_changes(),
+        LINEAGE: changed.drop("old_parents"),
+        HISTORY: changed.withColumn("path_key", path_key("parents")),
+    }
+
+
 def children_view(effect: BatchEffect) -> Changes:
     """Log moves and their adds and removes, and keep one row for each child of each parent."""
     moves = checkpoint(effect.moves()).df
-    deltas = child_deltas(moves)
-    return {MOVES: moves, CHILD_DELTAS: deltas, CHILDREN: memberships(deltas)}
+    return {MOVES: moves, CHILD_DELTAS: child_deltas(moves), CHILDREN: effect.membership_changes()}
 
 
 def closure_view(effect: BatchEffect) -> Changes:
@@ -77,20 +98,13 @@ class StoredHierarchy:
     def preview(self, updates: DataFrame) -> Preview:
         """What the updates would do, and the rows that they would write to each table."""
         store, updates = self.store, updates.select("seq", "child_id", "parent_id")
-        if store.batch_ids():
-            batch = checkpoint(updates)
-            normalized = batch.bounding(normalize(batch.df, self._null_parent))
-            effect = apply_updates(store.versions(EDGES), store.versions(LINEAGE), normalized)
-            refused = store.unlogged(QUARANTINE, batch.bounding(rejected_updates(batch.df)), ["seq"])
+        if store.next_batch_id():
+            effect = apply_updates(stored_state(store), checkpoint(normalize(updates, self._null_parent)))
+            refused = store.unlogged(QUARANTINE, checkpoint(rejected_updates(updates)), ["seq"])
         else:
             effect, refused = first_load(EdgeHistory.of(updates, self._null_parent)), rejected_updates(updates)
-        changes = {
-            EDGES: effect.edge_changes(),
-            LINEAGE: effect.lineage_changes().drop("old_parents"),
-            HISTORY: effect.lineage_changes(),
-            QUARANTINE: refused.unionByName(effect.new_cycle_cuts()),
-        }
-        for view in self._views:
+        changes = {QUARANTINE: refused.unionByName(effect.new_cycle_cuts())}
+        for view in (lineage_view, *self._views):
             changes |= view(effect)
         return Preview(effect, changes)
 

@@ -1,11 +1,14 @@
 """Jobs over the published logs of moves, child deltas, child sets and lineages."""
 
-from pyspark.sql import SparkSession
+from typing import Literal, get_args
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rootline import schemas
 from rootline.functions.ids import is_node
 from rootline.functions.paths import report_line
+from rootline.jobs.maintenance import LINEAGE
 from rootline.operators import propagation
 from rootline.operators.audit import lineage_faults
 from rootline.operators.children import PAGE_SIZE, child_set_pages, memberships, with_default_parents
@@ -14,10 +17,14 @@ from rootline.plans import settings
 from rootline.plans.checkpoints import Measured, checkpoint
 from rootline.plans.joins import lookup
 from rootline.plans.ordering import overall_running_total
+from rootline.sinks.folders import Output
 from rootline.sinks.releases import Release, publish
+from rootline.sinks.store import Store
 from rootline.sources import records
 from rootline.sources.logs import read_log
 
+DumpMode = Literal["latest", "all"]
+
 # Spark pads part numbers to five digits, so the names of more parts would not sort in their order.
 _MOST_ORDERED_FILES = 100_000
 
@@ -37,9 +44,22 @@ def dump_history(spark: SparkSession, source: str, output: str) -> Release:
     log = read_log(spark, source, schemas.LINEAGE_LOG)
     lines = checkpoint(log.select("seq", "id", report_line("id", "parents").alias("line")).distinct()).df
     numbered = overall_running_total(lines, "seq", "line_no", F.lit(1))
-    n_files = min(settings.shuffle_partitions(spark), _MOST_ORDERED_FILES)
-    report = lines.repartitionByRange(n_files, "seq").sortWithinPartitions("seq").select("line")
-    return publish(spark, output, {"lines": numbered, "report": report.write.text})
+    return publish(spark, output, {"lines": numbered, "report": _ordered_text(lines, "seq")})
+
+
+def dump_store(spark: SparkSession, stored: str, output: str, mode: DumpMode = "latest") -> Release:
+    """Write a stored hierarchy's latest lineages, or all their versions, to `lines` and a text `report`.
+
+    Only committed batches are read. The report's files, taken in name order, are in batch order.
+    """
+    store = Store(spark, stored)
+    if not store.next_batch_id():
+        raise FileNotFoundError(f"No stored hierarchy under {stored}")
+    if mode not in get_args(DumpMode):
+        raise ValueError(f"mode must be one of {get_args(DumpMode)}, not {mode!r}")
+    versions = store.log(LINEAGE) if mode == "all" else store.versions(LINEAGE).latest()
+    lines = checkpoint(versions.select("batch_id", "id", report_line("id", "parents").alias("line"))).df
+    return publish(spark, output, {"lines": lines, "report": _ordered_text(lines, "batch_id", "id")})
 
 
 def audit_lineage(spark: SparkSession, source: str, output: str) -> Release:
@@ -65,7 +85,7 @@ def propagate_once(spark: SparkSession, child_sets: str, lineage: str, output: s
     """Write the lineages that parents offer their children to `candidates`, and cyclic parents to `refused`."""
     sets = propagation.current_sets(read_log(spark, child_sets, schemas.CHILD_SET_LOG))
     stored = propagation.stored_lineage(read_log(spark, lineage, schemas.LINEAGE_LOG))
-    families = propagation.balanced(propagation.children_with_lineage(sets, stored))
+    families = propagation.stored_families(sets, stored)
     tables = {"candidates": propagation.propagate(families), "refused": propagation.refused_parents(families)}
     return publish(spark, output, tables)
 
@@ -105,5 +125,10 @@ def import_records(spark: SparkSession, source: str, output: str) -> Release:
     return publish(spark, output, {**tables, "quarantine": quarantine})
 
 
+def _ordered_text(lines: DataFrame, *order: str) -> Output:
+    n_files = min(settings.shuffle_partitions(lines.sparkSession), _MOST_ORDERED_FILES)
+    return lines.repartitionByRange(n_files, *order).sortWithinPartitions(*order).select("line").write.text
+
+
 def _stored_lineage(spark: SparkSession, source: str) -> Measured:
     return checkpoint(propagation.stored_lineage(read_log(spark, source, schemas.LINEAGE_LOG)))

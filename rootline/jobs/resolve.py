@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rootline import schemas
 from rootline.functions.paths import report_line
 from rootline.operators.changelog import EdgeHistory, NullParent, edge_summary, rejected_updates
-from rootline.operators.children import child_deltas, child_set_pages, memberships, whole_sets
+from rootline.operators.children import child_deltas, child_set_pages, memberships
 from rootline.operators.incremental import EDGE_FIELDS
 from rootline.operators.lineage import Resolution, resolve_history, resolve_nodes
 from rootline.operators.nodes import node_table
@@ -60,18 +60,12 @@ def report_from_lines(spark: SparkSession, source: str, output: str, plain_text:
 
 
 def backfill_topics(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    names: OutputNames | None = None,
-    null_parent: NullParent = "root",
-    page_size: int | None = None,
+    spark: SparkSession, source: str, output: str, names: OutputNames | None = None, null_parent: NullParent = "root"
 ) -> Release:
     """Replay raw keyed records in one batch and publish moves, child deltas, child sets and lineages.
 
     Each topic gets a folder of keyed records. The topics that consumers read as tables hold only each
-    key's last record. Refused records go to `quarantine`. Where a child set is too wide for one record,
-    ``page_size`` makes the sets come as several, numbered by a ``page`` member.
+    key's last record. Refused records go to `quarantine`.
     """
     names = names or OutputNames()
     edge_log = records.decode_edges(read_log(spark, source, schemas.SOURCE_RECORDS))
@@ -89,8 +83,8 @@ def backfill_topics(
     topics = {
         names.moves: records.encode_records(last_moves, records.MOVES_TOPIC),
         names.deltas: records.encode_records(deltas, records.DELTAS_TOPIC),
-        names.children: _child_set_records(deltas, page_size),
-        names.lineage: records.encode_records(_without_position(resolved.lineage), records.LINEAGE_TOPIC),
+        names.children: records.encode_child_sets(child_set_pages(checkpoint(memberships(deltas)))),
+        names.lineage: records.encode_records(records.without_position(resolved.lineage), records.LINEAGE_TOPIC),
     }
     return publish(spark, output, {**topics, "quarantine": _quarantine(edge_log, resolved)})
 
@@ -102,17 +96,6 @@ def recover_from_moves(spark: SparkSession, source: str, output: str) -> Release
     return publish(spark, output, {"edges": edges, "lineage": nodes.select("id", "parents")})
 
 
-def _child_set_records(deltas: DataFrame, page_size: int | None) -> DataFrame:
-    pairs = checkpoint(memberships(deltas))
-    if page_size is None:
-        return records.encode_records(_without_position(whole_sets(child_set_pages(pairs))), records.CHILDREN_TOPIC)
-    return records.encode_records(_without_position(child_set_pages(pairs, page_size)), records.CHILDREN_TOPIC, "page")
-
-
-def _without_position(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("seq", F.lit(schemas.NO_SEQ).cast("bigint"))
-
-
 def _lineage_tables(edge_log: DataFrame, null_parent: NullParent) -> Mapping[str, DataFrame]:
     resolved = resolve_history(EdgeHistory.of(edge_log, null_parent))
     return {"lineage": resolved.lineage, "quarantine": _quarantine(edge_log, resolved)}

@@ -64,14 +64,14 @@ def normalize(edge_log: DataFrame, null_parent: NullParent = "root") -> DataFram
     return kept.withColumns({"parent_id": effective_parent("child_id", "parent_id"), "is_self_parent": is_self})
 
 
-def rejected_updates(edge_log: DataFrame) -> DataFrame:
-    """The distinct updates that are wrong on their face, each with its ``reason``."""
+def rejected_updates(edge_log: DataFrame, *carried: str) -> DataFrame:
+    """The distinct updates that are wrong on their face, each with any carried columns and its ``reason``."""
     reason = (
         F.when(F.col("child_id").isNull(), "null_child")
         .when(is_reserved("child_id"), "reserved_child")
         .when(F.col("child_id") == F.col("parent_id"), "self_parent")
     )
-    judged = edge_log.select("seq", "child_id", "parent_id", reason.alias("reason"))
+    judged = edge_log.select("seq", "child_id", "parent_id", *carried, reason.alias("reason"))
     return judged.where(F.col("reason").isNotNull()).distinct()
 
 

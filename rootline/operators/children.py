@@ -1,5 +1,7 @@
 """The hierarchy seen from above: adds and removes of children, and each parent's set of them."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from rootline.functions.paths import top_level_lineage
 from rootline.operators.changelog import is_move
 from rootline.plans.checkpoints import Measured
 from rootline.plans.ordering import KeyOrder
+from rootline.plans.skew import find_hot_keys
 
 PAGE_SIZE = 100_000
 
@@ -60,19 +63,28 @@ def child_set_pages(pairs: Measured, page_size: int = PAGE_SIZE) -> DataFrame:
     return pages.unionByName(emptied)
 
 
-def whole_sets(pages: DataFrame) -> DataFrame:
-    """Join each parent's pages into one ``(parent_id, children)`` row.
+def joined_pages(pages: DataFrame, rendered: Column) -> DataFrame:
+    """Each parent's whole set as one text, ``(parent_id, children, n_children)``, which Spark limits to 2 GB.
 
-    This is for consumers that need a set as a single value, which Spark limits to 2 GB.
+    Every page is ``rendered`` where it lies, so the parent's one task only puts commas between them.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("page", "children")))
-    return pages.groupBy("parent_id").agg(F.flatten(in_order["children"]).alias("children"))
+    texts = pages.select("parent_id", "page", rendered.alias("text"), F.size("children").alias("n"))
+    return texts.groupBy("parent_id").agg(
+        F.expr("listagg(text, ',') WITHIN GROUP (ORDER BY page) AS children"), F.sum("n").alias("n_children")
+    )
+
+
+def versions_by_parent(child_set_log: DataFrame) -> KeyOrder:
+    """The order of each parent's versions. A parent is hot by the children that they list, however few they are."""
+    hot = find_hot_keys(child_set_log.select("parent_id", F.explode_outer("children")), ["parent_id"])
+    if hot:
+        hot = replace(hot, rows=child_set_log.where(hot.match(["parent_id"])).count())
+    return KeyOrder.of(child_set_log, "parent_id", "seq", hot)
 
 
 def child_set_diffs(child_set_log: DataFrame) -> DataFrame:
     """Recover adds and removes by comparing each published set with the parent's one before."""
-    by_parent = KeyOrder.of(child_set_log, "parent_id", "seq")
-    paired = by_parent.previous(child_set_log, earlier="children")
+    paired = versions_by_parent(child_set_log).previous(child_set_log, earlier="children")
     earlier = F.coalesce("earlier", F.array().cast("array<string>"))
     added = F.struct(F.lit(True).alias("is_add"), F.array_except("children", earlier).alias("ids"))
     removed = F.struct(F.lit(False).alias("is_add"), F.array_except(earlier, "children").alias("ids"))

@@ -1,18 +1,21 @@
 """Applying a batch of edge updates to stored edges and lineages, without the log that built them.
 
 Stored paths say directly which nodes lie below a change, so no tree is walked downwards. Only those
-nodes are resolved again, against the stored lineages of their unaffected parents. While a batch and
-what it affects are small, the stored tables are scanned but never shuffled.
+nodes are resolved again, against the stored lineages of their unaffected parents. A small batch reads only
+the pages that hold its keys and the subtrees that it moves. A larger one scans the stored tables, but
+does not shuffle them as long as its keys fit a broadcast.
 
 The result equals a batch run over the whole log as long as each child's updates arrive in order.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rootline.functions.ids import UNDEFINED, is_node
+from rootline.functions.paths import breadcrumb, path_key
 from rootline.operators.changelog import MOVE_COLUMNS, EdgeHistory, edge_summary, is_move
 from rootline.operators.lineage import resolve_history, resolve_nodes
 from rootline.operators.nodes import cycle_cuts
@@ -20,28 +23,48 @@ from rootline.operators.versions import Versions
 from rootline.plans.checkpoints import Measured, checkpoint
 from rootline.plans.joins import restrict, salted_join
 from rootline.plans.ordering import KeyOrder
+from rootline.plans.pruning import MOST_PUSHED_KEYS, any_of
 
 EDGE_FIELDS = ("parent_id", "since_seq", "last_seq", "is_self_parent")
 
 _EVERY_BATCH = 2**63 - 1
 
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class StoredState:
+    """The stored ``edges`` and ``lineage``, each sorted by its key, and the same lineages sorted by ``path_key``."""
+
+    edges: Versions
+    lineage: Versions
+    by_path: Versions
+
+    def below(self, tops: Measured) -> DataFrame:
+        """``(id, batch_id)`` of stored versions that lie below any of the ids, all current such versions among them.
+
+        Nothing is stored below an id without a lineage, and the others' subtrees are ranges of ``path_key``.
+        """
+        stored = self.lineage.latest_of(tops)
+        stored = checkpoint(stored.select("id", path_key(breadcrumb("parents", "id")).alias("first_key")))
+        versions = self.by_path.rows
+        if stored.rows <= MOST_PUSHED_KEYS:
+            firsts = {row["first_key"] for row in stored.df.select("first_key").collect()}
+            versions = versions.where(any_of([f"path_key BETWEEN '{key}' AND '{key}~'" for key in sorted(firsts)]))
+        ancestry = versions.select("id", "batch_id", F.explode("parents").alias("ancestor_id"))
+        return restrict(ancestry, stored.select(F.col("id").alias("ancestor_id"))).select("id", "batch_id")
+
 
 @dataclass(frozen=True)
-class BatchEffect:
-    """What one batch did.
+class NodeChanges:
+    """Every node that a batch mentions or may have moved.
 
-    ``transitions`` are the updates that had not been seen before. ``nodes`` has every node that the
-    batch mentions or may have moved: its edge, ``parents`` and ``cut_id`` after the batch, and its
-    ``old_edge`` and ``old_parents`` before, which are null where it had none.
+    ``nodes`` has its edge, ``parents`` and ``cut_id`` after the batch, and its ``old_edge`` and
+    ``old_parents`` before, which are null where it had none.
     """
 
-    transitions: DataFrame
     nodes: Measured
 
-    def moves(self) -> DataFrame:
-        """The updates that changed a parent."""
-        return self.transitions.where(is_move()).select(*MOVE_COLUMNS)
-
     def edge_changes(self) -> DataFrame:
         """The rows to upsert into the edge table."""
         differs = ~F.struct(*EDGE_FIELDS, "cut_id").eqNullSafe(F.col("old_edge"))
@@ -53,6 +76,13 @@ class BatchEffect:
         differs = ~F.col("parents").eqNullSafe(F.col("old_parents"))
         return self.nodes.df.where(differs).select("id", "old_parents", "parents")
 
+    def membership_changes(self) -> DataFrame:
+        """For each node that has moved, an add to its parent and, if it was another's child, a remove from that."""
+        moved = self.nodes.df.where(~F.col("since_seq").eqNullSafe(F.col("old_edge.since_seq")))
+        left = "if(old_edge.since_seq IS NULL, NULL, nullif(old_edge.parent_id, parent_id))"
+        sides = f"stack(2, parent_id, true, {left}, false) AS (parent_id, is_add)"
+        return moved.selectExpr("since_seq AS seq", "id AS child_id", sides).dropna(subset="parent_id")
+
     def new_cycle_cuts(self) -> DataFrame:
         """The updates that close a cycle now and did not before, as rejected rows."""
         was_cut = F.col("old_edge.cut_id").eqNullSafe(F.col("id"))
@@ -60,19 +90,34 @@ class BatchEffect:
         return cycle_cuts(self.nodes.df.where(~(was_cut & same_edge)))
 
 
-def new_transitions(edges: Versions, updates: Measured) -> DataFrame:
+@dataclass(frozen=True)
+class BatchEffect(NodeChanges):
+    """What one batch of an ordered log did. ``transitions`` are its updates that had not been seen before."""
+
+    transitions: DataFrame
+
+    def moves(self) -> DataFrame:
+        """The updates that changed a parent."""
+        return self.transitions.where(is_move()).select(*MOVE_COLUMNS)
+
+
+def new_transitions(edges: Versions, updates: Measured) -> Measured:
     """Pair normalized updates with their child's previous parent, continuing from the stored edges.
 
-    An update at or below its child's stored ``last_seq`` has been seen and is left out. The stored
-    edge stays on each row as ``old_edge``.
+    An update at or below its child's stored ``last_seq`` has been seen and is left out; how many
+    were is logged. The stored edge stays on each row as ``old_edge``.
     """
     by_child = KeyOrder.of(updates, "child_id", "seq")
     stored = edges.latest_of(updates.select("child_id"))
     arrived = updates.df.distinct() if by_child.has_hot_copies else updates.df
-    joined = salted_join(arrived, _as_old_edges(stored, "child_id").hint("merge"), ["child_id"], by_child.hot)
+    joined = salted_join(arrived, as_old_edges(stored, "child_id").hint("merge"), ["child_id"], by_child.hot)
     unseen = joined.where(F.col("old_edge").isNull() | (F.col("seq") > F.col("old_edge.last_seq")))
     paired = by_child.previous(unseen, old_parent_id="parent_id").withColumnRenamed("parent_id", "new_parent_id")
-    return paired.withColumn("old_parent_id", F.coalesce("old_parent_id", "old_edge.parent_id", F.lit(UNDEFINED)))
+    old_parent = F.coalesce("old_parent_id", "old_edge.parent_id", F.lit(UNDEFINED))
+    transitions = checkpoint(paired.withColumn("old_parent_id", old_parent))
+    if n_skipped := updates.rows - transitions.rows:
+        logger.warning("Skipped %d of %d updates as copies or as older than their child's", n_skipped, updates.rows)
+    return transitions
 
 
 def stated_edges(transitions: DataFrame) -> DataFrame:
@@ -86,26 +131,35 @@ def first_load(history: EdgeHistory) -> BatchEffect:
     nodes = resolve_history(history).nodes
     no_edge = F.when(F.lit(False), F.struct(*EDGE_FIELDS, "cut_id"))
     nothing_stored = {"old_edge": no_edge, "old_parents": F.lit(None).cast("array<string>")}
-    return BatchEffect(history.transitions(), checkpoint(nodes.withColumns(nothing_stored)))
+    return BatchEffect(checkpoint(nodes.withColumns(nothing_stored)), history.transitions())
 
 
-def apply_updates(edges: Versions, lineage: Versions, updates: Measured) -> BatchEffect:
+def apply_updates(state: StoredState, updates: Measured) -> BatchEffect:
     """Work out what normalized updates change in the stored edges and lineages."""
-    transitions = checkpoint(new_transitions(edges, updates))
-    scope = checkpoint(_scope(edges, lineage, transitions))
+    transitions = new_transitions(state.edges, updates)
+    moved = transitions.where(is_move() | F.col("old_edge").isNull())
+    mentioned = transitions.df.select(F.explode(F.array("child_id", "new_parent_id")).alias("id"))
+    return BatchEffect(apply_edges(state, stated_edges(transitions.df), moved, mentioned), transitions.df)
+
+
+def apply_edges(state: StoredState, stated: DataFrame, moved: Measured, mentioned: DataFrame) -> Measured:
+    """Put the ``stated`` edges in the place of the stored ones, and return the nodes of ``NodeChanges``.
+
+    ``moved`` has the ``child_id`` and ``old_edge`` of those that are new or have moved, and ``mentioned``
+    the ``id`` of every child and parent in the batch.
+    """
+    scope = checkpoint(_scope(state, stated, checkpoint(_wanted_nodes(state, moved, mentioned))))
     resolved = resolve_nodes(scope, known=F.when(~F.col("is_affected"), F.col("old_parents"))).nodes
     cut_id = F.when(F.col("is_affected"), F.col("cut_id")).otherwise(F.col("old_edge.cut_id"))
-    return BatchEffect(transitions.df, checkpoint(resolved.withColumn("cut_id", cut_id).drop("is_affected")))
+    return checkpoint(resolved.withColumn("cut_id", cut_id).drop("is_affected"))
 
 
-def _scope(edges: Versions, lineage: Versions, transitions: Measured) -> DataFrame:
+def _scope(state: StoredState, stated: DataFrame, wanted: Measured) -> DataFrame:
     """The node table of all affected and all mentioned nodes, with their stored state."""
-    wanted = checkpoint(_wanted_nodes(lineage, transitions))
-    stored_paths = lineage.latest_of(wanted.select("id")).withColumnRenamed("parents", "old_parents")
-    stored_edges = edges.latest_of(wanted.select(F.col("id").alias("child_id")))
-    stated = stated_edges(transitions.df).withColumnRenamed("child_id", "id")
+    stored_paths = state.lineage.latest_of(wanted.select("id")).withColumnRenamed("parents", "old_parents")
+    stored_edges = state.edges.latest_of(wanted.select(F.col("id").alias("child_id")))
     nodes = wanted.df
-    for side in (stored_paths, _as_old_edges(stored_edges, "id"), stated):
+    for side in (stored_paths, as_old_edges(stored_edges, "id"), stated.withColumnRenamed("child_id", "id")):
         nodes = nodes.join(side.hint("merge"), "id", "left")
 
     edge = {name: F.coalesce(name, f"old_edge.{name}") for name in EDGE_FIELDS}
@@ -116,19 +170,15 @@ def _scope(edges: Versions, lineage: Versions, transitions: Measured) -> DataFra
     )
 
 
-def _wanted_nodes(lineage: Versions, transitions: Measured) -> DataFrame:
+def _wanted_nodes(state: StoredState, moved: Measured, mentioned: DataFrame) -> DataFrame:
     """Ids to look at, each with the last stored version in which it lies below a change.
 
     A change is a node that moved or was first declared. Moving a member of a cycle also changes the
     node at which that cycle is cut, although the cut node's own path does not show it.
     """
-    changed = transitions.df.where(is_move() | F.col("old_edge").isNull())
-    changed = changed.select(F.explode(F.array("child_id", "old_edge.cut_id")).alias("id"))
-    mentioned = transitions.df.select(F.explode(F.array("child_id", "new_parent_id")).alias("id"))
-    ancestry = lineage.rows.select("id", "batch_id", F.explode("parents").alias("ancestor_id"))
-    below = restrict(ancestry, transitions.bounding(changed.withColumnRenamed("id", "ancestor_id").dropna()))
+    changed = moved.df.select(F.explode(F.array("child_id", "old_edge.cut_id")).alias("id")).dropna()
     return (
-        below.select("id", "batch_id")
+        state.below(Measured(changed, 2 * moved.rows, moved.size))
         .unionByName(changed.withColumn("batch_id", F.lit(_EVERY_BATCH)))
         .unionByName(mentioned.withColumn("batch_id", F.lit(-_EVERY_BATCH)))
         .where(is_node("id"))
@@ -137,6 +187,7 @@ def _wanted_nodes(lineage: Versions, transitions: Measured) -> DataFrame:
     )
 
 
-def _as_old_edges(stored: DataFrame, key: str) -> DataFrame:
+def as_old_edges(stored: DataFrame, key: str) -> DataFrame:
+    """Stored edges as their child's id, under the name ``key``, and the struct ``old_edge``."""
     fields = [name for name in (*EDGE_FIELDS, "cut_id") if name in stored.columns]
     return stored.select(F.col("child_id").alias(key), F.struct(*fields).alias("old_edge"))

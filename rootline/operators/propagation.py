@@ -26,10 +26,14 @@ def children_with_lineage(sets: DataFrame, lineage: DataFrame) -> DataFrame:
     return lineage.select("id", "parents").join(sets.withColumnRenamed("parent_id", "id").hint("merge"), "id")
 
 
-def balanced(families: DataFrame) -> DataFrame:
-    """Store the families, cutting very wide ones into several rows that different tasks can expand."""
-    stored = checkpoint(families, widest="coalesce(max(size(children)), 0)")
-    width = settings.hot_key_rows(families.sparkSession)
+def stored_families(sets: DataFrame, lineage: DataFrame) -> Measured:
+    """Store ``children_with_lineage``, noting the ``widest`` family."""
+    return checkpoint(children_with_lineage(sets, lineage), widest="coalesce(max(size(children)), 0)")
+
+
+def _balanced(stored: Measured) -> DataFrame:
+    """Cut very wide families into several rows that different tasks can expand."""
+    width = settings.hot_key_rows(stored.df.sparkSession)
     if stored.metrics["widest"] <= width:
         return stored.df
     starts = F.sequence(F.lit(1), F.greatest(F.size("children"), F.lit(1)), F.lit(width))
@@ -37,19 +41,19 @@ def balanced(families: DataFrame) -> DataFrame:
     return pieces.withColumn("children", F.slice("children", "start", width)).repartition("id", "start").drop("start")
 
 
-def propagate(families: DataFrame) -> DataFrame:
+def propagate(families: Measured) -> DataFrame:
     """Offer each child its parent's lineage plus the parent, as ``(parent_id, id, parents)``.
 
     A parent whose lineage holds itself offers nothing, which keeps a cycle from growing without end.
     """
-    sound = families.where(~holds("parents", "id"))
+    sound = _balanced(families).where(~holds("parents", "id"))
     offers = sound.select(F.col("id").alias("parent_id"), breadcrumb("parents", "id").alias("parents"), "children")
     return offers.select("parent_id", F.explode("children").alias("id"), "parents")
 
 
-def refused_parents(families: DataFrame) -> DataFrame:
+def refused_parents(families: Measured) -> DataFrame:
     """The parents that ``propagate`` refuses, with the children left waiting."""
-    return families.where(holds("parents", "id"))
+    return families.df.where(holds("parents", "id"))
 
 
 def changed_lineage(candidates: DataFrame, stored: Measured) -> DataFrame:

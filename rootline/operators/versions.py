@@ -1,7 +1,5 @@
 """A keyed table held as successive versions of its rows."""
 
-from __future__ import annotations
-
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rootline.operators.changelog import latest_by_key
 from rootline.plans.checkpoints import Measured
-from rootline.plans.joins import restrict
+from rootline.plans.pruning import fetch
 
 
 @dataclass(frozen=True)
@@ -19,18 +17,13 @@ class Versions:
     rows: DataFrame
     keys: tuple[str, ...]
 
-    @classmethod
-    def of_table(cls, table: DataFrame, *keys: str) -> Versions:
-        """Wrap an ordinary table, which has one version of each row."""
-        return cls(table.withColumn("batch_id", F.lit(0).cast("bigint")), keys)
-
     def latest(self) -> DataFrame:
         """The last version of every key."""
         return latest_by_key(self.rows, self.keys, "batch_id")
 
     def latest_of(self, wanted: Measured) -> DataFrame:
         """The last version of the wanted keys, filtered first so that only those are shuffled."""
-        return latest_by_key(restrict(self.rows, wanted, may_skew=False), self.keys, "batch_id")
+        return latest_by_key(fetch(self.rows, wanted), self.keys, "batch_id")
 
     def superseding(self, arrived: Measured, *position: str) -> DataFrame:
         """Each key's last arrived row by position, if that is beyond the stored one's.

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
@@ -18,9 +21,12 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from rootline.functions.columns import ColumnOrName
 from rootline.plans import settings
+from rootline.sinks.folders import FileSystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_TABLES_TO_RELEASE: ContextVar[list[str]] = ContextVar("tables_to_release")
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -75,6 +81,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``checkpoint`` writes within the block at its end, as Spark's cleaner never does."""
+    paths: list[str] = []
+    token = _TABLES_TO_RELEASE.set(paths)
+    try:
+        yield
+    finally:
+        _TABLES_TO_RELEASE.reset(token)
+        for path in paths:
+            FileSystem(spark, path).remove_folder(path)
+
+
 def checkpoint(df: DataFrame, *, as_table: bool = False, **metrics: str) -> Measured:
     """Compute the DataFrame once into the shared folder, measuring it in the same job.
 
@@ -89,6 +108,7 @@ def checkpoint(df: DataFrame, *, as_table: bool = False, **metrics: str) -> Meas
     observed = df.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items()))
     if as_table:
         path = scratch_path(spark, "table")
+        _TABLES_TO_RELEASE.get([]).append(path)
         observed.write.parquet(path)
         stored = spark.read.schema(df.schema).parquet(path)
     else:

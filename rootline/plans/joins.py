@@ -1,7 +1,6 @@
 """Many-to-one joins in which one key may hold a large share of the many."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +9,6 @@ from rootline.plans import settings
 from rootline.plans.checkpoints import Measured, checkpoint
 from rootline.plans.skew import HotKeys, find_hot_keys
 
-_BYTES_PER_WORD = 24
-_MOST_KEYS_PER_WORD = 16
-
 
 def lookup(
     rows: DataFrame,
@@ -38,9 +34,8 @@ def lookup(
 def restrict(rows: DataFrame, wanted: Measured, *, may_skew: bool = True) -> DataFrame:
     """Keep the rows that agree with some wanted row in all of that one's columns.
 
-    If the distinct wanted keys fit a broadcast, ``rows`` is only scanned. If their Bloom filter does,
-    little more than the matching rows is shuffled. Pass ``may_skew=False`` where no key of ``rows`` can
-    be hot, to save looking for one.
+    If the distinct wanted keys fit a broadcast, ``rows`` is only scanned. Pass ``may_skew=False`` where
+    no key of ``rows`` can be hot, to save looking for one.
     """
     keys = wanted.df.columns
     if not wanted.is_small:
@@ -48,7 +43,7 @@ def restrict(rows: DataFrame, wanted: Measured, *, may_skew: bool = True) -> Dat
     if wanted.is_small:
         return lookup(rows, wanted, keys, "left_semi")
     hot = find_hot_keys(rows, keys) if may_skew else HotKeys()
-    return salted_join(_bloom_filtered(rows, wanted), wanted.df.hint("merge"), keys, hot, "left_semi")
+    return salted_join(rows, wanted.df.hint("merge"), keys, hot, "left_semi")
 
 
 def salted_join(
@@ -74,24 +69,6 @@ def salted_join(
     return _join(salted, repeated, [*keys, "_salt"], how, condition).drop("_salt")
 
 
-def _bloom_filtered(rows: DataFrame, wanted: Measured) -> DataFrame:
-    """Discard most rows that cannot match, and none that can.
-
-    Each wanted key sets three bits of one 64-bit word. The number of words is fixed beforehand so that
-    they fit a broadcast. With too many keys for that, the rows pass as they are.
-    """
-    n_words = min(wanted.rows // 4 + 1, settings.broadcast_bytes(rows.sparkSession) // _BYTES_PER_WORD)
-    if n_words < 1 or wanted.rows > _MOST_KEYS_PER_WORD * n_words:
-        return rows
-    digest = F.xxhash64(*wanted.df.columns)
-    word = F.pmod(digest, F.lit(n_words))
-    ones = (F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(digest, at) % 64) for at in (46, 52, 58))
-    bits = reduce(lambda left, right: left.bitwiseOR(right), ones)
-    words = wanted.df.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    all_set = F.col("_bits").bitwiseAND(bits) == bits
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & all_set, "left_semi")
-
-
 def _join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, condition: Column | None
 ) -> DataFrame:

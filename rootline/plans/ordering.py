@@ -81,7 +81,8 @@ class KeyOrder:
         df = rows.df if isinstance(rows, Measured) else rows
         n_probed = _PROBED_ROWS_PER_RANGE * settings.spread(df.sparkSession)
         probed = df.where(hot.match([key])).select(order).sample(min(1.0, n_probed / hot.rows), seed=1)
-        marks = sorted(row[0] for row in probed.collect())[1::_PROBED_ROWS_PER_RANGE]
+        values = sorted(row[0] for row in probed.collect())
+        marks = values[1 :: 1 + len(values) * _PROBED_ROWS_PER_RANGE // n_probed]
         cuts = [value for value, _ in groupby(marks)]
         # A value that fills more than a range cannot be cut, so its copies are merged before the shuffle.
         return cls(key, order, hot, cuts, has_hot_copies=len(cuts) < len(marks))

@@ -8,8 +8,8 @@ HOT_KEY_ROWS = "spark.rootline.hotKeyRows"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _DEFAULT_HOT_KEY_ROWS = 20_000
 _FEWEST_SHARES = 8
-_MOST_SHARES = 1_024
 _PIECES_PER_SHARE = 4
+_MOST_PIECES = 4_096
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -29,10 +29,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def most_hot_keys(spark: SparkSession) -> int:
-    """One row in this many makes a key hot, so there cannot be more hot keys than this."""
-    return min(max(shuffle_partitions(spark), _FEWEST_SHARES), _MOST_SHARES)
+    """A key is hot if it has an average task's worth of rows, so there cannot be more hot keys than tasks."""
+    return max(shuffle_partitions(spark), _FEWEST_SHARES)
 
 
 def spread(spark: SparkSession) -> int:
     """The number of pieces that a hot key is split into: several for each task, so that they even out."""
-    return _PIECES_PER_SHARE * most_hot_keys(spark)
+    return min(_PIECES_PER_SHARE * most_hot_keys(spark), _MOST_PIECES)

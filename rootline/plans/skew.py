@@ -31,7 +31,7 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame | Measured, keys: Sequence[str]) -> HotKeys:
-    """Find the keys with both many rows and a large share of all rows. There are at most about a thousand."""
+    """Find the keys with many rows, and with more than an average task of a shuffle gets."""
     df = rows.df if isinstance(rows, Measured) else rows
     least_rows = settings.hot_key_rows(df.sparkSession)
     if isinstance(rows, Measured) and rows.rows < least_rows:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rootline.jobs.published import build_child_sets
 from rootline.operators import children
 from rootline.plans.checkpoints import scratch_path
-from rootline.queries.dataset import path_columns, set_columns, table, table_path
+from rootline.queries.dataset import path_columns, set_columns, table, table_path, whole_sets
 from rootline.queries.shared_sql import MOVE_DELTAS, SET, folded_sets
 
 LISTING_PAGE_SIZE = 100
@@ -38,7 +38,7 @@ FROM child_transitions WHERE parent_id = '__root__' AND is_add"""
 def child_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold adds and removes into each parent's current set, shown whole in one row."""
     release = build_child_sets(spark, table_path(data_dir, "child_transitions"), scratch_path(spark, "sets"))
-    return children.whole_sets(release.read("child_sets")).select("parent_id", *set_columns())
+    return whole_sets(release.read("child_sets"))
 
 
 CHILD_SETS_SQL = f"SELECT parent_id, {SET} FROM {folded_sets('child_transitions')}"

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rootline import schemas
 from rootline.functions.paths import length_of, path_text
 from rootline.operators.changelog import EdgeHistory
+from rootline.operators.children import joined_pages
 from rootline.operators.nodes import nodes_of
 from rootline.plans.checkpoints import Measured, checkpoint
 from rootline.sources.logs import read_log
@@ -19,6 +20,9 @@ TABLE_SCHEMAS = {
     "child_set_log": schemas.CHILD_SET_LOG,
     "lineage_log": schemas.LINEAGE_LOG,
     "topic_records": schemas.TOPIC_RECORDS,
+    "partitioned_records": schemas.PARTITIONED_RECORDS,
+    "stock_updates": schemas.STOCK_UPDATES,
+    "placement_log": schemas.EDGE_LOG,
     "region": "r_regionkey BIGINT",
     "nation": "n_nationkey BIGINT, n_regionkey BIGINT",
     "customer": "c_custkey BIGINT, c_nationkey BIGINT",
@@ -57,6 +61,11 @@ def path_change_columns() -> list[Column]:
     return [path_text("old_parents").alias("old_path"), *path_columns()]
 
 
+def whole_sets(pages: DataFrame) -> DataFrame:
+    """Each parent's pages as one row of comma-separated ``children`` and ``n_children``."""
+    return joined_pages(pages, F.array_join("children", ","))
+
+
 def set_columns() -> list[Column]:
     """``children`` as comma-separated text and ``n_children``."""
     return [F.array_join("children", ",").alias("children"), length_of("children").alias("n_children")]

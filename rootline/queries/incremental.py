@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rootline.functions.paths import is_rooted
 from rootline.jobs.maintenance import CLOSURE, HISTORY, StoredHierarchy, View, closure_view
+from rootline.jobs.published import DumpMode, dump_store
+from rootline.jobs.rollback import roll_back
 from rootline.operators import impact
 from rootline.operators.changelog import EdgeHistory, split_at
 from rootline.operators.incremental import BatchEffect
 from rootline.operators.lineage import resolve_history
 from rootline.plans.checkpoints import scratch_path
 from rootline.queries import shared_sql as sql
-from rootline.queries.dataset import path_change_columns, path_columns, table
+from rootline.queries.dataset import path_change_columns, path_columns, table, table_path
 from rootline.sinks.store import Store
 
 UPDATES_FROM = datetime(2024, 6, 24, tzinfo=UTC)
@@ -104,6 +106,40 @@ SELECT seq, child_id, CASE
 FROM updates LEFT JOIN old_edges USING (child_id) LEFT JOIN below USING (child_id) LEFT JOIN old_paths ON id = target"""
 
 
+def maintained_lineage_dump(spark: SparkSession, data_dir: str, updates_from: datetime = UPDATES_FROM) -> DataFrame:
+    """Apply the updates, and dump the store's latest lineages and all its versions, counting batches from 1."""
+    store, _ = _load_and_update(spark, data_dir, updates_from)
+
+    def dumped(mode: DumpMode) -> DataFrame:
+        lines = dump_store(spark, store.root, scratch_path(spark, "dump"), mode).read("lines")
+        return lines.selectExpr(f"'{mode}' AS mode", "batch_id + 1 AS batch_id", "id", "line")
+
+    return dumped("latest").union(dumped("all"))
+
+
+MAINTAINED_LINEAGE_DUMP_SQL = f"""{_BEFORE_AND_AFTER},
+versions AS (
+  SELECT 1::BIGINT AS batch_id, id, old_parents AS parents FROM old_paths
+  UNION ALL SELECT 2, id, parents FROM paths WHERE old_parents IS DISTINCT FROM parents)
+SELECT 'all' AS mode, batch_id, id, {sql.LINE} FROM versions
+UNION ALL SELECT 'latest', batch_id, id, {sql.LINE} FROM versions
+QUALIFY batch_id = max(batch_id) OVER (PARTITION BY id)"""
+
+
+def rollback_edge_changes(spark: SparkSession, data_dir: str, updates_from: datetime = UPDATES_FROM) -> DataFrame:
+    """Derive the further updates that undo these ones, in an order that never closes a cycle."""
+    release = roll_back(spark, table_path(data_dir, "edge_log"), scratch_path(spark, "rollback"), updates_from)
+    return release.read("edge_log").select("child_id", "step", "current_parent_id", "parent_id")
+
+
+ROLLBACK_EDGE_CHANGES_SQL = f"""{_BEFORE_AND_AFTER}
+SELECT id AS child_id, row_number() OVER (ORDER BY len(old_parents), id) AS step, now AS current_parent_id,
+       target AS parent_id
+FROM (SELECT *, coalesce(parent_id, '__undefined__') AS now, coalesce(old_parents[-1], '__root__') AS target
+      FROM old_paths LEFT JOIN new_edges ON id = child_id)
+WHERE target <> now"""
+
+
 def _load_and_update(
     spark: SparkSession, data_dir: str, updates_from: datetime, views: Sequence[View] = ()
 ) -> tuple[Store, BatchEffect]:

@@ -72,8 +72,7 @@ PROPAGATE_LINEAGE_SQL = f"SELECT parent_id, id, {sql.PATH} FROM {_CANDIDATES}"
 def changed_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep only the propagated lineages that are new or differ from the published ones."""
     stored = checkpoint(_stored(spark, data_dir))
-    families = propagation.children_with_lineage(_sets(spark, data_dir), stored.df)
-    candidates = propagation.propagate(propagation.balanced(families))
+    candidates = propagation.propagate(propagation.stored_families(_sets(spark, data_dir), stored.df))
     return propagation.changed_lineage(candidates, stored).select("parent_id", "id", *path_change_columns())
 
 

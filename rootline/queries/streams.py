@@ -3,14 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rootline.functions.paths import report_line
 from rootline.jobs.maintenance import HISTORY, LINEAGE, MOVES
-from rootline.operators.children import whole_sets
+from rootline.operators.changelog import latest_by_key
 from rootline.plans.checkpoints import scratch_path
 from rootline.plans.ordering import range_number
 from rootline.queries import shared_sql as sql
-from rootline.queries.dataset import path_columns, set_columns, table
+from rootline.queries.dataset import path_columns, table, whole_sets
 from rootline.sinks.store import Store
-from rootline.streaming import consumers, hierarchy, intake
+from rootline.streaming import consumers, hierarchy, intake, partitioned, stock, text, topics
 from rootline.streaming.replay import StreamingJob, in_any_order, in_log_order, month_starts, replay
 
 N_BATCHES = 3
@@ -61,7 +62,7 @@ def stream_child_sets(spark: SparkSession, data_dir: str, n_batches: int = N_BAT
     """Continuously fold adds and removes into sets, and return each parent's last published one."""
     deltas = table(spark, data_dir, "child_transitions")
     store = _replayed(deltas, in_log_order(deltas, "seq", n_batches), hierarchy.track_child_sets)
-    return whole_sets(hierarchy.last_published_sets(store)).select("parent_id", *set_columns())
+    return whole_sets(store.current(hierarchy.PUBLISHED_SETS))
 
 
 def stream_edge_lines(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
@@ -141,7 +142,65 @@ FROM (SELECT parents, unnest(list_distinct(parents)) AS ancestor_id FROM {sql.ST
 WHERE ancestor_id NOT IN {sql.RESERVED} GROUP BY ancestor_id"""
 
 
-def _replayed(log: DataFrame, batch_number: Column, job: StreamingJob) -> Store:
+def stream_output_topics(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
+    """Continuously publish the four topics, and return every child delta and each key's last other record."""
+    records = table(spark, data_dir, "source_records")
+    store = _replayed(records, in_log_order(records, "record_offset", n_batches), topics.publish_topics)
+    moves, deltas, sets, lineage = map(store.log, topics.topic_tables())
+    compacted = latest_by_key(moves.union(sets).union(lineage), ["topic", "record_key"], "record_offset")
+    return deltas.unionByName(compacted).selectExpr(
+        "topic", "string(record_key) AS record_key", "seq", "string(record_value) AS record_value"
+    )
+
+
+def stream_lines_to_lineage(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
+    """Keep lineages current from arriving lines of pairs, and return each node's last line in the feed."""
+    lines = table(spark, data_dir, "edge_lines")
+    store = _replayed(lines, in_log_order(lines, "line_no", n_batches), text.maintain_from_lines)
+    return store.current(LINEAGE).select("id", report_line("id", "parents").alias("line"))
+
+
+def stream_lineage_partitioned(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
+    """Keep lineages current from several partitions, of which every other one lags a batch behind."""
+    records = table(spark, data_dir, "partitioned_records")
+    batch_number = in_log_order(records, "record_offset", n_batches - 1) + F.pmod("partition_id", F.lit(2))
+    store = _replayed(records, batch_number, partitioned.maintain_from_partitions)
+    return store.current(LINEAGE).select("id", *path_columns())
+
+
+_RANKED_RECORDS = f"""(
+  SELECT dense_rank() OVER (ORDER BY record_offset, partition_id) AS seq, sent_at,
+         {sql.utf8("record_key")} AS child_id, {sql.utf8("record_value")} AS parent_id FROM partitioned_records)"""
+
+PARTITIONED_LINEAGE_SQL = f"""
+WITH RECURSIVE
+edges AS (
+  SELECT child_id, parent_id, row_number() OVER (ORDER BY sent_at, child_id) AS since_seq
+  FROM {sql.resolved(_RANKED_RECORDS, "edges")}
+  LEFT JOIN (SELECT DISTINCT seq AS since_seq, sent_at FROM {_RANKED_RECORDS}) USING (since_seq)),
+named AS {sql.resolved(_RANKED_RECORDS, "named")},
+{sql.RESOLVED}
+SELECT id, {sql.PATH} FROM lineage"""
+
+
+def stream_category_stock(spark: SparkSession, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
+    """Keep every category's stock totals current from edge updates in order and stock updates in none."""
+    edge_log, updates = table(spark, data_dir, "edge_log"), table(spark, data_dir, "stock_updates")
+    bookings = updates, in_any_order("update_id", n_batches)
+    store = _replayed(edge_log, in_log_order(edge_log, "seq", n_batches), stock.total_category_stock, bookings)
+    return store.current(stock.TOTALS)
+
+
+CATEGORY_STOCK_SQL = f"""{sql.WITH_LINEAGE},
+balances AS (
+  SELECT node_id AS id, count(*) AS n, coalesce(sum(quantity), 0) AS balance
+  FROM (SELECT DISTINCT * FROM stock_updates) WHERE node_id NOT IN {sql.RESERVED} GROUP BY node_id)
+SELECT coalesce(ancestor_id, id) AS id, sum(n)::BIGINT AS n_updates, sum(balance)::BIGINT AS on_hand,
+       count(*) FILTER (balance > 0) AS n_in_stock
+FROM balances LEFT JOIN closure USING (id) GROUP BY 1"""
+
+
+def _replayed(log: DataFrame, batch_number: Column, job: StreamingJob, *others: tuple[DataFrame, Column]) -> Store:
     output = scratch_path(log.sparkSession, job.__name__)
-    replay(log, batch_number, job, output)
+    replay([(log, batch_number), *others], job, output)
     return Store(log.sparkSession, output)

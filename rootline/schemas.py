@@ -6,6 +6,8 @@ record, and positions may have gaps.
 
 EDGE_LOG = "seq BIGINT, child_id STRING, parent_id STRING, sent_at TIMESTAMP"
 SOURCE_RECORDS = "record_offset BIGINT, record_key BINARY, record_value BINARY, sent_at TIMESTAMP"
+PARTITIONED_RECORDS = f"{SOURCE_RECORDS}, partition_id INT"
+STOCK_UPDATES = "update_id BIGINT, node_id STRING, quantity BIGINT, booked_at TIMESTAMP"
 EDGE_LINES = "line_no BIGINT, line STRING"
 
 MOVES = "seq BIGINT, child_id STRING, old_parent_id STRING, new_parent_id STRING"

@@ -1 +1 @@
-"""Outputs that appear whole or not at all. Nothing here overwrites or deletes a file."""
+"""Outputs that appear whole or not at all. No output is ever overwritten or deleted."""

@@ -5,6 +5,7 @@ a hierarchical namespace.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -32,6 +33,14 @@ class FileSystem:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path(folder))]
 
+    def bytes_in(self, folder: str) -> int:
+        """The size of all files below a folder."""
+        return self._files.getContentSummary(self._path(folder)).getLength()
+
+    def remove_folder(self, path: str) -> None:
+        """Remove a scratch folder that this run has made."""
+        self._files.delete(self._path(path), True)
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents."""
         self._files.mkdirs(self._path(path))
@@ -65,6 +74,14 @@ class NumberedFolders:
         names = self.files.names_in(self.root)
         return sorted(int(name.removeprefix(self._prefix)) for name in names if name.startswith(self._prefix))
 
+    def count(self, at_least: int = 0) -> int:
+        """How many folders there are, if their numbers have no gap. A few probes take the place of a listing."""
+        stride = 1
+        while self.files.exists(self.path(at_least + stride - 1)):
+            at_least, stride = at_least + stride, 2 * stride
+        unknown = range(at_least, at_least + stride - 1)
+        return at_least + bisect_left(unknown, True, key=lambda number: not self.files.exists(self.path(number)))
+
     def path(self, number: int) -> str:
         """The folder of that number."""
         return f"{self.root}/{self._prefix}{number}"

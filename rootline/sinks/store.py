@@ -2,10 +2,13 @@
 
 ``<root>/batch_id=N/<table>`` holds only the rows that batch N added or changed, so a write costs as
 much as the change and not as much as the table. Reading merges them, the latest batch winning.
+``<root>/batch_id=N/<table>.from-M`` holds the batches from M up to N - 1 merged into one.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,73 +17,92 @@ from pyspark.sql.types import StructType
 from rootline.operators.versions import Versions
 from rootline.plans.checkpoints import Measured, checkpoint
 from rootline.plans.joins import lookup, restrict
+from rootline.plans.pruning import stretches_around
 from rootline.sinks.folders import NumberedFolders, Output
 from rootline.sources.logs import file_stream
 
 COMPACT_EVERY = 20
 
+_PAGE_ROWS = 2_000
+_SIZE_RATIO = 2
+_MERGED = re.compile(r"(.+)\.from-(\d+)")
+
 
 @dataclass(frozen=True)
 class Table:
     """A table of a store: upserted by ``keys``, or an append-only log if it has none.
 
-    A keyed row that fails the SQL condition ``alive`` deletes its key.
+    A keyed row that fails the SQL condition ``alive`` deletes its key. Batches look rows up by the column
+    ``sorted_by``, or else by the first key. A log without such a column is only ever written.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
     alive: str = "true"
+    sorted_by: str | None = None
+
+    @property
+    def order(self) -> tuple[str, ...]:
+        """The columns by which each file is sorted."""
+        return (self.sorted_by, *self.keys) if self.sorted_by else self.keys
 
 
-Changes = Mapping[Table, DataFrame]
+Changes = Mapping[Table, Output]
 
 
 class Store:
     """A folder of tables with a single writer.
 
-    Every ``compact_every`` batches, each keyed table is also written whole, as it stood before that
-    batch. Reads start from there, so their cost does not grow with the age of the store.
+    Every ``compact_every`` batches, the latest changes of each sorted table are merged, together with
+    those earlier merges that are not much larger. So the folders that a batch reads grow only with the
+    logarithm of the table's size, and a large table is rewritten only once much of it has changed.
     """
 
     def __init__(self, spark: SparkSession, root: str, compact_every: int = COMPACT_EVERY):
         self.spark = spark
+        self.root = root
         self._batches = NumberedFolders(spark, root, "batch_id")
         self._compact_every = compact_every
+        self._n_batches = 0
+        # A committed batch never changes, so each is listed once.
+        self._names_in = cache(lambda batch_id: self._batches.files.names_in(self._batches.path(batch_id)))
 
     def batch_ids(self) -> list[int]:
         """The committed batches, ascending."""
-        return self._batches.numbers()
+        return list(range(self.next_batch_id()))
 
     def next_batch_id(self) -> int:
         """The id of the batch to come. Take it before reading the state that the batch builds on."""
-        return max(self.batch_ids(), default=-1) + 1
+        self._n_batches = self._batches.count(self._n_batches)
+        return self._n_batches
 
     def is_replay(self, token: str) -> bool:
         """Whether the last batch was committed under this token."""
-        return self._has(self.next_batch_id() - 1, _marker(token))
+        return _marker(token) in self._names_in(self.next_batch_id() - 1)
 
     def commit(self, batch_id: int, changes: Changes, token: str | None = None) -> None:
         """Apply changes to all the store's tables at once. Fails if another writer has taken the batch id."""
-        outputs: dict[str, Output] = {table.name: rows for table, rows in changes.items()}
-        earlier = self._batches.files.names_in(self._batches.path(batch_id - 1))
-        kept = {name for name in earlier if not name.startswith("_") and "." not in name}
-        if earlier and kept != set(outputs):
+        if batch_id > self.next_batch_id():
+            raise ValueError(f"Batch {batch_id} cannot come before batch {self._n_batches}")
+        outputs = {table.name: partial(_write, table, rows) if table.order else rows for table, rows in changes.items()}
+        kept = {name for name in self._names_in(batch_id - 1) if name[0] not in "_." and not _MERGED.fullmatch(name)}
+        if batch_id and kept != set(outputs):
             # A table that missed a batch, or that began late, would be silently wrong from then on.
             raise ValueError(f"The store keeps the tables {sorted(kept)}, but this batch writes {sorted(outputs)}")
         if batch_id and batch_id % self._compact_every == 0:
-            outputs |= {_compacted(table): self.current(table) for table in changes if table.keys}
+            outputs |= dict(self._compaction(table) for table in changes if table.order)
         if token:
             outputs[_marker(token)] = self._batches.files.touch
         self._batches.write(batch_id, outputs)
 
     def log(self, table: Table) -> DataFrame:
         """Every row written to the table, with its ``batch_id``."""
-        return self._read(table, table.name, self.batch_ids())
+        return self._read(table, [self._folder(table, batch_id) for batch_id in self.batch_ids()])
 
     def last_changes(self, table: Table) -> DataFrame:
         """The rows that the last batch wrote to the table, with its ``batch_id``."""
-        return self._read(table, table.name, self.batch_ids()[-1:])
+        return self._read(table, [self._folder(table, batch_id) for batch_id in range(self.next_batch_id())[-1:]])
 
     def follow(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table's log as a stream, in which each batch appears once it is committed."""
@@ -88,15 +110,15 @@ class Store:
         return reader.option("basePath", self._batches.root).parquet(f"{self._batches.root}/batch_id=*/{table.name}")
 
     def versions(self, table: Table) -> Versions:
-        """The rows of a keyed table since it was last compacted, not yet merged."""
-        base, later = self._base_and_later(table)
-        return Versions(base.unionByName(self._read(table, table.name, later)) if later else base, table.keys)
+        """The rows of a sorted table that compaction has left, from as few folders as hold them."""
+        return Versions(self._read(table, list(self._parts(table).values())), table.keys)
 
     def current(self, table: Table) -> DataFrame:
         """A keyed table as it stands. Unchanged rows are not shuffled if the changed keys fit a broadcast."""
-        rows, later = self._base_and_later(table)
-        if later:
-            changes = Versions(self._read(table, table.name, later), table.keys)
+        folders = list(self._parts(table).values())
+        rows = self._read(table, folders[-1:])
+        if folders[:-1]:
+            changes = Versions(self._read(table, folders[:-1]), table.keys)
             changed = checkpoint(changes.rows.select(*table.keys).distinct())
             rows = lookup(rows, changed, table.keys, "left_anti", skewed_like=changed.df).unionByName(changes.latest())
         return rows.where(table.alive).select(StructType.fromDDL(table.schema).names)
@@ -104,32 +126,59 @@ class Store:
     def unlogged(self, table: Table, rows: Measured, keys: Sequence[str]) -> DataFrame:
         """The distinct rows whose keys are not in the table's log yet.
 
-        The first key has to be a log position. Only the stretch that the rows span is read from the log.
+        The table has to be sorted by a log position. Only the stretches in which the rows lie are read.
         """
-        low, high = rows.df.agg(F.min(keys[0]), F.max(keys[0])).first()
-        if low is None:
-            return rows.df
-        stretch = self.log(table).select(*keys).where(F.col(keys[0]).between(low, high))
-        logged = restrict(stretch, rows.select(*keys), may_skew=False)
+        if not rows.rows or not self.next_batch_id():
+            return rows.df.distinct()
+        nearby = self.versions(table).rows.select(*keys).where(stretches_around(rows.df, table.sorted_by))
+        logged = restrict(nearby, rows.select(*keys), may_skew=False)
         return rows.df.distinct().join(logged, list(keys), "left_anti")
 
-    def _base_and_later(self, table: Table) -> tuple[DataFrame, list[int]]:
-        """The last whole state of a keyed table, and the batches that have changed it since."""
-        batch_ids = self.batch_ids()
-        for at in reversed(range(len(batch_ids))):
-            if self._has(batch_ids[at], _compacted(table)):
-                base = self._read(table, _compacted(table), [batch_ids[at]])
-                return base.withColumn("batch_id", F.col("batch_id") - 1), batch_ids[at:]
-        return self._read(table, table.name, batch_ids[:1]), batch_ids[1:]
-
-    def _has(self, batch_id: int, name: str) -> bool:
-        return self._batches.files.exists(f"{self._batches.path(batch_id)}/{name}")
-
-    def _read(self, table: Table, folder: str, batch_ids: Sequence[int]) -> DataFrame:
-        if not batch_ids:
-            return self.spark.createDataFrame([], _with_batch_id(table)).where("false")
-        reader = self.spark.read.schema(_with_batch_id(table)).option("basePath", self._batches.root)
-        return reader.parquet(*(f"{self._batches.path(number)}/{folder}" for number in batch_ids))
+    def _parts(self, table: Table) -> dict[int, str]:
+        """The folders that together hold the table, newest first, each by the first batch in it."""
+        parts, end = {}, self.next_batch_id()
+        while end:
+            names = map(_MERGED.fullmatch, self._names_in(end) if parts else [])
+            merged = next((name for name in names if name and name[1] == table.name), None)
+            first = int(merged[2]) if merged else end - 1
+            parts[first] = f"{self._batches.path(end)}/{merged[0]}" if merged else self._folder(table, first)
+            end = first
+        return parts
+
+    def _compaction(self, table: Table) -> tuple[str, Output]:
+        chosen, size = {}, 0
+        for first, folder in self._parts(table).items():
+            part_size = self._batches.files.bytes_in(folder)
+            # The first batch is often a bulk load, and so is weighed like a merge.
+            if len(chosen) > 1 and (_MERGED.fullmatch(folder) or not first) and part_size > _SIZE_RATIO * size:
+                break
+            chosen[first], size = folder, size + part_size
+        rows = self._read(table, list(chosen.values()))
+        if table.keys:
+            # A deletion has to be kept for as long as an older part may hold its key.
+            rows = Versions(rows, table.keys).latest().where("true" if min(chosen) else table.alive)
+        # The hash lets the rows of one hot value fall into several ranges.
+        ranged = rows.repartitionByRange(*table.order, F.xxhash64(*rows.columns))
+        return f"{table.name}.from-{min(chosen)}", partial(_write, table, ranged)
+
+    def _folder(self, table: Table, batch_id: int) -> str:
+        return f"{self._batches.path(batch_id)}/{table.name}"
+
+    def _read(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """A batch's own rows get their ``batch_id`` from the path, while merged rows carry theirs."""
+        schema = _with_batch_id(table)
+        if not folders:
+            return self.spark.createDataFrame([], schema).where("false")
+        merged = [folder for folder in folders if _MERGED.fullmatch(folder)]
+        if len(merged) == len(folders):
+            return self.spark.read.schema(schema).parquet(*merged)
+        reader = self.spark.read.schema(schema).option("basePath", self._batches.root)
+        rows = reader.parquet(*(folder for folder in folders if folder not in merged))
+        return rows.unionByName(self._read(table, merged)) if merged else rows
+
+
+def _write(table: Table, rows: DataFrame, path: str) -> None:
+    rows.sortWithinPartitions(*table.order).write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
 
 
 def _with_batch_id(table: Table) -> str:
@@ -138,7 +187,3 @@ def _with_batch_id(table: Table) -> str:
 
 def _marker(token: str) -> str:
     return f"_token-{token}"
-
-
-def _compacted(table: Table) -> str:
-    return f"{table.name}.compacted"

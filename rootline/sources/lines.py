@@ -4,14 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rootline.functions.paths import length_of
-from rootline.plans.checkpoints import checkpoint
+from rootline.plans.checkpoints import Measured, checkpoint
 from rootline.plans.joins import lookup
 from rootline.plans.ordering import overall_running_total
+from rootline.sources.logs import file_stream
 
 # The characters stripped from both ends of a line, and those of which each one ends a token.
 _PADDING = "".join(map(chr, range(0x21)))
 _SEPARATOR = r"[ \t\n\x0B\f\r]"
 
+_SPLIT = ("file_path", "file_block_start")
+
 
 def tokens_of(line: str) -> Column:
     """The tokens of a line. A run of separators makes empty tokens, and an empty line has one."""
@@ -41,20 +44,30 @@ def lines_to_edge_log(lines: DataFrame, after_seq: int = 0) -> DataFrame:
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files in parallel as ``(line_no, line)``, numbered from 1 through the files in name order."""
-    split = ["file_path", "file_block_start"]
-    lines = spark.read.text(path).select(
-        *(f"_metadata.{name}" for name in split),
-        F.monotonically_increasing_id().alias("row"),
-        F.make_valid_utf8("value").alias("line"),
-    )
-    lines = checkpoint(lines).df
+    return number_text_lines(_with_file_split(spark.read.text(path)))
+
+
+def watch_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the lines of the text files that arrive anywhere below a folder, ready for ``number_text_lines``."""
+    return _with_file_split(file_stream(spark, "value STRING").text(folder, recursiveFileLookup=True))
+
+
+def number_text_lines(lines: DataFrame, after_line: int = 0, except_files: Measured | None = None) -> DataFrame:
+    """Number lines on from ``after_line``. They have to come straight from their files, without a shuffle."""
+    lines = checkpoint(lines.withColumn("row", F.monotonically_increasing_id())).df
+    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("n_lines"), F.max("row").alias("last_row"))
+    if except_files:
+        splits = lookup(splits, except_files, ["file_path"], "left_anti")
     # This window sees one row per file split, which is no more than Spark lists to plan the scan.
-    splits = lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("row").alias("last_row"))
-    shift = F.sum("n_lines").over(Window.orderBy(*split)) - F.col("last_row")
-    shifted = lookup(lines, checkpoint(splits.select(*split, shift.alias("shift"))), split, "inner")
+    shift = F.sum("n_lines").over(Window.orderBy(*_SPLIT)) - F.col("last_row") + after_line
+    shifted = lookup(lines, checkpoint(splits.select(*_SPLIT, shift.alias("shift"))), _SPLIT, "inner")
     return shifted.select((F.col("row") + F.col("shift")).alias("line_no"), "line")
 
 
+def _with_file_split(text: DataFrame) -> DataFrame:
+    return text.select(*(f"_metadata.{name}" for name in _SPLIT), F.make_valid_utf8("value").alias("line"))
+
+
 def _accepted(lines: DataFrame) -> DataFrame:
     split = lines.select("line_no", tokens_of("line").alias("tokens"))
     return split.where("size(tokens) % 2 = 0").withColumn("n_pairs", F.expr("size(tokens) DIV 2"))

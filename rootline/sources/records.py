@@ -17,6 +17,8 @@ from rootline.functions.decoding import (
     typed_member,
     utf8_text,
 )
+from rootline.operators.children import joined_pages
+from rootline.schemas import NO_SEQ
 
 _MOST_KAFKA_PARTITIONS = 2**16
 
@@ -67,7 +69,7 @@ def to_kafka(records: DataFrame, topic_name: str) -> DataFrame:
     return records.select(F.lit(topic_name).alias("topic"), key, value)
 
 
-def decode_edges(records: DataFrame) -> DataFrame:
+def decode_edges(records: DataFrame, *carried: str) -> DataFrame:
     """Read source records as an edge log, with ``is_malformed`` where bytes had to be replaced."""
     return records.select(
         F.col("record_offset").alias("seq"),
@@ -75,6 +77,7 @@ def decode_edges(records: DataFrame) -> DataFrame:
         utf8_text("record_value").alias("parent_id"),
         "sent_at",
         (is_malformed_utf8("record_key") | is_malformed_utf8("record_value")).alias("is_malformed"),
+        *carried,
     )
 
 
@@ -84,10 +87,22 @@ def encode_edges(edge_log: DataFrame) -> DataFrame:
     return edge_log.select("seq", key.alias("record_key"), value.alias("record_value"))
 
 
-def encode_records(rows: DataFrame, topic: Topic, *extra_members: str) -> DataFrame:
-    """Write a relation as ``(seq, record_key, record_value)`` with compact JSON values."""
-    key, value = F.col(topic.key).cast("binary"), F.to_json(F.struct(*topic.members, *extra_members)).cast("binary")
-    return rows.select("seq", key.alias("record_key"), value.alias("record_value"))
+def encode_records(rows: DataFrame, topic: Topic, *carried: str) -> DataFrame:
+    """Write a relation as ``(seq, record_key, record_value)`` with compact JSON values, and any carried columns."""
+    key, value = F.col(topic.key).cast("binary"), F.to_json(F.struct(*topic.members)).cast("binary")
+    return rows.select("seq", key.alias("record_key"), value.alias("record_value"), *carried)
+
+
+def encode_child_sets(pages: DataFrame) -> DataFrame:
+    """Write each parent's pages as one ``(seq, record_key, record_value)`` record of the whole set."""
+    sets = joined_pages(pages, F.btrim(F.to_json("children"), F.lit("[]")))
+    value = F.concat(F.lit('{"children":['), "children", F.lit("]}")).cast("binary").alias("record_value")
+    return without_position(sets).select("seq", F.col("parent_id").cast("binary").alias("record_key"), value)
+
+
+def without_position(rows: DataFrame) -> DataFrame:
+    """Give derived rows the ``seq`` that says they stem from no single record."""
+    return rows.withColumn("seq", F.lit(NO_SEQ).cast("bigint"))
 
 
 def decode_records(records: DataFrame, topics: Sequence[Topic] = PUBLISHED_TOPICS) -> DataFrame:
@@ -98,9 +113,8 @@ def decode_records(records: DataFrame, topics: Sequence[Topic] = PUBLISHED_TOPIC
     """
     types = {name: json_type for topic in topics for name, json_type in topic.members.items()}
     parsed = records.withColumn("_members", json_members("record_value", types))
-    typed = parsed.select(
-        *records.columns, *(typed_member(F.col("_members")[name], types[name]).alias(name) for name in types)
-    )
+    members = (typed_member("record_value", F.col("_members"), name, types[name]).alias(name) for name in types)
+    typed = parsed.select(*records.columns, *members)
     topic_name = F.col("topic")
     fits = [
         reduce(and_, (F.col(name).isNotNull() for name in topic.members), topic_name == topic.name)

@@ -12,11 +12,15 @@ from rootline.sinks.store import Changes, Store, Table
 from rootline.sources.records import LINEAGE_TOPIC, decode_records
 from rootline.streaming.runner import commit_batches
 
-FEED = Table("lines", "seq BIGINT, id STRING, line STRING")
+FEED = Table("lines", "seq BIGINT, id STRING, line STRING", sorted_by="seq")
 
 # A deleted id keeps a row with null parents, whose offset stops an older record from reviving it.
 MIRROR = Table("lineage", "id STRING, record_offset BIGINT, parents ARRAY<STRING>", keys=("id",))
-UNUSABLE = Table("quarantine", "record_offset BIGINT, status STRING, record_key BINARY, record_value BINARY")
+UNUSABLE = Table(
+    "quarantine",
+    "record_offset BIGINT, status STRING, record_key BINARY, record_value BINARY",
+    sorted_by="record_offset",
+)
 
 COUNTED_LINEAGE = Table("lineage", schemas.LINEAGE_LOG, keys=("id",))
 DESCENDANT_COUNTS = Table(

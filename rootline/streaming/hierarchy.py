@@ -10,18 +10,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rootline import schemas
 from rootline.jobs.maintenance import EDGE_SCHEMA, HISTORY, MOVES, StoredHierarchy, children_view
-from rootline.operators.changelog import MOVE_COLUMNS, NullParent, is_move, normalize
+from rootline.operators.changelog import MOVE_COLUMNS, NullParent, is_move, latest_by_key, normalize
 from rootline.operators.children import PAGE_SIZE, child_set_pages, memberships
 from rootline.operators.incremental import new_transitions, stated_edges
 from rootline.plans.checkpoints import checkpoint
 from rootline.plans.joins import restrict
+from rootline.plans.pruning import fetch
 from rootline.sinks.store import Changes, Store, Table
 from rootline.sources.records import decode_edges
 from rootline.streaming.runner import commit_batches
 
 LAST_PARENTS = Table("last_parents", EDGE_SCHEMA, keys=("child_id",))
 MEMBERSHIPS = Table("memberships", f"{schemas.CHILD_DELTAS}, was_added BOOLEAN", keys=("parent_id", "child_id"))
-PUBLISHED_SETS = Table("child_sets", "parent_id STRING, page BIGINT, children ARRAY<STRING>")
+PUBLISHED_SETS = Table(
+    "child_sets",
+    "parent_id STRING, page BIGINT, children ARRAY<STRING>",
+    keys=("parent_id", "page"),
+    alive="children IS NOT NULL",
+)
 
 
 def maintain_from_records(
@@ -60,7 +66,7 @@ def track_moves(edge_log: DataFrame, output: str, checkpoint_dir: str, interval:
 
     def step(batch: DataFrame) -> Changes:
         updates = checkpoint(normalize(batch.select("seq", "child_id", "parent_id")))
-        transitions = checkpoint(new_transitions(store.versions(LAST_PARENTS), updates)).df
+        transitions = new_transitions(store.versions(LAST_PARENTS), updates).df
         return {MOVES: transitions.where(is_move()).select(*MOVE_COLUMNS), LAST_PARENTS: stated_edges(transitions)}
 
     return commit_batches(edge_log, store, step, checkpoint_dir, interval)
@@ -83,14 +89,12 @@ def track_child_sets(
         is_new = (~F.max("seq").eqNullSafe(F.max("stored_seq"))).alias("is_new")
         pairs = checkpoint(memberships(both, F.bool_or("was_added").alias("was_added"), is_new))
         changed = pairs.where("is_new")
-        touched = pairs.bounding(restrict(pairs.df, changed.select("parent_id")))
-        return {MEMBERSHIPS: changed.df.drop("is_new"), PUBLISHED_SETS: child_set_pages(touched, page_size)}
+        touched = changed.select("parent_id")
+        pages = child_set_pages(pairs.bounding(restrict(pairs.df, touched)), page_size)
+        # Every earlier page is deleted, unless a new one takes its place.
+        earlier = fetch(store.versions(PUBLISHED_SETS).rows, touched).where("page > 0 AND children IS NOT NULL")
+        deleted = earlier.select("parent_id", "page").unionByName(pages, allowMissingColumns=True)
+        upserts = latest_by_key(deleted, PUBLISHED_SETS.keys, F.col("children").isNotNull())
+        return {MEMBERSHIPS: changed.df.drop("is_new"), PUBLISHED_SETS: upserts}
 
     return commit_batches(deltas, store, step, checkpoint_dir, interval)
-
-
-def last_published_sets(store: Store) -> DataFrame:
-    """The pages of each parent's set from the last batch that touched it."""
-    pages = store.log(PUBLISHED_SETS)
-    last = pages.groupBy("parent_id").agg(F.max("batch_id").alias("batch_id"))
-    return pages.join(last, ["parent_id", "batch_id"], "left_semi").drop("batch_id")

@@ -11,13 +11,14 @@ from rootline.operators.orphans import awaited_parents
 from rootline.plans.checkpoints import checkpoint
 from rootline.sinks.store import Changes, Store, Table
 from rootline.sources.lines import line_pairs, refused_lines
-from rootline.streaming.runner import commit_batches, first_deliveries
+from rootline.streaming.runner import commit_batches
 
 _PAIR_SCHEMA = "child_id STRING, parent_id STRING, line_no BIGINT, pair_no BIGINT"
 
 LINE_EDGES = Table("edges", _PAIR_SCHEMA, keys=("child_id",))
-REFUSED_PAIRS = Table("refused_pairs", _PAIR_SCHEMA)
+REFUSED_PAIRS = Table("refused_pairs", _PAIR_SCHEMA, sorted_by="line_no")
 ALERTS = Table("alerts", "id STRING, opened_seq BIGINT, first_child_id STRING, closed_seq BIGINT", keys=("id",))
+COUNTED = Table("counted", "seq BIGINT", sorted_by="seq")
 DAILY_COUNTS = Table(
     "daily_counts",
     "sent_date DATE, n_updates BIGINT, n_bad_child BIGINT, n_self_parent BIGINT, n_detached BIGINT, "
@@ -60,10 +61,15 @@ def alert_missing_parents(
 
 
 def count_updates(edge_log: DataFrame, output: str, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Keep `daily_counts` of updates and suspect updates. There is no watermark, so no row is too late."""
+    """Keep `daily_counts` of updates and suspect updates. There is no watermark, so no row is too late.
+
+    The positions are committed to `counted` together with their counts, so none is ever counted twice.
+    """
     store = Store(edge_log.sparkSession, output)
 
-    def step(new_updates: DataFrame) -> Changes:
-        return {DAILY_COUNTS: store.versions(DAILY_COUNTS).increased_by(checkpoint(daily_counts(new_updates)))}
+    def step(batch: DataFrame) -> Changes:
+        new_updates = checkpoint(store.unlogged(COUNTED, checkpoint(classify_updates(batch)), ["seq"])).df
+        counts = store.versions(DAILY_COUNTS).increased_by(checkpoint(daily_counts(new_updates)))
+        return {DAILY_COUNTS: counts, COUNTED: new_updates.select("seq")}
 
-    return commit_batches(first_deliveries(classify_updates(edge_log)), store, step, checkpoint_dir, interval)
+    return commit_batches(edge_log, store, step, checkpoint_dir, interval)

@@ -1,6 +1,7 @@
 """Replaying a stored log through a streaming job, batch by batch, to backfill or rehearse it."""
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from rootline.functions.clock import utc_month
 from rootline.plans.checkpoints import scratch_path
 from rootline.plans.ordering import quantile_cuts, range_number
-from rootline.sinks.folders import NumberedFolders
+from rootline.sinks.folders import FileSystem, NumberedFolders
 from rootline.sources.logs import watch_log
 
-StreamingJob = Callable[[DataFrame, str, str], StreamingQuery]
+StreamingJob = Callable[..., StreamingQuery]
 
 
 def in_log_order(log: DataFrame, position: str, n_batches: int) -> Column:
@@ -38,18 +39,24 @@ def month_starts(edge_log: DataFrame) -> dict[int, int]:
     return starts
 
 
-def replay(log: DataFrame, batch_number: Column, job: StreamingJob, output: str) -> None:
-    """Deliver the log's rows, unchanged, to a job that is stopped and resumed between batches.
+def replay(logs: Sequence[tuple[DataFrame, Column]], job: StreamingJob, output: str) -> None:
+    """Deliver each log's rows, unchanged and by their batch number, to a job that is stopped between batches.
 
-    One Spark job writes all batches. Each then enters the watched folder by a single rename, so it
-    makes one micro-batch however many files it has.
+    The job takes one stream for each log. One Spark job writes all of a log's batches. Each then enters
+    the watched folder by a single rename, so it makes one micro-batch however many files it has.
     """
-    spark = log.sparkSession
+    spark = logs[0][0].sparkSession
     work = scratch_path(spark, "replay")
-    waiting = NumberedFolders(spark, f"{work}/waiting", "delivery")
-    log.withColumn("delivery", batch_number).write.partitionBy("delivery").parquet(waiting.root)
-    waiting.files.make_folder(f"{work}/arrived")
-    stream = watch_log(spark, f"{work}/arrived", log.schema)
-    for number in waiting.numbers():
-        waiting.files.move_into_place(waiting.path(number), f"{work}/arrived/{number}")
-        job(stream, output, f"{work}/checkpoint").awaitTermination()
+    streams, deliveries = [], defaultdict(list)
+    for place, (log, batch_number) in enumerate(logs):
+        waiting, arrived = NumberedFolders(spark, f"{work}/waiting-{place}", "delivery"), f"{work}/arrived-{place}"
+        log.withColumn("delivery", batch_number).write.partitionBy("delivery").parquet(waiting.root)
+        waiting.files.make_folder(arrived)
+        streams.append(watch_log(spark, arrived, log.schema))
+        for number in waiting.numbers():
+            deliveries[number].append((waiting.path(number), f"{arrived}/{number}"))
+    files = FileSystem(spark, work)
+    for number in sorted(deliveries):
+        for staged, target in deliveries[number]:
+            files.move_into_place(staged, target)
+        job(*streams, output, f"{work}/checkpoint").awaitTermination()

@@ -3,9 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rootline.plans.checkpoints import temporary_tables
 from rootline.sinks.store import Changes, Store
 
 
@@ -24,19 +24,9 @@ def commit_batches(
             # Stateful operators upstream save their state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:
-            store.commit(store.next_batch_id(), step(batch), token)
+            with temporary_tables(store.spark):
+                store.commit(store.next_batch_id(), step(batch), token)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**trigger).foreachBatch(commit).start()
-
-
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it, for use with ``commit_batches``.
-
-    A streaming ``dropDuplicates`` sends all copies of a row to one task, whereas an aggregation merges
-    them before the shuffle. In a stream, the current time is that of the batch, even in a replay.
-    """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")

@@ -1,8 +1,10 @@
 """Comparing a DataFrame with the result of DuckDB SQL over the same Parquet tables."""
 
+from itertools import chain
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -32,6 +34,17 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return in_order(df.collect())
 
 
+def written_tables(release: Path) -> dict[str, list]:
+    """The sorted rows or lines of every table and report in a folder."""
+
+    def content(part: Path) -> list[str]:
+        if part.suffix == ".txt":
+            return part.read_text().split("\n")[:-1]
+        return [str(row) for row in pq.ParquetFile(part).read().to_pylist()]
+
+    return {table.name: sorted(chain(*map(content, table.glob("part-*")))) for table in release.iterdir()}
+
+
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """Require the same columns, types and rows. Doubles may differ by the order of summation."""
     with connect(data_dir) as connection:

@@ -5,6 +5,7 @@ constantly, and the ids and bytes are deliberately odd or corrupted.
 """
 
 import json
+from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from random import Random
@@ -17,8 +18,10 @@ from rootline.queries.dataset import TABLE_SCHEMAS
 
 ODD_IDS = ["", " ", "a/b", "a, b", 'q"\\', "É", "E\u0301", "ｚ", "🧰", "__ROOT__", "n1 ", "N1", "\ufeffx", "x" * 1500]
 IDS = [*ODD_IDS, "shared:backlog", *(f"n{number}" for number in range(45))]
+EPOCH = datetime(2024, 1, 1, tzinfo=UTC)
 ARROW_TYPES = {
     "BIGINT": pa.int64(),
+    "INT": pa.int32(),
     "STRING": pa.string(),
     "BINARY": pa.binary(),
     "BOOLEAN": pa.bool_(),
@@ -39,7 +42,7 @@ def edge_rows(random: Random, n_rows: int = 400) -> list[tuple]:
         targets = [anyone, "shared:backlog", parents.get(child), ROOT, None, UNDEFINED, child]
         parents[child] = random.choices(targets, [52, 25, 12, 3, 2, 3, 3])[0]
         days = 195 * number / n_rows - random.choices([0, 40], [95, 5])[0]
-        rows.append((seq, child, parents[child], datetime(2024, 1, 1, tzinfo=UTC) + timedelta(days=days)))
+        rows.append((seq, child, parents[child], EPOCH + timedelta(days=days)))
     return rows
 
 
@@ -63,6 +66,15 @@ def make_tables(seed: int) -> dict[str, list[tuple]]:
         rows = [*rows, *random.sample(rows, 20), *[rows[len(rows) // 2]] * 60]
         return random.sample(rows, len(rows))
 
+    def partitioned(edges: list[tuple]) -> list[tuple]:
+        """Clocks are coarse, so that moves tie, and now and then a child strays into another partition."""
+        offsets, rows = Counter(), []
+        for _, child, parent, at in edges:
+            partition = (len(child or "") + (random.random() < 0.1)) % 4
+            offsets[partition] += 1
+            rows.append((offsets[partition], raw(child), raw(parent), EPOCH.replace(month=at.month), partition))
+        return rows
+
     def line() -> str:
         tokens = [skewed_id() for _ in range(random.choice([0, 1, 2, 2, 2, 2, 3, 4, 12]))]
         gap = random.choice([" ", " ", " ", "\t", "\x0b", "\r", "   ", "\u00a0"])
@@ -106,6 +118,11 @@ def make_tables(seed: int) -> dict[str, list[tuple]]:
         "orders": [
             (key, maybe(random.choice([0, *random.sample(range(35), 2)])), maybe(key * 1.25)) for key in range(200)
         ],
+        "partitioned_records": redelivered(partitioned(edge_rows(random))),
+        "stock_updates": redelivered(
+            [(7 * n, maybe(skewed_id()), maybe(random.choice([-3, -1, 0, 2, 2**40])), EPOCH) for n in range(300)]
+            + [(-1, "never placed", 5, EPOCH)]
+        ),
     }
 
 

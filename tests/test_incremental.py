@@ -1,6 +1,8 @@
 """A stored hierarchy that takes its log in pieces ends up where one batch run does."""
 
+from functools import partial
 from itertools import pairwise
+from uuid import uuid4
 
 from rootline import EdgeHistory, Store, StoredHierarchy, resolve_lineage
 from rootline.jobs import maintenance
@@ -55,3 +57,25 @@ def test_a_move_rewrites_its_subtree_once_and_nothing_else(spark, tmp_path):
 
     again = hierarchy.preview(edge_log(spark, rows[6:])).changes
     assert [table.name for table, changed in again.items() if not changed.isEmpty()] == []
+
+
+def rows_read_by(spark, work) -> int:
+    """The input rows of all the stages that the work runs, from Spark's own bookkeeping."""
+    context = spark.sparkContext
+    context.setJobGroup(group := uuid4().hex, "measured work")
+    work()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statistics = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(statistics.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
+def test_a_new_leaf_and_a_small_move_read_a_small_share_of_the_store(spark, tmp_path):
+    n_nodes = 400_000
+    tree = spark.range(1, n_nodes).selectExpr("-id AS seq", "string(id) AS child_id", "string(id DIV 10) AS parent_id")
+    hierarchy = StoredHierarchy(Store(spark, str(tmp_path)))
+    hierarchy.apply(tree)
+    for update, n_changed in (((1, "leaf", "12345"), 1), ((2, "23456", "7"), 11)):
+        assert 0 < rows_read_by(spark, partial(hierarchy.apply, edge_log(spark, [update]))) < n_nodes / 4
+        assert hierarchy.store.last_changes(LINEAGE).count() == n_changed

@@ -1,6 +1,5 @@
 """The jobs, run from the command line, leave the tables and files that they promise."""
 
-import json
 from pathlib import Path
 
 import pytest
@@ -8,11 +7,14 @@ import pytest
 from rootline import Store, cli, latest_release, schemas
 from rootline.jobs import edges, maintenance
 from rootline.jobs.resolve import OutputNames
+from rootline.operators.children import child_set_pages
+from rootline.plans.checkpoints import checkpoint
 from rootline.queries.dataset import table, table_path
 from rootline.queries.edges import REJECTED_EDGES_SQL
 from rootline.sources import records
 from tests.brute_force import EDGE_COLUMNS, as_dict, parse_edges, parse_lineages
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, rows_of, written_tables
+from tests.conftest import LARGE_DATA_SETTINGS, session_settings
 from tests.messy_tables import write_rows
 
 
@@ -81,16 +83,35 @@ def test_loading_lines_again_adds_only_the_new_ones(spark, run, tmp_path):
 
 
 def test_backfill_writes_each_topic_under_its_given_name(spark, run, messy_dir):
-    output = run("backfill", table_path(messy_dir, "source_records"), "--names", "m,d,c,l", "--page-size", "2")
+    output = run("backfill", table_path(messy_dir, "source_records"), "--names", "m,d,c,l")
     assert sorted(path.name for path in Path(output, "run=0").iterdir()) == ["c", "d", "l", "m", "quarantine"]
-    pages = [json.loads(row["record_value"]) for row in latest_release(spark, output).read("c").collect()]
-    assert max(len(page["children"]) for page in pages) == 2
-    assert max(page["page"] for page in pages) > 0
     for bad in ("children", "quarantine", "../elsewhere", "_hidden", ""):
         with pytest.raises(ValueError, match="Output names"):
             OutputNames(moves=bad)
 
 
+def test_a_set_of_several_pages_is_one_record_that_reads_back_whole(spark):
+    children = ["", '"', "[", "a,b", "x]"]
+    deltas = [(1, "emptied", "a", False), *((2, "p", child, True) for child in children)]
+    pages = child_set_pages(checkpoint(spark.createDataFrame(deltas, schemas.CHILD_DELTAS)), page_size=2)
+    decoded = records.decode_records(records.encode_child_sets(pages).selectExpr("*", "'children' AS topic"))
+    assert rows_of(decoded.select("id", "children")) == [("emptied", []), ("p", children)]
+
+
+@pytest.mark.parametrize("command", cli.ORDERED_JOBS)
+def test_an_ordered_stream_cannot_be_told_to_cut_a_delivery(command, capsys):
+    with pytest.raises(SystemExit):
+        cli.main([command, "--help"])
+    assert "--files-per-batch" not in capsys.readouterr().out
+
+
+def test_an_older_line_never_overrides_a_newer_one(spark, run, tmp_path):
+    output = run("load-lines", write_rows(tmp_path / "new.parquet", [(2, "c new")], schemas.EDGE_LINES))
+    with pytest.raises(ValueError, match="Line 1 is new"):
+        run("load-lines", write_rows(tmp_path / "both.parquet", [(1, "c old"), (2, "c new")], schemas.EDGE_LINES))
+    assert rows_of(Store(spark, output).log(edges.LOADED_EDGES).select("parent_id")) == [("new",)]
+
+
 def test_exported_records_read_back_to_the_same_values(spark, run, messy_dir):
     logs = {
         "edge-log": "edge_log",
@@ -115,12 +136,14 @@ def test_a_second_repair_and_an_audit_find_nothing(spark, run, messy_dir):
     assert latest_release(spark, run("audit", repaired.path("snapshot"))).read("findings").isEmpty()
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_propagation_reports_the_parents_that_it_refuses(spark, run, tmp_path):
-    sets = write_rows(tmp_path / "sets.parquet", [(1, "a", ["b"]), (2, "b", ["a"])], schemas.CHILD_SET_LOG)
+    waiting = list("bcdefghijklmnopqrstuvwxyz")
+    sets = write_rows(tmp_path / "sets.parquet", [(1, "a", waiting), (2, "b", ["a"])], schemas.CHILD_SET_LOG)
     paths = write_rows(tmp_path / "paths.parquet", [(1, "a", ["a", "b"]), (2, "b", ["a"])], schemas.LINEAGE_LOG)
     release = latest_release(spark, run("propagate", None, "--child-sets", sets, "--lineage", paths))
     assert rows_of(release.read("candidates")) == [("b", "a", ["a", "b"])]
-    assert rows_of(release.read("refused")) == [("a", ["a", "b"], ["b"])]
+    assert rows_of(release.read("refused")) == [("a", ["a", "b"], waiting)]
 
 
 def test_an_exported_subtree_resolves_to_the_same_paths(spark, run, sample_dir):
@@ -140,3 +163,28 @@ def test_a_batch_load_is_vetted_against_and_then_continued_by_a_stream(spark, ru
     write_rows(tmp_path / "drop" / "1.parquet", [(6, b"M", b"B", None)], schemas.SOURCE_RECORDS)
     cli.main(["stream", f"--source={tmp_path}/drop", f"--output={stored}", f"--checkpoint-dir={tmp_path}/state"], spark)
     assert as_dict(Store(spark, stored).current(maintenance.LINEAGE)) == parse_lineages("A= B=A M=A,B C=A,B,M")
+
+    versions = report_lines(run("dump-store", None, "--stored", stored, "--mode", "all"))
+    assert [line[3] for line in versions] == list("ABCMCM")
+    assert versions[-1] == "ID M has parents List(A, B)"
+
+
+@pytest.mark.parametrize(
+    ("command", "inputs"),
+    [
+        ("resolve", {"source": "edge_log"}),
+        ("resolve-lines", {"source": "edge_lines"}),
+        ("backfill", {"source": "source_records"}),
+        ("recover", {"source": "parent_transitions"}),
+        ("repair", {"source": "lineage_log"}),
+        ("propagate", {"child-sets": "child_set_log", "lineage": "lineage_log"}),
+        ("export-intervals", {"source": "edge_log"}),
+    ],
+)
+def test_split_plans_write_the_same_tables(spark, tmp_path, messy_dir, command, inputs):
+    options = [f"--output={tmp_path}", *(f"--{flag}={table_path(messy_dir, name)}" for flag, name in inputs.items())]
+    cli.main([command, *options], spark)
+    with session_settings(spark, LARGE_DATA_SETTINGS):
+        cli.main([command, *options], spark)
+    assert len(written_tables(tmp_path / "run=0")) > 1
+    assert written_tables(tmp_path / "run=0") == written_tables(tmp_path / "run=1")

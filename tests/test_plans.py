@@ -1,13 +1,17 @@
 """The skew-safe joins and windows give the plain answers, and really do divide a hot key."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rootline import EdgeHistory, resolve_lineage, schemas
+from rootline.operators.children import versions_by_parent
 from rootline.plans import settings
-from rootline.plans.checkpoints import checkpoint, scratch_path
+from rootline.plans.checkpoints import checkpoint, scratch_path, temporary_tables
 from rootline.plans.joins import lookup, restrict, salted_join
 from rootline.plans.ordering import KeyOrder, overall_running_total, range_number
 from rootline.plans.skew import find_hot_keys
@@ -97,14 +101,38 @@ def test_only_a_measured_small_side_is_broadcast(spark, skewed):
             assert "Broadcast" not in plan_of(lookup(skewed, table, ["key"]))
 
 
-def test_keys_too_many_to_broadcast_go_through_a_bloom_filter(spark):
+def test_keys_too_many_to_broadcast_are_shuffled(spark):
     wanted = checkpoint(spark.range(0, N_ROWS, 30).selectExpr("'node ' || id AS key"))
     with session_settings(spark, {settings.BROADCAST_BYTES: "20000"}):
         kept = restrict(spark.range(N_ROWS).selectExpr("'node ' || id AS key"), wanted)
-    assert "bit_or" in plan_of(kept)
+    assert "Broadcast" not in plan_of(kept)
     assert_same_rows(kept, wanted.df)
 
 
+def test_a_key_is_hot_by_the_rows_of_a_task_however_many_tasks_there_are(spark):
+    rows = spark.range(3_000_000).selectExpr("if(id < 1000, 0, id) AS key")
+    with session_settings(spark, {settings.HOT_KEY_ROWS: "500"}), pytest.MonkeyPatch.context() as patched:
+        assert not find_hot_keys(rows, ["key"])
+        patched.setattr(settings, "shuffle_partitions", lambda _: 100_000)
+        assert len(find_hot_keys(rows, ["key"]).hashes) == 1
+
+
+def test_a_parent_with_few_but_huge_versions_is_split(spark):
+    children = "cast(sequence(id, if(id < 24, 2000, id)) AS ARRAY<STRING>) AS children"
+    versions = spark.range(100).selectExpr("id AS seq", "if(id < 24, 'wide', 'narrow') AS parent_id", children)
+    order = versions_by_parent(versions)
+    assert rows_of(versions.where(order.hot.match(["parent_id"])).select("parent_id").distinct()) == [("wide",)]
+    assert len(order.cuts) >= 8
+
+
+def test_only_the_tables_written_within_a_block_are_released(spark):
+    kept = checkpoint(spark.range(3), as_table=True).df
+    with temporary_tables(spark):
+        released = checkpoint(spark.range(3), as_table=True).df.inputFiles()
+    assert released and not any(Path(urlparse(path).path).exists() for path in released)
+    assert kept.count() == 3
+
+
 def test_current_edges_take_one_shuffle_of_three_filtered_columns(spark, sample_dir):
     plan = plan_of(EdgeHistory.of(read_log(spark, f"{sample_dir}/edge_log.parquet", schemas.EDGE_LOG)).current_edges())
     assert plan.count("Exchange") == 1

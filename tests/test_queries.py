@@ -34,6 +34,12 @@ QUERIES_AND_SQL = [
     (incremental.adopt_orphans, incremental.ADOPT_ORPHANS_SQL),
     (incremental.closure_changes, incremental.CLOSURE_CHANGES_SQL),
     (incremental.move_precheck, incremental.MOVE_PRECHECK_SQL),
+    (incremental.maintained_lineage_dump, incremental.MAINTAINED_LINEAGE_DUMP_SQL),
+    (incremental.rollback_edge_changes, incremental.ROLLBACK_EDGE_CHANGES_SQL),
+    (streams.stream_output_topics, records.BACKFILL_OUTPUT_TOPICS_SQL),
+    (streams.stream_lines_to_lineage, lines.LINES_TO_LINEAGE_REPORT_SQL),
+    (streams.stream_lineage_partitioned, streams.PARTITIONED_LINEAGE_SQL),
+    (streams.stream_category_stock, streams.CATEGORY_STOCK_SQL),
     (streams.stream_lineage, streams.RECORD_LINEAGE_SQL),
     (streams.stream_lineage_restart, streams.MONTHLY_LINEAGE_HISTORY_SQL),
     (streams.stream_moves, edges.EFFECTIVE_MOVES_SQL),

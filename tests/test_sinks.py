@@ -3,6 +3,8 @@
 import pytest
 
 from rootline import Store, latest_release
+from rootline.plans.checkpoints import checkpoint
+from rootline.sinks.folders import FileSystem
 from rootline.sinks.releases import publish
 from rootline.sinks.store import Table
 from tests.comparison import rows_of
@@ -67,3 +69,24 @@ def test_every_batch_has_to_write_the_same_tables(spark, tmp_path):
     with pytest.raises(ValueError, match="keeps the tables"):
         store.commit(1, {STOCK: stock(spark, nut=2), Table("late", STOCK.schema): stock(spark, nut=2)})
     assert store.batch_ids() == [0]
+
+
+def test_reads_stay_few_and_a_large_load_stays_put_as_the_store_ages(spark, tmp_path, monkeypatch):
+    seen = Table("seen", "seq BIGINT", sorted_by="seq")
+    store = Store(spark, str(tmp_path), compact_every=3)
+    load = spark.range(50_000).selectExpr("md5(string(id)) AS item", "1L AS amount")
+    store.commit(0, {STOCK: load.union(stock(spark, gone=1)), seen: spark.sql("SELECT 0L AS seq")})
+    for batch_id in range(1, 26):
+        changes = spark.sql(f"SELECT if({batch_id} = 1, 'gone', 'nut') AS item, {batch_id - 1}L AS amount")
+        store.commit(batch_id, {STOCK: changes, seen: spark.sql(f"SELECT {batch_id}L AS seq")})
+
+    listed, names_in = [], FileSystem.names_in
+    monkeypatch.setattr(FileSystem, "names_in", lambda files, folder: listed.append(folder) or names_in(files, folder))
+    store = Store(spark, str(tmp_path))
+    for table in (STOCK, seen):
+        assert len({path.rpartition("/")[0] for path in store.versions(table).rows.inputFiles()}) <= 5
+    assert len(listed) <= 5 and str(tmp_path) not in listed
+    assert not list(tmp_path.glob("*/stock.from-0"))
+    assert rows_of(store.current(STOCK).where("length(item) < 32")) == [("nut", 24)]
+    arrived = checkpoint(spark.createDataFrame([(-(2**63),), (3,), (25,), (26,)], seen.schema))
+    assert rows_of(store.unlogged(seen, arrived, ["seq"])) == [(-(2**63),), (26,)]

@@ -14,6 +14,7 @@ from tests.conftest import session_settings
 
 SOUND_VALUES = {
     b'{"parents":[]}': [],
+    b'{"parents":[ "1" ,\n"],[" ]}': ["1", "],["],
     b' {\n"v": {"a": 1, "a": 2}, "parents" : ["a", ""]}\r\n': ["a", ""],
     rb'{"parents":["\u00e9\ud83e\uddf0\"\\"],"_seal":"x","children":7}': ['é🧰"\\'],
 }
@@ -23,6 +24,10 @@ MALFORMED_VALUES = [
     b"{}",
     b'{"parents":null}',
     b'{"parents":"a"}',
+    rb'{"parents":"[\"a\"]"}',
+    b'{"parents":""}',
+    b'{"parents":["a",true]}',
+    b'{"parents":["a",{"b":"c"}]}',
     b'{"parents":[null]}',
     b'{"parents":["a",null]}',
     b'{"parents":["a",1]}',
@@ -89,6 +94,15 @@ def test_json_values_are_checked_strictly(spark):
     assert found == sound | dict.fromkeys(MALFORMED_VALUES, ("malformed", None))
 
 
+def test_a_very_wide_set_reads_back_whole(spark):
+    sets = spark.range(0, 1, 1, 1).selectExpr(
+        "id AS seq", "'wide' AS parent_id", "array_repeat(repeat('x', 1000), int(id) + 141000) AS children"
+    )
+    encoded = records.encode_records(sets, records.CHILDREN_TOPIC).withColumn("topic", F.lit("children"))
+    decoded = records.decode_records(encoded, [records.CHILDREN_TOPIC])
+    assert rows_of(decoded.selectExpr("status", "size(children)")) == [("ok", 141_000)]
+
+
 def test_records_survive_the_trip_through_kafka_columns(spark):
     versions = [(1, "", []), (2, "🧰", ["a/b", '"\\', "\n\x00\x7f\u2028"])]
     encoded = records.encode_records(spark.createDataFrame(versions, schemas.LINEAGE_LOG), records.LINEAGE_TOPIC)

@@ -4,13 +4,14 @@ from pathlib import Path
 
 import pytest
 
-from rootline import Store, schemas
+from rootline import Store, cli, schemas
 from rootline.jobs import edges, maintenance
 from rootline.queries.dataset import TABLE_SCHEMAS
 from rootline.sources.logs import watch_log
-from rootline.streaming import consumers, hierarchy, intake
+from rootline.streaming import consumers, hierarchy, intake, partitioned, text, topics
 from tests.brute_force import EDGE_COLUMNS, as_dict, parse_edges, parse_lineages
-from tests.comparison import rows_of
+from tests.comparison import rows_of, written_tables
+from tests.conftest import LARGE_DATA_SETTINGS, session_settings
 from tests.messy_tables import make_tables, write_rows
 
 JOBS = [
@@ -19,14 +20,19 @@ JOBS = [
         "source_records",
         [maintenance.LINEAGE, maintenance.EDGES, maintenance.MOVES, maintenance.CHILD_DELTAS, maintenance.CHILDREN],
     ),
-    (hierarchy.track_moves, "edge_log", [maintenance.MOVES]),
-    (hierarchy.track_child_sets, "child_transitions", [hierarchy.MEMBERSHIPS]),
+    (hierarchy.track_moves, "edge_log", [maintenance.MOVES, hierarchy.LAST_PARENTS]),
+    (hierarchy.track_child_sets, "child_transitions", [hierarchy.MEMBERSHIPS, hierarchy.PUBLISHED_SETS]),
     (intake.track_line_edges, "edge_lines", [intake.LINE_EDGES, intake.REFUSED_PAIRS, edges.REFUSED_LINES]),
     (intake.alert_missing_parents, "edge_log", [intake.ALERTS]),
-    (intake.count_updates, "edge_log", [intake.DAILY_COUNTS]),
+    (intake.count_updates, "edge_log", [intake.DAILY_COUNTS, intake.COUNTED]),
     (consumers.feed_lines, "lineage_log", [consumers.FEED]),
     (consumers.mirror_lineage, "topic_records", [consumers.MIRROR, consumers.UNUSABLE]),
-    (consumers.count_descendants, "lineage_log", [consumers.DESCENDANT_COUNTS]),
+    (consumers.count_descendants, "lineage_log", [consumers.DESCENDANT_COUNTS, consumers.COUNTED_LINEAGE]),
+    (
+        partitioned.maintain_from_partitions,
+        "partitioned_records",
+        [maintenance.LINEAGE, maintenance.EDGES, partitioned.REFUSED_RECORDS],
+    ),
 ]
 
 
@@ -56,7 +62,7 @@ class Run:
 
 
 @pytest.mark.parametrize(("job", "source", "tables"), JOBS, ids=[job.__name__ for job, _, _ in JOBS])
-def test_a_crash_and_redeliveries_change_nothing(spark, tmp_path, monkeypatch, job, source, tables):
+def test_a_crash_a_lost_checkpoint_and_split_plans_change_nothing(spark, tmp_path, monkeypatch, job, source, tables):
     rows = sorted(make_tables(seed=2)[source], key=lambda row: row[0])
     smooth, rough = (Run(spark, tmp_path / name, job, TABLE_SCHEMAS[source]) for name in ("smooth", "rough"))
     smooth.deliver(rows)
@@ -67,13 +73,15 @@ def test_a_crash_and_redeliveries_change_nothing(spark, tmp_path, monkeypatch, j
         commit(*arguments)
         raise OSError("a made-up crash")
 
-    half = len(rows) // 2
+    half, most = len(rows) // 2, len(rows) * 4 // 5
     with monkeypatch.context() as patched, pytest.raises(Exception, match="made-up crash"):
         patched.setattr(Store, "commit", commit_and_crash)
         rough.deliver(rows[:half])
-    rough.deliver(rows[half:] + rows[:half:2])
+    rough.deliver(rows[half:most] + rows[:half:2])
+    with session_settings(spark, LARGE_DATA_SETTINGS):
+        rough.deliver(rows[most:], checkpoint="another")
 
-    assert rough.store.batch_ids() == [0, 1]
+    assert rough.store.batch_ids() == [0, 1, 2]
     for table in tables:
         assert rough.contents(table) == smooth.contents(table) != []
 
@@ -91,8 +99,8 @@ def test_only_touched_sets_are_published_and_old_pages_vanish(spark, tmp_path):
     run = Run(spark, tmp_path, hierarchy.track_child_sets, schemas.CHILD_DELTAS)
     run.deliver(adds, page_size=2)
     run.deliver([(5, "p", "a", False), adds[0], adds[3]], page_size=2)
-    assert rows_of(run.store.last_changes(hierarchy.PUBLISHED_SETS)) == [("p", 0, ["b", "c"], 1)]
-    assert rows_of(hierarchy.last_published_sets(run.store)) == [("p", 0, ["b", "c"]), ("q", 0, ["a"])]
+    assert rows_of(run.store.last_changes(hierarchy.PUBLISHED_SETS)) == [("p", 0, ["b", "c"], 1), ("p", 1, None, 1)]
+    assert run.contents(hierarchy.PUBLISHED_SETS) == [("p", 0, ["b", "c"]), ("q", 0, ["a"])]
 
 
 def test_a_running_hierarchy_feeds_a_downstream_count(spark, tmp_path):
@@ -117,3 +125,39 @@ def test_a_running_hierarchy_feeds_a_downstream_count(spark, tmp_path):
         query.stop()
     assert as_dict(run.store.current(maintenance.LINEAGE)) == parse_lineages("A= D= B=D C=D,B")
     assert count_downstream() == [("B", 1, 1), ("D", 2, 1)]
+
+
+def test_a_mirror_follows_the_published_lineages(spark, tmp_path):
+    rows = [(seq, child.encode(), parent.encode(), None) for seq, child, parent in parse_edges("B A, C B, A R, B R")]
+    run = Run(spark, tmp_path, topics.publish_topics, schemas.SOURCE_RECORDS)
+    run.deliver(rows[:2])
+    run.deliver(rows[2:], checkpoint="another")
+    _, deltas, sets, _ = (run.store.log(table).orderBy("record_offset").collect() for table in topics.topic_tables())
+    assert [row["seq"] for row in deltas] == [1, 1, 2, 2, 3, 3, 4, 4]
+    assert [row["batch_id"] for row in sets] == [0, 0, 0, 1, 1, 1]
+    assert len({row["record_offset"] for row in sets}) == len(sets)
+
+    places = [f"--source={run.output}", f"--output={tmp_path}/mirror", f"--checkpoint-dir={tmp_path}/mirroring"]
+    cli.main(["stream-mirror", "--topic=destination", *places], spark)
+    assert as_dict(consumers.mirrored_lineage(Store(spark, f"{tmp_path}/mirror"))) == parse_lineages("A= B= C=B")
+
+
+def test_plain_text_is_taken_once_and_its_changes_are_reported_as_text(spark, tmp_path):
+    (tmp_path / "drop").mkdir()
+    for name, lines in (("z", "b a\nodd\nb c\n"), ("a", "b é\n")):
+        (tmp_path / "drop" / f"{name}.txt").write_text(lines, encoding="utf-8")
+        places = [f"--source={tmp_path}/drop", f"--output={tmp_path}/out", f"--checkpoint-dir={tmp_path}/{name}"]
+        cli.main(["stream-text", "--plain-text", *places], spark)
+    assert written_tables(tmp_path / "out" / "batch_id=1")[text.TEXT_FEED.name] == [
+        "ID b has parents List(__undefined__, é)",
+        "ID é has parents List(__undefined__)",
+    ]
+    assert rows_of(Store(spark, f"{tmp_path}/out").log(edges.REFUSED_LINES)) == [(2, "odd", 1, 0)]
+
+
+def test_a_late_line_is_set_aside(spark, tmp_path):
+    run = Run(spark, tmp_path, text.maintain_from_lines, schemas.EDGE_LINES)
+    run.deliver([(2, "c __root__")])
+    run.deliver([(1, "c old"), (2, "c __root__")])
+    assert run.contents(maintenance.LINEAGE) == [("c", [])]
+    assert run.contents(text.LATE_LINES) == [(1, "c old")]
