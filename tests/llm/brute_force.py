@@ -53,7 +53,7 @@ def validated_spans(rows):
 
 def token_ids(texts, tokenizer_file=None):
     tokenizer = Tokenizer.from_file(tokenizer_file or default_tokenizer_file())
-    return [encoding.ids for encoding in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 def token_digests(rows):
@@ -99,7 +99,8 @@ def repeat_digests(rows, length=200):
 
 def unigram_scores(rows):
     tokens = [[*words((row[1] or "").translate(LOWER)), None] for row in rows]
-    counts = Counter(token for row, own in zip(rows, tokens, strict=True) if not is_held_out(row[0], 7) for token in own)
+    training = (own for row, own in zip(rows, tokens, strict=True) if not is_held_out(row[0], 7))
+    counts = Counter(token for own in training for token in own)
     total = counts.total()
     for row, own in zip(rows, tokens, strict=True):
         score = sum(log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own)

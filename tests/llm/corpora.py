@@ -68,7 +68,8 @@ def write_corpus(folder, rows, items):
     for part in range(3):
         pq.write_table(documents_table(rows[part::3]), folder / "documents.parquet" / f"{part}.parquet")
     columns = {"item_id": [item[0] for item in items], "text": [item[1] for item in items]}
-    pq.write_table(pa.table(columns, pa.schema({"item_id": pa.int64(), "text": pa.string()})), folder / "benchmark.parquet")
+    schema = pa.schema({"item_id": pa.int64(), "text": pa.string()})
+    pq.write_table(pa.table(columns, schema), folder / "benchmark.parquet")
     return str(folder)
 
 

@@ -41,7 +41,7 @@ def test_languages_are_predicted_for_texts_with_letters(spark, corpus):
     assert in_order((*row[:2], row["lang_pred"] != "und") for row in predictions) == in_order(expected)
     assert all(0 <= row["score"] <= 1 for row in predictions)
     truth = {row[0]: row[2] for row in rows if row[2] and len(set(brute_force.words(row[1]))) >= 20}
-    judged = [row["lang_pred"] == truth[row["doc_id"]] for row in predictions if row["held_out"] and row["doc_id"] in truth]
+    judged = [row.lang_pred == truth[row.doc_id] for row in predictions if row.held_out and row.doc_id in truth]
     assert sum(judged) >= 0.9 * len(judged)
 
 
