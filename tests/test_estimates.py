@@ -39,8 +39,8 @@ def test_descendants_ever_of_a_large_category(spark):
 @pytest.mark.parametrize("n_nodes", [5_000, 20_000, 50_000])
 def test_descendants_ever_ignore_repeats_and_layout(spark, n_nodes):
     def estimate(n_copies: int, n_partitions: int) -> int:
-        rows = spark.range(0, n_copies * n_nodes, 1, n_partitions)
-        return estimates.descendants_ever(rows.selectExpr(f"id % {n_nodes} AS id", "array('top') AS parents")).first()[1]
+        rows = spark.range(0, n_copies * n_nodes, 1, n_partitions).selectExpr(f"id % {n_nodes} AS id")
+        return estimates.descendants_ever(rows.selectExpr("id", "array('top') AS parents")).first()[1]
 
     assert estimate(1, 1) == estimate(2, 2) == estimate(3, 7) == pytest.approx(n_nodes, rel=0.03)
 

@@ -8,7 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from rootline import ROOT, UNDEFINED, EdgeHistory, schemas
-from rootline.learning import reverts
+from rootline.learning import placement, reverts
 from rootline.learning.placement import suggest_parents
 from rootline.operators.changelog import normalize, split_at
 from rootline.queries import activity, orphans
@@ -60,14 +60,29 @@ class TestRevertRisk:
 
 
 class TestParentSuggestions:
-    def test_they_beat_the_best_fixed_guess_on_later_edits(self, spark, large_dir):
-        past, future = split_at(table(spark, large_dir, "edge_log"), datetime(2024, 5, 15, tzinfo=UTC))
-        attached = normalize(future).where(F.col("parent_id") != UNDEFINED)
-        chosen = attached.groupBy(F.col("child_id").alias("id")).agg(F.min_by("parent_id", "seq").alias("chosen_id"))
-        judged = suggest_parents(EdgeHistory.of(past)).join(chosen, "id").collect()
-        choices = Counter(row["chosen_id"] for row in judged if row["place"] == 1)
-        assert choices.total() >= 30
-        assert sum(row["parent_id"] == row["chosen_id"] for row in judged) > max(choices.values())
+    @pytest.mark.parametrize(("log", "lead"), [("edge_log", 1), ("placement_log", 5)])
+    def test_k_of_them_beat_the_best_k_fixed_guesses_in_hindsight(self, spark, large_dir, log, lead):
+        hits, fixed_hits = Counter(), Counter()
+        for month, day in ((4, 15), (5, 15), (6, 10)):
+            past, future = split_at(table(spark, large_dir, log), datetime(2024, month, day, tzinfo=UTC))
+            attached = normalize(future).where(F.col("parent_id") != UNDEFINED).withColumnRenamed("child_id", "id")
+            chosen = attached.groupBy("id").agg(F.min_by("parent_id", "seq").alias("chosen_id"))
+            judged = suggest_parents(EdgeHistory.of(past)).join(chosen, "id").collect()
+            choices = Counter(row["chosen_id"] for row in judged if row["place"] == 1)
+            assert choices.total() >= 30
+            for k in (1, 3):
+                hits[k] += sum(row["parent_id"] == row["chosen_id"] for row in judged if row["place"] <= k)
+                fixed_hits[k] += sum(n for _, n in choices.most_common(k))
+        assert all(hits[k] > lead * fixed_hits[k] for k in (1, 3))
+
+    def test_no_signal_knows_the_outcome_of_its_own_case(self, spark, monkeypatch):
+        # The one orphan goes to a parent that nothing before had pointed to.
+        edits = [("a:x", UNDEFINED), ("a:x", "a:new"), ("a:y", "a:new")]
+        rows = [(seq, *edge, datetime(2024, 1, 1, tzinfo=UTC)) for seq, edge in enumerate(edits)]
+        weighed, hit_rates = [], placement._hit_rates
+        monkeypatch.setattr(placement, "_hit_rates", lambda proposed: weighed.append(proposed) or hit_rates(proposed))
+        suggest_parents(EdgeHistory.of(spark.createDataFrame(rows, schemas.EDGE_LOG)))
+        assert rows_of(weighed[0].df.select("signal", "parent_id")) == [("top_level", ROOT)]
 
     def test_they_learn_the_habits_of_editors(self, spark):
         # These made-up editors undo a detachment within the hour, park older orphans in the attic, and
