@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 # A gram is a byte with up to this many bytes before it. With its leading marker it fills 64 bits.
 HIGHEST_ORDER = 6
 
-_GRAMS_AT_ONCE = 1 << 21
+_GRAMS_AT_ONCE = 1 << 20
 
 
 def portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -21,6 +21,7 @@ def portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Record
             end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
             yield batch.slice(first, end - first)
             first = end
+        pa.default_memory_pool().release_unused()
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from rootline.llm.batches import HIGHEST_ORDER, bounds_of, byte_grams, bytes_of, eight_byte_windows, portions
 from rootline.llm.documents import document_key, whole_text
+from rootline.llm.scratch import frugally
 
 ORDERS = (1, 2, 3, 5)
 TABLE_BITS = 19
@@ -39,8 +40,10 @@ _ODDS_STEP = 1 / 12
 _PRIOR_COUNT = 0.4
 _PAGE_SLOTS = 1 << 13
 _TEXTS_AT_ONCE = 48
-_PORTION_BYTES = 1 << 23
-_CONFIDENCE_BANDS = 12
+_PORTION_BYTES = 1 << 22
+_CONFIDENCE_BANDS = 11
+# With gains of at most 2, the odds of four bits this confident still fit a 32-bit float together.
+_MOST_CONFIDENT = 10.9
 
 
 @dataclass(frozen=True)
@@ -83,25 +86,28 @@ class ContextModel:
         gates = np.arange(2 * (n_inputs + 1), dtype=np.uint8)[:, None]
         weights = np.tile(_first_weights(n_inputs), (len(texts), 1, 1))
         gains = np.ones((len(texts), _CONFIDENCE_BANDS), np.float32)
-        own_bands = _CONFIDENCE_BANDS * np.arange(len(texts))[:, None, None]
+        own_bands = _CONFIDENCE_BANDS * np.arange(len(texts), dtype=np.int16)[:, None, None]
         nats = np.zeros(len(texts))
 
         for done in range(0, lengths[0], adaptation.step_bytes):
             live = np.count_nonzero(lengths > done)
             places = np.arange(done, done + adaptation.step_bytes)
-            in_text = np.tile(places < lengths[:live, None], 2)[:, None].astype(np.float32)
             found = packed_odds.take(_slots(grams[starts[:live] + places], self.orders, table_bits))
             inputs = found.view(np.int8).reshape(*found.shape, 4).swapaxes(2, 3).astype(np.float32, order="C")
             gate = 2 * (found != 0).sum(axis=1, dtype=np.uint8, keepdims=True) + halves
             is_open = (gate == gates).astype(np.float32)
 
             mixed = np.einsum("tibn,tin->tbn", inputs, (weights[:live] * _ODDS_STEP) @ is_open)
-            bands = np.minimum(np.abs(mixed), _CONFIDENCE_BANDS - 1).astype(np.intp) + own_bands[:live]
+            np.clip(mixed, -_MOST_CONFIDENT, _MOST_CONFIDENT, out=mixed)
+            bands = np.abs(mixed).astype(np.int16) + own_bands[:live]
             gain = gains.take(bands)
-            surprise = 1 + np.exp(np.clip(-gain * mixed, -30, 30))
-            nats[:live] += (np.log(surprise) * in_text).sum(axis=(1, 2))
+            odds_against = np.exp(-gain * mixed)
+            if places[-1] >= lengths[live - 1]:
+                odds_against *= np.tile(places < lengths[:live, None, None], 2)
+            surprise = 1 + odds_against
+            nats[:live] += np.log(surprise.prod(axis=1)).sum(axis=1)
 
-            error = in_text - in_text / surprise
+            error = odds_against / surprise
             pull = np.einsum("tibn,tbn->tin", inputs, error * gain) @ is_open.swapaxes(1, 2)
             weights[:live] += adaptation.mixer_rate * _ODDS_STEP * pull
             pull = np.bincount(bands.ravel(), (error * mixed).ravel(), live * _CONFIDENCE_BANDS)
@@ -119,7 +125,8 @@ def train_context_model(docs: DataFrame, orders: Sequence[int] = ORDERS, table_b
         raise ValueError(f"orders must be between 0 and {HIGHEST_ORDER}")
     count = partial(_count_nibbles, orders=orders, table_bits=table_bits)
     counts = docs.select(_ended_text()).mapInArrow(count, "page BIGINT, slots BINARY, counts BINARY")
-    pages = counts.repartition("page").mapInArrow(_sum_pages, "page BIGINT, odds BINARY").toArrow()
+    with frugally(docs.sparkSession):
+        pages = counts.repartition("page").mapInArrow(_sum_pages, "page BIGINT, odds BINARY").toArrow()
     odds = np.zeros((max(_NIBBLES << table_bits, _PAGE_SLOTS), 4), np.int8)
     for batch in pages.to_batches():
         filled = bytes_of(batch["odds"])[0].view(np.int8)

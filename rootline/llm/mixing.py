@@ -76,7 +76,7 @@ class Mix:
         return cut.where("n_words > 0")
 
     def usage(self) -> DataFrame:
-        """For every input row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and the words ``taken``."""
+        """Each input row's ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and the words ``taken``."""
         taken = self.pieces().groupBy("doc").agg(F.sum("n_words").alias("taken"))
         rows = once_per_copy(self.placed.join(taken, "doc", "left"))
         rows = lookup(rows, checkpoint(self.sources), ["source_no"], skewed_like=self.placed)

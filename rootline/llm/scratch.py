@@ -7,24 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rootline.plans.checkpoints import scratch_path
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    # Free the shuffle files of each write as it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Every batch of texts is held several times over on its way to Python, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each write as it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Run the jobs of the block with settings that spare the executors' disks and memory."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
+        for name, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Compute the DataFrame once into a compressed table, from which readers take only the columns they need."""
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
-    with releasing_shuffles(spark):
+    with frugally(spark):
         df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rootline.llm.batches import bytes_of, eight_byte_windows, portions
 from rootline.llm.documents import doc_id, whole_text
-from rootline.llm.scratch import releasing_shuffles, stored
+from rootline.llm.scratch import frugally, stored
 from rootline.plans import settings
 from rootline.plans.checkpoints import scratch_path
 from rootline.sinks.folders import NumberedFolders
@@ -123,7 +123,7 @@ class SuffixIndex:
         if not number:
             shape = f"SELECT {self.sampling.min_length} AS min_length, {self._n_buckets} AS n_buckets"
             outputs["shape"] = self.spark.sql(shape).write.json
-        with releasing_shuffles(self.spark):
+        with frugally(self.spark):
             self._batches.write(number, outputs)
 
     def matches(self) -> DataFrame:
@@ -134,7 +134,7 @@ class SuffixIndex:
     def _sorted(self, suffixes: DataFrame) -> DataFrame:
         """A batch's suffix array. Equal heads are folded before the shuffle, so none can overload a task."""
         path = scratch_path(self.spark, "suffix-array")
-        with releasing_shuffles(self.spark):
+        with frugally(self.spark):
             self._write(_folded(suffixes).repartition(self._n_buckets, "head"), path)
         return self._open(path)
 

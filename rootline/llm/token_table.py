@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rootline.llm.batches import bounds_of, portions
 from rootline.llm.documents import doc_id, whole_text
-from rootline.llm.scratch import releasing_shuffles
+from rootline.llm.scratch import frugally
 from rootline.llm.tokenizing import PORTION_BYTES, default_tokenizer_file, share_encoder
 from rootline.plans import settings
 from rootline.plans.checkpoints import checkpoint
@@ -84,7 +84,7 @@ def write_token_table(
     ordered = shards.sortWithinPartitions("doc_id", "text")
     schema = f"{texts.drop('text').schema.toDDL()}, offset BIGINT, n_tokens BIGINT, token_ids ARRAY<INT>"
     encoded = ordered.mapInArrow(encode, schema).withColumn("shard", F.spark_partition_id())
-    with releasing_shuffles(spark):
+    with frugally(spark):
         encoded.write.options(**layout.writer_options()).parquet(f"{path}/documents")
 
     # This window sees one row per file.
