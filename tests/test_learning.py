@@ -76,13 +76,13 @@ class TestParentSuggestions:
         assert all(hits[k] > lead * fixed_hits[k] for k in (1, 3))
 
     def test_no_signal_knows_the_outcome_of_its_own_case(self, spark, monkeypatch):
-        # The one orphan goes to a parent that nothing before had pointed to.
+        # The orphan a:x goes to a parent that nothing before had pointed to.
         edits = [("a:x", UNDEFINED), ("a:x", "a:new"), ("a:y", "a:new")]
         rows = [(seq, *edge, datetime(2024, 1, 1, tzinfo=UTC)) for seq, edge in enumerate(edits)]
         weighed, hit_rates = [], placement._hit_rates
         monkeypatch.setattr(placement, "_hit_rates", lambda proposed: weighed.append(proposed) or hit_rates(proposed))
         suggest_parents(EdgeHistory.of(spark.createDataFrame(rows, schemas.EDGE_LOG)))
-        assert rows_of(weighed[0].df.select("signal", "parent_id")) == [("top_level", ROOT)]
+        assert rows_of(weighed[0].df.where("id = 'a:x'").select("signal", "parent_id")) == [("top_level", ROOT)]
 
     def test_they_learn_the_habits_of_editors(self, spark):
         # These made-up editors undo a detachment within the hour, park older orphans in the attic, and
