@@ -15,9 +15,11 @@ from rootline.llm.quality import filter_by_quality
 from rootline.llm.queries import UPSAMPLING, read_benchmark, read_documents, rotating_weights
 from rootline.llm.scratch import stored
 from rootline.llm.simhash import drop_near_duplicates
-from rootline.llm.token_table import ids_crc32, read_token_table, write_token_table
+from rootline.llm.token_table import read_token_table, write_token_table
 from rootline.plans.checkpoints import scratch_path
 
+_METADATA = ("lang", "source")
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are junk by the standards of their own language and source."""
@@ -40,11 +42,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write the token table, by default into the shared folder, and return its rows with their checksums."""
+    """Write the token table, by default into the shared folder, and return it as read back."""
     output = output or scratch_path(spark, "token-table")
-    write_token_table(docs, output, metadata=("lang", "source"))
-    written = read_token_table(spark, output).withColumn("ids_crc32", ids_crc32("token_ids"))
-    return written.select("doc_id", "start", "n_tokens", "ids_crc32", "lang", "source", "token_ids")
+    write_token_table(docs, output, metadata=_METADATA)
+    return read_token_table(spark, output).select("doc_id", "start", "n_tokens", "ids_crc32", *_METADATA, "token_ids")
 
 
 STAGES = [
