@@ -15,7 +15,7 @@ from rootline.llm.personal_data import DISCOVERED_SUFFIX, SEED_SHAPES, find_pers
 from rootline.llm.quality import assess_quality
 from rootline.llm.repeats import remove_repeated_passages
 from rootline.llm.simhash import find_near_duplicates
-from rootline.llm.token_table import ids_crc32, read_token_table, write_token_table
+from rootline.llm.token_table import checksum_token_table, write_token_table
 from rootline.llm.unigrams import unigram_scores
 from rootline.plans.checkpoints import scratch_path
 from rootline.queries.dataset import table_path
@@ -60,8 +60,7 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as a token table, and return each document's place and checksum as read back from it."""
     path = scratch_path(spark, "token-table")
     write_token_table(read_documents(spark, data_dir), path)
-    checksum = ids_crc32("token_ids").alias("ids_crc32")
-    return read_token_table(spark, path).select("doc_id", "start", "n_tokens", checksum)
+    return checksum_token_table(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,18 +14,19 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rootline.llm.batches import bounds_of, portions
 from rootline.llm.documents import doc_id, whole_text
-from rootline.llm.scratch import frugally
+from rootline.llm.scratch import frugally, stored
 from rootline.llm.tokenizing import PORTION_BYTES, default_tokenizer_file, share_encoder
 from rootline.plans import settings
 from rootline.plans.checkpoints import checkpoint
 from rootline.plans.joins import lookup
 
-_OWN_COLUMNS = {"doc_id", "text", "shard", "shard_start", "offset", "start", "n_tokens", "token_ids"}
+_ENCODED = "offset BIGINT, n_tokens BIGINT, ids_crc32 BIGINT, token_ids ARRAY<INT>"
+_OWN_COLUMNS = {"doc_id", "text", "shard", "shard_start", "offset", "start", "n_tokens", "ids_crc32", "token_ids"}
 
 
 @dataclass(frozen=True)
@@ -76,13 +77,14 @@ def write_token_table(
             ids, bounds = encoder.encode(batch["text"])
             rows = batch.drop_columns("text").append_column("offset", pa.array(offset + bounds[:-1]))
             rows = rows.append_column("n_tokens", pa.array(np.diff(bounds)))
+            rows = rows.append_column("ids_crc32", _checksums(ids, bounds))
             yield rows.append_column("token_ids", pa.ListArray.from_arrays(bounds.astype(np.int32), ids))
             offset += len(ids)
 
     texts = docs.select(doc_id(), *metadata, whole_text().alias("text"))
     shards = texts.repartitionByRange(settings.shuffle_partitions(spark), "doc_id")
     ordered = shards.sortWithinPartitions("doc_id", "text")
-    schema = f"{texts.drop('text').schema.toDDL()}, offset BIGINT, n_tokens BIGINT, token_ids ARRAY<INT>"
+    schema = f"{texts.drop('text').schema.toDDL()}, {_ENCODED}"
     encoded = ordered.mapInArrow(encode, schema).withColumn("shard", F.spark_partition_id())
     with frugally(spark):
         encoded.write.options(**layout.writer_options()).parquet(f"{path}/documents")
@@ -94,20 +96,31 @@ def write_token_table(
 
 
 def read_token_table(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, the metadata, ``n_tokens``, ``token_ids`` and ``start``, the number of ids of all earlier documents.
+    """``doc_id``, the metadata, ``n_tokens``, ``ids_crc32``, ``token_ids`` and ``start`` of every document.
 
-    Filters and the choice of columns reach the files.
+    ``start`` is the number of ids of all earlier documents, and ``ids_crc32`` the CRC-32 of the document's
+    own as little-endian 32-bit integers. Filters and the choice of columns reach the files.
     """
     shards = checkpoint(spark.read.parquet(f"{path}/shards").select("shard", "shard_start"))
     placed = lookup(spark.read.parquet(f"{path}/documents"), shards, ["shard"])
     return placed.withColumn("start", F.col("shard_start") + F.col("offset")).drop("shard", "shard_start", "offset")
 
 
-def ids_crc32(token_ids: str) -> Column:
-    """The CRC-32 of a list of ids as little-endian 32-bit integers, by which a reader can verify them."""
+def checksum_token_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read every list back, and return the table without them. Fails if any does not have its checksum."""
+    table = read_token_table(spark, path)
+    return stored(table.mapInArrow(_verify, table.drop("token_ids").schema), "token-checksums")
 
-    def checksums(lists: pa.Array) -> pa.Array:
-        ids, bounds = lists.flatten().to_numpy().astype("<i4", copy=False), bounds_of(lists.value_lengths().to_numpy())
-        return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(bounds)], pa.int64())
 
-    return F.arrow_udf(checksums, "bigint")(token_ids)
+def _checksums(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    ids = ids.astype("<i4", copy=False)
+    return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(bounds)], pa.int64())
+
+
+def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lists = batch["token_ids"]
+        found = _checksums(lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy()))
+        if not found.equals(batch["ids_crc32"]):
+            raise ValueError(f"The ids of a document from {batch['doc_id'][0]} on are not those that were written")
+        yield batch.drop_columns("token_ids")

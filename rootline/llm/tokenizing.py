@@ -28,19 +28,20 @@ def default_tokenizer_file() -> str:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, followed by an end id.
 
-    Byte-level BPE never merges across the white space that follows a word. For such a tokenizer, texts
-    are cut there and each different piece is encoded once, which is several times faster.
+    Byte-level BPE never merges across the white space that follows a word. For such a tokenizer, of
+    which ``token_bytes`` gives each id's length, texts are cut there and each different piece is encoded
+    once. That is several times faster.
     """
 
-    def __init__(self, definition: str, end_id: int, specials_as_text: bool):
+    def __init__(self, tokenizer: Tokenizer, token_bytes: np.ndarray | None, end_id: int, specials_as_text: bool):
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = tokenizer
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
         self._end_id = end_id
-        self._token_bytes = _bytes_per_token(json.loads(definition))
+        self._token_bytes = token_bytes
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,8 +98,10 @@ def share_encoder(
 
     With ``specials_as_text``, the string of a special token in a text is encoded like any other.
     """
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    return lambda: Encoder(definition.value, end_id, specials_as_text)
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker unpacks a broadcast once, which matters because every tokenizer leaves some memory behind.
+    shared = spark.sparkContext.broadcast((Tokenizer.from_str(definition), _bytes_per_token(json.loads(definition))))
+    return lambda: Encoder(*shared.value, end_id, specials_as_text)
 
 
 def _bytes_per_token(definition: dict) -> np.ndarray | None:

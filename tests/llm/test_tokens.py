@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rootline.llm import tokenizing
 from rootline.llm.token_counts import count_document_tokens, list_token_files, summarize_token_counts
-from rootline.llm.token_table import Layout, read_token_table, write_token_table
+from rootline.llm.token_table import Layout, checksum_token_table, read_token_table, write_token_table
 from tests.comparison import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose
@@ -20,10 +21,10 @@ AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0 　", " ", " ", *"aZ1.'é…語😀\x00",
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_the_encoder_equals_the_tokenizer(monkeypatch, name):
+def test_the_encoder_equals_the_tokenizer(spark, monkeypatch, name):
     monkeypatch.setattr(tokenizing, "_MOST_REMEMBERED_PIECES", 3_000)
     random, file = Random(1), Path(tokenizing.default_tokenizer_file()).with_name(name)
-    encoder = tokenizing.Encoder(file.read_text(encoding="utf-8"), end_id=7, specials_as_text=False)
+    encoder = tokenizing.share_encoder(spark, str(file), end_id=7)()
     for n_texts, longest in ((1, 0), (900, 30), (900, 30), (900, 4), (2, 5_000)):
         texts = ["".join(random.choices(AWKWARD, k=random.randint(0, longest))) for _ in range(n_texts)]
         ids, bounds = encoder.encode(pa.array(["skipped", *texts])[1:])
@@ -58,6 +59,15 @@ def test_the_files_are_ordered_and_laid_out_as_asked(spark, tmp_path, encoding,
     assert "EqualTo(doc_id,500)" in plan and "token_ids" not in plan
 
 
+def test_altered_ids_are_noticed(spark, tmp_path):
+    write_token_table(documents(spark, [(1, "some words")]), f"{tmp_path}/sound")
+    # This copy is corrupted on purpose.
+    for name, change in (("shards", {}), ("documents", {"token_ids": F.reverse("token_ids")})):
+        spark.read.parquet(f"{tmp_path}/sound/{name}").withColumns(change).write.parquet(f"{tmp_path}/altered/{name}")
+    with pytest.raises(Exception, match="not those that were written"):
+        checksum_token_table(spark, f"{tmp_path}/altered")
+
+
 def test_metadata_cannot_take_the_name_of_a_column_of_the_table(spark, tmp_path):
     with pytest.raises(ValueError, match="offset"):
         write_token_table(documents(spark, []), str(tmp_path), metadata=["offset"])
