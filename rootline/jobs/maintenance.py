@@ -13,6 +13,7 @@ from rootline.operators.closure import closure_changes
 from rootline.operators.impact import precheck_moves
 from rootline.operators.incremental import BatchEffect, NodeChanges, StoredState, apply_updates, first_load
 from rootline.plans.checkpoints import checkpoint
+from rootline.plans.threads import concurrently
 from rootline.sinks.releases import Release, publish
 from rootline.sinks.store import Changes, Store, Table
 from rootline.sources.logs import read_log
@@ -99,8 +100,11 @@ class StoredHierarchy:
         """What the updates would do, and the rows that they would write to each table."""
         store, updates = self.store, updates.select("seq", "child_id", "parent_id")
         if store.next_batch_id():
-            effect = apply_updates(stored_state(store), checkpoint(normalize(updates, self._null_parent)))
-            refused = store.unlogged(QUARANTINE, checkpoint(rejected_updates(updates)), ["seq"])
+            effect, refused = concurrently(
+                store.spark,
+                lambda: apply_updates(stored_state(store), checkpoint(normalize(updates, self._null_parent))),
+                lambda: store.unlogged(QUARANTINE, checkpoint(rejected_updates(updates)), ["seq"]),
+            )
         else:
             effect, refused = first_load(EdgeHistory.of(updates, self._null_parent)), rejected_updates(updates)
         changes = {QUARANTINE: refused.unionByName(effect.new_cycle_cuts())}

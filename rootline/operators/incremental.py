@@ -9,7 +9,7 @@ The result equals a batch run over the whole log as long as each child's updates
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from rootline.plans.pruning import MOST_PUSHED_KEYS, any_of
 EDGE_FIELDS = ("parent_id", "since_seq", "last_seq", "is_self_parent")
 
 _EVERY_BATCH = 2**63 - 1
+_MOVES_FROM_STORED_PARENTS = "count_if(old_parent_id = old_edge.parent_id AND old_parent_id != new_parent_id)"
 
 logger = logging.getLogger(__name__)
 
@@ -40,19 +41,23 @@ class StoredState:
     lineage: Versions
     by_path: Versions
 
-    def below(self, tops: Measured) -> DataFrame:
+    def below(self, tops: Measured, may_be_few: bool) -> DataFrame:
         """``(id, batch_id)`` of stored versions that lie below any of the ids, all current such versions among them.
 
-        Nothing is stored below an id without a lineage, and the others' subtrees are ranges of ``path_key``.
+        Nothing is stored below an id without a lineage. If few of them have one, only their subtrees are
+        read, each of which is a range of ``path_key``.
         """
-        stored = self.lineage.latest_of(tops)
-        stored = checkpoint(stored.select("id", path_key(breadcrumb("parents", "id")).alias("first_key")))
         versions = self.by_path.rows
-        if stored.rows <= MOST_PUSHED_KEYS:
-            firsts = {row["first_key"] for row in stored.df.select("first_key").collect()}
-            versions = versions.where(any_of([f"path_key BETWEEN '{key}' AND '{key}~'" for key in sorted(firsts)]))
+        if may_be_few:
+            first_key = path_key(breadcrumb("parents", "id")).alias("first_key")
+            tops = checkpoint(self.lineage.latest_of(tops).select("id", first_key))
+            if not tops.rows:
+                return versions.select("id", "batch_id").where("false")
+            if tops.rows <= MOST_PUSHED_KEYS:
+                firsts = sorted({row["first_key"] for row in tops.df.select("first_key").collect()})
+                versions = versions.where(any_of([f"path_key BETWEEN '{key}' AND '{key}~'" for key in firsts]))
         ancestry = versions.select("id", "batch_id", F.explode("parents").alias("ancestor_id"))
-        return restrict(ancestry, stored.select(F.col("id").alias("ancestor_id"))).select("id", "batch_id")
+        return restrict(ancestry, tops.select(F.col("id").alias("ancestor_id"))).select("id", "batch_id")
 
 
 @dataclass(frozen=True)
@@ -114,7 +119,7 @@ def new_transitions(edges: Versions, updates: Measured) -> Measured:
     unseen = joined.where(F.col("old_edge").isNull() | (F.col("seq") > F.col("old_edge.last_seq")))
     paired = by_child.previous(unseen, old_parent_id="parent_id").withColumnRenamed("parent_id", "new_parent_id")
     old_parent = F.coalesce("old_parent_id", "old_edge.parent_id", F.lit(UNDEFINED))
-    transitions = checkpoint(paired.withColumn("old_parent_id", old_parent))
+    transitions = checkpoint(paired.withColumn("old_parent_id", old_parent), n_stored=_MOVES_FROM_STORED_PARENTS)
     if n_skipped := updates.rows - transitions.rows:
         logger.warning("Skipped %d of %d updates as copies or as older than their child's", n_skipped, updates.rows)
     return transitions
@@ -137,7 +142,7 @@ def first_load(history: EdgeHistory) -> BatchEffect:
 def apply_updates(state: StoredState, updates: Measured) -> BatchEffect:
     """Work out what normalized updates change in the stored edges and lineages."""
     transitions = new_transitions(state.edges, updates)
-    moved = transitions.where(is_move() | F.col("old_edge").isNull())
+    moved = replace(transitions, df=transitions.df.where(is_move() | F.col("old_edge").isNull()))
     mentioned = transitions.df.select(F.explode(F.array("child_id", "new_parent_id")).alias("id"))
     return BatchEffect(apply_edges(state, stated_edges(transitions.df), moved, mentioned), transitions.df)
 
@@ -145,8 +150,8 @@ def apply_updates(state: StoredState, updates: Measured) -> BatchEffect:
 def apply_edges(state: StoredState, stated: DataFrame, moved: Measured, mentioned: DataFrame) -> Measured:
     """Put the ``stated`` edges in the place of the stored ones, and return the nodes of ``NodeChanges``.
 
-    ``moved`` has the ``child_id`` and ``old_edge`` of those that are new or have moved, and ``mentioned``
-    the ``id`` of every child and parent in the batch.
+    ``moved`` has the ``child_id`` and ``old_edge`` of those that are new or have moved, and counts the
+    latter in its metric ``n_stored``. ``mentioned`` has the ``id`` of every child and parent in the batch.
     """
     scope = checkpoint(_scope(state, stated, checkpoint(_wanted_nodes(state, moved, mentioned))))
     resolved = resolve_nodes(scope, known=F.when(~F.col("is_affected"), F.col("old_parents"))).nodes
@@ -178,7 +183,7 @@ def _wanted_nodes(state: StoredState, moved: Measured, mentioned: DataFrame) ->
     """
     changed = moved.df.select(F.explode(F.array("child_id", "old_edge.cut_id")).alias("id")).dropna()
     return (
-        state.below(Measured(changed, 2 * moved.rows, moved.size))
+        state.below(Measured(changed, 2 * moved.rows, moved.size), moved.metrics["n_stored"] <= MOST_PUSHED_KEYS)
         .unionByName(changed.withColumn("batch_id", F.lit(_EVERY_BATCH)))
         .unionByName(mentioned.withColumn("batch_id", F.lit(-_EVERY_BATCH)))
         .where(is_node("id"))

@@ -7,11 +7,12 @@ a hierarchical namespace.
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from rootline.plans.threads import concurrently
+
 # A DataFrame to be written as Parquet, or a function that writes to the path it is given.
 Output = DataFrame | Callable[[str], None]
 
@@ -98,8 +99,5 @@ class NumberedFolders:
             save = output.write.parquet if isinstance(output, DataFrame) else output
             save(f"{staged}/{name}")
 
-        with ThreadPoolExecutor(len(outputs)) as pool:
-            writes = [pool.submit(inheritable_thread_target(self.spark)(write_one), name) for name in outputs]
-        for write in writes:
-            write.result()
+        concurrently(self.spark, *(partial(write_one, name) for name in outputs))
         self.files.move_into_place(staged, self.path(number))

@@ -45,7 +45,8 @@ def maintain_from_partitions(
 
         old_edges = as_old_edges(state.edges.latest_of(stated.select("child_id")), "child_id")
         unmoved = "parent_id <=> old_edge.parent_id AND since_seq <=> old_edge.since_seq"
-        moved = checkpoint(stated.df.join(old_edges.hint("merge"), "child_id", "left").where(f"NOT ({unmoved})"))
+        compared = stated.df.join(old_edges.hint("merge"), "child_id", "left")
+        moved = checkpoint(compared.where(f"NOT ({unmoved})"), n_stored="count(old_edge)")
         mentioned = updates.df.select(F.explode(F.array("child_id", "parent_id")).alias("id"))
         effect = NodeChanges(apply_edges(state, stated.df, moved, mentioned))
 
