@@ -26,6 +26,7 @@ from rootline.plans.joins import lookup
 MOST_COMPARED = 512
 
 _PORTION_BYTES = 1 << 20
+_STRETCHES_AT_ONCE = 20_000
 _CELLS_PER_SPLIT = 6
 
 
@@ -50,17 +51,16 @@ def cut_repeats(docs: DataFrame, index: SuffixIndex, most_compared: int = MOST_C
     A task compares at most ``most_compared`` stretches at a time. More are split, and none is skipped.
     """
     sampling = index.sampling
-    matched = index.matches().groupBy(F.struct("doc_id").alias("id")).agg(F.collect_list("offset").alias("matched"))
+    matched = index.matches().groupBy(F.struct("doc_id").alias("id")).agg(F.collect_set("offset").alias("matched"))
     texts = docs.select(F.struct(doc_id()).alias("id"), document_key(), whole_text().cast("binary").alias("text"))
-    stretch = f"{texts.select('doc').schema.toDDL()}, start INT, lead INT, body BINARY"
+    stretch = f"{texts.select('doc').schema.toDDL()}, start INT, end INT, lead INT, body BINARY"
     stretches = texts.join(matched, "id").drop("id").mapInArrow(partial(_stretches, sampling=sampling), stretch)
     stretches = stored(stretches, "stretches")
 
-    n_windows = F.octet_length("body") - sampling.min_length + 1
-    suspected = stretches.select("doc", "start", (F.col("start") + n_windows).alias("end"))
+    suspected = stretches.select("doc", "start", "end").dropna(subset="end")
     cleared = _unique_windows(stretches, sampling, most_compared)
     runs = suspected.withColumn("is_unique", F.lit(False)).unionByName(cleared.withColumn("is_unique", F.lit(True)))
-    runs = runs.groupBy("doc").agg(F.collect_list(F.struct("start", "end", "is_unique")).alias("runs"))
+    runs = runs.groupBy("doc").agg(F.collect_set(F.struct("start", "end", "is_unique")).alias("runs"))
     return (
         texts.join(runs, "doc", "left")
         .select("doc.doc_id", "text", "runs")
@@ -72,20 +72,38 @@ def cut_repeats(docs: DataFrame, index: SuffixIndex, most_compared: int = MOST_C
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], sampling: Sampling) -> Iterator[pa.RecordBatch]:
-    """The ``body`` of all windows that chose a matched anchor, which lies ``lead`` bytes after its ``start``."""
+    """The ``body`` of all windows that chose a matched anchor, which lies ``lead`` bytes after its ``start``.
+
+    The first of several adjoining stretches also has the ``end`` of the starts of all their windows.
+    """
     for batch in portions(batches, _PORTION_BYTES):
-        rows, starts, leads, bodies = [], [], [], []
-        for row, (text, matched) in enumerate(zip(batch["text"].to_pylist(), batch["matched"], strict=True)):
-            anchors, bounds = sampling.anchors(np.frombuffer(text, np.uint8))
-            chosen = np.flatnonzero(np.isin(anchors, matched.values.to_numpy()))
-            firsts, ends = bounds[chosen].tolist(), (bounds[chosen + 1] + sampling.min_length - 1).tolist()
-            rows += [row] * len(chosen)
-            starts += firsts
-            leads += (anchors[chosen] - bounds[chosen]).tolist()
-            bodies += (text[first:end] for first, end in zip(firsts, ends, strict=True))
-        numbers = (pa.array(values, pa.int32()) for values in (starts, leads))
-        columns = [batch["doc"].take(pa.array(rows, pa.int32())), *numbers, pa.array(bodies, pa.binary())]
-        yield pa.record_batch(columns, names=["doc", "start", "lead", "body"])
+        texts = batch["text"].to_pylist()
+        found = [_matched_ranges(*pair, sampling) for pair in zip(texts, batch["matched"], strict=True)]
+        ranges = np.column_stack([np.repeat(np.arange(len(texts)), list(map(len, found))), np.concatenate(found)])
+        # A periodic text has an anchor in every period, so even one text is handed on in parts.
+        for first in range(0, len(ranges), _STRETCHES_AT_ONCE):
+            part = ranges[first : first + _STRETCHES_AT_ONCE].astype(np.int32)
+            rows, starts, _, leads, ends = part.T
+            yield pa.record_batch(
+                {
+                    "doc": batch["doc"].take(rows),
+                    "start": starts,
+                    "end": pa.array(ends, mask=ends < 0),
+                    "lead": leads,
+                    "body": [texts[row][start:stop] for row, start, stop in part[:, :3].tolist()],
+                }
+            )
+
+
+def _matched_ranges(text: bytes, matched: pa.ListScalar, sampling: Sampling) -> np.ndarray:
+    """A row for each matched anchor: where its stretch starts and stops, its lead, and its ``end`` or -1."""
+    anchors, bounds = sampling.anchors(np.frombuffer(text, np.uint8))
+    offsets, is_matched = matched.values.to_numpy(), np.zeros(len(text), bool)
+    is_matched[offsets[offsets < len(text)]] = True
+    is_chosen, ends = is_matched[anchors], np.full(len(anchors), -1)
+    firsts, lasts = runs_of(is_chosen)
+    ends[firsts] = bounds[lasts]
+    return np.array([bounds[:-1], bounds[1:] + sampling.min_length - 1, anchors - bounds[:-1], ends]).T[is_chosen]
 
 
 def _unique_windows(stretches: DataFrame, sampling: Sampling, most_compared: int) -> DataFrame:
