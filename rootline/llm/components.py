@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction, with nothing but row counts leaving the executors."""
+"""Connected components of a graph of any size, by repeatedly shrinking it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ _TO_THE_TOP = {"up": "next_up", "top": "coalesce(next_top, top)"}
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each node of the ``(a, b)`` links the least node that it can reach, as ``(id, top)``.
 
-    In each round every node hooks onto its least neighbour, and each tree so formed is contracted to its
+    In each round every node hooks onto its least neighbour, and each tree so formed is shrunk to its
     top. Two rounds at least halve the nodes. A node that is linked only to itself gets no row.
     """
     rounds: list[Measured] = []

@@ -37,7 +37,7 @@ _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 # A bucket serves one context and half a byte. Log-odds are stored in whole steps of this size.
 _NIBBLES = 16
 _ODDS_STEP = 1 / 12
-_PRIOR_COUNT = 0.4
+_PRIOR_COUNT = 0.15
 _PAGE_SLOTS = 1 << 13
 _TEXTS_AT_ONCE = 48
 _PORTION_BYTES = 1 << 22
@@ -158,10 +158,10 @@ def _ended_text() -> Column:
 
 
 def _first_weights(n_inputs: int) -> np.ndarray:
-    """For each predictor (row) and gate (column), weights that favour the longest known context."""
+    """For each predictor (row) and gate (column), weights that favour the longest known contexts."""
     longest_known = np.repeat(np.arange(n_inputs + 1), 2) - 1
     shorter_by = longest_known - np.arange(n_inputs)[:, None]
-    return np.select([shorter_by == 0, shorter_by == 1], [0.75, 0.25], 0).astype(np.float32)
+    return np.select([shorter_by == 0, shorter_by == 1, shorter_by == 2], [0.5, 0.4, 0.25]).astype(np.float32)
 
 
 def _slots(grams: np.ndarray, orders: Sequence[int], table_bits: int) -> np.ndarray:
