@@ -55,7 +55,9 @@ class StoredState:
                 return versions.select("id", "batch_id").where("false")
             if tops.rows <= MOST_PUSHED_KEYS:
                 firsts = sorted({row["first_key"] for row in tops.df.select("first_key").collect()})
-                versions = versions.where(any_of([f"path_key BETWEEN '{key}' AND '{key}~'" for key in firsts]))
+                ranges = [f"path_key BETWEEN '{key}' AND '{key}~'" for key in firsts]
+                # Rows that version 0.1 stored have no key.
+                versions = versions.where(any_of([*ranges, "path_key IS NULL"]))
         ancestry = versions.select("id", "batch_id", F.explode("parents").alias("ancestor_id"))
         return restrict(ancestry, tops.select(F.col("id").alias("ancestor_id"))).select("id", "batch_id")
 

@@ -82,8 +82,8 @@ def track_child_sets(
         arrived = checkpoint(batch.select("seq", "parent_id", "child_id", "is_add"))
         stored = store.versions(MEMBERSHIPS).rows
         # Pairs that were only ever removed, like all those of __undefined__, matter only if they come again.
-        in_sets = restrict(stored.where("was_added"), arrived.select("parent_id"))
-        removed = restrict(stored.where("NOT was_added"), arrived.select("parent_id", "child_id"), may_skew=False)
+        in_sets = fetch(stored.where("was_added"), arrived.select("parent_id"), may_skew=True)
+        removed = fetch(stored.where("NOT was_added"), arrived.select("parent_id", "child_id"))
         known = in_sets.unionByName(removed).withColumn("stored_seq", F.col("seq"))
         both = known.unionByName(arrived.df.withColumn("was_added", F.col("is_add")), allowMissingColumns=True)
         is_new = (~F.max("seq").eqNullSafe(F.max("stored_seq"))).alias("is_new")

@@ -111,6 +111,9 @@ SPOT_CHECKED = {
     published.changed_lineage,
     published.lineage_history,
     shape.nested_set_numbers,
+    streams.stream_category_stock,
+    streams.stream_lines_to_lineage,
+    streams.stream_output_topics,
 }
 
 
