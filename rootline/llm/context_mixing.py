@@ -137,7 +137,8 @@ def train_context_model(docs: DataFrame, orders: Sequence[int] = ORDERS, table_b
 def score_texts(docs: DataFrame, model: ContextModel, adaptation: Adaptation = Adaptation()) -> DataFrame:
     """Return ``doc_id``, ``n_bytes``, ``bits``, ``bits_per_byte`` and the key ``doc`` of every row, without a shuffle.
 
-    The end of a text is coded as one more byte, so a null or empty text has a positive length too.
+    The end of a text is coded as one more byte, so a null or empty text has a positive length too. Long
+    texts are coded whole, repeated rows score alike, other columns are ignored, and no rows give none.
     """
     orders, odds = model.orders, docs.sparkSession.sparkContext.broadcast(model.odds)
 

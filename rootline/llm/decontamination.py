@@ -51,7 +51,8 @@ def find_contamination(
 
     A null or empty text has no words, be it a document's or an item's. An item with a null id hits words
     but is not listed, and repeated items count once. At most about ``hashes_per_pass`` hashes are
-    broadcast at a time; a larger benchmark takes several passes over the documents.
+    broadcast at a time; a larger benchmark takes several passes over the documents. Long texts are
+    scanned whole, repeated rows are each reported, other columns are ignored, and no rows give none.
     """
     items = benchmark.select(label("item_id"), _normalized_words()).where(F.size("words") > 0)
     item_windows = _windows(items.withColumn("length", F.least(F.size("words"), F.lit(window))))

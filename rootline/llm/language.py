@@ -115,7 +115,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     Returns ``doc_id``, ``lang_pred``, its posterior probability ``score`` under equal priors, and the
     text's ``bits_per_byte`` in that language. A tie goes to the first name. A text that is null or has
-    no letter, and any text if no language was learned, gets ``und``, the score 0 and null bits.
+    no letter, and any text if no language was learned, gets ``und``, the score 0 and null bits. Repeated
+    rows and null ids are each reported, other columns are ignored, and no rows give none.
     """
     order = models.order
     shared = docs.sparkSession.sparkContext.broadcast({lang: vars(tree) for lang, tree in models.trees.items()})

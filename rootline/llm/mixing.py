@@ -118,6 +118,7 @@ def plan_mix(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> Mi
 
     A null source is one of its own, and one without a weight gives nothing. A null or empty text has the
     size 0 and is never taken. Rows equal in id, source and text are one document, which is packed once.
+    A long text spans many blocks, other columns are ignored, and no rows give an empty mix.
     One total per source is collected, so more than ``MOST_SOURCES`` are refused.
     """
     spark = docs.sparkSession

@@ -70,7 +70,8 @@ def find_personal_data(
     is matched leftmost without overlap, and a match that fails its check is not tried again; seeds of
     different kinds may overlap. ``seeds`` adds known ``(kind, value)`` rows, such as customer numbers.
 
-    A null or empty text has no spans. Where kinds or patterns tie, the last name wins.
+    A null or empty text has no spans. Where kinds or patterns tie, the last name wins. Long texts are
+    searched whole, repeated rows are each reported, other columns are ignored, and no rows give none.
     """
     mentions = stored(_mentions(docs), "mentions")
     if seeds is not None:

@@ -67,7 +67,8 @@ def assess_quality(
 
     Returns ``doc_id``, the ``COUNTS``, ``base_failed``, the names of the ``broken_rules``, ``kept`` and the
     key ``doc``. A null or empty text has no words and fails the base rule. A null language or source
-    forms a group of its own, and a repeated row counts each time. A value on a fence is kept.
+    forms a group of its own, and a repeated row counts each time. A value on a fence is kept. Long texts
+    are measured whole, other columns are ignored, and no rows give none.
     """
     measures = stored(measure_texts(docs), "quality-measures")
     return apply_thresholds(measures, fit_thresholds(sketch_signals(measures, rules), rules, reach, least_group), rules)

@@ -46,7 +46,8 @@ def cut_repeats(docs: DataFrame, index: SuffixIndex, most_compared: int = MOST_C
     Returns ``doc_id``, ``n_bytes``, the removed ``spans`` (``start``, ``end``; longest runs of UTF-8 bytes)
     and the ``kept`` bytes, which may end inside a character. No occurrence is spared: a repeated row loses
     its text like any other copy, and a passage may repeat within one text, even overlapping itself. A null
-    text is empty, and texts shorter than a window stay whole. There is one row for each input row.
+    text is empty, and texts shorter than a window stay whole. There is one row for each input row,
+    however long and whatever its id, so none for an empty table. Other columns are ignored.
 
     A task compares at most ``most_compared`` stretches at a time. More are split, and none is skipped.
     """

@@ -76,6 +76,7 @@ def find_near_duplicates(
 
     There is one row for each input row. Null and empty texts have the fingerprint 0 and link like any
     other. A null id is never the least, so only a component without any id has a null ``component_id``.
+    Long texts are hashed whole, other columns are ignored, and no rows give none.
     """
     members = _memberships(stored(fingerprints(docs, shingle_words), "fingerprints"), max_distance)
     return once_per_copy(members).select("doc.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

@@ -39,6 +39,7 @@ def count_document_tokens(
     separators in a row enclose an empty document. Ids after a file's last separator form a document that
     is not closed. Bytes too few for a last id are ignored, and so are empty files and rows with a null.
     A file that is listed twice is read once. Paths are URIs of a file system that Arrow can open.
+    A document may span any number of blocks. Other columns are ignored, and no files give no rows.
     """
     sized = files.select("path", F.expr(f"length DIV {id_bytes}").alias("n_ids")).dropna().where("n_ids > 0").distinct()
     firsts = F.sequence(F.lit(0), F.col("n_ids") - 1, F.lit(block_tokens))

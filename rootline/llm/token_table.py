@@ -65,6 +65,7 @@ def write_token_table(
 
     A null or empty text gives the end id alone. Every row is written, repeated or not; a null id comes
     first, and rows that tie on the id are ordered by text. There are as many shards as shuffle partitions.
+    Long texts are never truncated, other columns are ignored, and no rows give an empty table.
     """
     if clashing := _OWN_COLUMNS.intersection(metadata):
         raise ValueError(f"A token table has columns of its own named {sorted(clashing)}")
