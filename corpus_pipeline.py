@@ -2,6 +2,9 @@
 
 Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``, where the data folder holds
 ``documents.parquet`` and ``benchmark.parquet``.
+
+Every stage takes texts of any length, treats a null id, language or source as a value like any other,
+and turns an empty table into an empty one. All but the last pass further columns on, whatever their names.
 """
 
 import argparse
@@ -22,27 +25,43 @@ _METADATA = ("lang", "source")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are junk by the standards of their own language and source."""
+    """Drop the documents that are junk by the standards of their own language and source.
+
+    Null and empty texts go. Repeated rows stay or go together, and a value right on a threshold stays.
+    """
     return filter_by_quality(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    That is the one with the least id, a null id coming last; a tie goes to the lesser hash of the text. A
+    repeated row stays once, and null and empty texts form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more repeats benchmark items."""
+    """Drop the documents of which a twentieth or more repeats benchmark items.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out the documents until every source has its share of the words."""
+    """Repeat or thin out the documents until every source has its share of the words.
+
+    Null and empty texts give no words and go. Repeated rows count as one document.
+    """
     return plan_mix(docs, rotating_weights, UPSAMPLING).documents(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write the token table, by default into the shared folder, and return it as read back."""
+    """Write the token table, by default into the shared folder, and return it as read back.
+
+    A null or empty text is the end id alone. Every row is written, and rows of one id are ordered by text.
+    """
     output = output or scratch_path(spark, "token-table")
     write_token_table(docs, output, metadata=_METADATA)
     return read_token_table(spark, output).select("doc_id", "start", "n_tokens", "ids_crc32", *_METADATA, "token_ids")
