@@ -123,15 +123,17 @@ def train_context_model(docs: DataFrame, orders: Sequence[int] = ORDERS, table_b
     """
     if not all(0 <= order <= HIGHEST_ORDER for order in orders):
         raise ValueError(f"orders must be between 0 and {HIGHEST_ORDER}")
+    if _NIBBLES << table_bits < _PAGE_SLOTS:
+        raise ValueError(f"The table needs at least {_PAGE_SLOTS // _NIBBLES} buckets")
     count = partial(_count_nibbles, orders=orders, table_bits=table_bits)
     counts = docs.select(_ended_text()).mapInArrow(count, "page BIGINT, slots BINARY, counts BINARY")
     with frugally(docs.sparkSession):
         pages = counts.repartition("page").mapInArrow(_sum_pages, "page BIGINT, odds BINARY").toArrow()
-    odds = np.zeros((max(_NIBBLES << table_bits, _PAGE_SLOTS), 4), np.int8)
+    odds = np.zeros((1 << table_bits, _NIBBLES, 4), np.int8)
     for batch in pages.to_batches():
         filled = bytes_of(batch["odds"])[0].view(np.int8)
         odds.reshape(-1, 4 * _PAGE_SLOTS)[batch["page"].to_numpy()] = filled.reshape(-1, 4 * _PAGE_SLOTS)
-    return ContextModel(tuple(orders), odds[: _NIBBLES << table_bits].reshape(-1, _NIBBLES, 4))
+    return ContextModel(tuple(orders), odds)
 
 
 def score_texts(docs: DataFrame, model: ContextModel, adaptation: Adaptation = Adaptation()) -> DataFrame:

@@ -28,7 +28,7 @@ from rootline.plans.joins import lookup
 
 WINDOW = 13
 PERCENT = 5
-HASHES_PER_PASS = 16_000_000
+HASHES_PER_PASS = 4_000_000
 
 # Words are parted by every ASCII character that is neither a letter nor a digit.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"

@@ -80,7 +80,7 @@ class TestContextMixing:
         assert scored == pytest.approx(alone, rel=1e-5)
 
     def test_without_training_every_byte_costs_eight_bits(self, spark):
-        assert train_context_model(documents(spark, []), table_bits=4).bits([b"abc"]) == pytest.approx(24)
+        assert train_context_model(documents(spark, []), table_bits=9).bits([b"abc"]) == pytest.approx(24)
 
 
 @pytest.mark.parametrize("common_words", [0, 40])
