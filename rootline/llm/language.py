@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rootline.llm.batches import HIGHEST_ORDER, byte_grams, shortened, sums_between, tally
+from rootline.llm.batches import HIGHEST_ORDER, byte_grams, portions, shortened, sums_between, tally
 from rootline.llm.documents import doc_id, label, whole_text
 from rootline.llm.scratch import stored
 from rootline.plans.checkpoints import checkpoint
@@ -25,6 +25,7 @@ from rootline.plans.joins import lookup
 UNDETERMINED = "und"
 
 _EMPTY_CONTEXT = 1
+_PORTION_BYTES = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -123,7 +124,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = LanguageModels(order, {lang: ContextTree(**arrays) for lang, arrays in shared.value.items()})
-        for batch in batches:
+        for batch in portions(batches, _PORTION_BYTES):
             yield _predictions(batch, local)
 
     text = whole_text()
@@ -132,7 +133,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in portions(batches, _PORTION_BYTES):
         for lang in pc.unique(batch["lang"]):
             grams = counts = np.zeros(0, np.int64)
             for found, _ in byte_grams(batch["text"].filter(pc.equal(batch["lang"], lang)), order):

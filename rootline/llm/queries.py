@@ -14,6 +14,7 @@ from rootline.llm.mixing import Recipe, plan_mix
 from rootline.llm.personal_data import DISCOVERED_SUFFIX, SEED_SHAPES, find_personal_data
 from rootline.llm.quality import assess_quality
 from rootline.llm.repeats import remove_repeated_passages
+from rootline.llm.scratch import stored
 from rootline.llm.simhash import find_near_duplicates
 from rootline.llm.token_table import checksum_token_table, write_token_table
 from rootline.llm.unigrams import unigram_scores
@@ -66,7 +67,7 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents, and predict that of every one."""
     docs, held_out = read_documents(spark, data_dir), _is_held_out(n_folds=4)
-    predicted = identify_languages(docs, train_language_models(docs.where(~held_out)))
+    predicted = stored(identify_languages(docs, train_language_models(docs.where(~held_out))), "languages")
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 
