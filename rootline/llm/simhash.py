@@ -5,9 +5,12 @@ distinct fingerprint emits the ball of half the radius, the variants are shuffle
 that collide are compared. An odd radius leaves one bit over. Rounding up would multiply the ball by
 thirty; instead it is emitted four times, each with one quarter of the bits blanked. Some quarter holds
 a differing bit, so no pair is missed.
+
+A large family of near copies crowds a few variants. There the fingerprints are not compared in pairs,
+but meet a second time within the task, so the work stays in proportion to their number.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import combinations, count
 
@@ -16,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rootline.llm.batches import runs_of
 from rootline.llm.components import connected_components
 from rootline.llm.documents import ascii_lower, document_key, once_per_copy, packed, whole_text, without, words_of
 from rootline.llm.scratch import stored
@@ -25,10 +29,13 @@ from rootline.plans.skew import find_hot_keys
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
+MOST_COMPARED = 1_024
 
 _BITS = 64
 _BLANKED_BITS = 16
 
+_Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``(doc, fingerprint, copies)`` for each distinct id and text.
@@ -56,17 +63,21 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return counted.selectExpr("struct(doc_id, text_hash) AS doc", f"{' | '.join(majorities)} AS fingerprint", "copies")
 
 
-def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def link_fingerprints(
+    distinct: DataFrame, max_distance: int = MAX_DISTANCE, most_compared: int = MOST_COMPARED
+) -> DataFrame:
     """``(a, b)`` links between distinct fingerprints that connect every pair within the distance.
 
     Each link is verified. Of the fingerprints that collide in one variant only a spanning forest is
-    returned, and not all pairs.
+    returned, and not all pairs. More than ``most_compared`` of them are linked by lookups instead of
+    comparisons, which connects the same fingerprints.
     """
     kept, flipped = _ball(max_distance)
     numbers = distinct.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(len(kept) - 1))).alias("n"))
     variants = numbers.selectExpr(f"(fingerprint & {_array(kept)}[n]) ^ {_array(flipped)}[n] AS variant", "fingerprint")
     together = variants.repartition("variant").sortWithinPartitions("variant")
-    return together.mapInArrow(partial(_verify_collisions, max_distance=max_distance), "a BIGINT, b BIGINT")
+    verify = partial(_verify_collisions, max_distance=max_distance, most_compared=most_compared)
+    return together.mapInArrow(verify, "a BIGINT, b BIGINT")
 
 
 def find_near_duplicates(
@@ -115,30 +126,92 @@ def _ball(max_distance: int) -> tuple[list[int], list[int]]:
     kept, flipped = [], []
     for blank in blanks:
         bits = [1 << bit for bit in range(_BITS) if bit not in blank]
-        flips = [sum(chosen) for n_flips in range(max_distance // 2 + 1) for chosen in combinations(bits, n_flips)]
+        flips = _flips(bits, max_distance // 2)
         kept += [sum(bits)] * len(flips)
         flipped += flips
     return kept, flipped
 
 
+def _flips(bits: Sequence[int], radius: int) -> list[int]:
+    """Every mask of at most ``radius`` of the bits."""
+    return [sum(chosen) for n_flips in range(radius + 1) for chosen in combinations(bits, n_flips)]
+
+
+def _signed(masks: list[int]) -> np.ndarray:
+    return np.array(masks, np.uint64).view(np.int64)
+
+
 def _array(masks: list[int]) -> str:
-    signed = np.array(masks, np.uint64).view(np.int64)
-    return f"array({', '.join(f'{mask}L' for mask in signed)})"
+    return f"array({', '.join(f'{mask}L' for mask in _signed(masks))})"
 
 
-def _verify_collisions(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+def _verify_collisions(
+    batches: Iterator[pa.RecordBatch], max_distance: int, most_compared: int
+) -> Iterator[pa.RecordBatch]:
     """Work through rows sorted by variant, holding back the last variant of a batch until it is complete."""
     variants = prints = np.zeros(0, np.int64)
     for batch in batches:
         variants, prints = np.append(variants, batch["variant"]), np.append(prints, batch["fingerprint"])
         last = np.searchsorted(variants, variants[-1])
-        yield _spanning_links(variants[:last], prints[:last], max_distance)
+        yield _spanning_links(_candidates(variants[:last], prints[:last], max_distance, most_compared), max_distance)
         variants, prints = variants[last:], prints[last:]
-    yield _spanning_links(variants, prints, max_distance)
+    yield _spanning_links(_candidates(variants, prints, max_distance, most_compared), max_distance)
+
+
+def _candidates(variants: np.ndarray, prints: np.ndarray, max_distance: int, most_compared: int) -> _Pairs:
+    """Pair the rows of each variant at growing distances, unless they are too many for that."""
+    has_next = variants[1:] == variants[:-1]
+    firsts, lasts = runs_of(has_next)
+    is_crowded = lasts - firsts >= most_compared
+    for first, last in zip(firsts[is_crowded], lasts[is_crowded], strict=True):
+        has_next[first:last] = False
+        crowd = np.sort(prints[first : last + 1])
+        for rows, others in _joining(_meetings(crowd, max_distance), len(crowd)):
+            yield crowd[rows], crowd[others]
+
+    rows = np.flatnonzero(has_next)
+    for gap in count(1):
+        rows = rows[rows + gap < len(variants)]
+        rows = rows[variants[rows] == variants[rows + gap]]
+        if not len(rows):
+            return
+        yield prints[rows], prints[rows + gap]
+
 
+def _meetings(prints: np.ndarray, max_distance: int) -> _Pairs:
+    """Pairs of row numbers, a bounded number for each row, that connect all fingerprints within the distance.
 
-def _spanning_links(variants: np.ndarray, prints: np.ndarray, max_distance: int) -> pa.RecordBatch:
-    """Compare the rows of each variant at growing distances, keeping a link only if it joins two trees."""
+    Each variant within the lesser half of the distance names one owner, and every fingerprint looks up
+    its variants within the greater half. Two near fingerprints thus find the same owner.
+    """
+    varying = int(np.bitwise_or.reduce(prints ^ prints[0]))
+    bits = [1 << bit for bit in range(_BITS) if varying >> bit & 1]
+    lesser_half = _signed(_flips(bits, max_distance // 2))
+    variants, places = np.unique(prints[:, None] ^ lesser_half, return_index=True)
+    owners = places // len(lesser_half)
+    for mask in _signed(_flips(bits, (max_distance + 1) // 2)):
+        wanted = prints ^ mask
+        places = np.minimum(np.searchsorted(variants, wanted), len(variants) - 1)
+        rows = np.flatnonzero(variants[places] == wanted)
+        yield rows, owners[places[rows]]
+
+
+def _joining(pairs: _Pairs, n_rows: int) -> _Pairs:
+    """Only the pairs of row numbers that join two trees, found without a loop over the rows."""
+    tops = np.arange(n_rows)
+    for rows, others in pairs:
+        while (is_apart := tops[rows] != tops[others]).any():
+            rows, others = rows[is_apart], others[is_apart]
+            lesser, greater = np.sort([tops[rows], tops[others]], axis=0)
+            hooked, chosen = np.unique(greater, return_index=True)
+            yield rows[chosen], others[chosen]
+            tops[hooked] = lesser[chosen]
+            while (tops != tops[tops]).any():
+                tops = tops[tops]
+
+
+def _spanning_links(candidates: _Pairs, max_distance: int) -> pa.RecordBatch:
+    """Verify pairs of fingerprints, keeping a link only if it joins two trees."""
     parents: dict[int, int] = {}
 
     def top(node: int) -> int:
@@ -147,14 +220,10 @@ def _spanning_links(variants: np.ndarray, prints: np.ndarray, max_distance: int)
             node = parents[node]
         return node
 
-    links, rows = [], np.arange(len(variants))
-    for gap in count(1):
-        rows = rows[rows + gap < len(variants)]
-        rows = rows[variants[rows] == variants[rows + gap]]
-        if not len(rows):
-            break
-        near = rows[np.bitwise_count((prints[rows] ^ prints[rows + gap]).view(np.uint64)) <= max_distance]
-        for a, b in zip(prints[near].tolist(), prints[near + gap].tolist(), strict=True):
+    links = []
+    for prints, others in candidates:
+        is_near = np.bitwise_count((prints ^ others).view(np.uint64)) <= max_distance
+        for a, b in zip(prints[is_near].tolist(), others[is_near].tolist(), strict=True):
             if (top_a := top(a)) != (top_b := top(b)):
                 parents[top_a] = top_b
                 links.append((a, b))

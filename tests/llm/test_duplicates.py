@@ -5,8 +5,10 @@ from hashlib import sha256
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from rootline.llm import simhash
 from rootline.llm.components import connected_components
 from rootline.llm.repeats import cut_repeats, remove_repeated_passages
 from rootline.llm.simhash import drop_near_duplicates, link_fingerprints
@@ -86,3 +88,32 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     assert set(kept) <= set(rows_of(docs))
     assert len(kept) == len({groups[brute_force.simhash(row[1])] for row in kept}) == len(set(groups.values()))
     assert {row[0] for row in kept} == {row[2] for row in brute_force.near_duplicates(odd_rows())}
+
+
+@pytest.mark.parametrize(("max_distance", "n_bits"), [(1, 11), (2, 16), (3, 20), (4, 24)])
+def test_a_crowded_variant_is_connected_as_by_all_pairs(max_distance, n_bits):
+    random = Random(max_distance)
+    bits = [63, *random.sample(range(63), n_bits - 1)]
+    sizes = [1, 3, 400, 9, 8, 2, 150]
+    crowds = [sorted({sum(random.getrandbits(1) << bit for bit in bits) for _ in range(size)}) for size in sizes]
+    prints = np.array([own for crowd in crowds for own in crowd], np.uint64).view(np.int64)
+    rows = pa.table({"variant": np.repeat(range(len(crowds)), list(map(len, crowds))), "fingerprint": prints})
+
+    def merged(groups):
+        found = {}
+        for group in groups:
+            whole = frozenset(group).union(*(found.get(member, ()) for member in group))
+            found |= dict.fromkeys(whole, whole)
+        return {whole for whole in found.values() if len(whole) > 1}
+
+    batches = simhash._verify_collisions(iter(rows.to_batches(100)), max_distance, most_compared=8)
+    links = [(link["a"] % 2**64, link["b"] % 2**64) for batch in batches for link in batch.to_pylist()]
+    expected = merged(group for crowd in crowds for group in set(brute_force.components(crowd, max_distance).values()))
+    assert merged(links) == expected and len(expected) > 5
+    assert all((a ^ b).bit_count() <= max_distance for a, b in links)
+
+
+def test_a_crowd_needs_fewer_comparisons_than_it_has_members():
+    prints = np.arange(1 << 15)
+    candidates = simhash._candidates(np.zeros_like(prints), prints, 3, simhash.MOST_COMPARED)
+    assert sum(len(firsts) for firsts, _ in candidates) == len(prints) - 1
