@@ -10,6 +10,8 @@ from rootline.plans.checkpoints import checkpoint
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_COPIES_AT_ONCE = 1 << 16
+
 
 def doc_id() -> Column:
     """The document's id as a bigint."""
@@ -45,9 +47,17 @@ def words_of(text: Column, pattern: str = WORD) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def numbered_copies(findings: DataFrame) -> DataFrame:
+    """Turn each row's ``copies`` into as many rows, numbered from 0 in ``copy``, a bounded number at a time."""
+    last = F.col("copies") - 1
+    runs = findings.withColumn("copy", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE))))
+    run = F.sequence("copy", F.least(F.col("copy") + (_COPIES_AT_ONCE - 1), last))
+    return runs.withColumn("copy", F.explode(run)).drop("copies")
+
+
 def once_per_copy(findings: DataFrame) -> DataFrame:
     """Repeat each row as often as its ``copies`` says, and drop that column."""
-    return findings.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+    return numbered_copies(findings).drop("copy")
 
 
 def packed(docs: DataFrame, *labels: str) -> DataFrame:

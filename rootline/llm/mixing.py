@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rootline.llm.batches import bounds_of, portions, split_words
-from rootline.llm.documents import WORD, document_key, once_per_copy, packed, whole_text, with_new_text, words_of
+from rootline.llm.documents import WORD, document_key, numbered_copies, packed, whole_text, with_new_text, words_of
 from rootline.llm.scratch import stored
 from rootline.plans import settings
 from rootline.plans.checkpoints import checkpoint
@@ -32,6 +32,7 @@ MOST_SOURCES = 10_000
 
 _MOST_SHARD_GROUPS = 1_024
 _PORTION_BYTES = 1 << 22
+_ROW = ["doc", "copy"]
 _SLOTS = "shard BIGINT, slot BIGINT, source_no BIGINT, epoch BIGINT, block BIGINT, n_words BIGINT"
 
 
@@ -50,8 +51,9 @@ class Recipe:
 class Mix:
     """A planned mix, which holds no text.
 
-    ``sources`` has each source's ``source_size`` and ``target``, ``placed`` each document's ``size`` and
-    ``offset`` in its source, and ``slots`` the block that fills each slot of each shard.
+    ``sources`` has each source's ``source_size`` and ``target``, ``placed`` each row's ``size`` and
+    ``offset`` in its source, and ``slots`` the block that fills each slot of each shard. A row is known
+    by its key ``doc`` and by ``copy``, which numbers the rows of one key.
     """
 
     recipe: Recipe
@@ -60,12 +62,13 @@ class Mix:
     slots: DataFrame
 
     def pieces(self) -> DataFrame:
-        """What each slot takes of a ``doc``: ``n_words`` from ``first_word`` (from 1), at ``place`` in the block."""
+        """What each slot takes of a row: ``n_words`` from ``first_word`` (from 1), at ``place`` in the block."""
         length = self.recipe.block_words
         blocks = f"explode(sequence(offset DIV {length}, (offset + size - 1) DIV {length})) AS block"
-        spanned = self.placed.where("size > 0").selectExpr("doc", "source_no", "offset", "size", blocks)
+        spanned = self.placed.where("size > 0").selectExpr("*", blocks)
         cut = spanned.join(self.slots, ["source_no", "block"]).selectExpr(
-            "doc",
+            *_ROW,
+            "size",
             "shard",
             "slot",
             "epoch",
@@ -77,8 +80,8 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Each input row's ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and the words ``taken``."""
-        taken = self.pieces().groupBy("doc").agg(F.sum("n_words").alias("taken"))
-        rows = once_per_copy(self.placed.join(taken, "doc", "left"))
+        taken = self.pieces().groupBy(*_ROW).agg(F.sum("n_words").alias("taken"))
+        rows = self.placed.join(taken, _ROW, "left")
         rows = lookup(rows, checkpoint(self.sources), ["source_no"], skewed_like=self.placed)
         return rows.selectExpr("doc.doc_id", "source", "size", "source_size", "target", "coalesce(taken, 0) AS taken")
 
@@ -86,7 +89,7 @@ class Mix:
         """The mix as ``(shard, slot, source, words)``. A source's last block of an epoch or of the mix may be short."""
         texts = docs.select(document_key("source"), whole_text().alias("text")).dropDuplicates(["doc"])
         piece = F.struct("shard", "slot", "place", "first_word", "n_words")
-        wanted = self.pieces().groupBy("doc").agg(F.collect_list(piece).alias("pieces"))
+        wanted = self.pieces().groupBy(*_ROW).agg(F.collect_list(piece).alias("pieces"))
         worded = texts.join(wanted, "doc").select("doc.source", words_of(F.col("text")).alias("words"), "pieces")
         part = F.struct("place", F.slice("words", "first_word", "n_words").alias("words"))
         parts = worded.select("source", "words", F.inline("pieces")).withColumn("part", part).drop("words")
@@ -94,18 +97,16 @@ class Mix:
         return parts.groupBy("shard", "slot", "source").agg(F.flatten(in_order["words"]).alias("words"))
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """The mix with the columns of ``docs``: a document comes once for each epoch that takes words of it.
+        """The mix with the columns of ``docs``: a row comes once for each epoch that takes words of it.
 
         Where an epoch takes only some of its blocks, the text is cut down to their words.
         """
-        piece = F.struct("first_word", "n_words")
-        by_epoch = self.pieces().groupBy("doc", "epoch").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-        wanted = by_epoch.groupBy("doc").agg(F.collect_list("pieces").alias("epochs"))
-        sized = wanted.join(self.placed.select("doc", "size"), "doc")
+        in_order = F.sort_array(F.collect_list(F.struct("first_word", "n_words")))
+        by_epoch = self.pieces().groupBy(*_ROW, "size", "epoch").agg(in_order.alias("pieces"))
         rows = packed(docs, "source")
-        if not self.placed.where("copies > 1").isEmpty():
+        if not self.placed.where("copy > 0").isEmpty():
             rows = rows.dropDuplicates(["doc"])
-        rows = rows.join(sized, "doc").select("row", "size", F.explode("epochs").alias("pieces"))
+        rows = rows.join(by_epoch, "doc").select("row", "size", "pieces")
 
         is_whole = F.aggregate("pieces.n_words", F.lit(0), lambda total, n: total + n) == F.col("size")
         rows = rows.withColumn("words", F.when(~is_whole, words_of(F.col("row.text"), rf"{WORD}[\x20\x09-\x0D]*")))
@@ -117,7 +118,7 @@ def plan_mix(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> Mi
     """Plan a mix of all documents by their ``source``. Each source gives its target, rounded to whole words.
 
     A null source is one of its own, and one without a weight gives nothing. A null or empty text has the
-    size 0 and is never taken. Rows equal in id, source and text are one document, which is packed once.
+    size 0 and is never taken. A repeated row counts each time, and each copy is drawn on its own.
     A long text spans many blocks, other columns are ignored, and no rows give an empty mix.
     One total per source is collected, so more than ``MOST_SOURCES`` are refused.
     """
@@ -125,7 +126,7 @@ def plan_mix(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> Mi
     texts = docs.select(document_key("source"), whole_text().alias("text"))
     sizes = texts.mapInArrow(_count_words, f"{texts.select('doc').schema.toDDL()}, size BIGINT")
     sized = stored(sizes.groupBy("doc", "size").agg(F.count("*").alias("copies")), "document-sizes")
-    totals = dict(sized.groupBy("doc.source").agg(F.sum("size")).limit(MOST_SOURCES + 1).collect())
+    totals = dict(sized.groupBy("doc.source").agg(F.expr("sum(size * copies)")).limit(MOST_SOURCES + 1).collect())
     if len(totals) > MOST_SOURCES:
         raise ValueError(f"A mix can have at most {MOST_SOURCES} sources")
 
@@ -141,7 +142,8 @@ def plan_mix(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> Mi
     groups = spark.createDataFrame(streams.shard_groups())
     spread = groups.repartition(settings.shuffle_partitions(spark), "first_shard")
     slots = stored(spread.mapInArrow(partial(_fill_shards, streams=streams), _SLOTS), "slots")
-    return Mix(recipe, sources, stored(_laid_end_to_end(sized, sources, recipe.seed), "placed"), slots)
+    placed = stored(_laid_end_to_end(numbered_copies(sized), sources, recipe.seed), "placed")
+    return Mix(recipe, sources, placed, slots)
 
 
 def source_targets(sizes: Sequence[int], weights: Sequence[float], scale: float, max_epochs: float) -> list[float]:
@@ -256,14 +258,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _laid_end_to_end(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """Add each document's ``offset`` in its source, by a prefix sum over ranges of its hash and within each."""
+    """Add each row's ``offset`` in its source, by a prefix sum over ranges of its hash and within each."""
     numbers = checkpoint(sources.select(F.struct("source").alias("name"), "source_no"))
     range_bits = settings.spread(sized.sparkSession).bit_length()
-    ranked = sized.withColumns({"name": F.struct("doc.source"), "rank": F.xxhash64("doc", F.lit(seed))})
+    ranked = sized.withColumns({"name": F.struct("doc.source"), "rank": F.xxhash64(*_ROW, F.lit(seed))})
     ranked = lookup(ranked, numbers, ["name"]).withColumn("range", F.shiftright("rank", 64 - range_bits))
 
     ranges = ranked.groupBy("source_no", "range").agg(F.sum("size").alias("size"))
     before_range = F.sum("size").over(Window.partitionBy("source_no").orderBy("range")) - F.col("size")
-    in_range = F.sum("size").over(Window.partitionBy("source_no", "range").orderBy("rank", "doc")) - F.col("size")
+    in_range = F.sum("size").over(Window.partitionBy("source_no", "range").orderBy("rank", *_ROW)) - F.col("size")
     joined = ranked.join(ranges.select("source_no", "range", before_range.alias("before")), ["source_no", "range"])
-    return joined.select("doc", "source_no", "size", "copies", (F.col("before") + in_range).alias("offset"))
+    return joined.select(*_ROW, "source_no", "size", (F.col("before") + in_range).alias("offset"))

@@ -144,7 +144,7 @@ def quality_signals(rows):
 def mix_targets(rows):
     """Each source's size and target, resharing the excess round by round."""
     sizes = Counter()
-    for _, text, source in {(row[0], row[1] or "", row[3]) for row in rows}:
+    for _, text, _, source in rows:
         sizes[source] += len(words(text))
     names = sorted(sizes, key=lambda name: (name is None, name))
     weights, targets = {name: (3, 1, 2)[place % 3] for place, name in enumerate(names)}, {}

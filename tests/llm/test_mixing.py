@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from rootline.llm import documents as helpers
 from rootline.llm.mixing import Recipe, draw_counts, permuted, plan_mix, source_targets
 from tests.comparison import rows_of
 from tests.conftest import session_settings
@@ -15,6 +16,10 @@ WEIGHTS = {"a": 1, "b": 2, None: 5}
 RECIPE = Recipe(scale=1.1, block_words=16, shard_blocks=50)
 
 
+def owner(word):
+    return int(word.partition(":")[0])
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     """Every word says where it comes from."""
@@ -51,13 +56,23 @@ def test_blocks_documents_and_usage_hold_the_same_words(docs):
     assert sum(len(block[3]) != RECIPE.block_words for block in blocks) <= 2 * len(WEIGHTS)
 
     words = Counter(word for block in blocks for word in block[3])
-    assert max(words.values()) == 2
+    copies = Counter(row["doc_id"] for row in docs.collect())
+    assert max(n / copies[owner(word)] for word, n in words.items()) == 2
     assert mixed.dtypes == docs.dtypes
     texts = mixed.select("text", "n_chars").collect()
     assert Counter(word for text, _ in texts for word in text.split()) == words
     assert all(len(text) == n_chars for text, n_chars in texts)
-    taken = Counter(int(word.partition(":")[0]) for word in words.elements())
-    assert all(row["taken"] == taken[row["doc_id"]] for row in mix.usage().collect())
+    taken = dict(mix.usage().groupBy("doc_id").sum("taken").collect())
+    assert Counter(taken) == Counter(map(owner, words.elements()))
+
+
+def test_every_copy_of_a_row_counts(spark, monkeypatch):
+    monkeypatch.setattr(helpers, "_COPIES_AT_ONCE", 7)
+    docs = documents(spark, [(1, "one two three", "en", "a")] * 100 + [(2, "word " * 300, "en", "b")])
+    usage = plan_mix(docs, {"a": 3, "b": 1}, Recipe(block_words=16)).usage().where("source = 'a'").collect()
+    assert [(row["source_size"], row["target"]) for row in usage] == [(300, 450)] * 100
+    assert sum(row["taken"] for row in usage) == 450
+    assert all(3 <= row["taken"] <= 6 for row in usage)
 
 
 def test_a_rerun_on_other_partitions_agrees(spark, docs):

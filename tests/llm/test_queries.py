@@ -56,7 +56,7 @@ def test_every_source_gives_its_target(spark, corpus):
     rows, usage = read_rows(corpus), queries.source_mix(spark, corpus).collect()
     assert in_order(row[:2] for row in usage) == in_order((row[0], len(brute_force.words(row[1]))) for row in rows)
     targets, taken = brute_force.mix_targets(rows), Counter()
-    for row in set(usage):
+    for row in usage:
         assert (row["source_size"], row["target"]) == pytest.approx(targets[row["source"]])
         assert 0 <= row["taken"] <= 2 * row["size"]
         taken[row["source"]] += row["taken"]
