@@ -52,7 +52,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out the documents until every source has its share of the words.
 
-    Null and empty texts give no words and go. Repeated rows count as one document.
+    Null and empty texts give no words and go. A repeated row counts each time.
     """
     return plan_mix(docs, rotating_weights, UPSAMPLING).documents(docs)
 
