@@ -24,6 +24,7 @@ from rootline.plans.joins import lookup
 
 UNDETERMINED = "und"
 
+_BANDS_PER_DOUBLING = 16
 _EMPTY_CONTEXT = 1
 _PORTION_BYTES = 1 << 23
 
@@ -100,9 +101,8 @@ def train_language_models(docs: DataFrame, order: int = 3, max_nodes: int = 2_00
     counts = stored(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language-grams")
     single_bytes = counts.where(F.shiftright("gram", 8) == _EMPTY_CONTEXT)
     sizes = checkpoint(single_bytes.groupBy("lang").agg(F.sum("n").alias("n_bytes")))
-    # A shortened gram is at least as frequent and has a lower number, so it is never pruned first.
-    ranked = lookup(counts, sizes, ["lang"]).orderBy(F.desc(F.col("n") / F.col("n_bytes")), "gram", "lang")
-    nodes = ranked.limit(max_nodes).select("lang", "gram", "n").toArrow().sort_by("gram")
+    shares = lookup(counts, sizes, ["lang"]).withColumn("share", F.col("n") / F.col("n_bytes"))
+    nodes = _pruned(shares, max_nodes).select("lang", "gram", "n").toArrow().sort_by("gram")
 
     trees = {}
     for lang in sorted(pc.unique(nodes["lang"]).to_pylist()):
@@ -132,6 +132,18 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return texts.mapInArrow(predict, "doc_id BIGINT, lang_pred STRING, score DOUBLE, bits_per_byte DOUBLE")
 
 
+def _pruned(grams: DataFrame, max_nodes: int) -> DataFrame:
+    """The grams of the greatest ``share``. A histogram finds the cut, so only the band that it parts is ranked."""
+    band, room = F.floor(_BANDS_PER_DOUBLING * F.log2("share")), max_nodes
+    for lowest, n_grams in sorted(grams.groupBy(band).count().collect(), reverse=True):
+        if n_grams > room:
+            # A shortened gram is at least as frequent and has a lower number, so it is never pruned first.
+            last_in = grams.where(band == lowest).orderBy(F.desc("share"), "gram", "lang").limit(room)
+            return grams.where(band > lowest).unionByName(last_in)
+        room -= n_grams
+    return grams
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches, _PORTION_BYTES):
         for lang in pc.unique(batch["lang"]):
