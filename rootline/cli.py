@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from typing import get_args
 
@@ -89,6 +89,7 @@ def output_names(text: str) -> resolve.OutputNames:
 
 _OPTIONS_BY_TYPE = {
     int: {"type": int},
+    float: {"type": float},
     bool: {"action": "store_true"},
     datetime: {"type": moment, "metavar": "DATE"},
     NullParent: {"choices": get_args(NullParent)},
@@ -113,26 +114,29 @@ _HELP = {
 }
 
 
+def add_command(
+    add_parser: Callable[..., argparse.ArgumentParser], name: str, job: Callable, helps: Mapping[str, str]
+) -> argparse.ArgumentParser:
+    """Add a command with one option for each parameter of the job, which ``helps`` describes by name."""
+    description = inspect.getdoc(job)
+    command = add_parser(name, help=description.splitlines()[0], description=description)
+    # A job's first parameter is the session or the input stream, which is not an option.
+    for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        given = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+        flag = f"--{parameter.name.replace('_', '-')}"
+        typed = _OPTIONS_BY_TYPE.get(parameter.annotation, {})
+        command.add_argument(flag, help=helps.get(parameter.name), **given, **typed)
+    return command
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="rootline", description="Resolve and maintain hierarchies on Spark.")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-
-    def add_command(name: str, job: Callable) -> argparse.ArgumentParser:
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        # A job's first parameter is the session or the input stream, which is not an option.
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            given = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-            flag = f"--{parameter.name.replace('_', '-')}"
-            typed = _OPTIONS_BY_TYPE.get(parameter.annotation, {})
-            command.add_argument(flag, help=_HELP.get(parameter.name), **given, **typed)
-        return command
-
     for name, job in BATCH_JOBS.items():
-        add_command(name, job)
+        add_command(commands.add_parser, name, job, _HELP)
     for name, (job, schema) in STREAMING_JOBS.items():
-        command = add_command(name, job)
+        command = add_command(commands.add_parser, name, job, _HELP)
         command.add_argument("--source", required=True, help="the folder to watch")
         if name not in ORDERED_JOBS:
             command.add_argument("--files-per-batch", type=int, help="take at most this many files at a time")
