@@ -54,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts give no words and go. A repeated row counts each time.
     """
-    return plan_mix(docs, rotating_weights, UPSAMPLING).documents(docs)
+    return plan_mix(docs, rotating_weights(), UPSAMPLING).documents(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:

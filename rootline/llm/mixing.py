@@ -5,32 +5,37 @@ shard draws from a multinomial how many of its slots go to each source. A source
 block that a pseudorandom permutation puts n-th, with a new permutation for each epoch, so no block comes
 twice before all have come once. Slots and blocks then meet in a join on the block's index.
 
-Nothing depends on how the input is partitioned, and no source is ever gathered in one place.
+Nothing depends on how the input is partitioned. No source is ever gathered in one place, and neither is
+the list of sources, so a source may be as fine as a web site.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from functools import partial
+from itertools import count
+from math import gcd
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rootline.llm.batches import bounds_of, portions, split_words
 from rootline.llm.documents import WORD, document_key, numbered_copies, packed, whole_text, with_new_text, words_of
 from rootline.llm.scratch import stored
 from rootline.plans import settings
-from rootline.plans.checkpoints import checkpoint
+from rootline.plans.checkpoints import Measured, checkpoint
 from rootline.plans.joins import lookup
+from rootline.plans.ordering import KeyOrder
 
-# Weights by source, or a function from the sorted sources (null last) to their weights.
-Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
+# Weights by source, as a mapping or as (source, weight) rows, or an expression over the columns source,
+# source_size and source_no. The last numbers the sources from 0 by code point, a null one coming last.
+Weights = Mapping[str | None, float] | DataFrame | Column
 
-MOST_SOURCES = 10_000
-
-_MOST_SHARD_GROUPS = 1_024
+_DRAWS_AT_ONCE = 1 << 16
+_GOLDEN_SECTION = (5**0.5 - 1) / 2
+_SHARDS_PER_GROUP = 64
+# Weights are added up as decimals, so that no order of summation changes a target.
+_WEIGHT = "decimal(28, 12)"
 _PORTION_BYTES = 1 << 22
 _ROW = ["doc", "copy"]
 _SLOTS = "shard BIGINT, slot BIGINT, source_no BIGINT, epoch BIGINT, block BIGINT, n_words BIGINT"
@@ -57,7 +62,7 @@ class Mix:
     """
 
     recipe: Recipe
-    sources: DataFrame
+    sources: Measured
     placed: DataFrame
     slots: DataFrame
 
@@ -82,7 +87,7 @@ class Mix:
         """Each input row's ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and the words ``taken``."""
         taken = self.pieces().groupBy(*_ROW).agg(F.sum("n_words").alias("taken"))
         rows = self.placed.join(taken, _ROW, "left")
-        rows = lookup(rows, checkpoint(self.sources), ["source_no"], skewed_like=self.placed)
+        rows = lookup(rows, self.sources, ["source_no"], skewed_like=self.placed)
         return rows.selectExpr("doc.doc_id", "source", "size", "source_size", "target", "coalesce(taken, 0) AS taken")
 
     def blocks(self, docs: DataFrame) -> DataFrame:
@@ -120,43 +125,58 @@ def plan_mix(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> Mi
     A null source is one of its own, and one without a weight gives nothing. A null or empty text has the
     size 0 and is never taken. A repeated row counts each time, and each copy is drawn on its own.
     A long text spans many blocks, other columns are ignored, and no rows give an empty mix.
-    One total per source is collected, so more than ``MOST_SOURCES`` are refused.
+    Weights count to twelve decimals, those of a source that is listed twice add up, and a negative one is refused.
     """
-    spark = docs.sparkSession
     texts = docs.select(document_key("source"), whole_text().alias("text"))
     sizes = texts.mapInArrow(_count_words, f"{texts.select('doc').schema.toDDL()}, size BIGINT")
     sized = stored(sizes.groupBy("doc", "size").agg(F.count("*").alias("copies")), "document-sizes")
-    totals = dict(sized.groupBy("doc.source").agg(F.expr("sum(size * copies)")).limit(MOST_SOURCES + 1).collect())
-    if len(totals) > MOST_SOURCES:
-        raise ValueError(f"A mix can have at most {MOST_SOURCES} sources")
-
-    names = sorted(totals, key=lambda name: (name is None, name))
-    source_sizes = [totals[name] for name in names]
-    shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
-    targets = source_targets(source_sizes, shares, recipe.scale, recipe.max_epochs)
-    columns = {"source_no": range(len(names)), "source": names, "source_size": source_sizes, "target": targets}
-    types = zip(columns, (pa.int64(), pa.string(), pa.int64(), pa.float64()), strict=True)
-    sources = spark.createDataFrame(pa.table(columns, pa.schema(types)))
-
-    streams = _Streams(np.array(source_sizes, np.int64), np.rint(targets).astype(np.int64), recipe)
-    groups = spark.createDataFrame(streams.shard_groups())
-    spread = groups.repartition(settings.shuffle_partitions(spark), "first_shard")
-    slots = stored(spread.mapInArrow(partial(_fill_shards, streams=streams), _SLOTS), "slots")
+    totals = sized.groupBy("doc.source").agg(F.expr("sum(size * copies) AS source_size"))
+
+    # All sources form one sequence, which is cut into ranges once it is too long for a task.
+    totals = checkpoint(totals.selectExpr("*", "0 AS sequence", "coalesce('0' || source, '1') AS sort_key"))
+    by_name = KeyOrder.of(totals, "sequence", "sort_key")
+    numbered = by_name.running_total(totals.df, "source_no", F.lit(1)).withColumn("source_no", F.expr("source_no - 1"))
+    targets = source_targets(_weighted(numbered, weights), recipe.scale, recipe.max_epochs)
+    owing = by_name.running_total(_with_quotas(targets, recipe.block_words), "quotas_so_far", F.col("quota"))
+    owing = checkpoint(owing, n_slots="coalesce(sum(quota), 0)")
+
+    sources = owing.select("source_no", "source", "source_size", "target")
+    slots = stored(_slots(owing.df, owing.metrics["n_slots"], recipe), "slots")
     placed = stored(_laid_end_to_end(numbered_copies(sized), sources, recipe.seed), "placed")
     return Mix(recipe, sources, placed, slots)
 
 
-def source_targets(sizes: Sequence[int], weights: Sequence[float], scale: float, max_epochs: float) -> list[float]:
-    """Share ``scale`` times all words by weight. What a source cannot give in ``max_epochs`` goes to the others."""
-    if any(weight < 0 for weight in weights):
+def source_targets(sources: DataFrame, scale: float, max_epochs: float) -> DataFrame:
+    """Add to each ``(source_size, weight)`` row its ``target``, a share by weight of ``scale`` times all words.
+
+    What a source cannot give in ``max_epochs`` goes to the others. That is repeated until no further source
+    runs out, and each round collects only three sums.
+    """
+    weight, most = F.col("weight").cast("double"), float(max_epochs) * F.col("source_size")
+    weighted = checkpoint(
+        sources.withColumn("weight", F.coalesce(F.col("weight").cast(_WEIGHT), F.lit(0))),
+        all_words="coalesce(sum(source_size), 0)",
+        all_weight="double(coalesce(sum(weight), 0))",
+        n_weighted="count_if(weight > 0)",
+        n_negative="count_if(weight < 0)",
+    )
+    if weighted.metrics["n_negative"]:
         raise ValueError("Weights must not be negative")
-    targets = [0.0] * len(sizes)
-    words_left, weight_left = Fraction(scale) * sum(sizes), sum(map(Fraction, weights))
-    weighted = [(number, Fraction(weight)) for number, weight in enumerate(weights) if weight]
-    for number, weight in sorted(weighted, key=lambda source: sizes[source[0]] / source[1]):
-        target = min(words_left * weight / weight_left, Fraction(max_epochs) * sizes[number])
-        targets[number], words_left, weight_left = float(target), words_left - target, weight_left - weight
-    return targets
+    words_left = wanted = float(scale) * weighted.metrics["all_words"]
+    n_open, open_weight = weighted.metrics["n_weighted"], weighted.metrics["all_weight"]
+    while n_open:
+        is_open, n_before = words_left * weight / open_weight < most, n_open
+        sums = weighted.df.where(weight > 0).agg(
+            F.count_if(is_open),
+            F.sum(F.when(is_open, F.col("weight")).otherwise(0)).cast("double"),
+            F.sum(F.when(is_open, 0).otherwise(F.col("source_size"))),
+        )
+        n_open, open_weight, exhausted_size = sums.first()
+        words_left = wanted - max_epochs * exhausted_size
+        if n_open >= n_before:
+            break
+    share = F.least(words_left * weight / open_weight, most) if n_open else most
+    return weighted.df.withColumn("target", F.when(weight > 0, share).otherwise(0.0))
 
 
 def draw_counts(quotas: np.ndarray, sizes: Sequence[int], random: np.random.Generator) -> Iterator[np.ndarray]:
@@ -200,56 +220,74 @@ def _scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
-@dataclass(frozen=True)
-class _Streams:
-    """The words that each source has, and those that it is to give."""
+def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
+    if isinstance(weights, Column):
+        return sources.withColumn("weight", weights)
+    if isinstance(weights, Mapping):
+        names, shares = pa.array(list(weights), pa.string()), pa.array(list(weights.values()), pa.float64())
+        weights = sources.sparkSession.createDataFrame(pa.table({"source": names, "weight": shares}))
+    given = weights.groupBy(F.col("source").cast("string").alias("listed"))
+    given = given.agg(F.sum(F.col("weight").cast(_WEIGHT)).alias("weight"))
+    return sources.join(given, F.col("source").eqNullSafe(F.col("listed")), "left").drop("listed")
 
-    sizes: np.ndarray
-    targets: np.ndarray
-    recipe: Recipe
 
-    def shard_groups(self) -> pa.Table:
-        """Divide the shards into a bounded number of groups, each with its own share of every source's draws."""
-        epochs, rest = np.divmod(self.targets, np.maximum(self.sizes, 1))
-        quotas = epochs * self._blocks_for(self.sizes) + self._blocks_for(rest)
-        n_slots, shard_blocks = int(quotas.sum()), self.recipe.shard_blocks
-        group_slots = shard_blocks * max(1, -(-n_slots // (shard_blocks * _MOST_SHARD_GROUPS)))
-        groups, drawn = [], np.zeros_like(quotas)
-        for counts in draw_counts(quotas, _parts(n_slots, group_slots), np.random.default_rng(self.recipe.seed)):
-            groups.append({"first_shard": drawn.sum() // shard_blocks, "drawn": drawn, "quotas": counts})
-            drawn = drawn + counts
-        numbers = pa.list_(pa.int64())
-        return pa.Table.from_pylist(groups, pa.schema({"first_shard": pa.int64(), "drawn": numbers, "quotas": numbers}))
-
-    def blocks_of(self, sources: np.ndarray, draws: np.ndarray) -> dict[str, np.ndarray]:
-        """What the numbered draws take from their sources. A short block is the last of its epoch."""
-        sizes, length = self.sizes[sources], self.recipe.block_words
-        epochs, ranks = np.divmod(draws, self._blocks_for(sizes))
-        keys = _scrambled((sources << 32 | epochs).astype(np.uint64)) + self.recipe.seed
-        blocks, is_full = ranks.copy(), ranks < sizes // length
-        blocks[is_full] = permuted(ranks[is_full], sizes[is_full] // length, keys[is_full])
-        words_left = np.minimum(sizes, self.targets[sources] - epochs * sizes) - ranks * length
-        return {"source_no": sources, "epoch": epochs, "block": blocks, "n_words": np.minimum(words_left, length)}
-
-    def _blocks_for(self, n_words: np.ndarray) -> np.ndarray:
-        return -(-n_words // self.recipe.block_words)
-
-
-def _parts(total: int, size: int) -> list[int]:
-    return [min(size, total - first) for first in range(0, total, size)]
-
-
-def _fill_shards(batches: Iterator[pa.RecordBatch], streams: _Streams) -> Iterator[pa.RecordBatch]:
-    for group in (row for batch in batches for row in batch.to_pylist()):
-        drawn, quotas = np.array(group["drawn"]), np.array(group["quotas"])
-        random = np.random.default_rng([streams.recipe.seed, 1, group["first_shard"]])
-        shards = draw_counts(quotas, _parts(quotas.sum(), streams.recipe.shard_blocks), random)
-        for shard, counts in enumerate(shards, group["first_shard"]):
-            sources = np.repeat(np.arange(len(counts)), counts)
-            draws = (drawn - bounds_of(counts)[:-1])[sources] + np.arange(len(sources))
-            places = {"shard": np.full(len(sources), shard), "slot": random.permutation(len(sources))}
-            yield pa.record_batch(places | streams.blocks_of(sources, draws))
-            drawn = drawn + counts
+def _with_quotas(targets: DataFrame, length: int) -> DataFrame:
+    """Add the whole words that each source is ``to_give``, and the ``quota`` of blocks that hold them."""
+
+    def blocks_for(words: str) -> str:
+        return f"(({words} + {length - 1}) DIV {length})"
+
+    quota = f"(to_give DIV source_size) * {blocks_for('source_size')} + {blocks_for('to_give % source_size')}"
+    rounded = targets.withColumn("to_give", F.rint("target").cast("bigint"))
+    return rounded.selectExpr("*", f"if(to_give > 0, {quota}, 0) AS quota")
+
+
+def _slots(owing: DataFrame, n_slots: int, recipe: Recipe) -> DataFrame:
+    """Deal all draws out to groups of shards, and fill each group in a task.
+
+    A stride near the golden section visits every slot once, and spreads any source evenly over the groups.
+    A group has a fixed number of slots, which bounds its sources however many there are in all.
+    """
+    stride = next(step for step in count(max(1, int(n_slots * _GOLDEN_SECTION))) if gcd(step, n_slots) == 1)
+    runs = owing.where("quota > 0").selectExpr("*", f"explode(sequence(0, quota - 1, {_DRAWS_AT_ONCE})) AS run")
+    spread = runs.repartition(settings.shuffle_partitions(owing.sparkSession), "source_no", "run")
+    draws = spread.selectExpr("*", f"explode(sequence(run, least(run + {_DRAWS_AT_ONCE}, quota) - 1)) AS draw")
+    dealt_to = f"CAST(quotas_so_far - quota + draw AS DECIMAL(18, 0)) * {stride}BD % {max(1, n_slots)}BD"
+    first_shard = f"({dealt_to}) DIV {_SHARDS_PER_GROUP * recipe.shard_blocks} * {_SHARDS_PER_GROUP} AS first_shard"
+    dealt = draws.selectExpr(first_shard, "source_no", "draw", "source_size", "to_give")
+
+    def fill(group: pa.Table) -> pa.Table:
+        return _fill_shards(group, recipe)
+
+    return dealt.groupBy("first_shard").applyInArrow(fill, _SLOTS)
+
+
+def _fill_shards(group: pa.Table, recipe: Recipe) -> pa.Table:
+    """Draw how many slots of each shard go to each source, and give them that source's next draws."""
+    group = group.sort_by([("source_no", "ascending"), ("draw", "ascending")])
+    first_shard = group["first_shard"][0].as_py()
+    _, next_rows, quotas = np.unique(group["source_no"], return_index=True, return_counts=True)
+    random = np.random.default_rng([recipe.seed, 1, first_shard])
+    sizes = [min(recipe.shard_blocks, len(group) - first) for first in range(0, len(group), recipe.shard_blocks)]
+    shards = []
+    for shard, counts in enumerate(draw_counts(quotas, sizes, random), first_shard):
+        rows = np.repeat(next_rows - bounds_of(counts)[:-1], counts) + np.arange(counts.sum())
+        places = {"shard": np.full(len(rows), shard), "slot": random.permutation(len(rows))}
+        shards.append(pa.record_batch(places | _blocks_of(group.take(rows), recipe)))
+        next_rows += counts
+    return pa.Table.from_batches(shards)
+
+
+def _blocks_of(draws: pa.Table, recipe: Recipe) -> dict[str, np.ndarray]:
+    """What the numbered draws take from their sources. A short block is the last of its epoch."""
+    sources, sizes, to_give = (draws[name].to_numpy() for name in ("source_no", "source_size", "to_give"))
+    length = recipe.block_words
+    epochs, ranks = np.divmod(draws["draw"].to_numpy(), -(-sizes // length))
+    keys = _scrambled((sources << 32 | epochs).astype(np.uint64)) + recipe.seed
+    blocks, is_full = ranks.copy(), ranks < sizes // length
+    blocks[is_full] = permuted(ranks[is_full], sizes[is_full] // length, keys[is_full])
+    words_left = np.minimum(sizes, to_give - epochs * sizes) - ranks * length
+    return {"source_no": sources, "epoch": epochs, "block": blocks, "n_words": np.minimum(words_left, length)}
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,9 +295,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc": batch["doc"], "size": np.diff(split_words(batch["text"])[1])})
 
 
-def _laid_end_to_end(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+def _laid_end_to_end(sized: DataFrame, sources: Measured, seed: int) -> DataFrame:
     """Add each row's ``offset`` in its source, by a prefix sum over ranges of its hash and within each."""
-    numbers = checkpoint(sources.select(F.struct("source").alias("name"), "source_no"))
+    numbers = sources.select(F.struct("source").alias("name"), "source_no")
     range_bits = settings.spread(sized.sparkSession).bit_length()
     ranked = sized.withColumns({"name": F.struct("doc.source"), "rank": F.xxhash64(*_ROW, F.lit(seed))})
     ranked = lookup(ranked, numbers, ["name"]).withColumn("range", F.shiftright("rank", 64 - range_bits))

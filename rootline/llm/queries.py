@@ -1,7 +1,6 @@
 """Ready-made ``(spark, data_dir)`` runs of the corpus operators, with digests in place of their long outputs."""
 
 from collections.abc import Sequence
-from itertools import cycle, islice
 from math import log10
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,9 +33,9 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "benchmark"))
 
 
-def rotating_weights(sources: Sequence[str | None]) -> list[int]:
-    """The weights 3, 1, 2, 3, 1, 2 and so on."""
-    return list(islice(cycle((3, 1, 2)), len(sources)))
+def rotating_weights() -> Column:
+    """The weights 3, 1, 2, 3, 1, 2 and so on, for the sources in the order of their names."""
+    return F.expr("array(3, 1, 2)[int(source_no % 3)]")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +154,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
-    mix = plan_mix(read_documents(spark, data_dir), rotating_weights, UPSAMPLING)
+    mix = plan_mix(read_documents(spark, data_dir), rotating_weights(), UPSAMPLING)
     return mix.usage().select("doc_id", "size", "source_size", "target", "taken", "source")
 
 

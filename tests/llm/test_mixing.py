@@ -5,9 +5,13 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rootline.llm import documents as helpers
+from rootline.llm import mixing
 from rootline.llm.mixing import Recipe, draw_counts, permuted, plan_mix, source_targets
+from rootline.llm.queries import rotating_weights
+from rootline.plans import settings
 from tests.comparison import rows_of
 from tests.conftest import session_settings
 from tests.llm.corpora import documents
@@ -29,9 +33,46 @@ def docs(spark):
     return documents(spark, rows + rows[:3])
 
 
-def test_targets_are_capped_and_reshared():
-    assert source_targets([10, 100, 1_000, 50], [1, 1, 1, 0], 1.0, 2) == [20, 200, 940, 0]
-    assert source_targets([10, 0], [1, 1], 5.0, 2) == [20, 0]
+@pytest.mark.parametrize(
+    "scale, expected",
+    [(1.0, [(10, 1, 20), (50, 0, 0), (100, 1, 200), (1_000, 1, 940)]), (5.0, [(0, 1, 0), (10, 1, 20)])],
+)
+def test_targets_are_capped_and_reshared(spark, scale, expected):
+    sources = spark.createDataFrame([row[:2] for row in expected], "source_size BIGINT, weight INT")
+    assert rows_of(source_targets(sources, scale, 2)) == expected
+
+
+def test_weights_may_be_a_table_or_an_expression_but_not_negative(spark):
+    docs = documents(spark, [(1, "word " * 100, "en", "a"), (2, "word " * 400, "en", None)])
+    listed = spark.createDataFrame([("a", 1), (None, 1), (None, 1), ("absent", 9)], "source STRING, weight INT")
+    for weights in (listed, F.sqrt("source_size")):
+        sources = plan_mix(docs, weights, Recipe(scale=0.6)).sources.df
+        assert dict(sources.select("source", "target").collect()) == {"a": 100, None: 200}
+    with pytest.raises(ValueError, match="negative"):
+        plan_mix(docs, {"a": -1})
+
+
+def test_very_many_sources_beside_a_hot_one_all_give_their_targets(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_DRAWS_AT_ONCE", 100)
+    source = "if(id % 3 = 0, NULL, concat('site-', id)) AS source"
+    docs = spark.range(36_000).selectExpr("id AS doc_id", "repeat('word ', int(id % 23)) AS text", source)
+    with session_settings(spark, {settings.BROADCAST_BYTES: "-1"}):
+        mix = plan_mix(docs, rotating_weights(), Recipe(scale=1.5, block_words=8, shard_blocks=100))
+        taken = mix.usage().groupBy("source", "source_size", "target").sum("taken").collect()
+
+    # Every site runs out, so the rest falls to the null source.
+    sizes = {name: size for name, size, _, _ in taken}
+    expected = {name: 2 * size for name, size in sizes.items() if name}
+    expected[None] = 1.5 * sum(sizes.values()) - sum(expected.values())
+    assert len(expected) == 24_001
+    assert all((target, words) == (expected[name], round(expected[name])) for name, _, target, words in taken)
+    names = [name for _, name in rows_of(mix.sources.df.select("source_no", "source"))]
+    assert names == [*sorted(filter(None, sizes)), None]
+
+    slots = rows_of(mix.slots.select("shard", "slot", "source_no"))
+    assert [slot[:2] for slot in slots] == [divmod(n, 100) for n in range(len(slots))]
+    is_hot = np.array([names[slot[2]] is None for slot in slots])
+    assert [part.mean() for part in np.array_split(is_hot, 8)] == pytest.approx([is_hot.mean()] * 8, rel=0.1)
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 64, 65, 10_000])
