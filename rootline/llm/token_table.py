@@ -25,6 +25,8 @@ from rootline.plans import settings
 from rootline.plans.checkpoints import checkpoint
 from rootline.plans.joins import lookup
 
+# Shards are cut by the id and then by so many leading characters, so that a hot or null id fills several.
+_CUTTING_CHARS = 64
 _ENCODED = "offset BIGINT, n_tokens BIGINT, ids_crc32 BIGINT, token_ids ARRAY<INT>"
 _OWN_COLUMNS = {"doc_id", "text", "shard", "shard_start", "offset", "start", "n_tokens", "ids_crc32", "token_ids"}
 
@@ -83,7 +85,8 @@ def write_token_table(
             offset += len(ids)
 
     texts = docs.select(doc_id(), *metadata, whole_text().alias("text"))
-    shards = texts.repartitionByRange(settings.shuffle_partitions(spark), "doc_id")
+    opening = F.left("text", F.lit(_CUTTING_CHARS))
+    shards = texts.repartitionByRange(settings.shuffle_partitions(spark), "doc_id", opening)
     ordered = shards.sortWithinPartitions("doc_id", "text")
     schema = f"{texts.drop('text').schema.toDDL()}, {_ENCODED}"
     encoded = ordered.mapInArrow(encode, schema).withColumn("shard", F.spark_partition_id())

@@ -59,6 +59,14 @@ def test_the_files_are_ordered_and_laid_out_as_asked(spark, tmp_path, encoding,
     assert "EqualTo(doc_id,500)" in plan and "token_ids" not in plan
 
 
+def test_rows_without_an_id_fill_several_shards_in_the_order_of_their_texts(spark, tmp_path):
+    texts = [prose(Random(n), 30) for n in range(400)]
+    write_token_table(documents(spark, [(None, text) for text in texts]), str(tmp_path))
+    shards = [pq.read_table(file)["token_ids"].to_pylist() for file in sorted((tmp_path / "documents").glob("part-*"))]
+    assert max(map(len, shards)) < 0.6 * len(texts)
+    assert [ids[:-1] for shard in shards for ids in shard] == list(brute_force.token_ids(sorted(texts)))
+
+
 def test_altered_ids_are_noticed(spark, tmp_path):
     write_token_table(documents(spark, [(1, "some words")]), f"{tmp_path}/sound")
     # This copy is corrupted on purpose.
