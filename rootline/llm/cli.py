@@ -13,6 +13,8 @@ JOBS = {
     "filter-quality": jobs.filter_quality,
     "deduplicate": jobs.deduplicate,
     "decontaminate": jobs.decontaminate,
+    "cut-benchmark": jobs.cut_benchmark,
+    "index-batch": jobs.index_batch,
     "cut-repeats": jobs.cut_repeats,
     "redact": jobs.redact,
     "train-languages": jobs.train_languages,
@@ -33,10 +35,11 @@ _HELP = {
     "window": "the consecutive words that count as a hit",
     "percent": "the share of hit words from which a document goes",
     "min_length": "the fewest bytes that count as a repeat",
+    "index": "the folder of a suffix index; cut-repeats needs the documents of all its batches as source",
     "seeds": "a Parquet table of further known identifiers, as kind and value",
     "model": "the output of the training command",
     "table_bits": "the model has two to this power buckets of 64 bytes",
-    "weights": 'JSON such as {"web": 3, "books": 2}; other sources are left out',
+    "weights": 'JSON such as {"web": 3, "books": 2}, or a Parquet table of source and weight; others are left out',
     "scale": "the words of the mix, as a multiple of those of the corpus",
     "max_epochs": "the most passes through one source",
     "tokenizer_file": "by default byte_bpe_50k.json in TOKENIZER_DIR",

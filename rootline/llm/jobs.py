@@ -4,11 +4,10 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rootline.llm import context_mixing, decontamination, language, model_files, simhash, suffix_index
+from rootline.llm import context_mixing, decontamination, language, model_files, repeats, simhash, suffix_index
 from rootline.llm.mixing import Recipe, plan_mix
 from rootline.llm.personal_data import redact_personal_data
 from rootline.llm.quality import assess_quality, filter_by_quality
-from rootline.llm.repeats import remove_repeated_passages
 from rootline.llm.scratch import frugally
 from rootline.llm.token_counts import count_document_tokens, list_token_files
 from rootline.llm.token_table import write_token_table
@@ -45,9 +44,31 @@ def decontaminate(
         _write(decontamination.drop_contaminated(docs, items, window, percent), output)
 
 
-def cut_repeats(spark: SparkSession, source: str, output: str, min_length: int = suffix_index.MIN_LENGTH) -> None:
-    """Write each document's repeated spans, and the bytes that are left without them."""
-    _write(remove_repeated_passages(spark.read.parquet(source), min_length), output)
+def cut_benchmark(
+    spark: SparkSession, source: str, benchmark: str, output: str, window: int = decontamination.WINDOW
+) -> None:
+    """Keep all documents, but take out the passages that repeat a benchmark."""
+    docs, items = spark.read.parquet(source), spark.read.parquet(benchmark)
+    _write(decontamination.cut_benchmark_passages(docs, items, window), output)
+
+
+def index_batch(spark: SparkSession, source: str, index: str, min_length: int = suffix_index.MIN_LENGTH) -> None:
+    """Add new documents to a suffix index, without reading the earlier ones again."""
+    suffix_index.SuffixIndex(spark, index, min_length).add(spark.read.parquet(source))
+
+
+def cut_repeats(
+    spark: SparkSession, source: str, output: str, min_length: int = suffix_index.MIN_LENGTH, index: str | None = None
+) -> None:
+    """Write each document's repeated spans, and the bytes that are left without them.
+
+    With ``index``, the source has to hold all the batches that were added to it, and nothing else.
+    """
+    docs = spark.read.parquet(source)
+    if index:
+        _write(repeats.cut_repeats(docs, suffix_index.SuffixIndex(spark, index, min_length)), output)
+    else:
+        _write(repeats.remove_repeated_passages(docs, min_length), output)
 
 
 def redact(spark: SparkSession, source: str, output: str, seeds: str | None = None) -> None:
@@ -91,7 +112,8 @@ def mix(
 ) -> None:
     """Repeat or thin out the documents until every source has its share of the words."""
     docs = spark.read.parquet(source)
-    planned = plan_mix(docs, json.loads(weights), Recipe(scale, max_epochs, seed=seed))
+    shares = json.loads(weights) if weights.lstrip().startswith("{") else spark.read.parquet(weights)
+    planned = plan_mix(docs, shares, Recipe(scale, max_epochs, seed=seed))
     _write(planned.usage() if report else planned.documents(docs), output)
 
 

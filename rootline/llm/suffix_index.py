@@ -127,8 +127,10 @@ class SuffixIndex:
             self._batches.write(number, outputs)
 
     def matches(self) -> DataFrame:
-        """``(doc_id, offset)`` of every indexed suffix whose head also starts elsewhere."""
+        """``(doc_id, offset)`` of every indexed suffix whose head also starts elsewhere. Needs a first batch."""
         folders = [f"{self._batches.path(number)}/matches" for number in self._batches.numbers()]
+        if not folders:
+            raise ValueError(f"The index has no batch yet: {self._batches.path(0)} is missing")
         return self.spark.read.schema("doc_id BIGINT, offset INT").parquet(*folders)
 
     def _sorted(self, suffixes: DataFrame) -> DataFrame:

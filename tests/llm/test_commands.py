@@ -56,14 +56,32 @@ def test_repeats_are_cut(spark, run):
     assert rows_of(spark.read.parquet(run("cut-repeats")).where("size(spans) > 0").select("doc_id")) == [(0,), (3,)]
 
 
+def test_an_index_grows_from_run_to_run(spark, run, tmp_path_factory):
+    index = f"{tmp_path_factory.mktemp('growing')}/index"
+    with pytest.raises(ValueError, match="no batch"):
+        run("cut-repeats", "--index", index)
+    for rows in (ROWS[:2], ROWS[2:]):
+        batch = write_corpus(tmp_path_factory.mktemp("batch"), rows, [])
+        cli.main(["index-batch", "--source", f"{batch}/documents.parquet", "--index", index], spark)
+    cut = spark.read.parquet(run("cut-repeats", "--index", index))
+    assert rows_of(cut.where("size(spans) > 0").select("doc_id")) == [(0,), (3,)]
+
+
+def test_benchmark_passages_are_cut(spark, run, folder):
+    cut = spark.read.parquet(run("cut-benchmark", "--benchmark", f"{folder}/benchmark.parquet"))
+    assert [row[:2] for row in rows_of(cut)] == [(n, "" if n == 5 else text) for n, text, *_ in ROWS]
+
+
 def test_personal_data_is_redacted(spark, run):
     texts = [row[1] for row in rows_of(spark.read.parquet(run("redact")))]
     assert texts == [row[1].replace("jo@example.com", "[EMAIL]") for row in ROWS]
 
 
-def test_a_mix_holds_the_weighted_sources(spark, run):
-    mixed = spark.read.parquet(run("mix", "--weights", '{"books": 1}', "--max-epochs", "3.0"))
-    assert [row[:4] for row in rows_of(mixed)] == [ROWS[7]] * 3
+def test_a_mix_holds_the_weighted_sources(spark, run, tmp_path):
+    spark.sql("SELECT 'books' AS source, 1 AS weight").write.parquet(f"{tmp_path}/weights")
+    for weights in ('{"books": 1}', f"{tmp_path}/weights"):
+        mixed = spark.read.parquet(run("mix", "--weights", weights, "--max-epochs", "3.0"))
+        assert [row[:4] for row in rows_of(mixed)] == [ROWS[7]] * 3
 
 
 def test_tokens_are_written_and_counted(spark, run, tmp_path):
