@@ -38,7 +38,7 @@ _HELP = {
     "index": "the folder of a suffix index; cut-repeats needs the documents of all its batches as source",
     "seeds": "a Parquet table of further known identifiers, as kind and value",
     "model": "the output of the training command",
-    "table_bits": "the model has two to this power buckets of 64 bytes",
+    "table_bits": "two to this power contexts of 72 bytes are broadcast; the others are joined",
     "weights": 'JSON such as {"web": 3, "books": 2}, or a Parquet table of source and weight; others are left out',
     "scale": "the words of the mix, as a multiple of those of the corpus",
     "max_epochs": "the most passes through one source",

@@ -2,7 +2,7 @@
 
 A text is predicted bit by bit, in three steps:
 
-1. Several *predictors* each hash the last few bytes, and give the odds of the next bit from what followed
+1. Several *predictors* each take the last few bytes, and give the odds of the next bit from what followed
    that context in the training corpus.
 2. A *mixer* adds up their log-odds with weights. A *gate* picks the set of weights, by how many of the
    contexts are known and by which half of the byte is being coded.
@@ -11,11 +11,14 @@ A text is predicted bit by bit, in three steps:
 The counts behind the predictors are sums, so all training texts are counted in parallel. The weights and
 gains are learned online: they start alike for every text, and take a gradient step after each stretch
 of it. No bit is predicted with knowledge of itself, and no text's score depends on its neighbours.
+
+Every context has a row of its own in a Spark table, which grows with the corpus. The most frequent ones are
+broadcast, and each text gets the others that it needs by a join, so the size of the broadcast changes no score.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from math import log
 
 import numpy as np
@@ -23,22 +26,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rootline.llm.batches import HIGHEST_ORDER, bounds_of, byte_grams, bytes_of, eight_byte_windows, portions
+from rootline.llm.batches import HIGHEST_ORDER, bounds_of, byte_grams, bytes_of, portions, tally
 from rootline.llm.documents import document_key, whole_text
-from rootline.llm.scratch import frugally
+from rootline.llm.scratch import stored
 
 ORDERS = (1, 2, 3, 5)
 TABLE_BITS = 19
 
-# No UTF-8 text holds this byte, so it marks the end. The start is padded as in ``batches.byte_grams``.
+# No UTF-8 text holds this byte, so it marks the end.
 _END = b"\xff"
-_START = bytes(6) + b"\x01"
-_SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
-# A bucket serves one context and half a byte. Log-odds are stored in whole steps of this size.
+# A context predicts half a byte. Log-odds are stored in whole steps of this size.
 _NIBBLES = 16
 _ODDS_STEP = 1 / 12
 _PRIOR_COUNT = 0.15
-_PAGE_SLOTS = 1 << 13
+_FETCHED = "ARRAY<STRUCT<slot: BIGINT, odds: BINARY>>"
+_GRAMS_HELD = 1 << 20
+_ROWS_AT_ONCE = 1 << 16
 _TEXTS_AT_ONCE = 48
 _PORTION_BYTES = 1 << 22
 _CONFIDENCE_BANDS = 11
@@ -56,43 +59,83 @@ class Adaptation:
 
 
 @dataclass(frozen=True)
-class ContextModel:
-    """The predictors of contexts of ``orders`` bytes.
+class Predictors:
+    """The part of a model that is held in memory, with ``contexts`` ascending.
 
-    ``odds[bucket, nibble]`` has the log-odds in favour of each of that nibble's four bits. All four are
-    zero if and only if the bucket was never seen.
+    ``odds[row, nibble]`` packs the log-odds in favour of each of that nibble's four bits into one number,
+    which is never zero for a context that was seen.
     """
 
     orders: Sequence[int]
+    contexts: np.ndarray
     odds: np.ndarray
 
-    def bits(self, texts: Sequence[bytes], adaptation: Adaptation = Adaptation()) -> np.ndarray:
-        """The code length of each byte string. Strings of similar length are coded side by side."""
-        bits = np.zeros(len(texts))
-        longest_first = np.argsort([-len(text) for text in texts])
+    def missing(self, texts: pa.Array) -> pa.Array:
+        """For each text, the list of its distinct slots whose contexts are not held here."""
+        grams, numbers, bounds = _numbered_grams(texts, max(self.orders))
+        slots = np.concatenate([_slots(grams, order) for order in self.orders], axis=1)
+        is_missing = np.column_stack([_places(self.contexts, column >> 4) < 0 for column in slots.T])
+        places = np.flatnonzero(is_missing.any(axis=1)[numbers])
+        rows, columns = is_missing[numbers[places]].nonzero()
+        distinct, slot_numbers = np.unique(slots[numbers[places[rows]], columns], return_inverse=True)
+        owners = np.searchsorted(bounds, places, "right")[rows] - 1
+        pairs, _ = np.unique(owners << 32 | slot_numbers, return_counts=True)
+        offsets = np.searchsorted(pairs >> 32, np.arange(len(bounds))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, distinct[pairs & 0xFFFFFFFF])
+
+    def look_up(self, grams: np.ndarray, fetched: pa.StructArray) -> np.ndarray:
+        """The packed odds by gram, predictor and half of the byte, from here or from the ``fetched`` slots."""
+        fetched_slots, firsts = np.unique(fetched.field("slot").to_numpy(), return_index=True)
+        fetched_odds = bytes_of(fetched.field("odds"))[0].view(np.uint32)[firsts] if len(fetched) else firsts
+        by_gram = np.empty((len(grams), len(self.orders), 2), np.uint32)
+        for column, order in enumerate(self.orders):
+            slots = pa.array(_slots(grams, order).ravel()).dictionary_encode()
+            distinct = slots.dictionary.to_numpy()
+            rows, odds = _places(self.contexts, distinct >> 4), np.zeros(len(distinct), np.uint32)
+            is_held = rows >= 0
+            odds[is_held] = self.odds[rows[is_held], distinct[is_held] & 15]
+            odds[~is_held] = np.append(fetched_odds, 0)[_places(fetched_slots, distinct[~is_held])]
+            by_gram[:, column] = odds.take(slots.indices.to_numpy()).reshape(-1, 2)
+        return by_gram
+
+
+@dataclass(frozen=True)
+class Coder:
+    """Predictors, with the mixer's ``weights`` and the refiner's ``gains`` from which every text starts."""
+
+    predictors: Predictors
+    weights: np.ndarray
+    gains: np.ndarray
+    adaptation: Adaptation
+
+    def code(self, texts: pa.Array, fetched: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's code length, and its last weights and gains. Texts of similar length are coded side by side."""
+        grams, numbers, bounds = _numbered_grams(texts, max(self.predictors.orders))
+        odds, lengths = self.predictors.look_up(grams, fetched), np.diff(bounds)
+        bits, weights, gains = (np.zeros((len(texts), *shape)) for shape in ((), self.weights.shape, self.gains.shape))
+        longest_first = np.argsort(-lengths)
         for first in range(0, len(texts), _TEXTS_AT_ONCE):
             rows = longest_first[first : first + _TEXTS_AT_ONCE]
-            bits[rows] = self._code([texts[row] for row in rows], adaptation)
-        return bits
+            bits[rows], weights[rows], gains[rows] = self._code(odds, numbers, bounds[rows, None], lengths[rows])
+        return bits, weights, gains
 
-    def _code(self, texts: Sequence[bytes], adaptation: Adaptation) -> np.ndarray:
+    def _code(
+        self, odds: np.ndarray, numbers: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Arrays are indexed by text, then predictor, bit of the nibble, and nibble of the step."""
-        lengths = np.array([len(text) for text in texts])
-        grams = eight_byte_windows(b"".join(_START + text for text in texts) + bytes(adaptation.step_bytes))
-        starts = bounds_of(lengths + len(_START))[:-1, None]
-        n_inputs, table_bits = len(self.orders), len(self.odds).bit_length() - 1
-        packed_odds = self.odds.view(np.uint32).ravel()
+        adaptation, n_inputs = self.adaptation, len(self.weights)
         halves = np.repeat(np.arange(2, dtype=np.uint8), adaptation.step_bytes)
         gates = np.arange(2 * (n_inputs + 1), dtype=np.uint8)[:, None]
-        weights = np.tile(_first_weights(n_inputs), (len(texts), 1, 1))
-        gains = np.ones((len(texts), _CONFIDENCE_BANDS), np.float32)
-        own_bands = _CONFIDENCE_BANDS * np.arange(len(texts), dtype=np.int16)[:, None, None]
-        nats = np.zeros(len(texts))
+        weights = np.tile(self.weights, (len(lengths), 1, 1))
+        gains = np.tile(self.gains, (len(lengths), 1))
+        own_bands = _CONFIDENCE_BANDS * np.arange(len(lengths), dtype=np.int16)[:, None, None]
+        nats = np.zeros(len(lengths))
 
         for done in range(0, lengths[0], adaptation.step_bytes):
             live = np.count_nonzero(lengths > done)
             places = np.arange(done, done + adaptation.step_bytes)
-            found = packed_odds.take(_slots(grams[starts[:live] + places], self.orders, table_bits))
+            found = odds.take(numbers.take(starts[:live] + places, mode="clip"), axis=0)
+            found = np.ascontiguousarray(found.transpose(0, 2, 3, 1)).reshape(live, n_inputs, -1)
             inputs = found.view(np.int8).reshape(*found.shape, 4).swapaxes(2, 3).astype(np.float32, order="C")
             gate = 2 * (found != 0).sum(axis=1, dtype=np.uint8, keepdims=True) + halves
             is_open = (gate == gates).astype(np.float32)
@@ -112,48 +155,115 @@ class ContextModel:
             weights[:live] += adaptation.mixer_rate * _ODDS_STEP * pull
             pull = np.bincount(bands.ravel(), (error * mixed).ravel(), live * _CONFIDENCE_BANDS)
             gains[:live] = np.clip(gains[:live] + adaptation.refiner_rate * pull.reshape(live, -1), 0.25, 2)
-        return nats / log(2)
+        return nats / log(2), weights, gains
+
+
+@dataclass(frozen=True)
+class ContextModel:
+    """The predictors of contexts of ``orders`` bytes, and the starting ``weights`` and ``gains``.
+
+    The ``table`` has each ``context`` that was seen, its count ``n``, and 64 bytes of ``odds``: one for
+    each bit of each nibble. At most ``2 ** table_bits`` of its rows are broadcast.
+    """
+
+    orders: Sequence[int]
+    table: DataFrame
+    table_bits: int
+    weights: np.ndarray
+    gains: np.ndarray
+
+    @cached_property
+    def parts(self) -> tuple[Predictors, DataFrame | None]:
+        """The most frequent contexts, and the table of the others if there are any. A histogram parts them."""
+        band, room = F.floor(8 * F.log2("n")), 1 << self.table_bits
+        common, rare = self.table, None
+        for lowest, n_contexts in sorted(self.table.groupBy(band).count().collect(), reverse=True):
+            room -= n_contexts
+            if room < 0:
+                common, rare = self.table.where(band > lowest), self.table.where(band <= lowest)
+                break
+        held = common.select("context", "odds").toArrow().sort_by("context")
+        odds = bytes_of(held["odds"].combine_chunks())[0].view(np.uint32).reshape(-1, _NIBBLES)
+        return Predictors(self.orders, held["context"].to_numpy(), odds), rare
+
+    def bits(self, texts: Sequence[bytes], adaptation: Adaptation = Adaptation()) -> np.ndarray:
+        """The code length of each of a few byte strings, computed in this process."""
+        (common, rare), strings = self.parts, pa.array(texts, pa.large_binary())
+        fetched = pa.array([], pa.struct({"slot": pa.int64(), "odds": pa.binary()}))
+        if rare is not None:
+            wanted = rare.sparkSession.createDataFrame(pa.table({"slot": common.missing(strings).flatten().unique()}))
+            fetched = pa.array(_with_odds(wanted, rare).toArrow().to_pylist(), fetched.type)
+        return Coder(common, self.weights, self.gains, adaptation).code(strings, fetched)[0]
 
 
 def train_context_model(docs: DataFrame, orders: Sequence[int] = ORDERS, table_bits: int = TABLE_BITS) -> ContextModel:
     """Count what follows each context in every whole text. Repeated rows count each time.
 
-    The model takes ``64 * 2 ** table_bits`` bytes, which bounds what is broadcast; contexts that share a
-    bucket share their counts. Without any text, it gives every bit even odds.
+    Every context keeps its own counts, however many there are. ``table_bits`` only bounds what is broadcast,
+    to ``72 * 2 ** table_bits`` bytes. Without any text, the model gives every bit even odds.
     """
     if not all(0 <= order <= HIGHEST_ORDER for order in orders):
         raise ValueError(f"orders must be between 0 and {HIGHEST_ORDER}")
-    if _NIBBLES << table_bits < _PAGE_SLOTS:
-        raise ValueError(f"The table needs at least {_PAGE_SLOTS // _NIBBLES} buckets")
-    count = partial(_count_nibbles, orders=orders, table_bits=table_bits)
-    counts = docs.select(_ended_text()).mapInArrow(count, "page BIGINT, slots BINARY, counts BINARY")
-    with frugally(docs.sparkSession):
-        pages = counts.repartition("page").mapInArrow(_sum_pages, "page BIGINT, odds BINARY").toArrow()
-    odds = np.zeros((1 << table_bits, _NIBBLES, 4), np.int8)
-    for batch in pages.to_batches():
-        filled = bytes_of(batch["odds"])[0].view(np.int8)
-        odds.reshape(-1, 4 * _PAGE_SLOTS)[batch["page"].to_numpy()] = filled.reshape(-1, 4 * _PAGE_SLOTS)
-    return ContextModel(tuple(orders), odds)
+    if table_bits < 0:
+        raise ValueError("table_bits must not be negative")
+    counts = docs.select(_ended_text()).mapInArrow(partial(_count_nibbles, orders=orders), "slot BIGINT, n BIGINT")
+    ascending = counts.repartition(F.shiftright("slot", 4)).sortWithinPartitions("slot")
+    table = stored(ascending.mapInArrow(_sum_contexts, "context BIGINT, n BIGINT, odds BINARY"), "contexts")
+    weights, gains = _first_weights(len(orders)), np.ones(_CONFIDENCE_BANDS, np.float32)
+    return ContextModel(tuple(orders), table, table_bits, weights, gains)
 
 
 def score_texts(docs: DataFrame, model: ContextModel, adaptation: Adaptation = Adaptation()) -> DataFrame:
-    """Return ``doc_id``, ``n_bytes``, ``bits``, ``bits_per_byte`` and the key ``doc`` of every row, without a shuffle.
+    """Return ``doc_id``, ``n_bytes``, ``bits``, ``bits_per_byte`` and the key ``doc`` of every row.
 
     The end of a text is coded as one more byte, so a null or empty text has a positive length too. Long
     texts are coded whole, repeated rows score alike, other columns are ignored, and no rows give none.
+    Texts are shuffled only if the model has more contexts than it broadcasts.
     """
-    orders, odds = model.orders, docs.sparkSession.sparkContext.broadcast(model.odds)
+    schema = f"{docs.select(document_key()).schema.toDDL()}, n_bytes BIGINT, bits DOUBLE"
+    scored = _map_texts(docs, model, adaptation, _code_lengths, schema)
+    return scored.selectExpr("doc.doc_id", "n_bytes", "bits", "bits / (n_bytes + 1) AS bits_per_byte", "doc")
+
+
+def _map_texts(
+    docs: DataFrame,
+    model: ContextModel,
+    adaptation: Adaptation,
+    report: Callable[[Coder, pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Call ``report`` on portions of ``doc``, ``text`` and the odds ``fetched`` for it from beyond the broadcast."""
+    (common, rare), weights, gains = model.parts, model.weights, model.gains
+    shared = docs.sparkSession.sparkContext.broadcast(vars(common))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, _PORTION_BYTES):
+            yield pa.record_batch({"doc": batch["doc"], "slots": Predictors(**shared.value).missing(batch["text"])})
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = ContextModel(orders, odds.value)
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = Coder(Predictors(**shared.value), weights, gains, adaptation)
         for batch in portions(batches, _PORTION_BYTES):
-            texts = batch["text"].to_pylist()
-            n_bytes = [len(text) - len(_END) for text in texts]
-            yield pa.record_batch({"doc": batch["doc"], "n_bytes": n_bytes, "bits": local.bits(texts, adaptation)})
+            yield report(coder, batch)
 
     texts = docs.select(document_key(), _ended_text())
-    scored = texts.mapInArrow(score, f"{texts.select('doc').schema.toDDL()}, n_bytes BIGINT, bits DOUBLE")
-    return scored.selectExpr("doc.doc_id", "n_bytes", "bits", "bits / (n_bytes + 1) AS bits_per_byte", "doc")
+    if rare is None:
+        return texts.withColumn("fetched", F.lit(None).cast(_FETCHED)).mapInArrow(code, schema)
+    wanted = texts.mapInArrow(ask, f"{texts.select('doc').schema.toDDL()}, slots ARRAY<BIGINT>")
+    found = _with_odds(wanted.select("doc", F.explode("slots").alias("slot")), rare)
+    fetched = stored(found.groupBy("doc").agg(F.collect_set(F.struct("slot", "odds")).alias("fetched")), "rare-odds")
+    return texts.join(fetched.hint("merge"), "doc", "left").mapInArrow(code, schema)
+
+
+def _with_odds(wanted: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows whose ``slot`` has its context in the table, with the four bytes of ``odds`` of its nibble."""
+    found = wanted.join(table.hint("merge"), F.shiftright("slot", 4) == F.col("context"))
+    return found.selectExpr(*wanted.columns, "substring(odds, int(4 * (slot & 15)) + 1, 4) AS odds")
+
+
+def _code_lengths(coder: Coder, batch: pa.RecordBatch) -> pa.RecordBatch:
+    bits, _, _ = coder.code(batch["text"], batch["fetched"].flatten())
+    n_bytes = np.diff(bytes_of(batch["text"])[1]) - len(_END)
+    return pa.record_batch({"doc": batch["doc"], "n_bytes": n_bytes, "bits": bits})
 
 
 def _ended_text() -> Column:
@@ -167,59 +277,81 @@ def _first_weights(n_inputs: int) -> np.ndarray:
     return np.select([shorter_by == 0, shorter_by == 1, shorter_by == 2], [0.5, 0.4, 0.25]).astype(np.float32)
 
 
-def _slots(grams: np.ndarray, orders: Sequence[int], table_bits: int) -> np.ndarray:
-    """For rows of grams and each order, the table slots of all the high nibbles and then of all the low ones."""
-    grams = grams.astype(np.uint64)
-    by_nibble = np.concatenate([grams >> 4, grams], axis=1)[:, None]
-    lengths = 8 * np.array(orders, np.uint64)[:, None] + np.repeat(np.array([0, 4], np.uint64), grams.shape[1])
-    markers = 1 << lengths
-    slots = (by_nibble >> 4) & (markers - 1)
-    slots |= markers
-    slots *= _SCRAMBLE
-    slots >>= 64 - table_bits
-    slots <<= 4
-    slots |= by_nibble & 15
-    return slots.view(np.int64)
-
-
-def _count_nibbles(
-    batches: Iterator[pa.RecordBatch], orders: Sequence[int], table_bits: int
-) -> Iterator[pa.RecordBatch]:
-    """Fill one table per task, and hand on its non-zero counts page by page."""
-    table = np.zeros(_NIBBLES << table_bits, np.int64)
+def _numbered_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct grams, the place among them of each byte's gram, and the bounds of each text's bytes."""
+    grams = pa.chunked_array([found for found, _ in byte_grams(texts, order)], pa.int64())
+    encoded = grams.combine_chunks().dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), bytes_of(texts)[1]
+
+
+def _slots(grams: np.ndarray, order: int) -> np.ndarray:
+    """For each gram, the slots of its high and its low nibble: a marker bit, the context, and the nibble itself."""
+    markers = 1 << 8 * order + np.array([4, 8])
+    return np.column_stack([part & (marker - 1) | marker for part, marker in zip((grams >> 4, grams), markers)])
+
+
+def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted key among the ascending keys, or -1. Searching in order spares the cache."""
+    places = np.full(len(wanted), -1)
+    if len(keys):
+        ascending = np.argsort(wanted)
+        found = np.searchsorted(keys, wanted[ascending])
+        places[ascending] = np.where(keys.take(found, mode="clip") == wanted[ascending], found, -1)
+    return places
+
+
+def _count_nibbles(batches: Iterator[pa.RecordBatch], orders: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    for grams, counts in _count_grams(batches, max(orders)):
+        for half in (half for order in set(orders) for half in _slots(grams, order).T):
+            slots, n = tally(half, counts)
+            yield from pa.table({"slot": slots, "n": n}).to_batches(_ROWS_AT_ONCE)
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up a task's grams, and hand them on with their counts whenever they become too many to hold."""
+    held = []
     for batch in portions(batches, _PORTION_BYTES):
-        for grams, _ in byte_grams(batch["text"], max(orders)):
-            distinct, counts = np.unique(grams, return_counts=True)
-            for order in orders:
-                np.add.at(table, _slots(distinct[None], [order], table_bits).ravel(), np.tile(counts, 2))
-    pages = {first // _PAGE_SLOTS: table[first : first + _PAGE_SLOTS] for first in range(0, len(table), _PAGE_SLOTS)}
-    filled = [
-        {"page": number, "slots": np.packbits(page > 0).tobytes(), "counts": page[page > 0].tobytes()}
-        for number, page in pages.items()
-        if page.any()
-    ]
-    if filled:
-        yield pa.RecordBatch.from_pylist(filled)
-
-
-def _sum_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pages: dict[int, np.ndarray] = {}
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        page = pages.setdefault(row["page"], np.zeros(_PAGE_SLOTS, np.int64))
-        is_filled = np.unpackbits(np.frombuffer(row["slots"], np.uint8)).view(bool)
-        page[is_filled] += np.frombuffer(row["counts"], np.int64)
-    for number, page in pages.items():
-        yield pa.record_batch({"page": [number], "odds": [_log_odds(page.reshape(-1, _NIBBLES)).tobytes()]})
+        for grams, _ in byte_grams(batch["text"], order):
+            held.append(np.unique(grams, return_counts=True))
+            if sum(len(distinct) for distinct, _ in held) > 2 * _GRAMS_HELD:
+                held = [tally(*map(np.concatenate, zip(*held)))]
+                if len(held[0][0]) > _GRAMS_HELD:
+                    yield held.pop()
+    if held:
+        yield tally(*map(np.concatenate, zip(*held)))
+
+
+def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn ascending slots into one row for each context. A batch's last context may go on in the next."""
+    slots = counts = np.zeros(0, np.int64)
+    for batch in batches:
+        slots, counts = tally(np.append(slots, batch["slot"]), np.append(counts, batch["n"]))
+        if last := np.searchsorted(slots, slots[-1] >> 4 << 4):
+            yield _context_rows(slots[:last], counts[:last])
+        slots, counts = slots[last:], counts[last:]
+    if len(slots):
+        yield _context_rows(slots, counts)
+
+
+def _context_rows(slots: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    contexts, rows = np.unique(slots >> 4, return_inverse=True)
+    counts = np.zeros((len(contexts), _NIBBLES), np.int64)
+    counts[rows, slots & 15] = n
+    return pa.record_batch({"context": contexts, "n": counts.sum(axis=1), "odds": _as_binary(_log_odds(counts))})
+
+
+def _as_binary(odds: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(4 * _NIBBLES), len(odds), [None, pa.py_buffer(odds)]).cast(pa.binary())
 
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """From each bucket's counts of nibbles, the odds of each bit of each nibble given the bits before it."""
+    """From each context's counts of nibbles, the odds of each bit of each nibble given the bits before it."""
     odds = np.empty((*counts.shape, 4), np.int8)
     for bit in range(4):
         branches = counts.reshape(len(counts), 1 << bit, 2, -1).sum(axis=3) + _PRIOR_COUNT
         for_zero = np.clip(np.rint(np.log(branches[..., 0] / branches[..., 1]) / _ODDS_STEP), -127, 127)
         if bit == 0:
-            # Even odds in a bucket that was seen are tipped by one step, so that zero can mean unseen.
+            # Even odds in a context that was seen are tipped by one step, so that zero can mean unseen.
             for_zero[(for_zero == 0) & counts.any(axis=1, keepdims=True)] = 1
         odds[..., bit] = np.stack([for_zero, -for_zero], axis=2).reshape(len(counts), -1).repeat(8 >> bit, axis=1)
     return odds

@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 from rootline.llm.context_mixing import ContextModel
 from rootline.llm.language import ContextTree, LanguageModels
 
-_BUCKETS_PER_ROW = 1 << 12
 _TREES = pa.schema(
     {
         "lang": pa.string(),
@@ -39,17 +38,24 @@ def load_language_models(spark: SparkSession, path: str) -> LanguageModels:
 
 
 def save_context_model(spark: SparkSession, model: ContextModel, path: str) -> None:
-    """Write the table of odds to a new path, a run of buckets to a row."""
-    layout = {"orders": list(model.orders), "shape": list(model.odds.shape)}
-    rows = [
-        {**layout, "first_bucket": first, "odds": model.odds[first : first + _BUCKETS_PER_ROW].tobytes()}
-        for first in range(0, len(model.odds), _BUCKETS_PER_ROW)
-    ]
-    spark.createDataFrame(pa.Table.from_pylist(rows)).write.parquet(path, compression="zstd")
+    """Write a row for each context to a new path, and one with the rest of the model as ``settings``."""
+    settings = {
+        "orders": list(model.orders),
+        "table_bits": model.table_bits,
+        "weights": model.weights.tolist(),
+        "gains": model.gains.tolist(),
+        "n_contexts": model.table.count(),
+    }
+    head = spark.createDataFrame(pa.table({"settings": [settings]}))
+    model.table.unionByName(head, allowMissingColumns=True).write.parquet(path, compression="zstd")
 
 
 def load_context_model(spark: SparkSession, path: str) -> ContextModel:
-    """Read what ``save_context_model`` wrote. Fails if any of it is missing."""
-    rows = spark.read.parquet(path).toArrow().sort_by("first_bucket").to_pylist()
-    odds = np.frombuffer(b"".join(row["odds"] for row in rows), np.int8)
-    return ContextModel(tuple(rows[0]["orders"]), odds.reshape(rows[0]["shape"]))
+    """Open what ``save_context_model`` wrote. Fails if any of it is missing."""
+    rows = spark.read.parquet(path)
+    settings = rows.where("settings IS NOT NULL").select("settings.*").first()
+    table = rows.where("context IS NOT NULL").drop("settings")
+    if settings is None or table.count() != settings["n_contexts"]:
+        raise ValueError(f"The model at {path} is incomplete")
+    weights, gains = (np.array(settings[name], np.float32) for name in ("weights", "gains"))
+    return ContextModel(tuple(settings["orders"]), table, settings["table_bits"], weights, gains)

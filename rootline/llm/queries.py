@@ -85,8 +85,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from six sevenths of the documents, and give each its log10 probability by words and by context mixing."""
     docs, held_out = read_documents(spark, data_dir), _is_held_out(n_folds=7)
     baseline = unigram_scores(docs, ~held_out).drop("doc_id").distinct().withColumnRenamed("score", "base_score")
-    scored = score_texts(docs, train_context_model(docs.where(~held_out))).join(baseline, "doc")
-    return scored.select(
+    scored = stored(score_texts(docs, train_context_model(docs.where(~held_out))), "code-lengths")
+    return scored.join(baseline.hint("merge"), "doc").select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -1,5 +1,6 @@
 """The language models are proper distributions, match plain versions, and do well on held-out text."""
 
+from collections import Counter
 from math import log2
 from random import Random
 
@@ -13,6 +14,7 @@ from rootline.llm.context_mixing import Adaptation, score_texts, train_context_m
 from rootline.llm.language import identify_languages, train_language_models
 from rootline.llm.unigrams import unigram_scores
 from tests.comparison import in_order, rows_of
+from tests.conftest import session_settings
 from tests.llm import brute_force
 from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose
 
@@ -79,6 +81,25 @@ class TestContextMixing:
         alone = {row[0]: model.bits([row[1].encode() + b"\xff"])[0] for row in labelled}
         assert scored == pytest.approx(alone, rel=1e-5)
 
+    def test_the_size_of_the_broadcast_changes_no_score(self, spark, labelled):
+        docs = documents(spark, [*labelled, *labelled[:5], (None, None, None, None), (None, "zq 語", None, None)])
+        small, large = (train_context_model(documents(spark, labelled[:20]), table_bits=bits) for bits in (9, 19))
+        scored, expected = (rows_of(score_texts(docs, model).drop("doc")) for model in (small, large))
+        assert scored == [(*row[:2], *(pytest.approx(value, rel=1e-6) for value in row[2:])) for row in expected]
+        unseen = [prose(Random(99), 100).encode()]
+        assert small.bits(unseen) == pytest.approx(large.bits(unseen), rel=1e-6)
+        assert len(small.parts[0].contexts) <= 512 < small.table.count() == len(large.parts[0].contexts)
+
+    def test_every_context_keeps_its_own_count(self, spark, labelled):
+        expected = Counter()
+        for row in labelled:
+            digits = (b"\x00\x01" + row[1].encode() + b"\xff").hex()
+            for at, order in ((at, order) for at in range(4, len(digits)) for order in (1, 2)):
+                expected[int("1" + digits[at - 2 * order - at % 2 : at], 16)] += 1
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+            model = train_context_model(documents(spark, labelled), orders=(1, 2), table_bits=9)
+        assert sorted(map(tuple, model.table.select("context", "n").collect())) == sorted(expected.items())
+
     def test_without_training_every_byte_costs_eight_bits(self, spark):
         assert train_context_model(documents(spark, []), table_bits=9).bits([b"abc"]) == pytest.approx(24)
 
