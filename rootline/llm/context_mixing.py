@@ -9,15 +9,16 @@ A text is predicted bit by bit, in three steps:
 3. An adaptive map *refines* the result, with a gain for each degree of confidence.
 
 The counts behind the predictors are sums, so all training texts are counted in parallel. The weights and
-gains are learned online: they start alike for every text, and take a gradient step after each stretch
-of it. No bit is predicted with knowledge of itself, and no text's score depends on its neighbours.
+gains are learned online: every text starts from the mean of those that the training texts ended with, and
+takes a gradient step after each stretch of 128 bytes. The mixer never sees a bit before predicting it, and no
+text's score depends on its neighbours.
 
 Every context has a row of its own in a Spark table, which grows with the corpus. The most frequent ones are
 broadcast, and each text gets the others that it needs by a join, so the size of the broadcast changes no score.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from math import log
 
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from rootline.llm.batches import HIGHEST_ORDER, bounds_of, byte_grams, bytes_of, portions, tally
 from rootline.llm.documents import document_key, whole_text
-from rootline.llm.scratch import stored
+from rootline.llm.scratch import frugally, stored
 
 ORDERS = (1, 2, 3, 5)
 TABLE_BITS = 19
@@ -47,6 +48,8 @@ _PORTION_BYTES = 1 << 22
 _CONFIDENCE_BANDS = 11
 # With gains of at most 2, the odds of four bits this confident still fit a 32-bit float together.
 _MOST_CONFIDENT = 10.9
+# Weights are added up as whole multiples of this, so that no order of summation changes their mean.
+_WEIGHT_UNIT = 2.0**-16
 
 
 @dataclass(frozen=True)
@@ -197,10 +200,10 @@ class ContextModel:
 
 
 def train_context_model(docs: DataFrame, orders: Sequence[int] = ORDERS, table_bits: int = TABLE_BITS) -> ContextModel:
-    """Count what follows each context in every whole text. Repeated rows count each time.
+    """Count what follows each context in every whole text, then learn the starting weights and gains from them all.
 
     Every context keeps its own counts, however many there are. ``table_bits`` only bounds what is broadcast,
-    to ``72 * 2 ** table_bits`` bytes. Without any text, the model gives every bit even odds.
+    to ``72 * 2 ** table_bits`` bytes. Repeated rows count each time, and without any text every bit has even odds.
     """
     if not all(0 <= order <= HIGHEST_ORDER for order in orders):
         raise ValueError(f"orders must be between 0 and {HIGHEST_ORDER}")
@@ -208,9 +211,14 @@ def train_context_model(docs: DataFrame, orders: Sequence[int] = ORDERS, table_b
         raise ValueError("table_bits must not be negative")
     counts = docs.select(_ended_text()).mapInArrow(partial(_count_nibbles, orders=orders), "slot BIGINT, n BIGINT")
     ascending = counts.repartition(F.shiftright("slot", 4)).sortWithinPartitions("slot")
-    table = stored(ascending.mapInArrow(_sum_contexts, "context BIGINT, n BIGINT, odds BINARY"), "contexts")
+    schema = "context BIGINT, n BIGINT, odds BINARY, odds_of_others BINARY"
+    table = stored(ascending.mapInArrow(_sum_contexts, schema), "contexts")
+
+    # A training byte is predicted without its own count, or rare contexts would seem never to be wrong.
+    others = table.where("n > 1").selectExpr("context", "n", "odds_of_others AS odds")
     weights, gains = _first_weights(len(orders)), np.ones(_CONFIDENCE_BANDS, np.float32)
-    return ContextModel(tuple(orders), table, table_bits, weights, gains)
+    tuned = _tuned(ContextModel(tuple(orders), others, table_bits, weights, gains), docs)
+    return replace(tuned, table=table.drop("odds_of_others"))
 
 
 def score_texts(docs: DataFrame, model: ContextModel, adaptation: Adaptation = Adaptation()) -> DataFrame:
@@ -225,6 +233,18 @@ def score_texts(docs: DataFrame, model: ContextModel, adaptation: Adaptation = A
     return scored.selectExpr("doc.doc_id", "n_bytes", "bits", "bits / (n_bytes + 1) AS bits_per_byte", "doc")
 
 
+def _tuned(model: ContextModel, docs: DataFrame) -> ContextModel:
+    """Code every text, and start from the mean of the weights and gains they end with, weighted by their bytes."""
+    ends = _map_texts(docs, model, Adaptation(), _summed_weights, "place BIGINT, units BIGINT, n_bytes BIGINT")
+    with frugally(docs.sparkSession):
+        sums = ends.groupBy("place").agg(F.sum(F.col("units").cast("decimal(19, 0)")), F.sum("n_bytes")).collect()
+    if not sums:
+        return model
+    means = np.array([int(units) / n_bytes * _WEIGHT_UNIT for _, units, n_bytes in sorted(sums)], np.float32)
+    weights, gains = np.split(means, [model.weights.size])
+    return replace(model, weights=weights.reshape(model.weights.shape), gains=gains)
+
+
 def _map_texts(
     docs: DataFrame,
     model: ContextModel,
@@ -266,6 +286,15 @@ def _code_lengths(coder: Coder, batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"doc": batch["doc"], "n_bytes": n_bytes, "bits": bits})
 
 
+def _summed_weights(coder: Coder, batch: pa.RecordBatch) -> pa.RecordBatch:
+    _, weights, gains = coder.code(batch["text"], batch["fetched"].flatten())
+    lengths = np.diff(bytes_of(batch["text"])[1])
+    weighted = np.column_stack([weights.reshape(len(batch), -1), gains]) * lengths[:, None]
+    units = np.rint(weighted / _WEIGHT_UNIT).astype(np.int64).sum(axis=0)
+    n_bytes = np.full(len(units), lengths.sum())
+    return pa.record_batch({"place": np.arange(len(units)), "units": units, "n_bytes": n_bytes})
+
+
 def _ended_text() -> Column:
     return F.concat(whole_text().cast("binary"), F.lit(_END)).alias("text")
 
@@ -337,21 +366,27 @@ def _context_rows(slots: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     contexts, rows = np.unique(slots >> 4, return_inverse=True)
     counts = np.zeros((len(contexts), _NIBBLES), np.int64)
     counts[rows, slots & 15] = n
-    return pa.record_batch({"context": contexts, "n": counts.sum(axis=1), "odds": _as_binary(_log_odds(counts))})
+    odds, of_others = (_as_binary(_log_odds(counts, left_out)) for left_out in (0, 1))
+    return pa.record_batch({"context": contexts, "n": counts.sum(axis=1), "odds": odds, "odds_of_others": of_others})
 
 
 def _as_binary(odds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(4 * _NIBBLES), len(odds), [None, pa.py_buffer(odds)]).cast(pa.binary())
 
 
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """From each context's counts of nibbles, the odds of each bit of each nibble given the bits before it."""
-    odds = np.empty((*counts.shape, 4), np.int8)
-    for bit in range(4):
-        branches = counts.reshape(len(counts), 1 << bit, 2, -1).sum(axis=3) + _PRIOR_COUNT
-        for_zero = np.clip(np.rint(np.log(branches[..., 0] / branches[..., 1]) / _ODDS_STEP), -127, 127)
+def _log_odds(counts: np.ndarray, left_out: int) -> np.ndarray:
+    """From each context's counts of nibbles, the odds of each bit of each nibble given the bits before it.
+
+    The odds of a nibble are taken as if it had been seen ``left_out`` times less.
+    """
+    odds, below = np.empty((*counts.shape, 4), np.int8), counts
+    for bit in reversed(range(4)):
+        branches = below.reshape(len(counts), 1 << bit, 2)
+        below = branches[..., 0] + branches[..., 1]
+        ratio = (np.maximum(branches - left_out, 0) + _PRIOR_COUNT) / (branches[..., ::-1] + _PRIOR_COUNT)
+        steps = np.clip(np.rint(np.log(ratio) / _ODDS_STEP), -127, 127).astype(np.int8).reshape(len(counts), -1)
         if bit == 0:
             # Even odds in a context that was seen are tipped by one step, so that zero can mean unseen.
-            for_zero[(for_zero == 0) & counts.any(axis=1, keepdims=True)] = 1
-        odds[..., bit] = np.stack([for_zero, -for_zero], axis=2).reshape(len(counts), -1).repeat(8 >> bit, axis=1)
+            steps = np.where((steps == 0) & (below > left_out), [1, -1], steps)
+        odds[..., bit] = steps.repeat(8 >> bit, axis=1)
     return odds

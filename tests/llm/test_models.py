@@ -1,6 +1,7 @@
 """The language models are proper distributions, match plain versions, and do well on held-out text."""
 
 from collections import Counter
+from dataclasses import replace
 from math import log2
 from random import Random
 
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rootline.llm import batches, queries
+from rootline.llm import batches, context_mixing, queries
 from rootline.llm.context_mixing import Adaptation, score_texts, train_context_model
 from rootline.llm.language import identify_languages, train_language_models
 from rootline.llm.unigrams import unigram_scores
@@ -100,6 +101,17 @@ class TestContextMixing:
             model = train_context_model(documents(spark, labelled), orders=(1, 2), table_bits=9)
         assert sorted(map(tuple, model.table.select("context", "n").collect())) == sorted(expected.items())
 
+    def test_texts_shorter_than_a_step_gain_from_what_the_mixer_learned(self, model):
+        texts = [prose(Random(n), 40).encode()[:100] for n in range(100, 150)]
+        untuned = replace(model, weights=context_mixing._first_weights(4), gains=np.ones_like(model.gains))
+        assert model.bits(texts).sum() < untuned.bits(texts).sum()
+
+    def test_the_starting_weights_do_not_depend_on_the_layout(self, spark, labelled):
+        docs = documents(spark, labelled)
+        one, other = train_context_model(docs.coalesce(1)), train_context_model(docs.repartition(3), table_bits=9)
+        assert one.weights == pytest.approx(other.weights, abs=1e-6)
+        assert one.gains == pytest.approx(other.gains, abs=1e-6)
+
     def test_without_training_every_byte_costs_eight_bits(self, spark):
         assert train_context_model(documents(spark, []), table_bits=9).bits([b"abc"]) == pytest.approx(24)
 
