@@ -6,23 +6,25 @@ are frozen after training, so a text's code length depends on nothing but the te
 that needs the fewest bits wins.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rootline.llm.batches import HIGHEST_ORDER, byte_grams, portions, shortened, sums_between, tally
-from rootline.llm.documents import doc_id, label, whole_text
+from rootline.llm.documents import doc_id, document_key, label, once_per_copy, whole_text
 from rootline.llm.scratch import stored
 from rootline.plans.checkpoints import checkpoint
 from rootline.plans.joins import lookup
 
 UNDETERMINED = "und"
+NODES_PER_PASS = 2_000_000
 
 _BANDS_PER_DOUBLING = 16
 _EMPTY_CONTEXT = 1
@@ -69,6 +71,26 @@ class ContextTree:
         return bits + 8 * ~is_coded
 
 
+@dataclass(frozen=True)
+class StoredTrees(Mapping[str, ContextTree]):
+    """Trees of known ``sizes`` that stay in a Spark table until one is asked for, and is built from its rows."""
+
+    table: DataFrame
+    sizes: Mapping[str, int]
+    build: Callable[[pa.Table], ContextTree]
+
+    def __getitem__(self, lang: str) -> ContextTree:
+        if lang not in self.sizes:
+            raise KeyError(lang)
+        return self.build(self.table.where(F.col("lang") == lang).drop("lang").toArrow())
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self.sizes))
+
+    def __len__(self) -> int:
+        return len(self.sizes)
+
+
 @dataclass(frozen=True)
 class LanguageModels:
     """The context tree of each language, in the order of their names."""
@@ -78,20 +100,21 @@ class LanguageModels:
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each text (row) takes in each language (column)."""
-        bits = np.zeros((len(texts), len(self.trees)))
+        trees = list(self.trees.values())
+        bits = np.zeros((len(texts), len(trees)))
         for grams, bounds in byte_grams(texts, self.order):
             encoded = pa.array(grams).dictionary_encode()
             distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-            for column, tree in enumerate(self.trees.values()):
+            for column, tree in enumerate(trees):
                 bits[:, column] += sums_between(tree.bits(distinct, self.order).take(places), bounds)
         return bits
 
 
-def train_language_models(docs: DataFrame, order: int = 3, max_nodes: int = 2_000_000) -> LanguageModels:
+def train_language_models(docs: DataFrame, order: int = 3, max_nodes: int | None = None) -> LanguageModels:
     """Count the contexts of up to ``order`` bytes in every whole text that has a ``lang``.
 
-    All trees together keep at most ``max_nodes`` counts, which bounds what is broadcast. Beyond that,
-    the branches that are rarest within their language are pruned and coded by an escape. Rows without
+    All counts are kept, in a Spark table. Only if ``max_nodes`` asks for a smaller, approximate model are
+    the branches that are rarest within their language pruned and coded by an escape. Rows without
     a language or without text teach nothing, and repeated rows count each time.
     """
     if not 0 <= order <= HIGHEST_ORDER:
@@ -99,37 +122,72 @@ def train_language_models(docs: DataFrame, order: int = 3, max_nodes: int = 2_00
     labelled = docs.select(label("lang"), whole_text().alias("text")).dropna(subset="lang")
     partial_counts = labelled.mapInArrow(partial(_count_grams, order=order), "lang STRING, gram BIGINT, n BIGINT")
     counts = stored(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language-grams")
-    single_bytes = counts.where(F.shiftright("gram", 8) == _EMPTY_CONTEXT)
-    sizes = checkpoint(single_bytes.groupBy("lang").agg(F.sum("n").alias("n_bytes")))
-    shares = lookup(counts, sizes, ["lang"]).withColumn("share", F.col("n") / F.col("n_bytes"))
-    nodes = _pruned(shares, max_nodes).select("lang", "gram", "n").toArrow().sort_by("gram")
-
-    trees = {}
-    for lang in sorted(pc.unique(nodes["lang"]).to_pylist()):
-        own = nodes.filter(pc.equal(nodes["lang"], lang))
-        trees[lang] = ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy())
-    return LanguageModels(order, trees)
+    if max_nodes is not None:
+        single_bytes = counts.where(F.shiftright("gram", 8) == _EMPTY_CONTEXT)
+        sizes = checkpoint(single_bytes.groupBy("lang").agg(F.sum("n").alias("n_bytes")))
+        shares = lookup(counts, sizes, ["lang"]).withColumn("share", F.col("n") / F.col("n_bytes"))
+        counts = stored(_pruned(shares, max_nodes).select("lang", "gram", "n"), "pruned-grams")
+    return LanguageModels(order, StoredTrees(counts, dict(counts.groupBy("lang").count().collect()), _counted_tree))
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """Predict each document's language from its whole text alone, without a shuffle.
+def identify_languages(docs: DataFrame, models: LanguageModels, nodes_per_pass: int = NODES_PER_PASS) -> DataFrame:
+    """Predict each document's language from its whole text alone, without shuffling any text.
 
     Returns ``doc_id``, ``lang_pred``, its posterior probability ``score`` under equal priors, and the
     text's ``bits_per_byte`` in that language. A tie goes to the first name. A text that is null or has
     no letter, and any text if no language was learned, gets ``und``, the score 0 and null bits. Repeated
     rows and null ids are each reported, other columns are ignored, and no rows give none.
-    """
-    order = models.order
-    shared = docs.sparkSession.sparkContext.broadcast({lang: vars(tree) for lang, tree in models.trees.items()})
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = LanguageModels(order, {lang: ContextTree(**arrays) for lang, arrays in shared.value.items()})
-        for batch in portions(batches, _PORTION_BYTES):
-            yield _predictions(batch, local)
 
-    text = whole_text()
-    texts = docs.select(doc_id(), F.when(text.rlike(r"\p{L}"), text).otherwise("").alias("text"))
-    return texts.mapInArrow(predict, "doc_id BIGINT, lang_pred STRING, score DOUBLE, bits_per_byte DOUBLE")
+    Each pass over the texts broadcasts whole trees: as many as fit ``nodes_per_pass``, or a single larger one.
+    """
+    text = F.when(whole_text().rlike(r"\p{L}"), whole_text()).otherwise("").alias("text")
+    passes = _passes(models.trees, nodes_per_pass)
+    key = doc_id() if len(passes) == 1 else document_key().alias("doc_id")
+    texts, results = docs.select(key, text), []
+    schema = f"{texts.select('doc_id').schema.toDDL()}, lang_pred STRING, score DOUBLE, bits_per_byte DOUBLE"
+    for langs in passes:
+        shared = docs.sparkSession.sparkContext.broadcast({lang: vars(models.trees[lang]) for lang in langs})
+        predicted = texts.mapInArrow(partial(_predict, order=models.order, shared=shared), f"{schema}, bits DOUBLE")
+        if len(passes) == 1:
+            return predicted.drop("bits")
+        results.append(stored(predicted, "language-pass"))
+        shared.unpersist()
+    return _best_of(results)
+
+
+def _counted_tree(counts: pa.Table) -> ContextTree:
+    ascending = counts.sort_by("gram")
+    return ContextTree.from_counts(ascending["gram"].to_numpy(), ascending["n"].to_numpy())
+
+
+def _passes(trees: Mapping[str, ContextTree], nodes_per_pass: int) -> list[list[str]]:
+    """The languages of each pass. There is one pass even without any."""
+    passes, room = [[]], nodes_per_pass
+    for lang in trees:
+        size = trees.sizes[lang] if isinstance(trees, StoredTrees) else len(trees[lang].grams)
+        if size > room and passes[-1]:
+            passes.append([])
+            room = nodes_per_pass
+        passes[-1].append(lang)
+        room -= size
+    return passes
+
+
+def _best_of(passes: list[DataFrame]) -> DataFrame:
+    """Pick among the winners of the passes, and spread the posterior over the languages of them all."""
+    winner = F.struct("bits", "lang_pred", "score", "bits_per_byte")
+    folded = (found.groupBy("doc_id").agg(F.min(winner).alias("winner"), F.count("*").alias("n")) for found in passes)
+    by_doc = reduce(DataFrame.unionByName, folded).groupBy("doc_id")
+    ranked = by_doc.agg(F.sort_array(F.collect_list("winner")).alias("ranks"), F.max("n").alias("copies"))
+    mass = "aggregate(ranks, 0D, (total, one) -> total + try_divide(pow(2, ranks[0].bits - one.bits), one.score))"
+    best = ranked.selectExpr(
+        "doc_id.doc_id",
+        "ranks[0].lang_pred AS lang_pred",
+        f"coalesce(1 / {mass}, 0D) AS score",
+        "ranks[0].bits_per_byte AS bits_per_byte",
+        "copies",
+    )
+    return once_per_copy(best)
 
 
 def _pruned(grams: DataFrame, max_nodes: int) -> DataFrame:
@@ -157,6 +215,12 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                 yield pa.record_batch({"lang": pa.repeat(lang, len(short)), "gram": short, "n": n})
 
 
+def _predict(batches: Iterator[pa.RecordBatch], order: int, shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    local = LanguageModels(order, {lang: ContextTree(**arrays) for lang, arrays in shared.value.items()})
+    for batch in portions(batches, _PORTION_BYTES):
+        yield _predictions(batch, local)
+
+
 def _predictions(batch: pa.RecordBatch, models: LanguageModels) -> pa.RecordBatch:
     n_bytes = pc.binary_length(batch["text"]).to_numpy()
     is_known = (n_bytes > 0) & bool(models.trees)
@@ -169,6 +233,7 @@ def _predictions(batch: pa.RecordBatch, models: LanguageModels) -> pa.RecordBatc
             "lang_pred": pa.array([*models.trees, UNDETERMINED]).take(bits.argmin(axis=1)),
             "score": is_known / np.exp2(least[:, None] - bits).sum(axis=1),
             "bits_per_byte": pa.array(least / np.maximum(n_bytes, 1), mask=~is_known),
+            "bits": least,
         }
     )
 

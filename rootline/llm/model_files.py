@@ -5,9 +5,11 @@ from dataclasses import fields
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from rootline.llm.context_mixing import ContextModel
-from rootline.llm.language import ContextTree, LanguageModels
+from rootline.llm.language import ContextTree, LanguageModels, StoredTrees
+from rootline.llm.scratch import stored
 
 _TREES = pa.schema(
     {
@@ -23,18 +25,23 @@ _TREES = pa.schema(
 
 def save_language_models(spark: SparkSession, models: LanguageModels, path: str) -> None:
     """Write one row for each language's tree to a new path."""
-    rows = [{"lang": lang, "order": models.order, **vars(tree)} for lang, tree in models.trees.items()]
-    spark.createDataFrame(pa.Table.from_pylist(rows, _TREES)).write.parquet(path, compression="zstd")
+    rows = spark.createDataFrame(_TREES.empty_table())
+    for lang, tree in models.trees.items():
+        row = pa.Table.from_pylist([{"lang": lang, "order": models.order, **vars(tree)}], _TREES)
+        rows = rows.unionByName(stored(spark.createDataFrame(row), "language-tree"))
+    rows.write.parquet(path, compression="zstd")
 
 
 def load_language_models(spark: SparkSession, path: str) -> LanguageModels:
-    """Read what ``save_language_models`` wrote."""
-    table = spark.read.parquet(path).toArrow().sort_by("lang")
-    trees = {
-        lang: ContextTree(*(table[part.name][row].values.to_numpy() for part in fields(ContextTree)))
-        for row, lang in enumerate(table["lang"].to_pylist())
-    }
-    return LanguageModels(max(table["order"].to_pylist(), default=0), trees)
+    """Open what ``save_language_models`` wrote. Each tree is read when it is needed."""
+
+    def build(row: pa.Table) -> ContextTree:
+        return ContextTree(*(row[part.name][0].values.to_numpy() for part in fields(ContextTree)))
+
+    table = spark.read.parquet(path)
+    heads = table.select("lang", "order", F.size("grams")).collect()
+    trees = StoredTrees(table, {lang: size for lang, _, size in heads}, build)
+    return LanguageModels(max((order for _, order, _ in heads), default=0), trees)
 
 
 def save_context_model(spark: SparkSession, model: ContextModel, path: str) -> None:

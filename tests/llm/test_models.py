@@ -42,6 +42,16 @@ class TestLanguages:
         unseen = pa.array([prose(Random(3), 40, lang) for lang in models.trees])
         assert list(models.code_lengths(unseen).argmin(axis=1)) == [0, 1, 2]
 
+    def test_several_passes_give_the_predictions_of_one(self, spark, labelled):
+        twins = [(n, text, "twin", source) for n, text, lang, source in labelled if lang == "en"]
+        models = train_language_models(documents(spark, labelled + twins))
+        unnamed = [(None, text, None, None) for text in (None, "12", "e", "e", "a")]
+        docs = documents(spark, [*labelled, *labelled[:5], *unnamed])
+        expected = rows_of(identify_languages(docs, models))
+        for nodes_per_pass in (300, 2 * max(models.trees.sizes.values())):
+            predicted = rows_of(identify_languages(docs, models, nodes_per_pass))
+            assert predicted == [(*row[:2], pytest.approx(row[2], rel=1e-12), row[3]) for row in expected]
+
     def test_ties_and_nothing_learned(self, spark):
         docs = documents(spark, [(1, "same", "b", None), (2, "same", "a", None)])
         for training, expected in ((docs, ("a", 0.5)), (docs.where("false"), ("und", 0.0))):
