@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rootline.functions.ids import UNDEFINED
-from rootline.functions.paths import length_of
+from rootline.functions.ids import UNDEFINED, is_node
+from rootline.functions.paths import is_rooted, length_of
 from rootline.operators.changelog import EdgeHistory
 from rootline.operators.climbing import climb
 from rootline.operators.lineage import (
@@ -15,10 +15,10 @@ from rootline.operators.lineage import (
     seed_lineage,
     start_path,
 )
-from rootline.operators.nodes import inner_nodes
-from rootline.operators.orphans import awaited_parents
+from rootline.operators.orphans import is_undeclared_at
 from rootline.plans.checkpoints import Measured, checkpoint
 from rootline.plans.intervals import overlap_lookup
+from rootline.plans.joins import restrict
 from rootline.plans.ordering import KeyOrder
 
 _INTERSECT = {"from_seq": "greatest(from_seq, next_from_seq)", "to_seq": "least(to_seq, next_to_seq)"}
@@ -29,19 +29,23 @@ def lineage_intervals(history: EdgeHistory) -> DataFrame:
 
     The log is never replayed. A walk is valid while all of its edges are, so the climb that resolves
     one moment resolves all of them when each hop intersects the two walks' intervals.
+
+    A piece that reaches the root ends only when a node on its path moves, so it is a longest stretch as it is.
+    Only detached pieces are shuffled to be merged, since a head can stay detached for one reason after another.
     """
-    runs = checkpoint(_node_runs(history))
-    starts = inner_nodes(runs).select("id", "from_seq", "to_seq", *start_path(seed_lineage(), "from_seq"))
+    runs, inner_runs = _node_runs(history)
+    starts = inner_runs.df.select("id", "from_seq", "to_seq", *start_path(seed_lineage(), "from_seq"))
     walks = climb(
-        runs.bounding(starts, WALK_GROWTH),
+        inner_runs.bounding(starts, WALK_GROWTH),
         {**EXTEND_PATH, **_INTERSECT},
         prepare_join=lambda ahead: overlap_lookup(ahead, "up"),
     )
     above = walks.select(F.col("id").alias("parent_id"), *_as_versions(), handed_down(), "cut_id")
-    pieces = overlap_lookup(above, "parent_id")(runs.df).select(
-        "id", F.expr(_INTERSECT["from_seq"]).alias("from_seq"), inherited_lineage(seed_lineage()).alias("parents")
-    )
-    return _merge_equal_neighbours(checkpoint(pieces))
+    bounds = (F.expr(sql).alias(bound) for bound, sql in _INTERSECT.items())
+    joined = overlap_lookup(above, "parent_id")(runs)
+    pieces = checkpoint(joined.select("id", *bounds, inherited_lineage(seed_lineage()).alias("parents")))
+    rooted = is_rooted("parents")
+    return pieces.df.where(rooted).unionByName(_merge_equal_neighbours(pieces.where(~rooted)))
 
 
 def with_lineage_at(facts: DataFrame, intervals: Measured) -> DataFrame:
@@ -61,19 +65,28 @@ def _as_versions() -> list[Column]:
     return [F.col(bound).alias(f"next_{bound}") for bound in ("from_seq", "to_seq")]
 
 
-def _node_runs(history: EdgeHistory) -> DataFrame:
-    """Each node's parents over time, without gaps from the moment it is first mentioned."""
-    as_placeholder = awaited_parents(history.updates).select(
-        "id",
-        F.lit(UNDEFINED).alias("parent_id"),
-        F.col("named_seq").alias("from_seq"),
-        F.col("declared_seq").alias("to_seq"),
+def _node_runs(history: EdgeHistory) -> tuple[DataFrame, Measured]:
+    """Each node's parents over time, without gaps from its first mention; and those of the nodes ever named parent."""
+    stated = checkpoint(history.parent_runs().withColumnRenamed("child_id", "id")).df
+    by_parent = stated.where(is_node("parent_id")).groupBy(F.col("parent_id").alias("id"))
+    named = checkpoint(by_parent.agg(F.min("from_seq").alias("named_seq")))
+    inner = checkpoint(restrict(stated, named.select("id"), may_skew=bool(history.by_child.hot)))
+    declared = inner.df.groupBy("id").agg(F.min("from_seq").alias("declared_seq"))
+    awaited = named.df.join(declared.hint("merge"), "id", "left").where(is_undeclared_at("named_seq"))
+    as_placeholder = checkpoint(
+        awaited.selectExpr("id", f"'{UNDEFINED}' AS parent_id", "named_seq AS from_seq", "declared_seq AS to_seq")
     )
-    return history.parent_runs().withColumnRenamed("child_id", "id").unionByName(as_placeholder)
+    return stated.unionByName(as_placeholder.df), inner.union(as_placeholder)
 
 
 def _merge_equal_neighbours(pieces: Measured) -> DataFrame:
+    """Join the pieces of a node that touch and have the same lineage."""
     by_node = KeyOrder.of(pieces, "id", "from_seq")
-    compared = by_node.previous(pieces.df, earlier="parents")
-    changes = compared.where(~F.col("earlier").eqNullSafe(F.col("parents"))).drop("earlier")
-    return by_node.following(changes, to_seq="from_seq").select("id", "from_seq", "to_seq", "parents")
+    compared = by_node.previous(pieces.df, earlier="parents", earlier_end="to_seq")
+    marked = by_node.following(compared, later="parents", later_start="from_seq").selectExpr(
+        *pieces.df.columns,
+        "NOT (earlier <=> parents AND earlier_end <=> from_seq) AS opens",
+        "NOT (later <=> parents AND later_start <=> to_seq) AS closes",
+    )
+    stretches = by_node.following(marked.where("opens OR closes"), later_end="to_seq").where("opens")
+    return stretches.selectExpr("id", "from_seq", "if(closes, to_seq, later_end) AS to_seq", "parents")
