@@ -3,7 +3,7 @@
 Stored paths say directly which nodes lie below a change, so no tree is walked downwards. Only those
 nodes are resolved again, against the stored lineages of their unaffected parents. A small batch reads only
 the pages that hold its keys and the subtrees that it moves. A larger one scans the stored tables, but
-does not shuffle them as long as its keys fit a broadcast.
+does not shuffle them as long as its keys fit a broadcast. One that rivals them in size shuffles each once.
 
 The result equals a batch run over the whole log as long as each child's updates arrive in order.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rootline.functions.ids import UNDEFINED, is_node
-from rootline.functions.paths import breadcrumb, path_key
+from rootline.functions.paths import breadcrumb, direct_parent, path_key
 from rootline.operators.changelog import MOVE_COLUMNS, EdgeHistory, edge_summary, is_move
 from rootline.operators.lineage import resolve_history, resolve_nodes
 from rootline.operators.nodes import cycle_cuts
@@ -24,6 +24,7 @@ from rootline.plans.checkpoints import Measured, checkpoint
 from rootline.plans.joins import restrict, salted_join
 from rootline.plans.ordering import KeyOrder
 from rootline.plans.pruning import MOST_PUSHED_KEYS, any_of
+from rootline.plans.skew import find_hot_keys
 
 EDGE_FIELDS = ("parent_id", "since_seq", "last_seq", "is_self_parent")
 
@@ -45,7 +46,8 @@ class StoredState:
         """``(id, batch_id)`` of stored versions that lie below any of the ids, all current such versions among them.
 
         Nothing is stored below an id without a lineage. If few of them have one, only their subtrees are
-        read, each of which is a range of ``path_key``.
+        read, each of which is a range of ``path_key``. If the ids are many, siblings stored by one batch are tested
+        together, as they have the same lineage.
         """
         versions = self.by_path.rows
         if may_be_few:
@@ -58,8 +60,16 @@ class StoredState:
                 ranges = [f"path_key BETWEEN '{key}' AND '{key}~'" for key in firsts]
                 # Rows that version 0.1 stored have no key.
                 versions = versions.where(any_of([*ranges, "path_key IS NULL"]))
-        ancestry = versions.select("id", "batch_id", F.explode("parents").alias("ancestor_id"))
-        return restrict(ancestry, tops.select(F.col("id").alias("ancestor_id"))).select("id", "batch_id")
+        tops, ancestor = tops.select(F.col("id").alias("ancestor_id")), F.explode("parents").alias("ancestor_id")
+        if tops.is_tiny:
+            return restrict(versions.select("id", "batch_id", ancestor), tops).select("id", "batch_id")
+        siblings = ("parent_id", "batch_id")
+        versions = versions.withColumn("parent_id", direct_parent("parents"))
+        paths = checkpoint(versions.select(*siblings, "parents").distinct()).df.select(*siblings, ancestor)
+        hot = find_hot_keys(paths, ["ancestor_id"])
+        reached = salted_join(paths, tops.df.distinct().hint("merge"), ["ancestor_id"], hot, "left_semi")
+        families = checkpoint(reached.select(*siblings).distinct())
+        return restrict(versions.select("id", *siblings), families).select("id", "batch_id")
 
 
 @dataclass(frozen=True)
@@ -115,7 +125,7 @@ def new_transitions(edges: Versions, updates: Measured) -> Measured:
     were is logged. The stored edge stays on each row as ``old_edge``.
     """
     by_child = KeyOrder.of(updates, "child_id", "seq")
-    stored = edges.latest_of(updates.select("child_id"))
+    stored = edges.covering(updates.select("child_id"))
     arrived = updates.df.distinct() if by_child.has_hot_copies else updates.df
     joined = salted_join(arrived, as_old_edges(stored, "child_id").hint("merge"), ["child_id"], by_child.hot)
     unseen = joined.where(F.col("old_edge").isNull() | (F.col("seq") > F.col("old_edge.last_seq")))
@@ -143,10 +153,12 @@ def first_load(history: EdgeHistory) -> BatchEffect:
 
 def apply_updates(state: StoredState, updates: Measured) -> BatchEffect:
     """Work out what normalized updates change in the stored edges and lineages."""
-    transitions = new_transitions(state.edges, updates)
-    moved = replace(transitions, df=transitions.df.where(is_move() | F.col("old_edge").isNull()))
-    mentioned = transitions.df.select(F.explode(F.array("child_id", "new_parent_id")).alias("id"))
-    return BatchEffect(apply_edges(state, stated_edges(transitions.df), moved, mentioned), transitions.df)
+    with state.edges.held_for(updates) as edges:
+        transitions = new_transitions(edges, updates)
+        moved = replace(transitions, df=transitions.df.where(is_move() | F.col("old_edge").isNull()))
+        mentioned = transitions.df.select(F.explode(F.array("child_id", "new_parent_id")).alias("id"))
+        nodes = apply_edges(replace(state, edges=edges), stated_edges(transitions.df), moved, mentioned)
+    return BatchEffect(nodes, transitions.df)
 
 
 def apply_edges(state: StoredState, stated: DataFrame, moved: Measured, mentioned: DataFrame) -> Measured:
@@ -155,17 +167,21 @@ def apply_edges(state: StoredState, stated: DataFrame, moved: Measured, mentione
     ``moved`` has the ``child_id`` and ``old_edge`` of those that are new or have moved, and counts the
     latter in its metric ``n_stored``. ``mentioned`` has the ``id`` of every child and parent in the batch.
     """
-    scope = checkpoint(_scope(state, stated, checkpoint(_wanted_nodes(state, moved, mentioned))))
+    scope = checkpoint(_scope(state, stated, _wanted_nodes(state, moved, mentioned)))
     resolved = resolve_nodes(scope, known=F.when(~F.col("is_affected"), F.col("old_parents"))).nodes
     cut_id = F.when(F.col("is_affected"), F.col("cut_id")).otherwise(F.col("old_edge.cut_id"))
     return checkpoint(resolved.withColumn("cut_id", cut_id).drop("is_affected"))
 
 
-def _scope(state: StoredState, stated: DataFrame, wanted: Measured) -> DataFrame:
+def _scope(state: StoredState, stated: DataFrame, wanted: DataFrame) -> DataFrame:
     """The node table of all affected and all mentioned nodes, with their stored state."""
-    stored_paths = state.lineage.latest_of(wanted.select("id")).withColumnRenamed("parents", "old_parents")
-    stored_edges = state.edges.latest_of(wanted.select(F.col("id").alias("child_id")))
-    nodes = wanted.df
+    if state.edges.held is None:
+        ids = checkpoint(wanted)
+        nodes, stored_paths = ids.df, state.lineage.covering(ids.select("id"))
+        stored_edges = state.edges.covering(ids.select(F.col("id").alias("child_id")))
+    else:
+        nodes, stored_paths, stored_edges = wanted, state.lineage.latest(), state.edges.held
+    stored_paths = stored_paths.withColumnRenamed("parents", "old_parents")
     for side in (stored_paths, as_old_edges(stored_edges, "id"), stated.withColumnRenamed("child_id", "id")):
         nodes = nodes.join(side.hint("merge"), "id", "left")
 

@@ -77,18 +77,22 @@ def resolve_nodes(nodes: Measured, known: Column | None = None) -> Resolution:
     from the table. That lets a part of a hierarchy be resolved against the stored rest.
     """
     settled = seed_lineage() if known is None else F.coalesce(known, seed_lineage())
-    starts = inner_nodes(nodes).select("id", *start_path(settled, "since_seq"))
+    unknown = nodes.df if known is None else nodes.df.where(known.isNull())
+    starts = inner_nodes(nodes, unknown).select("id", *start_path(settled, "since_seq"))
     walks = climb(nodes.bounding(starts, WALK_GROWTH), EXTEND_PATH)
 
     # On a cycle a trail comes back to its own node, and the element after that is the member below.
     own_place = F.when(F.col("cut_id").isNotNull(), F.array_position("trail", F.col("id")).cast("int"))
     member_below = F.when(own_place > 0, F.get("trail", own_place)).alias("member_below")
     above = walks.select(F.col("id").alias("parent_id"), handed_down(), "cut_id", member_below)
-    resolved = lookup(nodes.df, above, ["parent_id"]).select(
+    resolved = lookup(unknown, above, ["parent_id"]).select(
         *nodes.df.columns,
         inherited_lineage(settled).alias("parents"),
         F.when(F.col("id") == F.col("member_below"), F.col("cut_id")).alias("cut_id"),
     )
+    if known is not None:
+        given = nodes.df.where(known.isNotNull()).withColumn("parents", known)
+        resolved = resolved.unionByName(given, allowMissingColumns=True)
     newest_edges = walks.df.select("id", "cut_id", F.col("newest.seq").alias("since_seq"), "trail")
     return Resolution(resolved, cycle_cuts(newest_edges.withColumn("parent_id", direct_parent("trail"))))
 

@@ -1,30 +1,56 @@
 """A keyed table held as successive versions of its rows."""
 
-from dataclasses import dataclass
+from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rootline.operators.changelog import latest_by_key
 from rootline.plans.checkpoints import Measured
-from rootline.plans.pruning import fetch
+from rootline.plans.pruning import fetch, is_worth_filtering
 
 
 @dataclass(frozen=True)
 class Versions:
-    """Rows with a ``batch_id``, of which the highest counts for each key."""
+    """Rows with a ``batch_id``, of which the highest counts for each key. ``held`` is set by ``held_for``."""
 
     rows: DataFrame
     keys: tuple[str, ...]
+    held: DataFrame | None = None
 
     def latest(self) -> DataFrame:
-        """The last version of every key."""
-        return latest_by_key(self.rows, self.keys, "batch_id")
+        """The last version of every key. A key has few, so sorting them before the shuffle would combine little."""
+        return latest_by_key(self.rows.repartition(*self.keys), self.keys, "batch_id")
 
     def latest_of(self, wanted: Measured) -> DataFrame:
         """The last version of the wanted keys, filtered first so that only those are shuffled."""
         return latest_by_key(fetch(self.rows, wanted), self.keys, "batch_id")
 
+    def covering(self, wanted: Measured) -> DataFrame:
+        """The last version of the wanted keys and perhaps of others, for a join that drops those."""
+        if self.held is not None:
+            return self.held
+        return self.latest_of(wanted) if is_worth_filtering(self.rows, wanted) else self.latest()
+
+    @contextmanager
+    def held_for(self, batch: Measured) -> Iterator[Versions]:
+        """For a batch that rivals the table in size, shuffle the table once for all the joins of the block."""
+        if is_worth_filtering(self.rows, batch):
+            yield self
+            return
+        # Unlike a checkpoint, a cache keeps its partitioning. A lost part is computed again from the table.
+        held = self.latest().persist(StorageLevel.DISK_ONLY)
+        try:
+            held.count()
+            yield replace(self, held=held)
+        finally:
+            held.unpersist()
+
     def superseding(self, arrived: Measured, *position: str) -> DataFrame:
         """Each key's last arrived row by position, if that is beyond the stored one's.
 

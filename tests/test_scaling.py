@@ -1,10 +1,12 @@
 """Jobs shuffle, broadcast and compute again no more than they need to."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from rootline import UNDEFINED, EdgeHistory
-from rootline.operators import timeline
-from tests.brute_force import edge_log, lineages, tangled_log
+from rootline import UNDEFINED, EdgeHistory, Store, StoredHierarchy
+from rootline.jobs.maintenance import LINEAGE
+from rootline.operators import timeline, versions
+from tests.brute_force import as_dict, edge_log, lineages, tangled_log
 from tests.comparison import rows_of
 
 
@@ -29,3 +31,14 @@ def test_only_detached_intervals_are_shuffled_to_be_merged(spark, monkeypatch):
     merges = calls_of(monkeypatch, timeline, "_merge_equal_neighbours")
     assert rows_of(timeline.lineage_intervals(EdgeHistory.of(edge_log(spark, rows)))) == sorted(expected)
     assert rows_of(merges[0][0].df.select(F.get("parents", 0)).distinct()) == [(UNDEFINED,)]
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_a_batch_that_rivals_the_store_is_joined_to_it_without_filters(spark, tmp_path, monkeypatch):
+    rows = tangled_log(seed=4, n_hierarchies=200, n_updates=14)
+    hierarchy = StoredHierarchy(Store(spark, str(tmp_path)))
+    hierarchy.apply(edge_log(spark, rows[:1_600]))
+    filters = calls_of(monkeypatch, versions, "fetch")
+    hierarchy.apply(edge_log(spark, rows[1_550:]))
+    assert not filters
+    assert as_dict(hierarchy.store.current(LINEAGE)) == lineages(rows)
