@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from rootline.operators.versions import Versions
 from rootline.plans.checkpoints import Measured, checkpoint
 from rootline.plans.joins import lookup, restrict
-from rootline.plans.pruning import stretches_around
+from rootline.plans.pruning import is_worth_filtering, stretches_around
 from rootline.sinks.folders import NumberedFolders, Output
 from rootline.sources.logs import file_stream
 
@@ -130,8 +130,10 @@ class Store:
         """
         if not rows.rows or not self.next_batch_id():
             return rows.df.distinct()
-        nearby = self.versions(table).rows.select(*keys).where(stretches_around(rows.df, table.sorted_by))
-        logged = restrict(nearby, rows.select(*keys), may_skew=False)
+        stored = self.versions(table).rows
+        nearby = stored.select(*keys).where(stretches_around(rows.df, table.sorted_by))
+        is_few = is_worth_filtering(stored, rows)
+        logged = restrict(nearby, rows.select(*keys), may_skew=False) if is_few else nearby.hint("merge")
         return rows.df.distinct().join(logged, list(keys), "left_anti")
 
     def _parts(self, table: Table) -> dict[int, str]:

@@ -56,7 +56,7 @@ def _before_and_after(store: Store, lineage_changes: DataFrame, updates: DataFra
     touched = checkpoint(booked.join(lineage_changes.selectExpr("id", "parents AS new_parents"), "id", "full"))
     nodes = touched.df
     for table in (LINEAGE, BALANCES):
-        stored = store.versions(table).latest_of(touched.select("id")).drop("batch_id")
+        stored = store.versions(table).covering(touched.select("id")).drop("batch_id")
         nodes = nodes.join(stored.hint("merge"), "id", "left")
     nodes = nodes.fillna(0).withColumn("parents", F.coalesce("parents", top_level_lineage()))
     before = "parents, n_updates, balance"

@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from rootline import UNDEFINED, EdgeHistory, Store, StoredHierarchy
 from rootline.jobs.maintenance import LINEAGE
 from rootline.operators import timeline, versions
+from rootline.plans import settings
+from rootline.plans.checkpoints import checkpoint
+from rootline.sinks.store import Table
 from tests.brute_force import as_dict, edge_log, lineages, tangled_log
 from tests.comparison import rows_of
+from tests.conftest import session_settings
 
 
 def calls_of(monkeypatch, module, name: str) -> list[tuple]:
@@ -42,3 +46,14 @@ def test_a_batch_that_rivals_the_store_is_joined_to_it_without_filters(spark, tm
     hierarchy.apply(edge_log(spark, rows[1_550:]))
     assert not filters
     assert as_dict(hierarchy.store.current(LINEAGE)) == lineages(rows)
+
+
+@pytest.mark.parametrize(("n_arrived", "n_broadcasts"), [(50, 1), (1_000, 0)])
+def test_positions_are_broadcast_only_against_a_much_longer_log(spark, tmp_path, monkeypatch, n_arrived, n_broadcasts):
+    store, seen = Store(spark, str(tmp_path)), Table("seen", "id BIGINT", sorted_by="id")
+    store.commit(0, {seen: spark.range(1_000)})
+    broadcasts = calls_of(monkeypatch, F, "broadcast")
+    with session_settings(spark, {settings.BROADCAST_BYTES: "20000"}):
+        new = store.unlogged(seen, checkpoint(spark.range(990, 990 + n_arrived)), ["id"])
+    assert rows_of(new) == [(n,) for n in range(1_000, 990 + n_arrived)]
+    assert len(broadcasts) == n_broadcasts
