@@ -5,16 +5,18 @@ moved last, so a cycle is cut at the member whose move was *sent* last: in the `
 ``since_seq`` is that time in microseconds.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rootline.functions.ids import UNDEFINED
+from rootline.functions.ids import or_undefined
 from rootline.jobs.maintenance import lineage_view, stored_state
 from rootline.operators.changelog import normalize, rejected_updates
 from rootline.operators.incremental import NodeChanges, apply_edges, as_old_edges
 from rootline.plans.checkpoints import Measured, checkpoint
-from rootline.plans.joins import lookup
+from rootline.plans.ordering import KeyOrder
 from rootline.plans.pruning import fetch
 from rootline.sinks.store import Changes, Store, Table
 from rootline.sources.records import decode_edges
@@ -41,14 +43,15 @@ def maintain_from_partitions(
         edge_log, state = decode_edges(batch, "partition_id").drop("is_malformed"), stored_state(store)
         updates = checkpoint(normalize(edge_log).distinct())
         earlier = fetch(store.versions(RECORDS).rows.drop("batch_id"), updates.select("child_id"), may_skew=True)
-        stated = _current_edges(checkpoint(earlier.unionByName(updates.df)).df)
+        stated = _current_edges(checkpoint(earlier.unionByName(updates.df)))
 
-        old_edges = as_old_edges(state.edges.latest_of(stated.select("child_id")), "child_id")
         unmoved = "parent_id <=> old_edge.parent_id AND since_seq <=> old_edge.since_seq"
-        compared = stated.df.join(old_edges.hint("merge"), "child_id", "left")
-        moved = checkpoint(compared.where(f"NOT ({unmoved})"), n_stored="count(old_edge)")
         mentioned = updates.df.select(F.explode(F.array("child_id", "parent_id")).alias("id"))
-        effect = NodeChanges(apply_edges(state, stated.df, moved, mentioned))
+        with state.edges.held_for(stated) as edges:
+            old_edges = as_old_edges(edges.covering(stated.select("child_id")), "child_id")
+            compared = stated.df.join(old_edges.hint("merge"), "child_id", "left")
+            moved = checkpoint(compared.where(f"NOT ({unmoved})"), n_stored="count(old_edge)")
+            effect = NodeChanges(apply_edges(replace(state, edges=edges), stated.df, moved, mentioned))
 
         refused = checkpoint(rejected_updates(edge_log, "partition_id", "sent_at"))
         return {
@@ -61,16 +64,11 @@ def maintain_from_partitions(
     return commit_batches(records, store, step, checkpoint_dir, interval)
 
 
-def _current_edges(records: DataFrame) -> Measured:
-    """Each child's edge from all its records. Aggregates take the place of a window, so a child may be hot."""
-    position = F.struct("seq", "partition_id")
-    last = F.max_by(F.struct("parent_id", "seq", "is_self_parent"), position).alias("last")
-    marked = lookup(records, checkpoint(records.groupBy("child_id").agg(last)), ["child_id"])
-    elsewhere = F.max(F.when(F.col("parent_id") != F.col("last.parent_id"), position)).alias("elsewhere")
-    runs = checkpoint(marked.groupBy("child_id", "last").agg(elsewhere))
-
-    in_run = lookup(records, runs, ["child_id"]).where(F.col("elsewhere").isNull() | (position > F.col("elsewhere")))
-    has_moved = F.col("elsewhere").isNotNull() | (F.col("parent_id") != UNDEFINED)
-    since = F.min_by(F.when(has_moved, F.unix_micros("sent_at")), position).alias("since_seq")
-    edges = in_run.groupBy("child_id", "last").agg(since)
+def _current_edges(records: Measured) -> Measured:
+    """Each child's edge from all its records. The window is split where a child is hot."""
+    placed = records.bounding(records.df.withColumn("position", F.array("seq", "partition_id")), growth=2)
+    paired = KeyOrder.of(placed, "child_id", "position").previous(placed.df, old_parent_id="parent_id")
+    last = F.max_by(F.struct("parent_id", "seq", "is_self_parent"), "position").alias("last")
+    moved_at = F.when(or_undefined("old_parent_id") != F.col("parent_id"), F.col("position"))
+    edges = paired.groupBy("child_id").agg(last, F.max_by(F.unix_micros("sent_at"), moved_at).alias("since_seq"))
     return checkpoint(edges.select("child_id", "last.*", "since_seq").withColumnRenamed("seq", "last_seq"))

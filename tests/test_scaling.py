@@ -9,6 +9,7 @@ from rootline.operators import timeline, versions
 from rootline.plans import settings
 from rootline.plans.checkpoints import checkpoint
 from rootline.sinks.store import Table
+from rootline.streaming import partitioned
 from tests.brute_force import as_dict, edge_log, lineages, tangled_log
 from tests.comparison import rows_of
 from tests.conftest import session_settings
@@ -57,3 +58,16 @@ def test_positions_are_broadcast_only_against_a_much_longer_log(spark, tmp_path,
         new = store.unlogged(seen, checkpoint(spark.range(990, 990 + n_arrived)), ["id"])
     assert rows_of(new) == [(n,) for n in range(1_000, 990 + n_arrived)]
     assert len(broadcasts) == n_broadcasts
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_edges_come_from_partitioned_records_without_a_broadcast(spark, monkeypatch):
+    rows = [(n // 2 << 30, n % 2, "hot", "a" if n < 151 else "b", 1_000 - n) for n in range(200)]
+    rows += [(1, 0, "unplaced", UNDEFINED, 5), (2, 0, "left", "a", 6), (3, 0, "left", UNDEFINED, 7)]
+    records = spark.createDataFrame(
+        rows + rows[::7], "seq BIGINT, partition_id INT, child_id STRING, parent_id STRING, sent_at BIGINT"
+    ).withColumns({"sent_at": F.timestamp_micros("sent_at"), "is_self_parent": F.lit(False)})
+    broadcasts = calls_of(monkeypatch, F, "broadcast")
+    edges = partitioned._current_edges(checkpoint(records)).df.select("child_id", "parent_id", "since_seq", "last_seq")
+    assert rows_of(edges) == [("hot", "b", 849, 99 << 30), ("left", UNDEFINED, 7, 3), ("unplaced", UNDEFINED, None, 1)]
+    assert not broadcasts
