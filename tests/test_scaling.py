@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rootline import UNDEFINED, EdgeHistory, Store, StoredHierarchy
 from rootline.jobs.maintenance import LINEAGE
+from rootline.learning import placement
 from rootline.operators import timeline, versions
 from rootline.plans import settings
 from rootline.plans.checkpoints import checkpoint
@@ -71,3 +72,16 @@ def test_edges_come_from_partitioned_records_without_a_broadcast(spark, monkeypa
     edges = partitioned._current_edges(checkpoint(records)).df.select("child_id", "parent_id", "since_seq", "last_seq")
     assert rows_of(edges) == [("hot", "b", 849, 99 << 30), ("left", UNDEFINED, 7, 3), ("unplaced", UNDEFINED, None, 1)]
     assert not broadcasts
+
+
+def test_only_the_leader_of_each_period_is_carried_on(spark, monkeypatch):
+    rows = [(f"rare {n}", 0) for n in range(96)] + [("early", 0)] * 3 + [("late", 1), ("late", 2)] * 2
+    votes = spark.createDataFrame(rows, "parent_id STRING, period INT")
+    monkeypatch.setattr(placement, "checkpoint", lambda df: df)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        best = placement._favourites_so_far(votes, [], 3)
+        assert rows_of(best) == [(1, "early", 3 / 100), (2, "early", 3 / 102), (3, "late", 4 / 104)]
+    step = best._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Generate":
+        step = step.children().head()
+    assert step.metrics().apply("numOutputRows").value() == 3 + 2 + 1
