@@ -127,5 +127,5 @@ def precheck_edge_log(spark: SparkSession, source: str, stored: str, output: str
     """Write `verdicts` on proposed edge updates against a stored hierarchy, which stays as it is."""
     store = Store(spark, stored)
     nodes = store.current(LINEAGE).join(store.current(EDGES).withColumnRenamed("child_id", "id"), "id", "left")
-    verdicts = precheck_moves(checkpoint(nodes).df, read_log(spark, source, schemas.EDGE_LOG))
+    verdicts = precheck_moves(nodes, read_log(spark, source, schemas.EDGE_LOG))
     return publish(spark, output, {"verdicts": verdicts})

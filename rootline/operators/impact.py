@@ -44,9 +44,11 @@ def precheck_moves(nodes: DataFrame, proposed: DataFrame) -> DataFrame:
     children, parents = updates.select("child_id"), updates.select("parent_id")
 
     stated = F.when(F.col("is_self_parent"), F.col("id")).when(F.col("last_seq").isNotNull(), F.col("parent_id"))
-    own = nodes.select(F.col("id").alias("child_id"), stated.alias("stated_id"), F.lit(0).alias("below"))
-    below = nodes.select(F.explode("parents").alias("child_id"), F.lit(1).alias("below"))
-    facts = restrict(own.unionByName(below, allowMissingColumns=True), children.where(is_node("child_id")))
+    nodes = checkpoint(nodes.select("id", "parents", stated.alias("stated_id"))).df
+    own = restrict(nodes.select(F.col("id").alias("child_id"), "stated_id"), children, may_skew=False)
+    # Counting comes first, so that an ancestor is shuffled once for each task and not once for each descendant.
+    below = nodes.select(F.explode("parents").alias("child_id")).groupBy("child_id").agg(F.count("*").alias("below"))
+    facts = own.unionByName(below, allowMissingColumns=True).where(is_node("child_id"))
     of_child = facts.groupBy("child_id").agg(F.max("stated_id").alias("stated_id"), F.sum("below").alias("below"))
     of_parent = restrict(nodes.select(F.col("id").alias("parent_id"), "parents"), parents, may_skew=False)
 

@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rootline import UNDEFINED, EdgeHistory, Store, StoredHierarchy
+from rootline import ROOT, UNDEFINED, EdgeHistory, Store, StoredHierarchy
 from rootline.jobs.maintenance import LINEAGE
 from rootline.learning import placement
 from rootline.operators import timeline, versions
+from rootline.operators.impact import precheck_moves
+from rootline.operators.lineage import resolve_history
 from rootline.plans import settings
 from rootline.plans.checkpoints import checkpoint
 from rootline.sinks.store import Table
@@ -85,3 +87,23 @@ def test_only_the_leader_of_each_period_is_carried_on(spark, monkeypatch):
     while step.nodeName() != "Generate":
         step = step.children().head()
     assert step.metrics().apply("numOutputRows").value() == 3 + 2 + 1
+
+
+def counting_reads(df):
+    """The same rows, and an accumulator of how many have been computed."""
+    n_read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), n_read
+
+
+def test_a_precheck_computes_each_node_once(spark):
+    log = edge_log(spark, [(1, "a", ROOT), (2, "b", "a"), (3, "c", "b"), (4, "d", "d")])
+    nodes, n_read = counting_reads(resolve_history(EdgeHistory.of(log)).nodes)
+    verdicts = precheck_moves(nodes, edge_log(spark, [(5, "a", "c"), (6, "c", "b"), (7, UNDEFINED, "a")]))
+    assert rows_of(verdicts) == [(5, "a", "cycle", 2), (6, "c", "repeat", 0), (7, UNDEFINED, "bad_child", 0)]
+    assert n_read.value == 4
