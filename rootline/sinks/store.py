@@ -114,13 +114,17 @@ class Store:
         return Versions(self._read(table, list(self._parts(table).values())), table.keys)
 
     def current(self, table: Table) -> DataFrame:
-        """A keyed table as it stands. Unchanged rows are not shuffled if the changed keys fit a broadcast."""
+        """A keyed table as it stands. Unchanged rows are not shuffled if few keys changed and fit a broadcast."""
         folders = list(self._parts(table).values())
         rows = self._read(table, folders[-1:])
         if folders[:-1]:
             changes = Versions(self._read(table, folders[:-1]), table.keys)
             changed = checkpoint(changes.rows.select(*table.keys).distinct())
-            rows = lookup(rows, changed, table.keys, "left_anti", skewed_like=changed.df).unionByName(changes.latest())
+            if is_worth_filtering(rows, changed):
+                unchanged = lookup(rows, changed, table.keys, "left_anti", skewed_like=changed.df)
+                rows = unchanged.unionByName(changes.latest())
+            else:
+                rows = Versions(self._read(table, folders), table.keys).latest()
         return rows.where(table.alive).select(StructType.fromDDL(table.schema).names)
 
     def unlogged(self, table: Table, rows: Measured, keys: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rootline import ROOT, UNDEFINED, EdgeHistory, Store, StoredHierarchy
+from rootline import ROOT, UNDEFINED, EdgeHistory, Store, StoredHierarchy, resolve_lineage
 from rootline.jobs.maintenance import LINEAGE
 from rootline.learning import placement
 from rootline.operators import timeline, versions
@@ -107,3 +107,23 @@ def test_a_precheck_computes_each_node_once(spark):
     verdicts = precheck_moves(nodes, edge_log(spark, [(5, "a", "c"), (6, "c", "b"), (7, UNDEFINED, "a")]))
     assert rows_of(verdicts) == [(5, "a", "cycle", 2), (6, "c", "repeat", 0), (7, UNDEFINED, "bad_child", 0)]
     assert n_read.value == 4
+
+
+def test_a_climb_broadcasts_only_the_walks_that_are_pointed_at(spark, monkeypatch):
+    edges = [("top", ROOT), *((f"shelf {n}", "top") for n in range(500))]
+    edges += [(f"item {n}", f"shelf {n}") for n in range(500)]
+    rows = [(seq, *edge) for seq, edge in enumerate(edges)]
+    broadcasts = calls_of(monkeypatch, F, "broadcast")
+    with session_settings(spark, {settings.BROADCAST_BYTES: "1000000"}):
+        assert as_dict(resolve_lineage(edge_log(spark, rows))) == lineages(rows)
+    assert {side.count() for (side,) in broadcasts if "next_trail" in side.columns} == {1}
+
+
+def test_a_mostly_changed_table_is_read_without_a_broadcast(spark, tmp_path, monkeypatch):
+    store, stock = Store(spark, str(tmp_path)), Table("stock", "id BIGINT, amount INT", ("id",), "amount > 0")
+    store.commit(0, {stock: spark.range(1_000).selectExpr("id", "5 AS amount")})
+    store.commit(1, {stock: spark.range(1, 1_000).selectExpr("id", "int(id % 2) AS amount")})
+    broadcasts = calls_of(monkeypatch, F, "broadcast")
+    with session_settings(spark, {settings.BROADCAST_BYTES: "20000"}):
+        assert rows_of(store.current(stock)) == [(0, 5), *((n, 1) for n in range(1, 1_000, 2))]
+    assert not broadcasts
