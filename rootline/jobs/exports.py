@@ -35,7 +35,7 @@ def export_subtree(spark: SparkSession, source: str, output: str, top_id: str) -
 
 def export_report(spark: SparkSession, source: str, output: str) -> Release:
     """Write one line per node to a text `report`, and the same `lines` as a table keyed by id."""
-    lines = _lineage(spark, source).select("id", report_line("id", "parents").alias("line"))
+    lines = checkpoint(_lineage(spark, source).select("id", report_line("id", "parents").alias("line"))).df
     return publish(spark, output, {"lines": lines, "report": lines.select("line").write.text})
 
 

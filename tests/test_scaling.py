@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rootline import ROOT, UNDEFINED, EdgeHistory, Store, StoredHierarchy, resolve_lineage
+from rootline.jobs import exports
 from rootline.jobs.maintenance import LINEAGE
 from rootline.learning import placement
 from rootline.operators import timeline, versions
@@ -127,3 +128,12 @@ def test_a_mostly_changed_table_is_read_without_a_broadcast(spark, tmp_path, mon
     with session_settings(spark, {settings.BROADCAST_BYTES: "20000"}):
         assert rows_of(store.current(stock)) == [(0, 5), *((n, 1) for n in range(1, 1_000, 2))]
     assert not broadcasts
+
+
+def test_a_report_and_its_table_share_one_resolve(spark, tmp_path, monkeypatch):
+    lineage, n_read = counting_reads(spark.sql("SELECT 'b' AS id, array('a') AS parents"))
+    monkeypatch.setattr(exports, "_lineage", lambda *_: lineage)
+    release = exports.export_report(spark, "unused", str(tmp_path))
+    assert rows_of(release.read("lines")) == [("b", "ID b has parents List(a)")]
+    assert rows_of(spark.read.text(release.path("report"))) == [("ID b has parents List(a)",)]
+    assert n_read.value == 1
