@@ -103,7 +103,9 @@ def updates_by_tree_at_the_time(spark: SparkSession, data_dir: str) -> DataFrame
     """Count each month's updates by the tree in which they left their node, not the one it is in today."""
     history = edge_history(spark, data_dir)
     updates = history.updates.select(F.col("child_id").alias("id"), "seq", utc_month("sent_at").alias("sent_month"))
-    placed = timeline.with_lineage_at(updates.distinct(), checkpoint(timeline.lineage_intervals(history)))
+    # The first two elements of a lineage tell its tree, so the rest stay out of the join.
+    tops = timeline.lineage_intervals(history).withColumn("parents", F.slice("parents", 1, 2))
+    placed = timeline.with_lineage_at(updates.distinct(), checkpoint(tops))
     tree = (tree_head("parents", "id").alias("top_id"), is_rooted("parents").alias("is_rooted"))
     return placed.groupBy("sent_month", *tree).agg(F.count("*").alias("n_updates"))
 

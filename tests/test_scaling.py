@@ -1,9 +1,11 @@
 """Jobs shuffle, broadcast and compute again no more than they need to."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
-from rootline import ROOT, UNDEFINED, EdgeHistory, Store, StoredHierarchy, resolve_lineage
+from rootline import ROOT, UNDEFINED, EdgeHistory, Store, StoredHierarchy, resolve_lineage, schemas
 from rootline.jobs import exports
 from rootline.jobs.maintenance import LINEAGE
 from rootline.learning import placement
@@ -12,11 +14,13 @@ from rootline.operators.impact import precheck_moves
 from rootline.operators.lineage import resolve_history
 from rootline.plans import settings
 from rootline.plans.checkpoints import checkpoint
+from rootline.queries.lineage import updates_by_tree_at_the_time
 from rootline.sinks.store import Table
 from rootline.streaming import partitioned
 from tests.brute_force import as_dict, edge_log, lineages, tangled_log
 from tests.comparison import rows_of
 from tests.conftest import session_settings
+from tests.messy_tables import write_rows
 
 
 def calls_of(monkeypatch, module, name: str) -> list[tuple]:
@@ -137,3 +141,13 @@ def test_a_report_and_its_table_share_one_resolve(spark, tmp_path, monkeypatch):
     assert rows_of(release.read("lines")) == [("b", "ID b has parents List(a)")]
     assert rows_of(spark.read.text(release.path("report"))) == [("ID b has parents List(a)",)]
     assert n_read.value == 1
+
+
+def test_updates_are_joined_to_the_tops_of_paths_only(spark, tmp_path, monkeypatch):
+    edges = [("a", ROOT), ("b", "a"), ("c", "b"), ("d", "c"), ("a", "lost"), ("e", "d")]
+    rows = [(seq, *edge, datetime(2024, 1, 5, tzinfo=UTC)) for seq, edge in enumerate(edges)]
+    write_rows(tmp_path / "edge_log.parquet", rows, schemas.EDGE_LOG)
+    joins = calls_of(monkeypatch, timeline, "with_lineage_at")
+    counts = updates_by_tree_at_the_time(spark, str(tmp_path))
+    assert rows_of(counts) == [(202401, "a", True, 4), (202401, "lost", False, 2)]
+    assert joins[0][1].df.agg(F.max(F.size("parents"))).first()[0] == 2
