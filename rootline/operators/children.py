@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rootline.functions.ids import ROOT, or_root, or_undefined
 from rootline.functions.paths import top_level_lineage
 from rootline.operators.changelog import is_move
-from rootline.plans.checkpoints import Measured
+from rootline.plans.checkpoints import Measured, checkpoint
+from rootline.plans.joins import lookup
 from rootline.plans.ordering import KeyOrder
 from rootline.plans.skew import find_hot_keys
 
@@ -47,20 +48,32 @@ def child_set_pages(pairs: Measured, page_size: int = PAGE_SIZE) -> DataFrame:
     """Gather memberships into sorted lists, as ``(parent_id, page, children)``.
 
     A set of up to ``page_size`` children is page 0 of its parent, even when it is empty. A larger one
-    goes on in further pages, which different tasks build, so no set is too large to store.
+    goes on in further pages, which different tasks build, so no set is too large to store. Only the
+    children of such sets have to be ranked.
     """
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
-    members = pairs.where("is_add").select("parent_id", "child_id")
-    ranked = KeyOrder.of(members, "parent_id", "child_id").running_total(members.df, "rank", F.lit(1))
-    pages = ranked.groupBy("parent_id", F.expr(f"(rank - 1) DIV {page_size}").alias("page")).agg(
-        F.sort_array(F.collect_list("child_id")).alias("children")
-    )
-    parents = pairs.df.groupBy("parent_id").agg(F.bool_or("is_add").alias("has_children"))
-    emptied = parents.where(~F.col("has_children")).selectExpr(
+    sizes = pairs.df.groupBy("parent_id").agg(F.sum(F.col("is_add").cast("bigint")).alias("n"))
+    unusual = checkpoint(sizes.where(f"n = 0 OR n > {page_size}"), n_wide="count_if(n > 0)")
+    pages = unusual.df.where("n = 0").selectExpr(
         "parent_id", "0L AS page", "CAST(array() AS ARRAY<STRING>) AS children"
     )
-    return pages.unionByName(emptied)
+    members = pairs.df.where("is_add").select("parent_id", "child_id")
+    if unusual.metrics["n_wide"]:
+        # Inside a struct, a null parent is a key like any other.
+        family = F.struct("parent_id").alias("family")
+        wide, keyed = checkpoint(unusual.df.where("n > 0").select(family)), members.select("*", family)
+        many = checkpoint(lookup(keyed, wide, ["family"], "left_semi").drop("family"))
+        ranked = KeyOrder.of(many, "parent_id", "child_id").running_total(many.df, "rank", F.lit(1))
+        paged = ranked.groupBy("parent_id", F.expr(f"(rank - 1) DIV {page_size}").alias("page"))
+        pages = pages.unionByName(paged.agg(_sorted_children()))
+        members = lookup(keyed, wide, ["family"], "left_anti")
+    whole = members.repartition("parent_id").groupBy("parent_id").agg(_sorted_children())
+    return whole.selectExpr("parent_id", "0L AS page", "children").unionByName(pages)
+
+
+def _sorted_children() -> Column:
+    return F.sort_array(F.collect_list("child_id")).alias("children")
 
 
 def joined_pages(pages: DataFrame, rendered: Column) -> DataFrame:

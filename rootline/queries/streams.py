@@ -147,7 +147,8 @@ def stream_output_topics(spark: SparkSession, data_dir: str, n_batches: int = N_
     records = table(spark, data_dir, "source_records")
     store = _replayed(records, in_log_order(records, "record_offset", n_batches), topics.publish_topics)
     moves, deltas, sets, lineage = map(store.log, topics.topic_tables())
-    compacted = latest_by_key(moves.union(sets).union(lineage), ["topic", "record_key"], "record_offset")
+    # Sorting is fastest if the first column tells the rows apart.
+    compacted = latest_by_key(moves.union(sets).union(lineage), ["record_key", "topic"], "record_offset")
     return deltas.unionByName(compacted).selectExpr(
         "topic", "string(record_key) AS record_key", "seq", "string(record_value) AS record_value"
     )

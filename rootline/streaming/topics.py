@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rootline import schemas
-from rootline.jobs.maintenance import CHILD_DELTAS, CHILDREN, MOVES, StoredHierarchy, children_view
+from rootline.jobs.maintenance import CHILDREN, MOVES, StoredHierarchy, children_view
 from rootline.jobs.resolve import OutputNames
 from rootline.operators.changelog import NullParent
 from rootline.operators.children import child_set_pages, memberships
@@ -60,7 +60,10 @@ def _topics_view(store: Store, tables: list[Table], effect: BatchEffect) -> Chan
 
     touched = checkpoint(deltas.select("parent_id").distinct())
     members = fetch(store.versions(CHILDREN).rows.drop("batch_id"), touched, may_skew=True)
-    pages = child_set_pages(checkpoint(memberships(members.unionByName(typed[CHILD_DELTAS]))))
+    pairs = memberships(members.unionByName(typed[CHILDREN]))
+    # The net changes miss a parent that children only passed through, but its set is published too.
+    pairs = pairs.unionByName(touched.df.withColumn("is_add", F.lit(False)), allowMissingColumns=True)
+    pages = child_set_pages(checkpoint(pairs))
     lineage = records.without_position(effect.lineage_changes())
     encoded = (
         records.encode_records(moves, records.MOVES_TOPIC, "place"),

@@ -1,6 +1,7 @@
 """Jobs shuffle, broadcast and compute again no more than they need to."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,13 +11,15 @@ from rootline.jobs import exports
 from rootline.jobs.maintenance import LINEAGE
 from rootline.learning import placement
 from rootline.operators import timeline, versions
+from rootline.operators.children import child_set_pages
 from rootline.operators.impact import precheck_moves
 from rootline.operators.lineage import resolve_history
 from rootline.plans import settings
 from rootline.plans.checkpoints import checkpoint
+from rootline.plans.ordering import KeyOrder
 from rootline.queries.lineage import updates_by_tree_at_the_time
 from rootline.sinks.store import Table
-from rootline.streaming import partitioned
+from rootline.streaming import partitioned, topics
 from tests.brute_force import as_dict, edge_log, lineages, tangled_log
 from tests.comparison import rows_of
 from tests.conftest import session_settings
@@ -151,3 +154,34 @@ def test_updates_are_joined_to_the_tops_of_paths_only(spark, tmp_path, monkeypat
     counts = updates_by_tree_at_the_time(spark, str(tmp_path))
     assert rows_of(counts) == [(202401, "a", True, 4), (202401, "lost", False, 2)]
     assert joins[0][1].df.agg(F.max(F.size("parents"))).first()[0] == 2
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "0"])
+def test_only_the_children_of_sets_beyond_a_page_are_ranked(spark, monkeypatch, broadcast_bytes):
+    rows = [(parent, child, True) for parent in ("wide", None) for child in "cab"]
+    rows += [("full", "b", True), ("full", "a", True), ("full", "c", False), ("emptied", "a", False)]
+    pairs = checkpoint(spark.createDataFrame(rows, "parent_id STRING, child_id STRING, is_add BOOLEAN"))
+    rankings = calls_of(monkeypatch, KeyOrder, "running_total")
+    with session_settings(spark, {settings.BROADCAST_BYTES: broadcast_bytes}):
+        assert rows_of(child_set_pages(pairs, page_size=2)) == [
+            (None, 0, ["a", "b"]),
+            (None, 1, ["c"]),
+            ("emptied", 0, []),
+            ("full", 0, ["a", "b"]),
+            ("wide", 0, ["a", "b"]),
+            ("wide", 1, ["c"]),
+        ]
+    assert rankings[0][1].count() == 6
+
+
+def test_published_sets_are_built_from_the_net_changes_of_a_batch(spark, tmp_path, monkeypatch):
+    store, tables = Store(spark, str(tmp_path)), topics.topic_tables()
+    hierarchy = StoredHierarchy(store, [partial(topics._topics_view, store, tables)])
+    folds = calls_of(monkeypatch, topics, "memberships")
+    sets = hierarchy.preview(edge_log(spark, [(seq, "c", "ab"[seq % 2]) for seq in range(50)])).changes[tables[2]]
+    assert rows_of(sets.selectExpr("string(record_key)", "string(record_value)")) == [
+        (UNDEFINED, '{"children":[]}'),
+        ("a", '{"children":[]}'),
+        ("b", '{"children":["c"]}'),
+    ]
+    assert folds[0][0].count() == 1
