@@ -56,7 +56,8 @@ def resolve_lineage(edge_log: DataFrame, null_parent: NullParent = "root") -> Da
 
 def resolve_history(history: EdgeHistory) -> Resolution:
     """Resolve the hierarchy as it stands at the end of a log."""
-    return resolve_nodes(checkpoint(nodes_of(history)))
+    nodes = checkpoint(nodes_of(history, mark="is_named"))
+    return resolve_nodes(nodes.bounding(nodes.df.drop("is_named")), inner=nodes.df.where("is_named"))
 
 
 def resolve_edges(edges: DataFrame, with_placeholders: bool = True) -> DataFrame:
@@ -70,15 +71,19 @@ def resolve_edges(edges: DataFrame, with_placeholders: bool = True) -> DataFrame
     return (resolved if with_placeholders else resolved.dropna(subset="since_seq")).select("id", "parents")
 
 
-def resolve_nodes(nodes: Measured, known: Column | None = None) -> Resolution:
+def resolve_nodes(nodes: Measured, known: Column | None = None, inner: DataFrame | None = None) -> Resolution:
     """Resolve a node table: its inner nodes climb, and then every node takes after its parent.
 
     Where ``known`` is not null it is taken as the node's lineage, and the node's parent may be absent
     from the table. That lets a part of a hierarchy be resolved against the stored rest.
+
+    ``inner`` has rows of the table, every node with children among them, which saves searching it for those.
     """
     settled = seed_lineage() if known is None else F.coalesce(known, seed_lineage())
     unknown = nodes.df if known is None else nodes.df.where(known.isNull())
-    starts = inner_nodes(nodes, unknown).select("id", *start_path(settled, "since_seq"))
+    edge = ("id", "parent_id", "since_seq", settled.alias("settled"))
+    climbers = inner_nodes(nodes.select(*edge), unknown) if inner is None else inner.select(*edge)
+    starts = climbers.select("id", *start_path(F.col("settled"), "since_seq"))
     walks = climb(nodes.bounding(starts, WALK_GROWTH), EXTEND_PATH)
 
     # On a cycle a trail comes back to its own node, and the element after that is the member below.

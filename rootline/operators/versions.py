@@ -17,19 +17,23 @@ from rootline.plans.pruning import fetch, is_worth_filtering
 
 @dataclass(frozen=True)
 class Versions:
-    """Rows with a ``batch_id``, of which the highest counts for each key. ``held`` is set by ``held_for``."""
+    """Rows with a ``batch_id``, of which the highest counts for each key. ``held`` is set by ``held_for``.
+
+    ``is_unique`` says that no key has more than one version, so that none have to be compared.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
     held: DataFrame | None = None
+    is_unique: bool = False
 
     def latest(self) -> DataFrame:
         """The last version of every key. A key has few, so sorting them before the shuffle would combine little."""
-        return latest_by_key(self.rows.repartition(*self.keys), self.keys, "batch_id")
+        return self._last_among(self.rows.repartition(*self.keys))
 
     def latest_of(self, wanted: Measured) -> DataFrame:
         """The last version of the wanted keys, filtered first so that only those are shuffled."""
-        return latest_by_key(fetch(self.rows, wanted), self.keys, "batch_id")
+        return self._last_among(fetch(self.rows, wanted))
 
     def covering(self, wanted: Measured) -> DataFrame:
         """The last version of the wanted keys and perhaps of others, for a join that drops those."""
@@ -68,3 +72,8 @@ class Versions:
         before = self.latest_of(shifts.select(*self.keys)).drop("batch_id")
         sums = (F.sum(name).alias(name) for name in before.columns if name not in self.keys)
         return before.unionByName(shifts.df).groupBy(*self.keys).agg(*sums)
+
+    def _last_among(self, rows: DataFrame) -> DataFrame:
+        if self.is_unique:
+            return rows.select(*self.keys, *(name for name in rows.columns if name not in self.keys))
+        return latest_by_key(rows, self.keys, "batch_id")

@@ -111,7 +111,8 @@ class Store:
 
     def versions(self, table: Table) -> Versions:
         """The rows of a sorted table that compaction has left, from as few folders as hold them."""
-        return Versions(self._read(table, list(self._parts(table).values())), table.keys)
+        folders = list(self._parts(table).values())
+        return Versions(self._read(table, folders), table.keys, is_unique=len(folders) == 1)
 
     def current(self, table: Table) -> DataFrame:
         """A keyed table as it stands. Unchanged rows are not shuffled if few keys changed and fit a broadcast."""

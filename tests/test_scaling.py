@@ -10,6 +10,7 @@ from rootline import ROOT, UNDEFINED, EdgeHistory, Store, StoredHierarchy, resol
 from rootline.jobs import exports
 from rootline.jobs.maintenance import LINEAGE
 from rootline.learning import placement
+from rootline.operators import lineage as resolving
 from rootline.operators import timeline, versions
 from rootline.operators.children import child_set_pages
 from rootline.operators.impact import precheck_moves
@@ -185,3 +186,23 @@ def test_published_sets_are_built_from_the_net_changes_of_a_batch(spark, tmp_pat
         ("b", '{"children":["c"]}'),
     ]
     assert folds[0][0].count() == 1
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_log_is_resolved_without_searching_its_nodes_for_parents(spark, monkeypatch):
+    rows = tangled_log(seed=8, n_hierarchies=60, n_updates=14)
+    searches = calls_of(monkeypatch, resolving, "inner_nodes")
+    assert as_dict(resolve_lineage(edge_log(spark, rows))) == lineages(rows)
+    assert not searches
+
+
+def test_versions_are_compared_only_once_a_key_can_have_several(spark, tmp_path):
+    store, stock = Store(spark, str(tmp_path)), Table("stock", "amount INT, id BIGINT", ("id",))
+    store.commit(0, {stock: spark.range(2).selectExpr("5 AS amount", "id")})
+    assert "Aggregate" not in plan_of(store.versions(stock).latest())
+    assert rows_of(store.versions(stock).latest()) == [(0, 5, 0), (1, 5, 0)]
+    store.commit(1, {stock: spark.range(1).selectExpr("7 AS amount", "id")})
+    assert rows_of(store.versions(stock).latest()) == [(0, 7, 1), (1, 5, 0)]
