@@ -13,6 +13,7 @@ from rootline.operators import propagation
 from rootline.operators.audit import lineage_faults
 from rootline.operators.children import PAGE_SIZE, child_set_pages, memberships, with_default_parents
 from rootline.operators.recovery import lineage_corrections
+from rootline.operators.versions import Versions
 from rootline.plans import settings
 from rootline.plans.checkpoints import Measured, checkpoint
 from rootline.plans.joins import lookup
@@ -57,8 +58,9 @@ def dump_store(spark: SparkSession, stored: str, output: str, mode: DumpMode = "
         raise FileNotFoundError(f"No stored hierarchy under {stored}")
     if mode not in get_args(DumpMode):
         raise ValueError(f"mode must be one of {get_args(DumpMode)}, not {mode!r}")
-    versions = store.log(LINEAGE) if mode == "all" else store.versions(LINEAGE).latest()
-    lines = checkpoint(versions.select("batch_id", "id", report_line("id", "parents").alias("line"))).df
+    versions = store.log(LINEAGE) if mode == "all" else store.versions(LINEAGE).rows
+    lines = versions.select("batch_id", "id", report_line("id", "parents").alias("line"))
+    lines = checkpoint(lines).df if mode == "all" else Versions(lines, LINEAGE.keys).latest_in_place()
     return publish(spark, output, {"lines": lines, "report": _ordered_text(lines, "batch_id", "id")})
 
 

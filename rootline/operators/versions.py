@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rootline.operators.changelog import latest_by_key
-from rootline.plans.checkpoints import Measured
+from rootline.plans.checkpoints import Measured, checkpoint
+from rootline.plans.joins import lookup
 from rootline.plans.pruning import fetch, is_worth_filtering
 
 
@@ -31,6 +32,16 @@ class Versions:
         """The last version of every key. A key has few, so sorting them before the shuffle would combine little."""
         return self._last_among(self.rows.repartition(*self.keys))
 
+    def latest_in_place(self) -> DataFrame:
+        """Like ``latest``, for wide rows that are read repeatedly. Keys are shuffled, and one bit a row comes back."""
+        placed = checkpoint(self.rows.withColumn("_place", F.monotonically_increasing_id())).df
+        last = placed.groupBy(*self.keys).agg(F.max_by("_place", "batch_id").alias("_place"))
+        word, bit = F.shiftright("_place", 6).alias("_word"), F.expr("shiftleft(1L, int(_place & 63))")
+        kept = checkpoint(last.groupBy(word).agg(F.bit_or(bit).alias("_kept")))
+        marked = lookup(placed.select("*", word), kept, ["_word"], "inner")
+        rows = marked.where(F.col("_kept").bitwiseAND(bit) != 0).select(self.rows.columns)
+        return rows if kept.is_small else checkpoint(rows).df
+
     def latest_of(self, wanted: Measured) -> DataFrame:
         """The last version of the wanted keys, filtered first so that only those are shuffled."""
         return self._last_among(fetch(self.rows, wanted))

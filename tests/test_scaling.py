@@ -2,12 +2,13 @@
 
 from datetime import UTC, datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from rootline import ROOT, UNDEFINED, EdgeHistory, Store, StoredHierarchy, resolve_lineage, schemas
-from rootline.jobs import exports
+from rootline.jobs import exports, published
 from rootline.jobs.maintenance import LINEAGE
 from rootline.learning import placement
 from rootline.operators import lineage as resolving
@@ -206,3 +207,19 @@ def test_versions_are_compared_only_once_a_key_can_have_several(spark, tmp_path)
     assert rows_of(store.versions(stock).latest()) == [(0, 5, 0), (1, 5, 0)]
     store.commit(1, {stock: spark.range(1).selectExpr("7 AS amount", "id")})
     assert rows_of(store.versions(stock).latest()) == [(0, 7, 1), (1, 5, 0)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "0"])
+def test_the_latest_lineages_are_picked_for_a_dump_by_their_ids_alone(spark, tmp_path, monkeypatch, broadcast_bytes):
+    store, latest = Store(spark, f"{tmp_path}/store", compact_every=2), {}
+    for batch in range(3):
+        changed = spark.range(0, 600, batch + 1).selectExpr("string(id) AS id", f"array('{batch}') AS parents")
+        store.commit(batch, {LINEAGE: changed})
+        latest |= {n: (batch, str(n), f"ID {n} has parents List({batch})") for n in range(0, 600, batch + 1)}
+    whole_row_shuffles = calls_of(monkeypatch, versions.Versions, "latest")
+    with session_settings(spark, {settings.BROADCAST_BYTES: broadcast_bytes}):
+        release = published.dump_store(spark, store.root, f"{tmp_path}/dump")
+    text = "".join(part.read_text() for part in sorted(Path(release.path("report")).glob("part-*")))
+    assert rows_of(release.read("lines")) == sorted(latest.values())
+    assert text.splitlines() == [line for _, _, line in sorted(latest.values())]
+    assert not whole_row_shuffles
