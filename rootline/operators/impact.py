@@ -70,14 +70,15 @@ def precheck_moves(nodes: DataFrame, proposed: DataFrame) -> DataFrame:
 def move_distances(moves: DataFrame, lineage: DataFrame) -> DataFrame:
     """For each pair of old and new parent: ``n_moves``, their lowest common ancestor and ``hops``.
 
-    ``ancestor_id`` and ``hops`` are null for parents in different trees.
+    ``ancestor_id`` and ``hops`` are null for parents in different trees. ``lineage`` need only hold the parents.
     """
     ends = ("old_parent_id", "new_parent_id")
     between_nodes = moves.where(is_node(ends[0]) & is_node(ends[1]))
     pairs = checkpoint(between_nodes.groupBy(*ends).agg(F.count("*").alias("n_moves")))
     involved = pairs.bounding(pairs.df.select(F.explode(F.array(*ends)).alias("id")))
     chains = lineage.select("id", chain("parents", "id").alias("chain"))
-    chains = checkpoint(restrict(chains, involved, may_skew=False))
+    # For many pairs, a filter would only repeat the shuffle of the joins below.
+    chains = checkpoint(restrict(chains, involved, may_skew=False) if pairs.is_small else chains)
 
     joined = pairs.df
     for end, name in zip(ends, ("old_chain", "new_chain"), strict=True):

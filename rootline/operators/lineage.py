@@ -38,10 +38,13 @@ class Resolution:
 
     ``nodes`` is the node table with ``parents`` added, and with ``cut_id`` for the members of a cycle.
     ``cuts`` has the update that closed each cycle, as a rejected row.
+    ``parent_lineage`` is ``lineage`` without the cost of the leaves. It has every node with children and,
+    if a log was resolved, every node that it ever named as a parent.
     """
 
     nodes: DataFrame
     cuts: DataFrame
+    parent_lineage: DataFrame
 
     @property
     def lineage(self) -> DataFrame:
@@ -99,7 +102,9 @@ def resolve_nodes(nodes: Measured, known: Column | None = None, inner: DataFrame
         given = nodes.df.where(known.isNotNull()).withColumn("parents", known)
         resolved = resolved.unionByName(given, allowMissingColumns=True)
     newest_edges = walks.df.select("id", "cut_id", F.col("newest.seq").alias("since_seq"), "trail")
-    return Resolution(resolved, cycle_cuts(newest_edges.withColumn("parent_id", direct_parent("trail"))))
+    cuts = cycle_cuts(newest_edges.withColumn("parent_id", direct_parent("trail")))
+    parent_lineage = above.df.selectExpr("parent_id AS id", "slice(handed_down, 1, size(handed_down) - 1) AS parents")
+    return Resolution(resolved, cuts, parent_lineage)
 
 
 def seed_lineage() -> Column:

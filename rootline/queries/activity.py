@@ -30,7 +30,7 @@ FROM closure JOIN steps ON closure.id = child_id GROUP BY ancestor_id HAVING max
 def move_common_ancestor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far nodes travel, by the lowest common ancestor of their old and new parent."""
     history = edge_history(spark, data_dir)
-    return move_distances(history.moves(), resolve_history(history).lineage)
+    return move_distances(history.moves(), resolve_history(history).parent_lineage)
 
 
 MOVE_COMMON_ANCESTOR_SQL = f"""{WITH_LINEAGE},

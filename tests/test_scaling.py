@@ -11,19 +11,20 @@ from rootline import ROOT, UNDEFINED, EdgeHistory, Store, StoredHierarchy, resol
 from rootline.jobs import exports, published
 from rootline.jobs.maintenance import LINEAGE
 from rootline.learning import placement
+from rootline.operators import impact, timeline, versions
 from rootline.operators import lineage as resolving
-from rootline.operators import timeline, versions
 from rootline.operators.children import child_set_pages
 from rootline.operators.impact import precheck_moves
 from rootline.operators.lineage import resolve_history
 from rootline.plans import settings
 from rootline.plans.checkpoints import checkpoint
 from rootline.plans.ordering import KeyOrder
+from rootline.queries.activity import MOVE_COMMON_ANCESTOR_SQL, move_common_ancestor
 from rootline.queries.lineage import updates_by_tree_at_the_time
 from rootline.sinks.store import Table
 from rootline.streaming import partitioned, topics
 from tests.brute_force import as_dict, edge_log, lineages, tangled_log
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
 from tests.conftest import session_settings
 from tests.messy_tables import write_rows
 
@@ -223,3 +224,19 @@ def test_the_latest_lineages_are_picked_for_a_dump_by_their_ids_alone(spark, tmp
     assert rows_of(release.read("lines")) == sorted(latest.values())
     assert text.splitlines() == [line for _, _, line in sorted(latest.values())]
     assert not whole_row_shuffles
+
+
+def test_the_lineages_of_all_parents_ever_named_come_without_a_join(spark):
+    rows = tangled_log(seed=9, n_hierarchies=100, n_updates=14)
+    named = {parent for _, child, parent in rows if parent != child}
+    of_parents = resolve_history(EdgeHistory.of(edge_log(spark, rows))).parent_lineage
+    assert "Join" not in plan_of(of_parents)
+    assert as_dict(of_parents) == {node: path for node, path in lineages(rows).items() if node in named}
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_many_moves_meet_the_chains_of_their_parents_without_a_filter(spark, tmp_path, monkeypatch):
+    rows = [(*row, datetime(2024, 1, 5, tzinfo=UTC)) for row in tangled_log(seed=10, n_hierarchies=30, n_updates=14)]
+    write_rows(tmp_path / "edge_log.parquet", rows, schemas.EDGE_LOG)
+    monkeypatch.setattr(impact, "restrict", lambda *_, **__: pytest.fail("The chains were filtered first"))
+    assert_matches_sql(move_common_ancestor(spark, str(tmp_path)), MOVE_COMMON_ANCESTOR_SQL, str(tmp_path))
