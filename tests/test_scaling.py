@@ -16,6 +16,7 @@ from rootline.operators import lineage as resolving
 from rootline.operators.children import child_set_pages
 from rootline.operators.impact import precheck_moves
 from rootline.operators.lineage import resolve_history
+from rootline.operators.nodes import inner_nodes
 from rootline.plans import settings
 from rootline.plans.checkpoints import checkpoint
 from rootline.plans.ordering import KeyOrder
@@ -240,3 +241,12 @@ def test_many_moves_meet_the_chains_of_their_parents_without_a_filter(spark, tmp
     write_rows(tmp_path / "edge_log.parquet", rows, schemas.EDGE_LOG)
     monkeypatch.setattr(impact, "restrict", lambda *_, **__: pytest.fail("The chains were filtered first"))
     assert_matches_sql(move_common_ancestor(spark, str(tmp_path)), MOVE_COMMON_ANCESTOR_SQL, str(tmp_path))
+
+
+@pytest.mark.parametrize(("n_siblings", "is_broadcast"), [(10, True), (2, False)])
+def test_parents_are_broadcast_only_against_many_more_nodes(spark, n_siblings, is_broadcast):
+    nodes = checkpoint(spark.range(1_000).selectExpr("string(id) AS id", f"string(id DIV {n_siblings}) AS parent_id"))
+    with session_settings(spark, {settings.BROADCAST_BYTES: "20000"}):
+        inner = inner_nodes(nodes)
+    assert rows_of(inner) == sorted((str(n), str(n // n_siblings)) for n in range(1_000 // n_siblings))
+    assert ("Broadcast" in plan_of(inner)) == is_broadcast
