@@ -18,6 +18,7 @@ from rootline.operators.versions import Versions
 from rootline.plans.checkpoints import Measured, checkpoint
 from rootline.plans.joins import lookup, restrict
 from rootline.plans.pruning import is_worth_filtering, stretches_around
+from rootline.plans.skew import find_hot_keys
 from rootline.sinks.folders import NumberedFolders, Output
 from rootline.sources.logs import file_stream
 
@@ -137,9 +138,12 @@ class Store:
             return rows.df.distinct()
         stored = self.versions(table).rows
         nearby = stored.select(*keys).where(stretches_around(rows.df, table.sorted_by))
-        is_few = is_worth_filtering(stored, rows)
-        logged = restrict(nearby, rows.select(*keys), may_skew=False) if is_few else nearby.hint("merge")
-        return rows.df.distinct().join(logged, list(keys), "left_anti")
+        if is_worth_filtering(stored, rows):
+            logged = restrict(nearby, rows.select(*keys), may_skew=False)
+            return rows.df.distinct().join(logged, list(keys), "left_anti")
+        # The join's shuffle brings copies together, so only a flood of them is worth merging before it.
+        arrived = rows.df.distinct() if find_hot_keys(rows, keys) else rows.df
+        return arrived.join(nearby.hint("merge"), list(keys), "left_anti").distinct()
 
     def _parts(self, table: Table) -> dict[int, str]:
         """The folders that together hold the table, newest first, each by the first batch in it."""

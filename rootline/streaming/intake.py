@@ -68,7 +68,9 @@ def count_updates(edge_log: DataFrame, output: str, checkpoint_dir: str, interva
     store = Store(edge_log.sparkSession, output)
 
     def step(batch: DataFrame) -> Changes:
-        new_updates = checkpoint(store.unlogged(COUNTED, checkpoint(classify_updates(batch)), ["seq"])).df
+        # Tables let each of the passes over these rows read only its own columns.
+        arrived = checkpoint(classify_updates(batch), as_table=True)
+        new_updates = checkpoint(store.unlogged(COUNTED, arrived, ["seq"]), as_table=True).df
         counts = store.versions(DAILY_COUNTS).increased_by(checkpoint(daily_counts(new_updates)))
         return {DAILY_COUNTS: counts, COUNTED: new_updates.select("seq")}
 

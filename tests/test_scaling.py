@@ -250,3 +250,14 @@ def test_parents_are_broadcast_only_against_many_more_nodes(spark, n_siblings, i
         inner = inner_nodes(nodes)
     assert rows_of(inner) == sorted((str(n), str(n // n_siblings)) for n in range(1_000 // n_siblings))
     assert ("Broadcast" in plan_of(inner)) == is_broadcast
+
+
+@pytest.mark.usefixtures("large_data_plans")
+@pytest.mark.parametrize(("n_copies", "n_shuffles"), [(2, 1), (2_000, 2)])
+def test_a_large_batch_is_shuffled_once_unless_copies_flood_it(spark, tmp_path, n_copies, n_shuffles):
+    store, seen = Store(spark, str(tmp_path)), Table("seen", "id BIGINT", sorted_by="id")
+    store.commit(0, {seen: spark.range(1_000)})
+    arrived = spark.range(500, 1_500).union(spark.range(n_copies).selectExpr("1234L")).selectExpr("id", "id % 7 AS day")
+    new = store.unlogged(seen, checkpoint(arrived), ["id"])
+    assert plan_of(new).count("Exchange") == n_shuffles + 1
+    assert rows_of(new) == [(n, n % 7) for n in range(1_000, 1_500)]
