@@ -14,22 +14,26 @@ takes a gradient step after each stretch of 128 bytes. The mixer never sees a bi
 text's score depends on its neighbours.
 
 Every context has a row of its own in a Spark table, which grows with the corpus. The most frequent ones are
-broadcast, and each text gets the others that it needs by a join, so the size of the broadcast changes no score.
+broadcast, and each text gets the others that it needs by a shuffle, so the size of the broadcast changes no score.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from itertools import pairwise, repeat
 from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rootline.llm.batches import HIGHEST_ORDER, bounds_of, byte_grams, bytes_of, portions, tally
+from rootline.llm.batches import HIGHEST_ORDER, byte_grams, bytes_of, portions, shortened, tally
 from rootline.llm.documents import document_key, whole_text
+from rootline.llm.numbering import Numbering
 from rootline.llm.scratch import frugally, stored
+from rootline.llm.shards import after_lookups, by_shard, packed_by_shard, shard_count, with_lookups
 
 ORDERS = (1, 2, 3, 5)
 TABLE_BITS = 19
@@ -40,16 +44,17 @@ _END = b"\xff"
 _NIBBLES = 16
 _ODDS_STEP = 1 / 12
 _PRIOR_COUNT = 0.15
-_FETCHED = "ARRAY<STRUCT<slot: BIGINT, odds: BINARY>>"
 _GRAMS_HELD = 1 << 20
 _ROWS_AT_ONCE = 1 << 16
-_TEXTS_AT_ONCE = 48
-_PORTION_BYTES = 1 << 22
+_TEXTS_AT_ONCE = 192
+_PORTION_BYTES = 1 << 23
 _CONFIDENCE_BANDS = 11
 # With gains of at most 2, the odds of four bits this confident still fit a 32-bit float together.
 _MOST_CONFIDENT = 10.9
 # Weights are added up as whole multiples of this, so that no order of summation changes their mean.
 _WEIGHT_UNIT = 2.0**-16
+# The remainder by a prime depends on all the bytes of a context.
+_SHARD_PRIME = 1_000_003
 
 
 @dataclass(frozen=True)
@@ -61,103 +66,155 @@ class Adaptation:
     refiner_rate: float = 0.0005
 
 
-@dataclass(frozen=True)
 class Predictors:
-    """The part of a model that is held in memory, with ``contexts`` ascending.
+    """A part of a model that is held in memory, with distinct ``contexts``.
 
     ``odds[row, nibble]`` packs the log-odds in favour of each of that nibble's four bits into one number,
     which is never zero for a context that was seen.
     """
 
-    orders: Sequence[int]
-    contexts: np.ndarray
-    odds: np.ndarray
-
-    def missing(self, texts: pa.Array) -> pa.Array:
-        """For each text, the list of its distinct slots whose contexts are not held here."""
-        grams, numbers, bounds = _numbered_grams(texts, max(self.orders))
-        slots = np.concatenate([_slots(grams, order) for order in self.orders], axis=1)
-        is_missing = np.column_stack([_places(self.contexts, column >> 4) < 0 for column in slots.T])
-        places = np.flatnonzero(is_missing.any(axis=1)[numbers])
-        rows, columns = is_missing[numbers[places]].nonzero()
-        distinct, slot_numbers = np.unique(slots[numbers[places[rows]], columns], return_inverse=True)
-        owners = np.searchsorted(bounds, places, "right")[rows] - 1
-        pairs, _ = np.unique(owners << 32 | slot_numbers, return_counts=True)
-        offsets = np.searchsorted(pairs >> 32, np.arange(len(bounds))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, distinct[pairs & 0xFFFFFFFF])
-
-    def look_up(self, grams: np.ndarray, fetched: pa.StructArray) -> np.ndarray:
-        """The packed odds by gram, predictor and half of the byte, from here or from the ``fetched`` slots."""
-        fetched_slots, firsts = np.unique(fetched.field("slot").to_numpy(), return_index=True)
-        fetched_odds = bytes_of(fetched.field("odds"))[0].view(np.uint32)[firsts] if len(fetched) else firsts
-        by_gram = np.empty((len(grams), len(self.orders), 2), np.uint32)
-        for column, order in enumerate(self.orders):
-            slots = pa.array(_slots(grams, order).ravel()).dictionary_encode()
-            distinct = slots.dictionary.to_numpy()
-            rows, odds = _places(self.contexts, distinct >> 4), np.zeros(len(distinct), np.uint32)
-            is_held = rows >= 0
-            odds[is_held] = self.odds[rows[is_held], distinct[is_held] & 15]
-            odds[~is_held] = np.append(fetched_odds, 0)[_places(fetched_slots, distinct[~is_held])]
-            by_gram[:, column] = odds.take(slots.indices.to_numpy()).reshape(-1, 2)
-        return by_gram
+    def __init__(self, orders: Sequence[int], contexts: np.ndarray, odds: np.ndarray):
+        self.orders, self.contexts, self.odds = orders, contexts, odds
+        self._numbering = Numbering()
+        self._numbering.add(contexts)
+
+    @classmethod
+    def from_rows(cls, orders: Sequence[int], rows: pa.Table) -> "Predictors":
+        """Take the ``context`` and ``odds`` of some rows of a model's table."""
+        odds = bytes_of(rows["odds"].combine_chunks())[0].view(np.uint32).reshape(-1, _NIBBLES)
+        return cls(orders, rows["context"].to_numpy(), odds)
+
+    def missing(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The slots whose contexts are not among these most frequent ones, with the place of each one's text.
+
+        No context of a byte is rarer than its longest, so where that is held, all of them are.
+        """
+        longest = max(self.orders)
+        for grams, bounds in byte_grams(texts, longest):
+            places = np.flatnonzero(self._numbering.find(shortened(grams, longest) >> 4) == 0)
+            slots = np.concatenate([_slots(grams[places], order) for order in self.orders], axis=1).ravel()
+            absent = np.flatnonzero(self._numbering.find(slots >> 4) == 0)
+            owners = np.searchsorted(bounds, places, "right") - 1
+            yield slots[absent], owners[absent // (2 * len(self.orders))]
+
+    def look_up(self, slots: np.ndarray) -> np.ndarray:
+        """The packed odds of each slot, or zero if its context is not held here."""
+        if not len(self.contexts):
+            return np.zeros(len(slots), np.uint32)
+        rows = self._numbering.find(slots >> 4) - np.int64(1)
+        return self.odds.take(rows << 4 | slots & 15) * (rows >= 0)
 
 
-@dataclass(frozen=True)
 class Coder:
-    """Predictors, with the mixer's ``weights`` and the refiner's ``gains`` from which every text starts."""
+    """Predictors, with the mixer's ``weights`` and the refiner's ``gains`` from which every text starts.
 
-    predictors: Predictors
-    weights: np.ndarray
-    gains: np.ndarray
-    adaptation: Adaptation
+    The odds of the grams that it has met are remembered, so that few have to be looked up.
+    """
+
+    def __init__(self, predictors: Predictors, weights: np.ndarray, gains: np.ndarray, adaptation: Adaptation):
+        self.predictors, self.weights, self.gains, self.adaptation = predictors, weights, gains, adaptation
+        self.supply(np.zeros(0, np.int64), np.zeros(0, np.uint32))
+        self._forget()
 
-    def code(self, texts: pa.Array, fetched: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def supply(self, slots: np.ndarray, odds: np.ndarray) -> None:
+        """Hand over the odds that the next texts need from beyond the predictors. Any others count as unseen."""
+        self._fetched = Numbering()
+        numbers = self._fetched.add(slots)
+        self._fetched_odds = np.zeros(len(self._fetched.keys), np.uint32)
+        self._fetched_odds[numbers] = odds.view(np.uint32)
+
+    def code(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's code length, and its last weights and gains. Texts of similar length are coded side by side."""
-        grams, numbers, bounds = _numbered_grams(texts, max(self.predictors.orders))
-        odds, lengths = self.predictors.look_up(grams, fetched), np.diff(bounds)
+        numbers, bounds = self._gram_numbers(texts), bytes_of(texts)[1]
+        lengths = np.diff(bounds)
         bits, weights, gains = (np.zeros((len(texts), *shape)) for shape in ((), self.weights.shape, self.gains.shape))
         longest_first = np.argsort(-lengths)
         for first in range(0, len(texts), _TEXTS_AT_ONCE):
             rows = longest_first[first : first + _TEXTS_AT_ONCE]
-            bits[rows], weights[rows], gains[rows] = self._code(odds, numbers, bounds[rows, None], lengths[rows])
+            bits[rows], weights[rows], gains[rows] = self._code(numbers, bounds[rows], lengths[rows])
         return bits, weights, gains
 
+    def _forget(self) -> None:
+        self._grams, self._odds = Numbering(), np.zeros((1, 2, len(self.weights)), np.uint32)
+
+    def _gram_numbers(self, texts: pa.Array) -> np.ndarray:
+        """For each byte, its row of the odds by gram, half of the byte and predictor. A step of zeros follows."""
+        if len(self._odds) > _GRAMS_HELD:
+            self._forget()
+        orders, numbers, odds = self.predictors.orders, [], [self._odds]
+        for grams, _ in byte_grams(texts, max(orders)):
+            n_met = len(self._grams.keys)
+            numbers.append(self._grams.add(grams))
+            by_order = [self._look_up(_slots(self._grams.keys[n_met:], order).ravel()) for order in orders]
+            odds.append(np.stack(by_order, axis=1).reshape(-1, 2, len(orders)))
+        self._odds = np.concatenate(odds)
+        return np.concatenate([*numbers, np.zeros(self.adaptation.step_bytes, np.int32)])
+
+    def _look_up(self, slots: np.ndarray) -> np.ndarray:
+        odds = self.predictors.look_up(slots)
+        absent = np.flatnonzero(odds == 0)
+        odds[absent] = self._fetched_odds.take(self._fetched.find(slots.take(absent)))
+        return odds
+
     def _code(
-        self, odds: np.ndarray, numbers: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+        self, numbers: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Arrays are indexed by text, then predictor, bit of the nibble, and nibble of the step."""
-        adaptation, n_inputs = self.adaptation, len(self.weights)
-        halves = np.repeat(np.arange(2, dtype=np.uint8), adaptation.step_bytes)
-        gates = np.arange(2 * (n_inputs + 1), dtype=np.uint8)[:, None]
-        weights = np.tile(self.weights, (len(lengths), 1, 1))
+        """Arrays are indexed by text and half of the byte together, then predictor, bit of the nibble, and byte.
+
+        Most nibbles have all their contexts known and pass the last gate. Only the others are gated one by one.
+        """
+        adaptation, step, n_inputs = self.adaptation, self.adaptation.step_bytes, len(self.weights)
+        weights = np.tile(self.weights.reshape(n_inputs, -1, 2).T, (len(lengths), 1, 1)).copy()
         gains = np.tile(self.gains, (len(lengths), 1))
-        own_bands = _CONFIDENCE_BANDS * np.arange(len(lengths), dtype=np.int16)[:, None, None]
-        nats = np.zeros(len(lengths))
-
-        for done in range(0, lengths[0], adaptation.step_bytes):
-            live = np.count_nonzero(lengths > done)
-            places = np.arange(done, done + adaptation.step_bytes)
-            found = odds.take(numbers.take(starts[:live] + places, mode="clip"), axis=0)
-            found = np.ascontiguousarray(found.transpose(0, 2, 3, 1)).reshape(live, n_inputs, -1)
-            inputs = found.view(np.int8).reshape(*found.shape, 4).swapaxes(2, 3).astype(np.float32, order="C")
-            gate = 2 * (found != 0).sum(axis=1, dtype=np.uint8, keepdims=True) + halves
-            is_open = (gate == gates).astype(np.float32)
-
-            mixed = np.einsum("tibn,tin->tbn", inputs, (weights[:live] * _ODDS_STEP) @ is_open)
+        own_bands = _CONFIDENCE_BANDS * np.arange(len(lengths), dtype=np.int32).repeat(8 * step)
+        shortest, longest = np.argmin(self.predictors.orders), np.argmax(self.predictors.orders)
+        steps = np.lib.stride_tricks.sliding_window_view(numbers, step)
+        # A product with a matrix adds up in the order of the bytes, so that every gate's sum is rounded alike.
+        ones = np.ones((step, 2), np.float32)
+        nats, live = np.zeros(len(lengths)), len(lengths)
+
+        for done in range(0, lengths[0], step):
+            while lengths[live - 1] <= done:
+                live -= 1
+            rows, ending = steps[starts[:live] + done], np.count_nonzero(lengths >= done + step)
+            in_text = np.arange(done, done + step) < lengths[ending:live, None]
+            rows[ending:] *= in_text
+            found = self._odds.take(rows, axis=0)
+            inputs = found.view(np.int8).transpose(0, 2, 3, 1).copy().astype(np.float32).reshape(-1, n_inputs, 4, step)
+
+            found = found.reshape(-1, n_inputs)
+            others = np.flatnonzero(found[:, longest] == 0)
+            others = others[found[others, shortest] != 0]
+            halves, places = others // (2 * step) * 2 + (others & 1), (others >> 1) % step
+            gates = halves * (n_inputs + 1) + np.count_nonzero(found.take(others, axis=0), axis=1)
+            scaled = weights[: 2 * live] * _ODDS_STEP
+            gated = scaled[:, -1, :, None].repeat(step, axis=2)
+            gated[halves, :, places] = scaled.reshape(-1, n_inputs).take(gates, axis=0)
+
+            mixed = np.einsum("hibn,hin->hbn", inputs, gated).ravel()
             np.clip(mixed, -_MOST_CONFIDENT, _MOST_CONFIDENT, out=mixed)
-            bands = np.abs(mixed).astype(np.int16) + own_bands[:live]
-            gain = gains.take(bands)
-            odds_against = np.exp(-gain * mixed)
-            if places[-1] >= lengths[live - 1]:
-                odds_against *= np.tile(places < lengths[:live, None, None], 2)
+            bands = np.abs(mixed).astype(np.int32)
+            bands = np.add(bands, own_bands[: len(bands)], out=bands).astype(np.intp)
+            gain = gains.take(bands, mode="clip")
+            odds_against = gain * mixed
+            np.exp(np.negative(odds_against, out=odds_against), out=odds_against)
             surprise = 1 + odds_against
-            nats[:live] += np.log(surprise.prod(axis=1)).sum(axis=1)
-
-            error = odds_against / surprise
-            pull = np.einsum("tibn,tbn->tin", inputs, error * gain) @ is_open.swapaxes(1, 2)
-            weights[:live] += adaptation.mixer_rate * _ODDS_STEP * pull
-            pull = np.bincount(bands.ravel(), (error * mixed).ravel(), live * _CONFIDENCE_BANDS)
+            costs = np.log(surprise.reshape(live, 2, 4, step).prod(axis=2))
+            costs[ending:] *= in_text[:, None]
+            nats[:live] += costs.reshape(live, -1).sum(axis=1)
+
+            error = np.divide(odds_against, surprise, out=surprise)
+            pulls = np.einsum("hibn,hbn->hin", inputs, np.multiply(error, gain, out=gain).reshape(-1, 4, step))
+            pull = np.zeros_like(scaled)
+            cells = n_inputs * gates[:, None] + np.arange(n_inputs)
+            np.add.at(pull.ravel(), cells.ravel(), pulls[halves, :, places].ravel())
+            pulls[halves, :, places] = 0
+            pull[:, -1] = (pulls.reshape(-1, step) @ ones)[:, 0].reshape(-1, n_inputs)
+            weights[: 2 * live] += adaptation.mixer_rate * _ODDS_STEP * pull
+            pull = np.bincount(bands, np.multiply(error, mixed, out=mixed), live * _CONFIDENCE_BANDS)
             gains[:live] = np.clip(gains[:live] + adaptation.refiner_rate * pull.reshape(live, -1), 0.25, 2)
+
+        weights = weights.reshape(len(lengths), 2, -1, n_inputs).swapaxes(1, 3).reshape(len(lengths), n_inputs, -1)
         return nats / log(2), weights, gains
 
 
@@ -185,18 +242,19 @@ class ContextModel:
             if room < 0:
                 common, rare = self.table.where(band > lowest), self.table.where(band <= lowest)
                 break
-        held = common.select("context", "odds").toArrow().sort_by("context")
-        odds = bytes_of(held["odds"].combine_chunks())[0].view(np.uint32).reshape(-1, _NIBBLES)
-        return Predictors(self.orders, held["context"].to_numpy(), odds), rare
+        held = common.select("context", "n", "odds").toArrow().sort_by([("n", "descending")])
+        return Predictors.from_rows(self.orders, held), rare
 
     def bits(self, texts: Sequence[bytes], adaptation: Adaptation = Adaptation()) -> np.ndarray:
         """The code length of each of a few byte strings, computed in this process."""
         (common, rare), strings = self.parts, pa.array(texts, pa.large_binary())
-        fetched = pa.array([], pa.struct({"slot": pa.int64(), "odds": pa.binary()}))
-        if rare is not None:
-            wanted = rare.sparkSession.createDataFrame(pa.table({"slot": common.missing(strings).flatten().unique()}))
-            fetched = pa.array(_with_odds(wanted, rare).toArrow().to_pylist(), fetched.type)
-        return Coder(common, self.weights, self.gains, adaptation).code(strings, fetched)[0]
+        coder = Coder(common, self.weights, self.gains, adaptation)
+        if rare is not None and any(texts):
+            slots = np.unique(np.concatenate([slots for slots, _ in common.missing(strings)]))
+            wanted = rare.sparkSession.createDataFrame(pa.table({"context": slots >> 4}))
+            found = Predictors.from_rows(self.orders, rare.join(wanted, "context", "left_semi").toArrow())
+            coder.supply(slots, found.look_up(slots))
+        return coder.code(strings)[0]
 
 
 def train_context_model(docs: DataFrame, orders: Sequence[int] = ORDERS, table_bits: int = TABLE_BITS) -> ContextModel:
@@ -209,10 +267,11 @@ def train_context_model(docs: DataFrame, orders: Sequence[int] = ORDERS, table_b
         raise ValueError(f"orders must be between 0 and {HIGHEST_ORDER}")
     if table_bits < 0:
         raise ValueError("table_bits must not be negative")
-    counts = docs.select(_ended_text()).mapInArrow(partial(_count_nibbles, orders=orders), "slot BIGINT, n BIGINT")
-    ascending = counts.repartition(F.shiftright("slot", 4)).sortWithinPartitions("slot")
+    n_shards = shard_count(docs.sparkSession)
+    count = partial(_count_nibbles, orders=orders, n_shards=n_shards)
+    counts = docs.select(_ended_text()).mapInArrow(count, "shard BIGINT, slots ARRAY<BIGINT>, n ARRAY<BIGINT>")
     schema = "context BIGINT, n BIGINT, odds BINARY, odds_of_others BINARY"
-    table = stored(ascending.mapInArrow(_sum_contexts, schema), "contexts")
+    table = stored(by_shard(counts).mapInArrow(partial(_sum_contexts, n_shards=n_shards), schema), "contexts")
 
     # A training byte is predicted without its own count, or rare contexts would seem never to be wrong.
     others = table.where("n > 1").selectExpr("context", "n", "odds_of_others AS odds")
@@ -252,42 +311,68 @@ def _map_texts(
     report: Callable[[Coder, pa.RecordBatch], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
-    """Call ``report`` on portions of ``doc``, ``text`` and the odds ``fetched`` for it from beyond the broadcast."""
-    (common, rare), weights, gains = model.parts, model.weights, model.gains
-    shared = docs.sparkSession.sparkContext.broadcast(vars(common))
+    """Call ``report`` on portions of ``doc`` and ``text``, with a coder that has all the odds which they need.
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, _PORTION_BYTES):
-            yield pa.record_batch({"doc": batch["doc"], "slots": Predictors(**shared.value).missing(batch["text"])})
+    For those beyond the broadcast, the shards of the texts ask the shards of the contexts.
+    """
+    (common, rare), orders, weights, gains = model.parts, model.orders, model.weights, model.gains
+    shared = docs.sparkSession.sparkContext.broadcast((orders, common.contexts, common.odds))
+    n_shards = shard_count(docs.sparkSession)
 
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = Coder(Predictors(**shared.value), weights, gains, adaptation)
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        predictors = Predictors(*shared.value)
         for batch in portions(batches, _PORTION_BYTES):
-            yield report(coder, batch)
+            for slots, owners in predictors.missing(batch["text"]):
+                slots, askers = _distinct_pairs(slots, batch["shard"].to_numpy()[owners])
+                yield packed_by_shard(_shard_of(slots >> 4, n_shards), slots=slots, askers=askers)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for asked, contexts in with_lookups(batches):
+            slots, askers = _values(asked["slots"]), _values(asked["askers"])
+            odds = Predictors.from_rows(orders, contexts).look_up(slots)
+            seen = np.flatnonzero(odds)
+            yield packed_by_shard(askers[seen], slots=slots[seen], odds=odds[seen].view(np.int32))
+
+    def code(batches: Iterator[pa.RecordBatch], has_answers: bool) -> Iterator[pa.RecordBatch]:
+        coder = Coder(Predictors(*shared.value), weights, gains, adaptation)
+        for rows, answers in with_lookups(batches) if has_answers else zip(batches, repeat(None)):
+            if has_answers:
+                coder.supply(_values(answers["slots"]), _values(answers["odds"]))
+            for batch in portions([rows], _PORTION_BYTES):
+                yield report(coder, batch)
 
     texts = docs.select(document_key(), _ended_text())
-    if rare is None:
-        return texts.withColumn("fetched", F.lit(None).cast(_FETCHED)).mapInArrow(code, schema)
-    wanted = texts.mapInArrow(ask, f"{texts.select('doc').schema.toDDL()}, slots ARRAY<BIGINT>")
-    found = _with_odds(wanted.select("doc", F.explode("slots").alias("slot")), rare)
-    fetched = stored(found.groupBy("doc").agg(F.collect_set(F.struct("slot", "odds")).alias("fetched")), "rare-odds")
-    return texts.join(fetched.hint("merge"), "doc", "left").mapInArrow(code, schema)
+    if rare is not None:
+        texts = texts.withColumn("shard", F.pmod(F.xxhash64("doc"), F.lit(n_shards)))
+        asked = texts.drop("doc").mapInArrow(ask, "shard BIGINT, slots ARRAY<BIGINT>, askers ARRAY<INT>")
+        contexts = rare.select(_shard_of(F.col("context"), n_shards).alias("shard"), "context", "odds")
+        answered = "shard BIGINT, slots ARRAY<BIGINT>, odds ARRAY<INT>"
+        texts = after_lookups(texts, after_lookups(asked, contexts).mapInArrow(answer, answered))
+    return texts.mapInArrow(partial(code, has_answers=rare is not None), schema)
+
+
+def _shard_of(contexts: np.ndarray | Column, n_shards: int) -> np.ndarray | Column:
+    return contexts % _SHARD_PRIME % n_shards
+
+
+def _values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
 
 
-def _with_odds(wanted: DataFrame, table: DataFrame) -> DataFrame:
-    """The rows whose ``slot`` has its context in the table, with the four bytes of ``odds`` of its nibble."""
-    found = wanted.join(table.hint("merge"), F.shiftright("slot", 4) == F.col("context"))
-    return found.selectExpr(*wanted.columns, "substring(odds, int(4 * (slot & 15)) + 1, 4) AS odds")
+def _distinct_pairs(slots: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    encoded = pa.array(slots).dictionary_encode()
+    pairs = pc.unique(shards << 32 | encoded.indices.to_numpy()).to_numpy()
+    return encoded.dictionary.to_numpy()[pairs & 0xFFFFFFFF], (pairs >> 32).astype(np.int32)
 
 
 def _code_lengths(coder: Coder, batch: pa.RecordBatch) -> pa.RecordBatch:
-    bits, _, _ = coder.code(batch["text"], batch["fetched"].flatten())
+    bits, _, _ = coder.code(batch["text"])
     n_bytes = np.diff(bytes_of(batch["text"])[1]) - len(_END)
     return pa.record_batch({"doc": batch["doc"], "n_bytes": n_bytes, "bits": bits})
 
 
 def _summed_weights(coder: Coder, batch: pa.RecordBatch) -> pa.RecordBatch:
-    _, weights, gains = coder.code(batch["text"], batch["fetched"].flatten())
+    _, weights, gains = coder.code(batch["text"])
     lengths = np.diff(bytes_of(batch["text"])[1])
     weighted = np.column_stack([weights.reshape(len(batch), -1), gains]) * lengths[:, None]
     units = np.rint(weighted / _WEIGHT_UNIT).astype(np.int64).sum(axis=0)
@@ -306,60 +391,54 @@ def _first_weights(n_inputs: int) -> np.ndarray:
     return np.select([shorter_by == 0, shorter_by == 1, shorter_by == 2], [0.5, 0.4, 0.25]).astype(np.float32)
 
 
-def _numbered_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct grams, the place among them of each byte's gram, and the bounds of each text's bytes."""
-    grams = pa.chunked_array([found for found, _ in byte_grams(texts, order)], pa.int64())
-    encoded = grams.combine_chunks().dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), bytes_of(texts)[1]
-
-
 def _slots(grams: np.ndarray, order: int) -> np.ndarray:
     """For each gram, the slots of its high and its low nibble: a marker bit, the context, and the nibble itself."""
     markers = 1 << 8 * order + np.array([4, 8])
     return np.column_stack([part & (marker - 1) | marker for part, marker in zip((grams >> 4, grams), markers)])
 
 
-def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The place of each wanted key among the ascending keys, or -1. Searching in order spares the cache."""
-    places = np.full(len(wanted), -1)
-    if len(keys):
-        ascending = np.argsort(wanted)
-        found = np.searchsorted(keys, wanted[ascending])
-        places[ascending] = np.where(keys.take(found, mode="clip") == wanted[ascending], found, -1)
-    return places
-
-
-def _count_nibbles(batches: Iterator[pa.RecordBatch], orders: Sequence[int]) -> Iterator[pa.RecordBatch]:
+def _count_nibbles(batches: Iterator[pa.RecordBatch], orders: Sequence[int], n_shards: int) -> Iterator[pa.RecordBatch]:
     for grams, counts in _count_grams(batches, max(orders)):
-        for half in (half for order in set(orders) for half in _slots(grams, order).T):
-            slots, n = tally(half, counts)
-            yield from pa.table({"slot": slots, "n": n}).to_batches(_ROWS_AT_ONCE)
+        for order in sorted(set(orders), reverse=True):
+            # Each order is summed from the one above it, which has far fewer grams than the texts.
+            if order < max(orders):
+                encoded = pa.array(shortened(grams, order)).dictionary_encode()
+                grams, counts = encoded.dictionary.to_numpy(), np.bincount(encoded.indices, counts).astype(np.int64)
+            for slots in _slots(grams, order).T:
+                yield packed_by_shard(_shard_of(slots >> 4, n_shards), slots=slots, n=counts)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Add up a task's grams, and hand them on with their counts whenever they become too many to hold."""
-    held = []
+    held, counts = Numbering(), np.zeros(1, np.int64)
     for batch in portions(batches, _PORTION_BYTES):
         for grams, _ in byte_grams(batch["text"], order):
-            held.append(np.unique(grams, return_counts=True))
-            if sum(len(distinct) for distinct, _ in held) > 2 * _GRAMS_HELD:
-                held = [tally(*map(np.concatenate, zip(*held)))]
-                if len(held[0][0]) > _GRAMS_HELD:
-                    yield held.pop()
-    if held:
-        yield tally(*map(np.concatenate, zip(*held)))
-
-
-def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn ascending slots into one row for each context. A batch's last context may go on in the next."""
+            if len(counts) > 2 * _GRAMS_HELD:
+                yield held.keys[1:], counts[1:]
+                held, counts = Numbering(), np.zeros(1, np.int64)
+            numbers = held.add(grams)
+            counts = np.pad(counts, (0, len(held.keys) - len(counts)))
+            np.add.at(counts, numbers, 1)
+    if len(counts) > 1:
+        yield held.keys[1:], counts[1:]
+
+
+def _sum_contexts(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+    """Turn the slots of ascending shards into one row for each context. A batch's last shard may go on in the next."""
     slots = counts = np.zeros(0, np.int64)
     for batch in batches:
-        slots, counts = tally(np.append(slots, batch["slot"]), np.append(counts, batch["n"]))
-        if last := np.searchsorted(slots, slots[-1] >> 4 << 4):
-            yield _context_rows(slots[:last], counts[:last])
-        slots, counts = slots[last:], counts[last:]
-    if len(slots):
-        yield _context_rows(slots, counts)
+        slots, counts = tally(np.append(slots, _values(batch["slots"])), np.append(counts, _values(batch["n"])))
+        goes_on = _shard_of(slots >> 4, n_shards) == batch["shard"][-1].as_py()
+        yield from _context_batches(slots[~goes_on], counts[~goes_on])
+        slots, counts = slots[goes_on], counts[goes_on]
+    yield from _context_batches(slots, counts)
+
+
+def _context_batches(slots: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows for ascending slots, a bounded number at a time."""
+    cuts = np.searchsorted(slots, slots[::_ROWS_AT_ONCE] >> 4 << 4)
+    for first, end in pairwise([*cuts, len(slots)]):
+        yield _context_rows(slots[first:end], n[first:end])
 
 
 def _context_rows(slots: np.ndarray, n: np.ndarray) -> pa.RecordBatch:

@@ -4,7 +4,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
-from math import log2, log10
+from math import exp, log2, log10
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -85,6 +85,27 @@ def ppm_bits(training, text, order):
     return bits
 
 
+def mixed_bits(odds, model, adaptation, text):
+    """Context mixing, one bit at a time. ``odds`` has the 64 bytes of each context that was seen."""
+    weights, gains, bits = model.weights.astype(float), model.gains.astype(float), 0.0
+    digits, step = (bytes(6) + b"\x01" + text).hex(), 2 * adaptation.step_bytes
+    for first in range(14, len(digits), step):
+        weight_pull, gain_pull = np.zeros_like(weights), np.zeros_like(gains)
+        for at in range(first, min(first + step, len(digits))):
+            rows = [odds.get(int("1" + digits[at - 2 * order - at % 2 : at], 16), bytes(64)) for order in model.orders]
+            gate = 2 * sum(map(any, rows)) + at % 2
+            for inputs in np.frombuffer(b"".join(rows), np.int8).reshape(-1, 16, 4)[:, int(digits[at], 16)].T / 12:
+                mixed = min(max(weights[:, gate] @ inputs, -10.9), 10.9)
+                band = int(abs(mixed))
+                chance = 1 / (1 + exp(-gains[band] * mixed))
+                bits -= log2(chance)
+                weight_pull[:, gate] += (1 - chance) * gains[band] * inputs
+                gain_pull[band] += (1 - chance) * mixed
+        weights += adaptation.mixer_rate * weight_pull
+        gains = np.clip(gains + adaptation.refiner_rate * gain_pull, 0.25, 2)
+    return bits
+
+
 def repeat_digests(rows, length=200):
     texts = [(row[1] or "").encode() for row in rows]
     seen = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))

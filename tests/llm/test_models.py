@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rootline.llm import batches, context_mixing, queries
 from rootline.llm.context_mixing import Adaptation, score_texts, train_context_model
 from rootline.llm.language import identify_languages, train_language_models
+from rootline.llm.numbering import Numbering
 from rootline.llm.unigrams import unigram_scores
 from tests.comparison import in_order, rows_of
 from tests.conftest import session_settings
@@ -125,6 +126,58 @@ class TestContextMixing:
     def test_without_training_every_byte_costs_eight_bits(self, spark):
         assert train_context_model(documents(spark, []), table_bits=9).bits([b"abc"]) == pytest.approx(24)
 
+    @pytest.mark.parametrize(("orders", "table_bits", "step_bytes"), [((1, 2, 3, 5), 9, 128), ((6, 0, 2), 0, 7)])
+    def test_scores_equal_those_of_one_bit_at_a_time(
+        self, spark, monkeypatch, labelled, orders, table_bits, step_bytes
+    ):
+        monkeypatch.setattr(context_mixing, "_GRAMS_HELD", 700)
+        monkeypatch.setattr(batches, "_GRAMS_AT_ONCE", 501)
+        rows, adaptation = [*labelled, (-1, "zq 語\x00\x01", None, None)], Adaptation(step_bytes)
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+            model = train_context_model(documents(spark, labelled[:20]), orders, table_bits)
+            scored = dict(score_texts(documents(spark, rows), model, adaptation).select("doc_id", "bits").collect())
+        odds = dict(model.table.select("context", "odds").collect())
+        expected = {row[0]: brute_force.mixed_bits(odds, model, adaptation, row[1].encode() + b"\xff") for row in rows}
+        assert scored == pytest.approx(expected, rel=1e-5)
+
+    def test_counts_and_rare_odds_are_shuffled_many_to_a_row(self, spark, monkeypatch, labelled):
+        docs, mapped = documents(spark, labelled).coalesce(1), []
+        map_in_arrow = type(docs).mapInArrow
+        monkeypatch.setattr(type(docs), "mapInArrow", lambda *given: mapped.append(map_in_arrow(*given)) or mapped[-1])
+        model = train_context_model(docs, table_bits=9)
+        assert 10 * mapped[0].count() < model.table.count()
+        assert "Join" not in score_texts(docs, model)._jdf.queryExecution().executedPlan().toString()
+        for exchanged in mapped[-3:-1]:
+            assert exchanged.selectExpr("avg(size(slots))").first()[0] > 100
+
+    def test_counting_in_small_pieces_gives_the_same_table(self, spark, monkeypatch, labelled):
+        expected = rows_of(train_context_model(documents(spark, labelled)).table)
+        monkeypatch.setattr(context_mixing, "_GRAMS_HELD", 700)
+        monkeypatch.setattr(context_mixing, "_ROWS_AT_ONCE", 101)
+        monkeypatch.setattr(batches, "_GRAMS_AT_ONCE", 501)
+        assert rows_of(train_context_model(documents(spark, labelled)).table) == expected
+
+    def test_a_gram_is_looked_up_once_for_all_portions(self, monkeypatch, model):
+        coder = context_mixing.Coder(model.parts[0], model.weights, model.gains, Adaptation())
+        texts, wanted, look_up = pa.array([prose(Random(99), 300).encode()]), [], coder.predictors.look_up
+        expected = coder.code(texts)[0]
+        monkeypatch.setattr(coder.predictors, "look_up", lambda slots: wanted.extend(slots) or look_up(slots))
+        assert coder.code(texts)[0] == expected
+        assert not wanted
+
+    @pytest.mark.parametrize("texts", [[], [b""], [b"", b""]])
+    def test_no_bytes_cost_no_bits(self, model, texts):
+        assert list(replace(model, table_bits=9).bits(texts)) == [0] * len(texts)
+
+
+def test_keys_keep_their_numbers_while_more_arrive():
+    random, numbering, expected = np.random.default_rng(1), Numbering(), {}
+    for size in (0, 1, 5, 3_000, 10, 20_000):
+        keys = np.append(random.integers(-9_000, 9_000, size) << 20, np.zeros(size // 10, np.int64))
+        assert list(numbering.find(keys)) == [expected.get(key, 0) for key in keys]
+        assert list(numbering.add(keys)) == [expected.setdefault(key, len(expected) + 1) for key in keys]
+    assert list(numbering.keys[1:]) == list(expected)
+
 
 @pytest.mark.parametrize("common_words", [0, 40])
 def test_words_beyond_the_broadcast_are_counted_exactly(spark, common_words):
