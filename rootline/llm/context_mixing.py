@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import pairwise, repeat
-from math import log
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,8 @@ from rootline.llm.batches import HIGHEST_ORDER, byte_grams, bytes_of, portions,
 from rootline.llm.documents import document_key, whole_text
 from rootline.llm.numbering import Numbering
 from rootline.llm.scratch import frugally, stored
-from rootline.llm.shards import after_lookups, by_shard, packed_by_shard, shard_count, with_lookups
+from rootline.llm.shards import after_lookups, by_shard, packed_by_shard, packed_densely, shard_count, with_lookups
+from rootline.plans import settings
 
 ORDERS = (1, 2, 3, 5)
 TABLE_BITS = 19
@@ -45,6 +46,7 @@ _NIBBLES = 16
 _ODDS_STEP = 1 / 12
 _PRIOR_COUNT = 0.15
 _GRAMS_HELD = 1 << 20
+_CONTEXTS_PER_SHARD = 1 << 18
 _ROWS_AT_ONCE = 1 << 16
 _TEXTS_AT_ONCE = 192
 _PORTION_BYTES = 1 << 23
@@ -75,8 +77,13 @@ class Predictors:
 
     def __init__(self, orders: Sequence[int], contexts: np.ndarray, odds: np.ndarray):
         self.orders, self.contexts, self.odds = orders, contexts, odds
-        self._numbering = Numbering()
-        self._numbering.add(contexts)
+
+    @cached_property
+    def _numbering(self) -> Numbering:
+        """Built on first use, so that it is not broadcast and serves all the tasks of a worker."""
+        numbering = Numbering()
+        numbering.add(self.contexts)
+        return numbering
 
     @classmethod
     def from_rows(cls, orders: Sequence[int], rows: pa.Table) -> "Predictors":
@@ -92,10 +99,11 @@ class Predictors:
         longest = max(self.orders)
         for grams, bounds in byte_grams(texts, longest):
             places = np.flatnonzero(self._numbering.find(shortened(grams, longest) >> 4) == 0)
-            slots = np.concatenate([_slots(grams[places], order) for order in self.orders], axis=1).ravel()
+            grams = grams.take(places)
+            slots = np.concatenate([half for order in self.orders for half in _slots(shortened(grams, order))])
             absent = np.flatnonzero(self._numbering.find(slots >> 4) == 0)
             owners = np.searchsorted(bounds, places, "right") - 1
-            yield slots[absent], owners[absent // (2 * len(self.orders))]
+            yield slots[absent], owners.take(absent, mode="wrap")
 
     def look_up(self, slots: np.ndarray) -> np.ndarray:
         """The packed odds of each slot, or zero if its context is not held here."""
@@ -141,15 +149,20 @@ class Coder:
         """For each byte, its row of the odds by gram, half of the byte and predictor. A step of zeros follows."""
         if len(self._odds) > _GRAMS_HELD:
             self._forget()
-        orders, numbers, odds = self.predictors.orders, [], [self._odds]
-        for grams, _ in byte_grams(texts, max(orders)):
-            n_met = len(self._grams.keys)
-            numbers.append(self._grams.add(grams))
-            by_order = [self._look_up(_slots(self._grams.keys[n_met:], order).ravel()) for order in orders]
-            odds.append(np.stack(by_order, axis=1).reshape(-1, 2, len(orders)))
-        self._odds = np.concatenate(odds)
+        n_met = len(self._grams.keys)
+        numbers = [self._grams.add(grams) for grams, _ in byte_grams(texts, max(self.predictors.orders))]
+        firsts = range(n_met, len(self._grams.keys), _ROWS_AT_ONCE)
+        odds = [self._odds_of(self._grams.keys[first : first + _ROWS_AT_ONCE]) for first in firsts]
+        self._odds = np.concatenate([self._odds, *odds])
         return np.concatenate([*numbers, np.zeros(self.adaptation.step_bytes, np.int32)])
 
+    def _odds_of(self, grams: np.ndarray) -> np.ndarray:
+        odds = np.empty((len(grams), 2, len(self.weights)), np.uint32)
+        for predictor, order in enumerate(self.predictors.orders):
+            for half, slots in enumerate(_slots(shortened(grams, order))):
+                odds[:, half, predictor] = self._look_up(slots)
+        return odds
+
     def _look_up(self, slots: np.ndarray) -> np.ndarray:
         odds = self.predictors.look_up(slots)
         absent = np.flatnonzero(odds == 0)
@@ -159,16 +172,16 @@ class Coder:
     def _code(
         self, numbers: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Arrays are indexed by text and half of the byte together, then predictor, bit of the nibble, and byte.
+        """Arrays are indexed by bit of the nibble, predictor, and last by nibble: its text, half of the byte and byte.
 
         Most nibbles have all their contexts known and pass the last gate. Only the others are gated one by one.
         """
         adaptation, step, n_inputs = self.adaptation, self.adaptation.step_bytes, len(self.weights)
         weights = np.tile(self.weights.reshape(n_inputs, -1, 2).T, (len(lengths), 1, 1)).copy()
         gains = np.tile(self.gains, (len(lengths), 1))
-        own_bands = _CONFIDENCE_BANDS * np.arange(len(lengths), dtype=np.int32).repeat(8 * step)
+        own_bands = _CONFIDENCE_BANDS * np.arange(len(lengths), dtype=np.int16).repeat(2 * step)
         shortest, longest = np.argmin(self.predictors.orders), np.argmax(self.predictors.orders)
-        steps = np.lib.stride_tricks.sliding_window_view(numbers, step)
+        steps, each_input = np.lib.stride_tricks.sliding_window_view(numbers, step), np.arange(n_inputs)[:, None]
         # A product with a matrix adds up in the order of the bytes, so that every gate's sum is rounded alike.
         ones = np.ones((step, 2), np.float32)
         nats, live = np.zeros(len(lengths)), len(lengths)
@@ -179,40 +192,36 @@ class Coder:
             rows, ending = steps[starts[:live] + done], np.count_nonzero(lengths >= done + step)
             in_text = np.arange(done, done + step) < lengths[ending:live, None]
             rows[ending:] *= in_text
-            found = self._odds.take(rows, axis=0)
-            inputs = found.view(np.int8).transpose(0, 2, 3, 1).copy().astype(np.float32).reshape(-1, n_inputs, 4, step)
-
-            found = found.reshape(-1, n_inputs)
-            others = np.flatnonzero(found[:, longest] == 0)
-            others = others[found[others, shortest] != 0]
-            halves, places = others // (2 * step) * 2 + (others & 1), (others >> 1) % step
-            gates = halves * (n_inputs + 1) + np.count_nonzero(found.take(others, axis=0), axis=1)
+            found = self._odds.take(rows, axis=0, mode="wrap").transpose(3, 0, 2, 1).reshape(n_inputs, -1)
+            inputs = _unpacked(found)
+
+            others = np.flatnonzero((found[longest] == 0) & (found[shortest] != 0))
+            gates = others // step * (n_inputs + 1) + (found.take(others, axis=1) != 0).sum(axis=0)
             scaled = weights[: 2 * live] * _ODDS_STEP
-            gated = scaled[:, -1, :, None].repeat(step, axis=2)
-            gated[halves, :, places] = scaled.reshape(-1, n_inputs).take(gates, axis=0)
-
-            mixed = np.einsum("hibn,hin->hbn", inputs, gated).ravel()
-            np.clip(mixed, -_MOST_CONFIDENT, _MOST_CONFIDENT, out=mixed)
-            bands = np.abs(mixed).astype(np.int32)
-            bands = np.add(bands, own_bands[: len(bands)], out=bands).astype(np.intp)
-            gain = gains.take(bands, mode="clip")
-            odds_against = gain * mixed
-            np.exp(np.negative(odds_against, out=odds_against), out=odds_against)
-            surprise = 1 + odds_against
-            costs = np.log(surprise.reshape(live, 2, 4, step).prod(axis=2))
+            gated = scaled[:, -1].T.repeat(step, axis=1)
+            cells, others = (n_inputs * gates + each_input).ravel(), (others + gated.shape[1] * each_input).ravel()
+            gated.put(others, scaled.take(cells))
+
+            mixed = np.einsum("bin,in->bn", inputs, gated)
+            mixed.clip(-_MOST_CONFIDENT, _MOST_CONFIDENT, out=mixed)
+            bands = mixed.astype(np.int16)
+            bands = np.add(np.abs(bands, out=bands), own_bands[: bands.shape[1]], out=bands).astype(np.intp)
+            minus_gain = np.negative(gains).take(bands, mode="wrap")
+            odds_against = minus_gain * mixed
+            surprise = 1 + np.exp(odds_against, out=odds_against)
+            costs = np.log(surprise.prod(axis=0)).reshape(live, 2, step)
             costs[ending:] *= in_text[:, None]
             nats[:live] += costs.reshape(live, -1).sum(axis=1)
 
             error = np.divide(odds_against, surprise, out=surprise)
-            pulls = np.einsum("hibn,hbn->hin", inputs, np.multiply(error, gain, out=gain).reshape(-1, 4, step))
-            pull = np.zeros_like(scaled)
-            cells = n_inputs * gates[:, None] + np.arange(n_inputs)
-            np.add.at(pull.ravel(), cells.ravel(), pulls[halves, :, places].ravel())
-            pulls[halves, :, places] = 0
-            pull[:, -1] = (pulls.reshape(-1, step) @ ones)[:, 0].reshape(-1, n_inputs)
-            weights[: 2 * live] += adaptation.mixer_rate * _ODDS_STEP * pull
-            pull = np.bincount(bands, np.multiply(error, mixed, out=mixed), live * _CONFIDENCE_BANDS)
-            gains[:live] = np.clip(gains[:live] + adaptation.refiner_rate * pull.reshape(live, -1), 0.25, 2)
+            slopes = np.einsum("bin,bn->in", inputs, np.multiply(error, minus_gain, out=minus_gain), out=gated)
+            slope = np.zeros_like(scaled)
+            np.add.at(slope.ravel(), cells, slopes.take(others))
+            slopes.put(others, 0)
+            slope[:, -1] = (slopes.reshape(-1, step) @ ones)[:, 0].reshape(n_inputs, -1).T
+            weights[: 2 * live] -= adaptation.mixer_rate * _ODDS_STEP * slope
+            pull = np.bincount(bands.ravel(), np.multiply(error, mixed, out=mixed).ravel(), live * _CONFIDENCE_BANDS)
+            gains[:live] = (gains[:live] + adaptation.refiner_rate * pull.reshape(live, -1)).clip(0.25, 2)
 
         weights = weights.reshape(len(lengths), 2, -1, n_inputs).swapaxes(1, 3).reshape(len(lengths), n_inputs, -1)
         return nats / log(2), weights, gains
@@ -232,12 +241,17 @@ class ContextModel:
     weights: np.ndarray
     gains: np.ndarray
 
+    @cached_property
+    def histogram(self) -> dict[int, int]:
+        """The number of contexts in each band of frequency, from the most frequent down."""
+        return dict(sorted(self.table.groupBy(_frequency_band()).count().collect(), reverse=True))
+
     @cached_property
     def parts(self) -> tuple[Predictors, DataFrame | None]:
-        """The most frequent contexts, and the table of the others if there are any. A histogram parts them."""
-        band, room = F.floor(8 * F.log2("n")), 1 << self.table_bits
+        """The most frequent contexts, and the table of the others if there are any. The histogram parts them."""
+        band, room = _frequency_band(), 1 << self.table_bits
         common, rare = self.table, None
-        for lowest, n_contexts in sorted(self.table.groupBy(band).count().collect(), reverse=True):
+        for lowest, n_contexts in self.histogram.items():
             room -= n_contexts
             if room < 0:
                 common, rare = self.table.where(band > lowest), self.table.where(band <= lowest)
@@ -268,8 +282,8 @@ def train_context_model(docs: DataFrame, orders: Sequence[int] = ORDERS, table_b
     if table_bits < 0:
         raise ValueError("table_bits must not be negative")
     n_shards = shard_count(docs.sparkSession)
-    count = partial(_count_nibbles, orders=orders, n_shards=n_shards)
-    counts = docs.select(_ended_text()).mapInArrow(count, "shard BIGINT, slots ARRAY<BIGINT>, n ARRAY<BIGINT>")
+    count = partial(_count_orders, orders=orders, n_shards=n_shards)
+    counts = docs.select(_ended_text()).mapInArrow(count, "shard BIGINT, grams ARRAY<BIGINT>, n ARRAY<BIGINT>")
     schema = "context BIGINT, n BIGINT, odds BINARY, odds_of_others BINARY"
     table = stored(by_shard(counts).mapInArrow(partial(_sum_contexts, n_shards=n_shards), schema), "contexts")
 
@@ -316,25 +330,24 @@ def _map_texts(
     For those beyond the broadcast, the shards of the texts ask the shards of the contexts.
     """
     (common, rare), orders, weights, gains = model.parts, model.orders, model.weights, model.gains
-    shared = docs.sparkSession.sparkContext.broadcast((orders, common.contexts, common.odds))
-    n_shards = shard_count(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(Predictors(orders, common.contexts, common.odds))
+    n_shards, n_partitions = shard_count(docs.sparkSession), settings.shuffle_partitions(docs.sparkSession)
+    n_rare = sum(model.histogram.values()) - len(common.contexts)
+    n_context_shards = n_partitions * ceil(n_rare / (n_partitions * _CONTEXTS_PER_SHARD))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        predictors = Predictors(*shared.value)
-        for batch in portions(batches, _PORTION_BYTES):
-            for slots, owners in predictors.missing(batch["text"]):
-                slots, askers = _distinct_pairs(slots, batch["shard"].to_numpy()[owners])
-                yield packed_by_shard(_shard_of(slots >> 4, n_shards), slots=slots, askers=askers)
+        for slots, askers in _wanted_slots(batches, shared.value):
+            yield packed_by_shard(_shard_of(slots >> 4, n_context_shards), slots=slots, askers=askers)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for asked, contexts in with_lookups(batches):
             slots, askers = _values(asked["slots"]), _values(asked["askers"])
             odds = Predictors.from_rows(orders, contexts).look_up(slots)
             seen = np.flatnonzero(odds)
-            yield packed_by_shard(askers[seen], slots=slots[seen], odds=odds[seen].view(np.int32))
+            yield packed_densely(askers[seen], n_shards, slots=slots[seen], odds=odds[seen].view(np.int32))
 
     def code(batches: Iterator[pa.RecordBatch], has_answers: bool) -> Iterator[pa.RecordBatch]:
-        coder = Coder(Predictors(*shared.value), weights, gains, adaptation)
+        coder = Coder(shared.value, weights, gains, adaptation)
         for rows, answers in with_lookups(batches) if has_answers else zip(batches, repeat(None)):
             if has_answers:
                 coder.supply(_values(answers["slots"]), _values(answers["odds"]))
@@ -345,12 +358,16 @@ def _map_texts(
     if rare is not None:
         texts = texts.withColumn("shard", F.pmod(F.xxhash64("doc"), F.lit(n_shards)))
         asked = texts.drop("doc").mapInArrow(ask, "shard BIGINT, slots ARRAY<BIGINT>, askers ARRAY<INT>")
-        contexts = rare.select(_shard_of(F.col("context"), n_shards).alias("shard"), "context", "odds")
+        contexts = rare.select(_shard_of(F.col("context"), n_context_shards).alias("shard"), "context", "odds")
         answered = "shard BIGINT, slots ARRAY<BIGINT>, odds ARRAY<INT>"
         texts = after_lookups(texts, after_lookups(asked, contexts).mapInArrow(answer, answered))
     return texts.mapInArrow(partial(code, has_answers=rare is not None), schema)
 
 
+def _frequency_band() -> Column:
+    return F.floor(8 * F.log2("n"))
+
+
 def _shard_of(contexts: np.ndarray | Column, n_shards: int) -> np.ndarray | Column:
     return contexts % _SHARD_PRIME % n_shards
 
@@ -359,6 +376,19 @@ def _values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
+def _wanted_slots(batches: Iterator[pa.RecordBatch], common: Predictors) -> Iterator[list[np.ndarray]]:
+    """The slots that a task's texts miss and the shards of those texts, in as few pieces as memory allows."""
+    held = []
+    for batch in portions(batches, _PORTION_BYTES):
+        for slots, owners in common.missing(batch["text"]):
+            held.append(_distinct_pairs(slots, batch["shard"].to_numpy()[owners]))
+            if sum(len(askers) for _, askers in held) > _GRAMS_HELD:
+                yield [np.concatenate(column) for column in zip(*held)]
+                held = []
+    if held:
+        yield [np.concatenate(column) for column in zip(*held)]
+
+
 def _distinct_pairs(slots: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     encoded = pa.array(slots).dictionary_encode()
     pairs = pc.unique(shards << 32 | encoded.indices.to_numpy()).to_numpy()
@@ -391,21 +421,22 @@ def _first_weights(n_inputs: int) -> np.ndarray:
     return np.select([shorter_by == 0, shorter_by == 1, shorter_by == 2], [0.5, 0.4, 0.25]).astype(np.float32)
 
 
-def _slots(grams: np.ndarray, order: int) -> np.ndarray:
-    """For each gram, the slots of its high and its low nibble: a marker bit, the context, and the nibble itself."""
-    markers = 1 << 8 * order + np.array([4, 8])
-    return np.column_stack([part & (marker - 1) | marker for part, marker in zip((grams >> 4, grams), markers)])
+def _slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of the high and the low nibbles of shortened grams: a marker, the context, and the nibble itself."""
+    return grams >> 4, grams
 
 
-def _count_nibbles(batches: Iterator[pa.RecordBatch], orders: Sequence[int], n_shards: int) -> Iterator[pa.RecordBatch]:
+def _count_orders(batches: Iterator[pa.RecordBatch], orders: Sequence[int], n_shards: int) -> Iterator[pa.RecordBatch]:
+    """The grams of all orders travel together. Their earlier bytes pick the shard, which suits both their nibbles."""
     for grams, counts in _count_grams(batches, max(orders)):
-        for order in sorted(set(orders), reverse=True):
-            # Each order is summed from the one above it, which has far fewer grams than the texts.
-            if order < max(orders):
-                encoded = pa.array(shortened(grams, order)).dictionary_encode()
-                grams, counts = encoded.dictionary.to_numpy(), np.bincount(encoded.indices, counts).astype(np.int64)
-            for slots in _slots(grams, order).T:
-                yield packed_by_shard(_shard_of(slots >> 4, n_shards), slots=slots, n=counts)
+        by_order = [(shortened(grams, max(orders)), counts)]
+        # Each order is summed from the one above it, which has far fewer grams than the texts.
+        for order in sorted(set(orders), reverse=True)[1:]:
+            encoded = pa.array(shortened(grams, order)).dictionary_encode()
+            grams, counts = encoded.dictionary.to_numpy(), np.bincount(encoded.indices, counts).astype(np.int64)
+            by_order.append((grams, counts))
+        grams, counts = map(np.concatenate, zip(*by_order))
+        yield packed_densely(_shard_of(grams >> 8, n_shards), n_shards, grams=grams, n=counts)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -424,18 +455,19 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[tupl
 
 
 def _sum_contexts(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
-    """Turn the slots of ascending shards into one row for each context. A batch's last shard may go on in the next."""
-    slots = counts = np.zeros(0, np.int64)
+    """Turn the grams of ascending shards into one row for each context. A batch's last shard may go on in the next."""
+    grams = counts = np.zeros(0, np.int64)
     for batch in batches:
-        slots, counts = tally(np.append(slots, _values(batch["slots"])), np.append(counts, _values(batch["n"])))
-        goes_on = _shard_of(slots >> 4, n_shards) == batch["shard"][-1].as_py()
-        yield from _context_batches(slots[~goes_on], counts[~goes_on])
-        slots, counts = slots[goes_on], counts[goes_on]
-    yield from _context_batches(slots, counts)
+        grams, counts = tally(np.append(grams, _values(batch["grams"])), np.append(counts, _values(batch["n"])))
+        goes_on = _shard_of(grams >> 8, n_shards) >= batch["shard"][-1].as_py()
+        yield from _context_batches(grams[~goes_on], counts[~goes_on])
+        grams, counts = grams[goes_on], counts[goes_on]
+    yield from _context_batches(grams, counts)
 
 
-def _context_batches(slots: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The rows for ascending slots, a bounded number at a time."""
+def _context_batches(grams: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows for the contexts of both nibbles of the grams, a bounded number at a time."""
+    slots, n = tally(np.concatenate(_slots(grams)), np.tile(counts, 2))
     cuts = np.searchsorted(slots, slots[::_ROWS_AT_ONCE] >> 4 << 4)
     for first, end in pairwise([*cuts, len(slots)]):
         yield _context_rows(slots[first:end], n[first:end])
@@ -449,6 +481,15 @@ def _context_rows(slots: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"context": contexts, "n": counts.sum(axis=1), "odds": odds, "odds_of_others": of_others})
 
 
+def _unpacked(odds: np.ndarray) -> np.ndarray:
+    """The log-odds of each of the four bits, along a new first axis. Narrowing is faster than picking out bytes."""
+    steps = np.empty((4, odds.size), np.int8)
+    for bit in range(4):
+        steps[bit, :-1] = np.ndarray(odds.size - 1, "<u4", odds.ravel(), offset=bit)
+    steps[:, -1] = odds.ravel()[-1:].view(np.int8)
+    return steps.reshape(4, *odds.shape)
+
+
 def _as_binary(odds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(4 * _NIBBLES), len(odds), [None, pa.py_buffer(odds)]).cast(pa.binary())
 

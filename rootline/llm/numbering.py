@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow as pa
 
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
+# So few keys stay in the processor's cache from one operation to the next.
+_KEYS_AT_ONCE = 1 << 15
 
 
 class Numbering:
@@ -15,13 +17,19 @@ class Numbering:
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The number of each key, or 0 if it has none."""
+        numbers, is_taken = np.empty(len(keys), np.int32), np.empty(len(keys), bool)
+        for first in range(0, len(keys), _KEYS_AT_ONCE):
+            some = slice(first, first + _KEYS_AT_ONCE)
+            found = self._cells.take(self._first_cells(keys[some]), out=numbers[some], mode="wrap")
+            is_taken[some] = (self.keys.take(found, mode="wrap") != keys[some]) & (found != 0)
+        pending = np.flatnonzero(is_taken)
+        keys = keys.take(pending)
         cells = self._first_cells(keys)
-        numbers = self._cells.take(cells)
-        pending, tried = np.flatnonzero(self.keys.take(numbers) != keys), 0
-        while len(pending := pending[numbers.take(pending) != 0]):
-            tried += 1
-            numbers[pending] = found = self._cells.take(cells.take(pending) + tried, mode="wrap")
-            pending = pending[self.keys.take(found) != keys.take(pending)]
+        while len(pending):
+            cells += 1
+            numbers[pending] = found = self._cells.take(cells, mode="wrap")
+            left = np.flatnonzero((self.keys.take(found) != keys) & (found != 0))
+            pending, keys, cells = pending.take(left), keys.take(left), cells.take(left)
         return numbers
 
     def add(self, keys: np.ndarray) -> np.ndarray:

@@ -1,4 +1,8 @@
-"""Shuffling many small values as a few rows: those bound for the same ``shard`` travel together in arrays."""
+"""Shuffling many small values as a few rows: those bound for the same ``shard`` travel together in arrays.
+
+A row for every sender and shard would leave most rows nearly empty once there are many of both. So a sender with
+few values packs one row for each partition. Its ``shard`` is negative, and it serves all the shards of that partition.
+"""
 
 from collections.abc import Iterable, Iterator
 
@@ -7,10 +11,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from rootline.plans import settings
 
 _SHARDS_PER_PARTITION = 8
+_FEWEST_PER_SHARD = 256
 
 
 def shard_count(spark: SparkSession) -> int:
@@ -28,25 +34,44 @@ def packed_by_shard(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch
     return pa.record_batch({"shard": filled, **lists})
 
 
+def packed_densely(shards: np.ndarray, n_shards: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """Pack by shard if the values fill a row for each of the ``shard_count`` shards, and else by partition."""
+    if len(shards) < _FEWEST_PER_SHARD * n_shards:
+        n_partitions = n_shards // _SHARDS_PER_PARTITION
+        rows = packed_by_shard(shards % n_partitions, **columns)
+        return rows.set_column(0, "shard", pc.subtract(rows["shard"], n_partitions))
+    return packed_by_shard(shards, **columns)
+
+
 def by_shard(rows: DataFrame, *order: str) -> DataFrame:
     """Deal the shards evenly to the partitions, with each one's rows together and in that order."""
     n_partitions = settings.shuffle_partitions(rows.sparkSession)
-    dealt = rows.repartitionById(n_partitions, (F.col("shard") % n_partitions).cast("int"))
+    dealt = rows.repartitionById(n_partitions, F.pmod("shard", F.lit(n_partitions)).cast("int"))
     return dealt.sortWithinPartitions("shard", *order)
 
 
 def after_lookups(rows: DataFrame, lookups: DataFrame) -> DataFrame:
     """Shuffle two tables into one, in which each shard's ``lookups`` come just before its ``rows``."""
+    lookups, rows = _with_empty_arrays(lookups, rows), _with_empty_arrays(rows, lookups)
     lookups, rows = lookups.withColumn("is_row", F.lit(False)), rows.withColumn("is_row", F.lit(True))
     return by_shard(lookups.unionByName(rows, allowMissingColumns=True), "is_row")
 
 
 def with_lookups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Table]]:
     """Part the result of ``after_lookups`` into batches of rows, each with all the lookups of its shards."""
-    held = []
+    for_all, held = [], []
     for batch in filter(len, batches):
-        held.append(batch.filter(pc.invert(batch["is_row"])))
+        lookups = batch.filter(pc.invert(batch["is_row"]))
+        if n_for_all := np.searchsorted(lookups["shard"], 0):
+            for_all.append(lookups.slice(0, n_for_all))
+        held.append(lookups.slice(n_for_all))
         if len(rows := batch.filter(batch["is_row"])):
-            yield rows, pa.Table.from_batches(held)
+            yield rows, pa.Table.from_batches(for_all + held)
         going_on = (part.slice(np.searchsorted(part["shard"], batch["shard"][-1].as_py())) for part in held)
         held = [part for part in going_on if len(part)]
+
+
+def _with_empty_arrays(df: DataFrame, other: DataFrame) -> DataFrame:
+    """Add the arrays that only the other table has. Long runs of null arrays are slow to hand to Python."""
+    arrays = {field.name: field.dataType for field in other.schema if isinstance(field.dataType, ArrayType)}
+    return df.withColumns({name: F.array().cast(kind) for name, kind in arrays.items() if name not in df.columns})

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rootline.llm import batches, context_mixing, queries
+from rootline.llm import batches, context_mixing, queries, shards
 from rootline.llm.context_mixing import Adaptation, score_texts, train_context_model
 from rootline.llm.language import identify_languages, train_language_models
 from rootline.llm.numbering import Numbering
@@ -150,6 +150,28 @@ class TestContextMixing:
         for exchanged in mapped[-3:-1]:
             assert exchanged.selectExpr("avg(size(slots))").first()[0] > 100
 
+    def test_a_task_with_few_values_sends_one_row_to_a_partition(self, spark, monkeypatch, labelled):
+        monkeypatch.setattr(batches, "_GRAMS_AT_ONCE", 501)
+        docs, mapped = documents(spark, labelled).coalesce(1), []
+        map_in_arrow = type(docs).mapInArrow
+        monkeypatch.setattr(type(docs), "mapInArrow", lambda *given: mapped.append(map_in_arrow(*given)) or mapped[-1])
+        with session_settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+            score_texts(docs, train_context_model(docs, table_bits=9))
+            counted, asked, answered = mapped[0], *mapped[-3:-1]
+            assert (counted.count(), asked.count(), answered.count()) == (7, 7, 7 * 7)
+
+    def test_the_packing_of_shuffled_values_changes_no_score(self, spark, monkeypatch, labelled):
+        docs = documents(spark, labelled[:-2]).coalesce(1).union(documents(spark, labelled[-2:]))
+        model = train_context_model(docs, table_bits=9)
+        expected = rows_of(model.table), rows_of(score_texts(docs, model))
+        monkeypatch.setattr(shards, "_FEWEST_PER_SHARD", 40)
+        monkeypatch.setattr(context_mixing, "_CONTEXTS_PER_SHARD", 300)
+        monkeypatch.setattr(context_mixing, "_GRAMS_HELD", 2_000)
+        monkeypatch.setattr(batches, "_GRAMS_AT_ONCE", 501)
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+            model = train_context_model(docs, table_bits=9)
+            assert (rows_of(model.table), rows_of(score_texts(docs, model))) == expected
+
     def test_counting_in_small_pieces_gives_the_same_table(self, spark, monkeypatch, labelled):
         expected = rows_of(train_context_model(documents(spark, labelled)).table)
         monkeypatch.setattr(context_mixing, "_GRAMS_HELD", 700)
@@ -170,6 +192,23 @@ class TestContextMixing:
         assert list(replace(model, table_bits=9).bits(texts)) == [0] * len(texts)
 
 
+def test_a_shard_gets_its_lookups_whether_they_were_packed_by_shard_or_by_partition(spark):
+    n_shards = shards.shard_count(spark)
+    few, many = np.split(np.arange(303 * n_shards), [3 * n_shards])
+    packed = [shards.packed_densely(values % n_shards, n_shards, values=values) for values in (few, many)]
+    assert [len(rows) for rows in packed] == [4, n_shards]
+    lookups = spark.createDataFrame(pa.Table.from_batches(packed))
+    shuffled = shards.after_lookups(spark.range(n_shards).toDF("shard"), lookups)
+    table, found = shuffled.withColumn("task", F.spark_partition_id()).toArrow(), {}
+    assert table["values"].null_count == 0
+    for task in range(4):
+        for rows, held in shards.with_lookups(table.filter(table["task"].to_numpy() == task).to_batches(1)):
+            shard, values = rows["shard"][0].as_py(), np.concatenate(held["values"].to_pylist())
+            found[shard] = sorted(values[values % n_shards == shard])
+            assert len(held) == 2
+    assert found == {shard: list(range(shard, 303 * n_shards, n_shards)) for shard in range(n_shards)}
+
+
 def test_keys_keep_their_numbers_while_more_arrive():
     random, numbering, expected = np.random.default_rng(1), Numbering(), {}
     for size in (0, 1, 5, 3_000, 10, 20_000):
