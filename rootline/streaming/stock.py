@@ -7,8 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from rootline import schemas
 from rootline.functions.ids import is_node
 from rootline.functions.paths import chain, top_level_lineage
-from rootline.jobs.maintenance import LINEAGE, StoredHierarchy
-from rootline.plans.checkpoints import Measured, checkpoint
+from rootline.jobs.maintenance import LINEAGE, QUARANTINE, StoredHierarchy
+from rootline.operators.versions import Versions
+from rootline.plans.checkpoints import Measured, checkpoint, read_once
+from rootline.plans.pruning import fetch
 from rootline.sinks.store import Changes, Store, Table
 from rootline.streaming.runner import commit_batches
 
@@ -33,14 +35,19 @@ def total_category_stock(
     hierarchy = StoredHierarchy(store)
 
     def step(batch: DataFrame) -> Changes:
-        effect, changes = hierarchy.preview(batch.where("seq IS NOT NULL"))
-        arrived = checkpoint(batch.where("update_id IS NOT NULL").select(stock_updates.columns))
-        new = checkpoint(store.unlogged(BOOKED, arrived, ["update_id"])).df
-        nodes = _before_and_after(store, effect.lineage_changes(), new.where(is_node("node_id")))
+        # No filter reaches the sources of a micro-batch, so each pass over it would read both streams whole.
+        with read_once(batch.select("seq", "child_id", "parent_id", *stock_updates.columns)) as rows:
+            arrived = checkpoint(rows.where("update_id IS NOT NULL").select(stock_updates.columns))
+            effect, changes = hierarchy.preview(rows.where("seq IS NOT NULL"))
+            quarantined = checkpoint(changes[QUARANTINE]).df
+        new = checkpoint(store.unlogged(BOOKED, arrived, ["update_id"]))
+        lineage_changes = effect.nodes.bounding(effect.lineage_changes())
+        nodes = _before_and_after(store, lineage_changes, new.where(is_node("node_id")))
         return {
             **changes,
-            BOOKED: new.select("update_id"),
-            REFUSED_STOCK: new.where(~is_node("node_id")),
+            QUARANTINE: quarantined,
+            BOOKED: new.df.select("update_id"),
+            REFUSED_STOCK: new.df.where(~is_node("node_id")),
             BALANCES: nodes.df.where("after.n_updates > before.n_updates").select("id", "after.*").drop("parents"),
             TOTALS: store.versions(TOTALS).increased_by(_shifts(nodes.df)),
         }
@@ -49,21 +56,28 @@ def total_category_stock(
     return commit_batches(both, store, step, checkpoint_dir, interval)
 
 
-def _before_and_after(store: Store, lineage_changes: DataFrame, updates: DataFrame) -> Measured:
-    """For each node whose stock or lineage changes, both states as ``(parents, n_updates, balance)``."""
-    by_node = updates.groupBy(F.col("node_id").alias("id"))
-    booked = by_node.agg(F.count("*").alias("n"), F.sum("quantity").alias("units"))
-    touched = checkpoint(booked.join(lineage_changes.selectExpr("id", "parents AS new_parents"), "id", "full"))
-    nodes = touched.df
-    for table in (LINEAGE, BALANCES):
-        stored = store.versions(table).covering(touched.select("id")).drop("batch_id")
-        nodes = nodes.join(stored.hint("merge"), "id", "left")
-    nodes = nodes.fillna(0).withColumn("parents", F.coalesce("parents", top_level_lineage()))
+def _before_and_after(store: Store, lineage_changes: Measured, updates: Measured) -> Measured:
+    """For each node with stock whose stock or lineage changes, both states as ``(parents, n_updates, balance)``."""
+    booked = updates.select(F.col("node_id").alias("id"), F.lit(1).alias("n"), F.col("quantity").alias("units"))
+    balances = store.versions(BALANCES).covering(booked.select("id").union(lineage_changes.select("id")))
+    by_node = booked.df.unionByName(balances, allowMissingColumns=True).groupBy("id")
+    stocked = by_node.agg(*(F.sum(name).alias(name) for name in ("n", "units", "n_updates", "balance"))).fillna(0)
+    paths = _paths(store, lineage_changes.df, booked.select("id"))
+    nodes = stocked.join(paths.hint("merge"), "id", "left").where("n > 0 OR new_parents IS NOT NULL")
+    nodes = nodes.withColumn("parents", F.coalesce("parents", top_level_lineage()))
     before = "parents, n_updates, balance"
     after = "coalesce(new_parents, parents) AS parents, n_updates + n AS n_updates, balance + units AS balance"
     return checkpoint(nodes.selectExpr("id", f"struct({before}) AS before", f"struct({after}) AS after"))
 
 
+def _paths(store: Store, lineage_changes: DataFrame, wanted: Measured) -> DataFrame:
+    """The old ``parents`` of the wanted nodes and the changed ones, which bring theirs and ``new_parents``."""
+    stored = fetch(store.versions(LINEAGE).rows, wanted)
+    changed = lineage_changes.selectExpr("id", "old_parents AS parents", "parents AS new_parents")
+    newest = changed.withColumn("batch_id", F.lit(store.next_batch_id()))
+    return Versions(stored.unionByName(newest, allowMissingColumns=True), LINEAGE.keys).latest()
+
+
 def _shifts(nodes: DataFrame) -> Measured:
     """Take each node's old stock from its old ancestors, and give its new stock to its new ones."""
     states = nodes.selectExpr("id", "stack(2, -1, before, 1, after) AS (sign, state)").select("id", "sign", "state.*")
