op8_simhash: shuffle half the variants and keep them together

Symptom: The shuffle of the near-duplicate search grew faster than the corpus: 98 MB on 0.10 GB of documents, 623 MB on 0.51 GB, a power of 1.15.
Evidence: Variants were 528 of the 623 MB. Each fingerprint scattered 196 of them over all partitions, so they compressed less as partitions were added: about 8 bytes a row over 12 partitions, 11 over 51.
Fix: Only the bits above the blanked quarter are flipped, which meets the same pairs with 100 variants. They travel as fingerprint and number, dealt by their low bits so that most stay together; hot low bits are dealt by the whole variant.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 650 -> 537 s, shuffle 1.14 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 268 -> 105 MB; at 6 GB of input CPU 3324 -> 2304 s, shuffle 11.22 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 6.36 GB, longest task 46 -> 41 s, peak JVM execution memory of a task 235 -> 134 MB; with hot keys, at 0.6 GB of input CPU 468 -> 501 s, shuffle 0.90 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 403 -> 105 MB.

@@ -4,7 +4,10 @@ Two fingerprints that differ in ``2r`` bits or fewer share a variant within ``r`
 distinct fingerprint emits the ball of half the radius, the variants are shuffled, and the fingerprints
 that collide are compared. An odd radius leaves one bit over. Rounding up would multiply the ball by
 thirty; instead it is emitted four times, each with one quarter of the bits blanked. Some quarter holds
-a differing bit, so no pair is missed.
+the lowest differing bit, so no pair is missed, and only the bits above the blank have to be flipped.
+
+The variants are dealt to tasks by their low bits, which few flips touch. Most of a ball thus travels
+together and compresses, however many partitions there are.
 
 A large family of near copies crowds a few variants. There the fingerprints are not compared in pairs,
 but meet a second time within the task, so the work stays in proportion to their number.
@@ -16,7 +19,7 @@ from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rootline.llm.batches import runs_of
@@ -33,6 +36,7 @@ MOST_COMPARED = 1_024
 
 _BITS = 64
 _BLANKED_BITS = 16
+_SHARES_PER_PARTITION = 1_024
 
 _Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
@@ -74,8 +78,8 @@ def link_fingerprints(
     """
     kept, flipped = _ball(max_distance)
     numbers = distinct.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(len(kept) - 1))).alias("n"))
-    variants = numbers.selectExpr(f"(fingerprint & {_array(kept)}[n]) ^ {_array(flipped)}[n] AS variant", "fingerprint")
-    together = variants.repartition("variant").sortWithinPartitions("variant")
+    variant = F.expr(f"(fingerprint & {_array(kept)}[n]) ^ {_array(flipped)}[n]")
+    together = _dealt(numbers, variant).select(variant.alias("variant"), "fingerprint").sortWithinPartitions("variant")
     verify = partial(_verify_collisions, max_distance=max_distance, most_compared=most_compared)
     return together.mapInArrow(verify, "a BIGINT, b BIGINT")
 
@@ -120,13 +124,24 @@ def _memberships(prints: DataFrame, max_distance: int) -> DataFrame:
     return salted_join(prints, classes.hint("merge"), ["fingerprint"], find_hot_keys(prints, ["fingerprint"]))
 
 
+def _dealt(rows: DataFrame, variant: Column) -> DataFrame:
+    """Shuffle by as many low bits of the variant as fill the partitions evenly, or by all where those are hot."""
+    n_partitions = settings.shuffle_partitions(rows.sparkSession)
+    n_bits = _BLANKED_BITS + (_SHARES_PER_PARTITION * n_partitions).bit_length()
+    low_bits = variant.bitwiseAND((1 << n_bits) - 1)
+    hot = find_hot_keys(rows.select(low_bits.alias("share")), ["share"])
+    key = F.when(hot.match([low_bits]), variant).otherwise(low_bits) if hot else low_bits
+    # Without a number, Spark would merge partitions by their compressed size, and a task would sort more rows.
+    return rows.repartition(n_partitions, key)
+
+
 def _ball(max_distance: int) -> tuple[list[int], list[int]]:
     """For each variant, the mask of the bits that it keeps and the mask of those that it then flips."""
     blanks = [range(low, low + _BLANKED_BITS) for low in range(0, _BITS, _BLANKED_BITS)] if max_distance % 2 else [()]
     kept, flipped = [], []
     for blank in blanks:
         bits = [1 << bit for bit in range(_BITS) if bit not in blank]
-        flips = _flips(bits, max_distance // 2)
+        flips = _flips(bits[min(blank, default=0) :], max_distance // 2)
         kept += [sum(bits)] * len(flips)
         flipped += flips
     return kept, flipped

@@ -11,8 +11,9 @@ import pytest
 from rootline.llm import simhash
 from rootline.llm.components import connected_components
 from rootline.llm.repeats import cut_repeats, remove_repeated_passages
-from rootline.llm.simhash import drop_near_duplicates, link_fingerprints
+from rootline.llm.simhash import drop_near_duplicates, find_near_duplicates, link_fingerprints
 from rootline.llm.suffix_index import Sampling, SuffixIndex
+from rootline.plans import settings
 from tests.comparison import in_order, rows_of
 from tests.conftest import session_settings
 from tests.llm import brute_force
@@ -117,3 +118,41 @@ def test_a_crowd_needs_fewer_comparisons_than_it_has_members():
     prints = np.arange(1 << 15)
     candidates = simhash._candidates(np.zeros_like(prints), prints, 3, simhash.MOST_COMPARED)
     assert sum(len(firsts) for firsts, _ in candidates) == len(prints) - 1
+
+
+def test_half_the_variants_meet_every_pair_within_three_bits():
+    kept, flipped = (np.array(masks, np.uint64) for masks in simhash._ball(3))
+    assert len(kept) == 100
+    for start in (0, Random(6).getrandbits(64)):
+        own = set(((start & kept) ^ flipped).tolist())
+        for differing in simhash._flips([1 << bit for bit in range(64)], 3):
+            assert own.intersection((((start ^ differing) & kept) ^ flipped).tolist())
+
+
+def shuffled_variants(spark, monkeypatch, fingerprint: str, n_partitions: int):
+    """The variants of 2,000 fingerprints, each with the task that gets it."""
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", lambda rows, *_: rows)
+    plan = {"spark.sql.shuffle.partitions": str(n_partitions), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, {**plan, settings.HOT_KEY_ROWS: "1000"}):
+        variants = link_fingerprints(spark.range(2_000).selectExpr(f"{fingerprint} AS fingerprint"))
+        return variants.selectExpr("*", "spark_partition_id() AS task").toPandas()
+
+
+def test_a_fingerprint_reaches_few_tasks_however_many_there_are(spark, monkeypatch):
+    variants = shuffled_variants(spark, monkeypatch, "xxhash64(id)", 100)
+    assert variants.groupby("fingerprint")["task"].nunique().max() <= 25
+
+
+def test_fingerprints_that_share_their_low_bits_are_still_spread(spark, monkeypatch):
+    variants = shuffled_variants(spark, monkeypatch, "if(id % 5 = 0, shiftleft(xxhash64(id), 34), xxhash64(id))", 100)
+    loads = variants["task"].value_counts()
+    assert loads.max() < 2 * loads.mean()
+    assert variants.groupby("variant")["task"].nunique().max() == 1
+
+
+@pytest.mark.usefixtures("either_plan")
+@pytest.mark.parametrize("rows", [[], [(None, None), (1, ""), (1, ""), (2, "a b c d"), (2, "e f g"), (3, "A b c d")]])
+def test_empty_null_and_repeated_rows_are_grouped_like_any_others(spark, rows):
+    assert rows_of(find_near_duplicates(documents(spark, rows)).select("doc_id", "component_id")) == in_order(
+        (row[0], row[2]) for row in brute_force.near_duplicates(rows)
+    )
